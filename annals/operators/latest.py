@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Each key's first row in ``order``.
+    """Each key's first row in ``order``, or any one of its rows if no order is given.
 
     Spark applies the rank limit before the shuffle too, so a task sends at most one row per key,
     however hot the key is.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*(order or key)))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

@@ -3,10 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from annals.operators.skew import find_hot_keys
-from annals.settings import BROADCAST_BYTES
+from annals.operators.skew import SLICE, find_hot_keys
 from annals.sources.scratch import store
 
 
@@ -14,7 +12,8 @@ class Lookup:
     """A table with one row per key, computed once to be joined to larger tables."""
 
     def __init__(self, per_key: DataFrame, key: Sequence[str]):
-        self.rows, self._size = store(per_key, "lookup")
+        self._stored = store(per_key, "lookup")
+        self.rows = self._stored.rows
         self.key = [*key]
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -23,13 +22,8 @@ class Lookup:
         A lookup that was measured to be small is broadcast. Otherwise the rows of hot keys are
         salted, and the lookup's row for such a key is repeated for every salt.
         """
-        if self._size <= BROADCAST_BYTES.get(rows.sparkSession):
-            return rows.join(F.broadcast(self.rows), self.key, how)
-        hot = find_hot_keys(rows, self.key)
+        hot = None if self._stored.is_small else find_hot_keys(rows, self.key)
         if not hot:
-            return rows.join(self.rows, self.key, how)
-        # The input partition also divides identical rows, and is the same when a task is retried.
-        last_salt = F.when(hot.is_hot, hot.count).otherwise(0)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
-        repeated = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return salted.join(repeated, [*self.key, "_salt"], how).drop("_salt")
+            return rows.join(self._stored.broadcast_if_small(), self.key, how)
+        repeated = hot.copy_to_slices(self.rows)
+        return hot.slice_by_origin(rows).join(repeated, [*self.key, SLICE], how).drop(SLICE)

@@ -2,23 +2,24 @@
 
 ``Window.partitionBy(key)`` hands all rows of a key to one task. Here a hot key is cut into slices
 of neighbouring rows, and the window runs per slice. What a slice must know of the others, such as
-the last value or the total before it, comes from one summary row per slice. Without hot keys the
-plan is the plain window; either way, any number of scans share one shuffle and one sort.
+the last value or the total before it, comes from one summary row per slice.
+
+Without hot keys the plan is the plain window, and any number of scans share one shuffle and one
+sort. With them, each call of ``scan`` adds a pass over the hot keys' rows to find the summaries.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.amounts import add_present
-from annals.functions.compare import nulls_last
+from annals.functions.compare import any_of
 from annals.operators.latest import top_per_key
-from annals.operators.skew import HotKeys, find_hot_keys
+from annals.operators.skew import SLICE, HotKeys, find_hot_keys
 from annals.sources.scratch import store
 
-_SLICE = "_slice"
 _SALT = "_salt"
 
 
@@ -29,58 +30,43 @@ class Scan:
     Attributes:
         value: what each row contributes; null contributes nothing.
         window: the window function over a named column, of rows or of slice summaries.
-        summary: the aggregate that stands for a whole slice, given values and their positions.
-        combine: joins the result within the slice to the result from the other slices.
+        combine: joins what nearer rows contribute to what farther rows do.
+        looks_ahead: whether a row learns from later rows rather than from earlier ones.
     """
 
     value: Column
     window: Callable[[str, WindowSpec], Column]
-    summary: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    looks_ahead: bool = False
 
 
 def preceding(value: Column) -> Scan:
     """The nearest earlier value that is not null. Wrap a value in a struct to see nulls too."""
-    return Scan(
-        value,
-        lambda name, window: F.expr(f"lag(`{name}`) IGNORE NULLS").over(window),
-        F.max_by,
-        F.coalesce,
-    )
+    return Scan(value, _nearest("lag"), F.coalesce)
 
 
 def following(value: Column) -> Scan:
     """The nearest later value that is not null."""
-    return Scan(
-        value,
-        lambda name, window: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window),
-        F.min_by,
-        F.coalesce,
-    )
+    return Scan(value, _nearest("lead"), F.coalesce, looks_ahead=True)
 
 
 def sum_before(value: Column) -> Scan:
     """The sum of all earlier values; null if there are none."""
-    return Scan(
-        value,
-        lambda name, window: F.sum(name).over(_earlier(window)),
-        lambda values, _: F.sum(values),
-        add_present,
-    )
+    return Scan(value, _over_earlier(F.sum), add_present)
 
 
 def max_before(value: Column) -> Scan:
     """The highest of all earlier values; null if there are none."""
-    return Scan(
-        value,
-        lambda name, window: F.max(name).over(_earlier(window)),
-        lambda values, _: F.max(values),
-        F.greatest,
-    )
+    return Scan(value, _over_earlier(F.max), F.greatest)
+
+
+def _nearest(function: str) -> Callable[[str, WindowSpec], Column]:
+    return lambda name, window: F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
+
+
+def _over_earlier(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], Column]:
+    frame = Window.unboundedPreceding, -1
+    return lambda name, window: aggregate(name).over(window.rowsBetween(*frame))
 
 
 @dataclass(frozen=True)
@@ -93,24 +79,15 @@ class OrderedRows:
     hot: HotKeys | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str],
-        order: Sequence[str],
-        sample_from: DataFrame | None = None,
-    ) -> "OrderedRows":
-        """All rows. Those that tie in ``order`` follow each other in any order.
-
-        If ``rows`` are costly to compute and never tie, ``sample_from`` can be the cheaper rows
-        that they are made from.
-        """
-        hot = find_hot_keys(rows if sample_from is None else sample_from, key, order)
-        if hot and hot.crowded and sample_from is None:
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "OrderedRows":
+        """All rows. Those that tie in ``order`` follow each other in any order."""
+        hot = find_hot_keys(rows, key, order)
+        if hot and hot.crowded:
             # A random last order column divides the ties. Storing it keeps retries consistent.
-            rows = store(rows.withColumn(_SALT, F.rand()), "ties").rows
+            salted = store(rows.where(hot.is_hot()).withColumn(_SALT, F.rand()), "ties").rows
+            rows = rows.where(~hot.is_hot()).unionByName(salted, allowMissingColumns=True)
             order = [*order, _SALT]
-            hot = find_hot_keys(rows, key, order)
+            hot = find_hot_keys(salted, key, order)
         return cls._sliced(rows, key, order, hot)
 
     @classmethod
@@ -128,21 +105,32 @@ class OrderedRows:
         """
         hot = find_hot_keys(rows, key, order)
         if hot and hot.crowded:
-            rows = top_per_key(rows, [*key, *order, *per], prefer or [F.lit(0)])
-        ordered = cls._sliced(rows, key, order, hot)
-        position = F.struct(*order, *per)
-        repeats = F.lag(position).over(ordered._window(*per, *prefer)).eqNullSafe(position)
-        first = ordered.rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
-        return replace(ordered, rows=first)
+            rows = top_per_key(rows, [*key, *order, *per], prefer)
+        return cls._sliced(rows, key, order, hot)._first_of_equals(per, prefer)
+
+    @classmethod
+    def without_copies(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], serial: str
+    ) -> "OrderedRows":
+        """Rows by ``order`` and ``serial``. Of those equal in all but ``serial``, the first."""
+        content = [name for name in rows.columns if name not in (*key, *order, serial)]
+        hot = find_hot_keys(rows, key, order)
+        if hot and hot.crowded:
+            once = top_per_key(rows, [*key, *order, *content], [F.col(serial)])
+            return cls.of(store(once, "originals").rows, key, [*order, serial])
+        once = cls._sliced(rows, key, order, hot)._first_of_equals(content, [F.col(serial)])
+        return replace(once, order=[*order, serial])
 
     @classmethod
-    def _sliced(cls, rows, key, order, hot) -> "OrderedRows":
-        return cls(rows.withColumn(_SLICE, hot.slice_of_row()) if hot else rows, key, order, hot)
+    def _sliced(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None
+    ) -> "OrderedRows":
+        return cls(hot.slice_in_order(rows) if hot else rows, key, order, hot)
 
     @property
     def partition(self) -> list[str]:
         """The columns the rows are shuffled by. Grouping by these and more needs no shuffle."""
-        return [*self.key, _SLICE] if self.hot else [*self.key]
+        return [*self.key, SLICE] if self.hot else [*self.key]
 
     def where(self, condition: Column) -> "OrderedRows":
         return replace(self, rows=self.rows.where(condition))
@@ -155,47 +143,54 @@ class OrderedRows:
         return self.rows.select(*columns)
 
     def within(self, *columns: str) -> "OrderedRows":
-        """Let later scans treat each value of ``columns`` as a key of its own."""
+        """Let later scans treat each of the few values of ``columns`` as a key of its own."""
         return replace(self, key=[*self.key, *columns])
 
     def join(self, per_key: DataFrame, how: str = "inner") -> "OrderedRows":
         """Add the columns of a table with one row per key, in the shuffle that the scans use."""
         if self.hot:
-            per_key = per_key.withColumn(_SLICE, F.explode(self.hot.slices_of_key()))
+            per_key = self.hot.copy_to_slices(per_key)
         return replace(self, rows=self.rows.join(per_key, self.partition, how))
 
     def scan(self, **scans: Scan) -> "OrderedRows":
         """Add one column per scan."""
-        values = self.rows.withColumns({f"_{name}": scan.value for name, scan in scans.items()})
-        window = self._window()
-        rows = values.withColumns(
-            {name: scan.window(f"_{name}", window) for name, scan in scans.items()}
-        ).drop(*(f"_{name}" for name in scans))
+        values = {f"_{name}": scan.value for name, scan in scans.items()}
+        results = {name: scan.window(f"_{name}", self._window()) for name, scan in scans.items()}
+        rows = self.rows.withColumns(values).withColumns(results)
         if self.hot:
-            # One row per slice of a hot key, and the number of slices is bounded.
-            outside = F.broadcast(self._from_other_slices(values, scans))
-            rows = (
-                rows.join(outside, self.partition, "left")
-                .withColumns(
-                    {name: s.combine(F.col(name), F.col(f"_{name}")) for name, s in scans.items()}
-                )
-                .drop(*(f"_{name}" for name in scans))
-            )
-        return replace(self, rows=rows)
+            outside = store(self._from_other_slices(rows, scans), "slices").broadcast_if_small()
+            whole = {name: s.combine(F.col(name), F.col(f"_{name}")) for name, s in scans.items()}
+            rows = rows.drop(*values).join(outside, self.partition, "left").withColumns(whole)
+        return replace(self, rows=rows.drop(*values))
 
     def _window(self, *then: Column | str) -> WindowSpec:
         order = [F.asc_nulls_last(name) for name in self.order]
         return Window.partitionBy(*self.partition).orderBy(*order, *then)
 
-    def _from_other_slices(self, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """Run the scans over one summary row per slice of the hot keys."""
-        position = nulls_last(self.order)
-        slices = Window.partitionBy(*self.key).orderBy(_SLICE)
-        summaries, results = [], []
+    def _first_of_equals(self, per: Sequence[str], prefer: Sequence[Column]) -> "OrderedRows":
+        identity = F.struct(*self.order, *per)
+        repeats = F.lag(identity).over(self._window(*per, *prefer)).eqNullSafe(identity)
+        first = self.rows.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
+        return replace(self, rows=first)
+
+    def _from_other_slices(self, scanned: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """Run the scans over one summary row per slice of the hot keys.
+
+        The row that a scan reaches last has learnt of all others in its slice. Together with its
+        own value, that is the slice's summary.
+        """
+        slices = Window.partitionBy(*self.key).orderBy(SLICE)
+        summaries, results = {}, {}
         for name, scan in scans.items():
-            value = F.col(f"_{name}")
-            summary = scan.summary(value, F.when(value.isNotNull(), position))
-            summaries.append(summary.alias(f"_{name}"))
-            results.append(scan.window(f"_{name}", slices).alias(f"_{name}"))
-        summarised = values.where(self.hot.is_hot).groupBy(*self.partition).agg(*summaries)
-        return store(summarised.select(*self.partition, *results), "slices").rows
+            beyond = F.lag if scan.looks_ahead else F.lead
+            is_last = beyond(SLICE).over(self._window()).isNull()
+            summaries[f"_{name}"] = F.when(is_last, scan.combine(F.col(f"_{name}"), F.col(name)))
+            results[f"_{name}"] = scan.window(f"_{name}", slices)
+        return (
+            scanned.where(self.hot.is_hot())
+            .withColumns(summaries)
+            .where(any_of(map(F.isnotnull, summaries)))
+            .groupBy(*self.partition)
+            .agg(*(F.any_value(name, True).alias(name) for name in summaries))
+            .withColumns(results)
+        )

@@ -1,64 +1,93 @@
-"""Finding the keys that are too large for one task, and where to cut them.
+"""Finding the keys that are too large for one task, and dividing their rows into slices.
 
 A sample is taken once and frozen into literals. It decides only how work is divided: any set of
 hot keys and any cuts give the same results, and a retried task divides its rows as before.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from annals.functions.compare import nulls_last
 from annals.functions.epoch import FULL_PRECISION
 from annals.settings import HOT_KEY_ROWS
+from annals.sources.tables import schema_of, small_table
+
+# The column that tells which slice of its key a row is in. It is 0 for keys that are not hot.
+SLICE = "_slice"
 
 # Slices grow rather than exceed this number, which bounds the sample, the cuts and the hot keys.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+_SLICE_RANGES = schema_of(_hash=LongType(), _first=IntegerType(), _count=IntegerType())
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hot keys of a table, and cuts that divide their ordered rows into even slices.
 
     Attributes:
-        is_hot: whether a row's key is hot.
-        cuts: a sorted array literal of the positions at which slices start.
-        count: the number of cuts.
-        crowded: whether some position holds more than a slice, which no cut can divide.
+        cuts: the positions at which slices start, in ascending order and as JSON.
+        cuts_per_key: how many of them belong to each hot key, by ascending hash of the key.
     """
 
     key: Sequence[str]
     order: Sequence[str]
-    is_hot: Column
-    cuts: Column
-    count: int
-    crowded: bool
-
-    def slice_of_row(self) -> Column:
-        """A number that never falls along a key's rows, and is 0 for keys that are not hot."""
-        position = _position(self.key, self.order)
-        return F.when(self.is_hot, self._cuts_where(lambda cut: cut <= position)).otherwise(0)
-
-    def slices_of_key(self) -> Column:
-        """All slice numbers that rows with this row's key can have."""
-        key = F.struct(*self.key)
-        first = self._cuts_where(lambda cut: cut["key"] < key)
-        last = self._cuts_where(lambda cut: cut["key"] <= key)
-        return F.when(self.is_hot, F.sequence(first, last)).otherwise(F.lit([0]))
-
-    def _cuts_where(self, holds) -> Column:
-        """Binary search: how many cuts, from the first on, satisfy ``holds``."""
-        steps = [2**power for power in reversed(range(self.count.bit_length()))]
-
-        def advance(found: Column, step: Column) -> Column:
-            cut = F.try_element_at(self.cuts, found + step)
-            return F.when(holds(cut), found + step).otherwise(found)
+    cuts: Sequence[str]
+    cuts_per_key: Mapping[int, int]
+
+    @property
+    def crowded(self) -> bool:
+        """Whether some position holds more than a slice, which no cut can divide."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.key).isin([*self.cuts_per_key])
+
+    def slice_in_order(self, rows: DataFrame) -> DataFrame:
+        """Add a ``SLICE`` that never falls along a key's rows: the number of cuts up to the row.
+
+        This is a binary search with one projection per step. Unlike a loop in a higher-order
+        function, that stays in generated code, which is about eight times as fast.
+        """
+        position = F.when(self.is_hot(), _position(self.key, self.order))
+        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        kind = ArrayType(rows.schema["_position"].dataType)
+        for height in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(self.cuts[2**height - 1 :: 2 ** (height + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), kind, FULL_PRECISION), SLICE)
+            upper_half = F.when(F.col("_position") >= middle, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + upper_half)
+        return rows.drop("_position")
+
+    def slice_by_origin(self, rows: DataFrame) -> DataFrame:
+        """Add a ``SLICE`` by the partition a row comes from, which also divides identical rows."""
+        return self._with_slice(rows, F.col("_first") + F.spark_partition_id() % F.col("_count"))
+
+    def copy_to_slices(self, per_key: DataFrame) -> DataFrame:
+        """Repeat the row of each hot key for every ``SLICE`` that the key has."""
+        return self._with_slice(per_key, F.expr("explode(sequence(_first, _first + _count - 1))"))
+
+    def _with_slice(self, rows: DataFrame, number: Column) -> DataFrame:
+        # One row per hot key, so no more than MAX_SLICES.
+        ranges = F.broadcast(self._slice_ranges(rows.sparkSession))
+        return (
+            rows.join(ranges, F.xxhash64(*self.key) == F.col("_hash"), "left")
+            .fillna({"_first": 0, "_count": 1})
+            .select(*rows.columns, number.alias(SLICE))
+        )
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def _slice_ranges(self, spark: SparkSession) -> DataFrame:
+        ranges, first = [], 0
+        for key_hash, cuts in self.cuts_per_key.items():
+            ranges.append({"_hash": key_hash, "_first": first, "_count": cuts + 1})
+            first += cuts
+        return small_table(spark, ranges, _SLICE_RANGES)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
@@ -69,39 +98,23 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
         sampled = sample.count()
         if sampled < 2 * SAMPLES_PER_SLICE:
             return None
-        bounded = sample.sample(min(1.0, MAX_SLICES * SAMPLES_PER_SLICE / sampled), seed=2)
-        return _choose_cuts(bounded, key, order)
+        number = F.row_number().over(Window.partitionBy("cut.hash").orderBy("cut"))
+        cuts = (
+            sample.sample(min(1.0, MAX_SLICES * SAMPLES_PER_SLICE / sampled), seed=2)
+            .select(_position(key, order).alias("cut"))
+            .withColumn("number", number)
+            .where(F.col("number") % SAMPLES_PER_SLICE == 0)
+            .select("cut.hash", "number", F.to_json("cut", FULL_PRECISION).alias("json"))
+            .orderBy("number")
+            .take(MAX_SLICES)
+        )
     finally:
         sample.unpersist()
+    if not cuts:
+        return None
+    cuts.sort()
+    return HotKeys(key, order, [cut.json for cut in cuts], Counter(cut.hash for cut in cuts))
 
 
 def _position(key: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*key).alias("key"), nulls_last(order).alias("place"))
-
-
-def _choose_cuts(sample: DataFrame, key: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    positions = sample.select(F.xxhash64(*key).alias("hash"), _position(key, order).alias("cut"))
-    number = F.row_number().over(Window.partitionBy("hash").orderBy("cut"))
-    found = (
-        positions.withColumn("number", number)
-        .where(F.col("number") % SAMPLES_PER_SLICE == 0)
-        .agg(F.collect_set("hash").alias("hashes"), F.collect_list("cut").alias("cuts"))
-        .select(
-            "hashes",
-            F.to_json("cuts", FULL_PRECISION).alias("cuts"),
-            F.size("cuts").alias("total"),
-            F.size(F.array_distinct("cuts")).alias("different"),
-        )
-        .first()
-    )
-    if not found.hashes:
-        return None
-    kind = ArrayType(positions.schema["cut"].dataType)
-    return HotKeys(
-        key,
-        order,
-        is_hot=F.xxhash64(*key).isin(found.hashes),
-        cuts=F.sort_array(F.from_json(F.lit(found.cuts), kind, FULL_PRECISION)),
-        count=found.total,
-        crowded=found.different < found.total,
-    )
+    return F.struct(F.xxhash64(*key).alias("hash"), nulls_last(order).alias("place"))

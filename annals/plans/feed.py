@@ -131,10 +131,7 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     An event comes ``after_delete``, is ``created_twice``, or has a before image that is a
     ``mismatch`` with the previous after image. An event sent again under a new id counts once.
     """
-    sent = usable(read_feed(spark, data_dir), TRIP_WITH_DELETES)
-    events = sent.groupBy("trip_id", "ts_ms", "op", "before", "after").agg(
-        F.min("change_id").alias("change_id")
-    )
+    events = usable(read_feed(spark, data_dir), TRIP_WITH_DELETES).drop("batch_id")
     outcome = F.struct("change_id", "op", *(f"after.{name}" for name in TRACKED))
     was_deleted, creates = F.col("previous.op") == DELETE, op_is(CREATE)
     mismatch = F.isnotnull("before") & differs("before", "previous", TRACKED)
@@ -144,7 +141,7 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~creates & mismatch, "mismatch")
     )
     return (
-        OrderedRows.of(events, ["trip_id"], ["ts_ms", "change_id"], sample_from=sent)
+        OrderedRows.without_copies(events, ["trip_id"], ["ts_ms"], serial="change_id")
         .scan(previous=preceding(outcome))
         .where(F.isnotnull("previous") & problem.isNotNull())
         .select(

@@ -18,8 +18,9 @@ class Setting:
 
 # A key with more rows than this is hot, and is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.annals.hotKeyRows", 50_000)
-# A stored lookup table is broadcast only up to this size.
+# A stored lookup table is broadcast only up to this size and this many rows.
 BROADCAST_BYTES = Setting("spark.annals.broadcastBytes", 16 * MIB)
+BROADCAST_ROWS = Setting("spark.annals.broadcastRows", 1_000_000)
 # From this size on, small batches patch a keyed table instead of rewriting it.
 PATCH_FROM_BYTES = Setting("spark.annals.patchFromBytes", 256 * MIB)
 # The file size that compaction aims for.

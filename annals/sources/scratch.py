@@ -1,19 +1,34 @@
 """Working storage that every executor can reach and that survives the loss of any of them."""
 
 import tempfile
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from annals.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from annals.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-class Stored(NamedTuple):
+@dataclass(frozen=True)
+class Stored:
+    """Rows in working storage, with their number and bytes as measured when they were written."""
+
     rows: DataFrame
+    count: int
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        """Bytes alone would not tell, since many rows can compress into few."""
+        spark = self.rows.sparkSession
+        return self.size <= BROADCAST_BYTES.get(spark) and self.count <= BROADCAST_ROWS.get(spark)
+
+    def broadcast_if_small(self) -> DataFrame:
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without naming one."""
@@ -35,6 +50,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def store(rows: DataFrame, label: str) -> Stored:
     """Compute rows once and read them back, without their lineage and with a known size."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder.child("rows"))
+    written = Observation()
+    rows.observe(written, F.count("*").alias("count")).write.parquet(folder.child("rows"))
     reader = rows.sparkSession.read.schema(rows.schema)
-    return Stored(reader.parquet(folder.child("rows")), folder.size())
+    return Stored(reader.parquet(folder.child("rows")), written.get["count"], folder.size())
