@@ -42,9 +42,13 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def to_epoch_seconds(time: Column) -> Column:
+    return seconds_between(_epoch(), time)
+
+
 def to_epoch_ms(time: Column) -> Column:
     """Epoch milliseconds of a timestamp, rounded down."""
-    return F.floor(seconds_between(_epoch(), time) * 1000).cast("long")
+    return F.floor(to_epoch_seconds(time) * 1000).cast("long")
 
 
 def round_down(millis: Column, step: int) -> Column:

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType, TimestampNTZType
 
-from annals.functions.epoch import FULL_PRECISION
+from annals.functions.epoch import FULL_PRECISION, to_epoch_seconds
 
 # The key format: values joined by this separator, then SHA-256 in lower-case hexadecimal.
 SEPARATOR = "|"
@@ -37,13 +37,15 @@ def fingerprint(schema: StructType) -> Column:
 
     Unlike a hashed key it tells all nulls apart, also a null struct from a struct of nulls.
     """
-    row = F.struct(*(_canonical(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+    row = _canonical(F.struct(*schema.names), schema)
     return F.unhex(F.sha2(F.to_json(row, FULL_PRECISION), HASH_BITS))
 
 
 def _canonical(value: Column, kind: DataType) -> Column:
-    """The value with every -0.0 turned into 0.0, which it equals but does not print like."""
+    """The value in a form that is short and quick to print, and the same for -0.0 as for 0.0."""
     if isinstance(kind, StructType):
-        fields = [_canonical(value[f.name], f.dataType).alias(f.name) for f in kind]
+        fields = [_canonical(value[f.name], f.dataType).alias(str(n)) for n, f in enumerate(kind)]
         return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, TimestampNTZType):
+        return to_epoch_seconds(value)
     return value + 0.0 if isinstance(kind, DoubleType) else value

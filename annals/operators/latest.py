@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
     """Each key's first row in ``order``, or any one of its rows if no order is given.
 
     Spark applies the rank limit before the shuffle too, so a task sends at most one row per key,

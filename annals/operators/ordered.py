@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.amounts import add_present
-from annals.functions.compare import any_of
 from annals.operators.latest import top_per_key
 from annals.operators.skew import SLICE, HotKeys, find_hot_keys
 from annals.sources.scratch import store
@@ -177,20 +176,22 @@ class OrderedRows:
         """Run the scans over one summary row per slice of the hot keys.
 
         The row that a scan reaches last has learnt of all others in its slice. Together with its
-        own value, that is the slice's summary.
+        own value, that is the slice's summary. A slice with nothing to contribute still gets its
+        row, since it must learn from the others.
         """
         slices = Window.partitionBy(*self.key).orderBy(SLICE)
+        edges = {"_is_first": F.lag(SLICE), "_is_last": F.lead(SLICE)}
+        edges = {name: beyond.over(self._window()).isNull() for name, beyond in edges.items()}
         summaries, results = {}, {}
         for name, scan in scans.items():
-            beyond = F.lag if scan.looks_ahead else F.lead
-            is_last = beyond(SLICE).over(self._window()).isNull()
-            summaries[f"_{name}"] = F.when(is_last, scan.combine(F.col(f"_{name}"), F.col(name)))
+            knows_all = F.col("_is_first" if scan.looks_ahead else "_is_last")
+            summaries[f"_{name}"] = F.when(knows_all, scan.combine(F.col(f"_{name}"), F.col(name)))
             results[f"_{name}"] = scan.window(f"_{name}", slices)
         return (
             scanned.where(self.hot.is_hot())
-            .withColumns(summaries)
-            .where(any_of(map(F.isnotnull, summaries)))
+            .withColumns(edges)
+            .where("_is_first OR _is_last")
             .groupBy(*self.partition)
-            .agg(*(F.any_value(name, True).alias(name) for name in summaries))
+            .agg(*(F.any_value(summary, True).alias(name) for name, summary in summaries.items()))
             .withColumns(results)
         )

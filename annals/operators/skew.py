@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -23,6 +23,8 @@ SLICE = "_slice"
 # Slices grow rather than exceed this number, which bounds the sample, the cuts and the hot keys.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
+# One task is never given more slices' worth of a key than this, however few cores there are.
+MAX_SLICES_PER_TASK = 40
 
 _SLICE_RANGES = schema_of(_hash=LongType(), _first=IntegerType(), _count=IntegerType())
 
@@ -91,29 +93,40 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """Look for hot keys in one scan of the key and order columns. None if there are none."""
-    fraction = min(1.0, SAMPLES_PER_SLICE / HOT_KEY_ROWS.get(rows.sparkSession))
+    """Look for hot keys in one scan of the key and order columns.
+
+    Slicing costs extra passes. So the answer is None unless some key would hold up its stage, by
+    having more than one core's share of the rows or more than a task should ever get.
+    """
+    spark = rows.sparkSession
+    fraction = min(1.0, SAMPLES_PER_SLICE / HOT_KEY_ROWS.get(spark))
     sample = rows.select(*key, *order).sample(fraction, seed=1).persist()
     try:
-        sampled = sample.count()
-        if sampled < 2 * SAMPLES_PER_SLICE:
+        slices = sample.count() / SAMPLES_PER_SLICE
+        if slices < 2:
             return None
-        number = F.row_number().over(Window.partitionBy("cut.hash").orderBy("cut"))
-        cuts = (
-            sample.sample(min(1.0, MAX_SLICES * SAMPLES_PER_SLICE / sampled), seed=2)
-            .select(_position(key, order).alias("cut"))
-            .withColumn("number", number)
-            .where(F.col("number") % SAMPLES_PER_SLICE == 0)
-            .select("cut.hash", "number", F.to_json("cut", FULL_PRECISION).alias("json"))
-            .orderBy("number")
-            .take(MAX_SLICES)
-        )
+        cuts = _cuts(sample.sample(min(1.0, MAX_SLICES / slices), seed=2), key, order)
     finally:
         sample.unpersist()
-    if not cuts:
+
+    cuts_per_key = Counter(cut.hash for cut in cuts)
+    largest = max(cuts_per_key.values(), default=0) * max(1.0, slices / MAX_SLICES)
+    if largest <= min(slices / spark.sparkContext.defaultParallelism, MAX_SLICES_PER_TASK):
         return None
-    cuts.sort()
-    return HotKeys(key, order, [cut.json for cut in cuts], Counter(cut.hash for cut in cuts))
+    return HotKeys(key, order, [cut.json for cut in cuts], cuts_per_key)
+
+
+def _cuts(sample: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """The position of every sampled row that completes a slice of its key, in ascending order."""
+    number = F.row_number().over(Window.partitionBy("cut.hash").orderBy("cut"))
+    return sorted(
+        sample.select(_position(key, order).alias("cut"))
+        .withColumn("number", number)
+        .where(F.col("number") % SAMPLES_PER_SLICE == 0)
+        .select("cut.hash", "number", F.to_json("cut", FULL_PRECISION).alias("json"))
+        .orderBy("number")
+        .take(MAX_SLICES)
+    )
 
 
 def _position(key: Sequence[str], order: Sequence[str]) -> Column:

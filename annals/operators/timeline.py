@@ -1,7 +1,8 @@
 """Histories in which every real change is a version, at its true place in time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from annals.functions.compare import filled
 from annals.operators.lookup import Lookup
@@ -24,6 +25,12 @@ def mark_versions(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     return _mark(instants, spec).select(*spec.change_columns, "opens", "ends")
 
 
+def marked_schema(changes: DataFrame, spec: HistorySpec) -> StructType:
+    """The schema of :func:`mark_versions`, found without looking at any row."""
+    marks = F.lit(True).alias("opens"), _ending(spec).alias("ends")
+    return changes.select(*spec.change_columns, *marks).schema
+
+
 def marked_versions(marked: DataFrame, spec: HistorySpec) -> DataFrame:
     """The marked changes that are versions, with the columns of a history added."""
     return marked.where(F.col("opens") & ~spec.is_delete()).withColumns(
@@ -119,14 +126,17 @@ def backfill(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataF
 
 def _mark(instants: OrderedRows, spec: HistorySpec) -> OrderedRows:
     state = F.struct(spec.state().alias("state"))
-    ending = F.struct(F.col(spec.time).alias("time"), spec.is_delete().alias("is_delete"))
     return (
         instants.scan(_before=preceding(state))
         .with_columns(opens=~state.eqNullSafe(F.col("_before")))
-        .scan(ends=following(F.when(F.col("opens"), ending)))
+        .scan(ends=following(F.when(F.col("opens"), _ending(spec))))
     )
 
 
+def _ending(spec: HistorySpec) -> Column:
+    return F.struct(F.col(spec.time).alias("time"), spec.is_delete().alias("is_delete"))
+
+
 def _turns(changes: DataFrame, spec: HistorySpec, batch: str) -> DataFrame:
     """For each key the batches that touch it, numbered and each with the next such batch."""
     batches = F.col("_batches")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from annals.operators.lookup import Lookup
 from annals.operators.spec import HistorySpec
-from annals.operators.timeline import mark_versions, marked_versions
+from annals.operators.timeline import mark_versions, marked_schema, marked_versions
 from annals.sources.keyed import KeyedTable
 from annals.sources.scratch import store
 from annals.sources.warehouse import Draft, Release
@@ -26,14 +26,28 @@ class TimelineTable:
         versions = marked_versions(self.table.read(release), self.spec)
         return versions.select(*self.spec.history_columns)
 
+    def create(self, draft: Draft, changes: DataFrame) -> None:
+        """Declare an empty history with the column types of ``changes``, unless one exists."""
+        draft.create(self.table.name, marked_schema(changes, self.spec))
+
     def add(self, draft: Draft, changes: DataFrame) -> None:
-        """Place changes in the history. Neither their order nor a repeat matters."""
+        """Place changes in the history. Neither their order nor a repeat matters.
+
+        Finding the rows that changes affect takes two joins. That pays only for few changes to a
+        large table; otherwise all rows are marked anew in one shuffle.
+        """
+        self.create(draft, changes)
         changes = self.spec.placed(changes).select(*self.spec.change_columns)
-        if self.table.name not in draft.tables:
-            draft.replace(self.table.name, mark_versions(changes, self.spec))
-            return
-        affected = self._affected(self.table.read(draft), changes)
-        marked = store(mark_versions(affected.unionByName(changes), self.spec), "timeline").rows
+        stored = self.table.read(draft)
+        if self.table.worth_patching(draft, changes):
+            self._patch(draft, self._affected(stored, changes).unionByName(changes))
+        else:
+            everything = stored.select(*changes.columns).unionByName(changes)
+            self.table.rewrite(draft, mark_versions(everything, self.spec))
+
+    def _patch(self, draft: Draft, affected: DataFrame) -> None:
+        affected = store(affected, "affected").rows
+        marked = store(mark_versions(affected, self.spec), "marked").rows
         target, stored = self.table.check_out(draft, marked)
         draft.replace(target, marked.unionByName(stored.join(marked, self.table.key, "anti")))
 

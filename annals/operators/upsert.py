@@ -29,8 +29,7 @@ class LatestTable:
         """Reset the created table to one row per key. These rows are older than any change."""
         nothing = draft.read(self.table.name).limit(0)
         seeds = nothing.unionByName(rows.select(*self.spec.columns), allowMissingColumns=True)
-        draft.drop(self.table.patch)
-        draft.replace(self.table.name, seeds)
+        self.table.rewrite(draft, seeds)
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         self.create(draft, changes)

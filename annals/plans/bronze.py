@@ -31,7 +31,8 @@ def append_bronze(draft: Draft, events: DataFrame) -> DataFrame:
 def land_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
     """Land one batch. The first replaces the table; landing a batch again replaces only it."""
     draft = feed.begin(warehouse, batch_id, keep=[FACT])
-    append_bronze(draft, feed.batch(batch_id))
+    with feed.reading(batch_id) as events:
+        append_bronze(draft, events)
     draft.publish()
 
 

@@ -49,7 +49,8 @@ def load_fact(warehouse: Warehouse, source: DataFrame) -> DataFrame:
 def upsert_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
     """Apply one batch to the live fact table."""
     draft = begin_batch(warehouse, batch_id)
-    LIVE_FACT.upsert(draft, to_changes(feed.batch(batch_id), LIVE_FACT.spec))
+    with feed.reading(batch_id) as events:
+        LIVE_FACT.upsert(draft, to_changes(events, LIVE_FACT.spec))
     draft.publish()
 
 

@@ -11,6 +11,7 @@ from annals.operators.events import to_changes, unusable
 from annals.operators.history_table import HistoryTable
 from annals.operators.quality import require, several_current
 from annals.plans.bronze import REJECTED_EVENTS, ingest_messages
+from annals.session import concurrently
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import IMAGE, TRIP, read_changes, read_feed, read_history, read_table
 
@@ -33,8 +34,11 @@ _MAX_FRAGMENT_ROWS = 250_000
 
 def merge_events(draft: Draft, events: DataFrame, table: HistoryTable = HISTORY) -> None:
     """Merge creates and updates into the history, setting aside those without key or time."""
-    draft.append(REJECTED_EVENTS, unusable(events, table.spec))
-    table.merge(draft, to_changes(events, table.spec))
+    concurrently(
+        draft.spark,
+        lambda: table.merge(draft, to_changes(events, table.spec)),
+        lambda: draft.append(REJECTED_EVENTS, unusable(events, table.spec)),
+    )
 
 
 def first_load(draft: Draft, events: DataFrame) -> None:
@@ -50,8 +54,11 @@ def take_over_history(draft: Draft, history: DataFrame, events: DataFrame) -> No
     Trips that come with several current rows are reported in ``CONFLICTS`` and their events are
     held back. The job fails if any other trip ends up with several.
     """
-    draft.append(REJECTED_EVENTS, unusable(events, TRIP))
-    HISTORY.take_over(draft, history, to_changes(events, TRIP))
+    concurrently(
+        draft.spark,
+        lambda: HISTORY.take_over(draft, history, to_changes(events, TRIP)),
+        lambda: draft.append(REJECTED_EVENTS, unusable(events, TRIP)),
+    )
     merged = HISTORY.read(draft).where("trip_id IS NOT NULL")
     conflicts = draft.replace(CONFLICTS, several_current(merged, TRIP.key))
     require("single_current", conflicts.exceptAll(HISTORY.conflicts(draft)).count())

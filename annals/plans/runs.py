@@ -26,6 +26,7 @@ from annals.plans.bronze import append_bronze
 from annals.plans.fact import FACT, load_fact
 from annals.plans.gold import HISTORY, HISTORY_BY_BATCH, merge_events
 from annals.plans.silver import SILVER, to_silver
+from annals.session import concurrently
 from annals.sources.batches import BatchFeed, undo_last_batch
 from annals.sources.tables import schema_of, small_table
 from annals.sources.warehouse import Draft, Release, Warehouse
@@ -65,9 +66,14 @@ def run_batch(
     fails, a ``QualityError`` is raised and nothing of the batch is published.
     """
     draft = feed.begin(warehouse, batch_id, keep=[FACT])
-    bronze = append_bronze(draft, feed.batch(batch_id))
-    silver = draft.append(SILVER, to_silver(bronze))
-    merge_events(draft, bronze)
+    with feed.reading(batch_id) as events:
+        bronze = append_bronze(draft, events)
+    # The merge reads bronze, since silver lacks the feed position that breaks ties.
+    silver, _ = concurrently(
+        draft.spark,
+        lambda: draft.append(SILVER, to_silver(bronze)),
+        lambda: merge_events(draft, bronze),
+    )
 
     report = run_checks(Layers(bronze, silver, HISTORY.read(draft)), TRIP, batch_id)
     report.enforce(enforce)
@@ -111,7 +117,8 @@ def compact_history(warehouse: Warehouse) -> Release:
 def stage_merge(warehouse: Warehouse, feed: BatchFeed, batch_id: int, table: HistoryTable) -> Draft:
     """Write one batch's merge into the history alone, without publishing it."""
     draft = feed.begin(warehouse, batch_id)
-    table.merge(draft, to_changes(feed.batch(batch_id), table.spec))
+    with feed.reading(batch_id) as events:
+        table.merge(draft, to_changes(events, table.spec))
     return draft
 
 
@@ -123,7 +130,7 @@ def merge_pending(warehouse: Warehouse, feed: BatchFeed, table: HistoryTable = H
 
 def ledger(release: Release) -> DataFrame:
     """The size of each layer after each batch of a release, and what the batch contributed."""
-    return small_table(release.root.spark, release.notes.get("ledger", []), LEDGER)
+    return small_table(release.spark, release.notes.get("ledger", []), LEDGER)
 
 
 def full_run_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:

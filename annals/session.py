@@ -1,7 +1,11 @@
-"""A Spark session with the settings the jobs run best under. Any other session works too."""
+"""Starting a Spark session, and keeping its cores busy. The jobs run in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -14,8 +18,43 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_SPLITS_PER_CORE = 8
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("annals").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, and return their results in order.
+
+    All have ended before an error of one is raised, so no write outlives its job.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def reading_one_of(spark: SparkSession, parts: int) -> AbstractContextManager[None]:
+    """Split files finer for a block that reads only one of a table's ``parts``.
+
+    Spark plans a split per core for the whole table. If a part's rows lie together, most splits
+    skip all their row groups and a few cores do all the work.
+    """
+    splits = spark.sparkContext.defaultParallelism * min(parts, _MAX_SPLITS_PER_CORE)
+    return default_setting(spark, "spark.sql.files.minPartitionNum", splits)

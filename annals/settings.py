@@ -16,7 +16,7 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# A key with more rows than this is hot, and is spread over several tasks.
+# A hot key is spread over several tasks, in slices of about this many rows.
 HOT_KEY_ROWS = Setting("spark.annals.hotKeyRows", 50_000)
 # A stored lookup table is broadcast only up to this size and this many rows.
 BROADCAST_BYTES = Setting("spark.annals.broadcastBytes", 16 * MIB)

@@ -1,11 +1,13 @@
 """Numbered batches: which one may run next, what it starts from, and how it is undone."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from annals.session import reading_one_of
 from annals.sources.warehouse import Draft, Release, Warehouse
 
 # Every batch takes a few Spark jobs, so a feed with more than this is cut by the wrong column.
@@ -29,8 +31,11 @@ class BatchFeed:
             raise ValueError(f"the feed has over {MAX_BATCHES} batches; replay it in one pass")
         return [row.batch_id for row in ids]
 
-    def batch(self, batch_id: int) -> DataFrame:
-        return self.rows.where(F.col("batch_id") == batch_id)
+    @contextmanager
+    def reading(self, batch_id: int) -> Iterator[DataFrame]:
+        """The rows of one batch. Within the block they are read on all cores."""
+        with reading_one_of(self.rows.sparkSession, max(len(self.batch_ids), 1)):
+            yield self.rows.where(F.col("batch_id") == batch_id)
 
     def pending(self, warehouse: Warehouse) -> list[int]:
         """The batches after the last one that the warehouse holds completely."""

@@ -35,21 +35,27 @@ class KeyedTable:
         Returns the name of the table that the caller must replace, and the stored rows whose new
         state belongs in it. They include every stored row of a key in ``changes``.
         """
-        if self._worth_patching(draft, changes):
+        if self.worth_patching(draft, changes):
             touched = draft.read(self.name).join(changes.select(*self.key), [*self.key], "semi")
             return self.patch, self._patched(draft, touched)
         rows = self.read(draft)
         draft.drop(self.patch)
         return self.name, rows
 
+    def worth_patching(self, release: Release, changes: DataFrame) -> bool:
+        """Whether the table is large, and ``changes`` and the patch are a small share of it."""
+        if release.size(self.name) < PATCH_FROM_BYTES.get(release.spark):
+            return False
+        patched = release.read(self.patch).count() if self.patch in release.tables else 0
+        return patched + changes.count() <= PATCH_SHARE * release.read(self.name).count()
+
+    def rewrite(self, draft: Draft, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        draft.replace(self.name, rows)
+        draft.drop(self.patch)
+
     def _patched(self, release: Release, rows: DataFrame) -> DataFrame:
         if self.patch not in release.tables:
             return rows
         patch = release.read(self.patch)
         return patch.unionByName(rows.join(patch.select(*self.key), [*self.key], "anti"))
-
-    def _worth_patching(self, draft: Draft, changes: DataFrame) -> bool:
-        if draft.size(self.name) < PATCH_FROM_BYTES.get(changes.sparkSession):
-            return False
-        patched = draft.read(self.patch).count() if self.patch in draft.tables else 0
-        return patched + changes.count() <= PATCH_SHARE * draft.read(self.name).count()

@@ -2,8 +2,9 @@
 
 import tempfile
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.settings import BROADCAST_BYTES, BROADCAST_ROWS
@@ -14,17 +15,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows in working storage, with their number and bytes as measured when they were written."""
+    """Rows in working storage, and the bytes they take there."""
 
     rows: DataFrame
-    count: int
     size: int
 
-    @property
+    @cached_property
     def is_small(self) -> bool:
         """Bytes alone would not tell, since many rows can compress into few."""
         spark = self.rows.sparkSession
-        return self.size <= BROADCAST_BYTES.get(spark) and self.count <= BROADCAST_ROWS.get(spark)
+        if self.size > BROADCAST_BYTES.get(spark):
+            return False
+        return self.rows.count() <= BROADCAST_ROWS.get(spark)
 
     def broadcast_if_small(self) -> DataFrame:
         return F.broadcast(self.rows) if self.is_small else self.rows
@@ -50,7 +52,6 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 def store(rows: DataFrame, label: str) -> Stored:
     """Compute rows once and read them back, without their lineage and with a known size."""
     folder = scratch_folder(rows.sparkSession, label)
-    written = Observation()
-    rows.observe(written, F.count("*").alias("count")).write.parquet(folder.child("rows"))
+    rows.write.parquet(folder.child("rows"))
     reader = rows.sparkSession.read.schema(rows.schema)
-    return Stored(reader.parquet(folder.child("rows")), written.get["count"], folder.size())
+    return Stored(reader.parquet(folder.child("rows")), folder.size())

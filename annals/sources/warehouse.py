@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from annals.session import default_setting
 from annals.sources.files import Folder
 from annals.sources.scratch import scratch_folder
 from annals.sources.tables import SchemaError, empty_table
@@ -38,6 +39,10 @@ class Release:
     tables: dict[str, Files] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.root.spark
+
     def read(self, table: str) -> DataFrame:
         if table not in self.tables:
             raise LookupError(f"release {self.number} of {self.root.path} has no table {table}")
@@ -45,9 +50,9 @@ class Release:
 
     def read_files(self, files: Files) -> DataFrame:
         if not files.folders:
-            return empty_table(self.root.spark, files.schema)
+            return empty_table(self.spark, files.schema)
         paths = [self.root.child(folder) for folder in files.folders]
-        return self.root.spark.read.schema(files.schema).parquet(*paths)
+        return self.spark.read.schema(files.schema).parquet(*paths)
 
     def size(self, table: str) -> int:
         """Bytes that the table takes in storage."""
@@ -94,7 +99,10 @@ class Draft(Release):
         Column ``by`` names the output of each row, and ``columns`` the columns of each output.
         """
         folder = self._new_folder(label)
-        rows.write.partitionBy(by).parquet(self.root.child(folder))
+        # With room for an open file per output, a task need not sort its rows by output first.
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        with default_setting(rows.sparkSession, open_files, len(columns) + 1):
+            rows.write.partitionBy(by).parquet(self.root.child(folder))
         schema = rows.schema.toNullable()
         outputs = {}
         for output, names in columns.items():

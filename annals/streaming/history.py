@@ -13,7 +13,7 @@ from annals.plans.gold import HISTORY_BY_BATCH
 from annals.plans.runs import create_history
 from annals.sources.batches import BatchFeed, begin_batch, last_batch
 from annals.sources.warehouse import Warehouse
-from annals.streaming.inbox import play
+from annals.streaming.inbox import play, play_in_order
 from annals.streaming.sink import checkpointed, publish_each
 from annals.trips import TRIP, read_feed
 
@@ -48,7 +48,8 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def handle(rows: DataFrame, _: int) -> None:
         feed = BatchFeed(rows)
         for batch_id in feed.batch_ids:
-            merge_batch(batch_id, feed.batch(batch_id))
+            with feed.reading(batch_id) as changes:
+                merge_batch(batch_id, changes)
 
     create_history(warehouse, BatchFeed(events), table)
     changes = to_changes(events, table.spec).select(*table.spec.change_columns)
@@ -67,18 +68,18 @@ def keep_current_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 def stream_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's batches through the merge, and return the history."""
-    release = play(read_feed(spark, data_dir), "batch_id", merge_batches)
+    release = play_in_order(read_feed(spark, data_dir), "batch_id", merge_batches)
     return HISTORY_BY_BATCH.read(release).select(*TRIP.history_columns, "batch_id")
 
 
 def stream_event_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the history of every real change, and return that history."""
-    release = play(read_feed(spark, data_dir), "change_id", keep_timeline)
+    release = play(spark, data_dir, "trip_changes", keep_timeline)
     return TIMELINE.read(release).select("change_id", *TRIP.history_columns)
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the table of latest values, and return the trips that are not deleted."""
-    release = play(read_feed(spark, data_dir), "change_id", keep_current_state)
+    release = play(spark, data_dir, "trip_changes", keep_current_state)
     updated_at = F.col(LIVE_FACT.spec.time).alias("updated_at")
     return LIVE_FACT.read(release).select(*TRIP.columns, "change_id", updated_at)

@@ -1,5 +1,6 @@
 """A folder of arriving Parquet files as a stream, and playing a stored table through one."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from annals.session import reading_one_of
 from annals.sources.scratch import scratch_folder
 from annals.sources.warehouse import Release, Warehouse
+from annals.trips import read_table, table_path
 
 Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+# A stored table is played in this many micro-batches.
+PARTS = 3
+
+# The column by which each queue numbers its rows.
+_POSITIONS = {"trip_changes": "change_id", "change_messages": "message_id"}
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Stream the files that appear in a folder. ``maxBytesPerTrigger`` bounds a micro-batch."""
@@ -34,16 +43,33 @@ def deliveries(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     return [*ranges, table]
 
 
-def play(table: DataFrame, arrival: str, job: Job, parts: int = 3) -> Release:
-    """Deliver a table to a job in order of arrival, and return the job's last release.
+def play(spark: SparkSession, data_dir: str, table: str, job: Job, parts: int = PARTS) -> Release:
+    """Stream a stored table through a job that takes rows in any order; return its last release.
+
+    The table's files are streamed where they lie. Only a table with too few of them to make up
+    ``parts`` micro-batches is copied into an inbox piece by piece.
+    """
+    rows = read_table(spark, data_dir, table)
+    files = len(rows.inputFiles())
+    if files < max(parts, 2):
+        return play_in_order(rows, _POSITIONS[table], job, parts)
+    path, per_part = table_path(data_dir, table), math.ceil(files / parts)
+    warehouse = Warehouse.scratch(spark, "stream")
+    drain(job(read_inbox(spark, path, rows.schema, maxFilesPerTrigger=per_part), warehouse))
+    return warehouse.latest()
+
+
+def play_in_order(rows: DataFrame, arrival: str, job: Job, parts: int = PARTS) -> Release:
+    """Deliver rows to a job in order of the ``arrival`` column, and return the job's last release.
 
     The job is stopped after each delivery and resumes from its checkpoint for the next.
     """
-    spark = table.sparkSession
+    spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox").path
     warehouse = Warehouse.scratch(spark, "stream")
-    writer = job(read_inbox(spark, inbox, table.schema), warehouse)
-    for delivery in deliveries(table, arrival, parts):
-        delivery.write.mode("append").parquet(inbox)
+    writer = job(read_inbox(spark, inbox, rows.schema), warehouse)
+    for delivery in deliveries(rows, arrival, parts):
+        with reading_one_of(spark, parts):
+            delivery.write.mode("append").parquet(inbox)
         drain(writer)
     return warehouse.latest()

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from annals.functions.epoch import DAY_MS
 from annals.functions.keys import fingerprint
 from annals.operators.events import CREATE, UPDATE, after_columns, op_is, unnest
+from annals.operators.latest import top_per_key
 from annals.operators.messages import OK, parse_messages
 from annals.plans.bronze import BRONZE, REJECTED_MESSAGES
 from annals.plans.silver import SILVER
 from annals.sources.warehouse import Draft, Warehouse
 from annals.streaming.inbox import play
 from annals.streaming.sink import publish_each
-from annals.trips import EVENT, FLAT_COLUMNS, IMAGE, ZIPS, read_feed, read_table
+from annals.trips import EVENT, FLAT_COLUMNS, IMAGE, ZIPS
 
 # Sound messages that are neither creates nor updates, so that every message is accounted for.
 SKIPPED_MESSAGES = "skipped_messages"
@@ -57,7 +58,7 @@ def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """
 
     def write(draft: Draft, rows: DataFrame) -> None:
-        new = rows.dropDuplicates(["fingerprint"])
+        new = top_per_key(rows, ["fingerprint"])
         if BRONZE in draft.tables:
             new = new.join(draft.read(BRONZE).where(_same_days(rows)), "fingerprint", "anti")
         draft.append(BRONZE, new.sortWithinPartitions("event_day"))
@@ -72,13 +73,12 @@ def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 def stream_messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into silver, and return that table."""
-    messages = read_table(spark, data_dir, "change_messages")
-    return play(messages, "message_id", messages_to_silver).read(SILVER)
+    return play(spark, data_dir, "change_messages", messages_to_silver).read(SILVER)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a bronze table that holds each event once, and return that table."""
-    bronze = play(read_feed(spark, data_dir), "change_id", deduplicate_events).read(BRONZE)
+    bronze = play(spark, data_dir, "trip_changes", deduplicate_events).read(BRONZE)
     return unnest(bronze, "op", "ts_ms", presence=True)
 
 

@@ -11,7 +11,7 @@ from annals.sources.keyed import KeyedTable
 from annals.sources.warehouse import Draft, Warehouse
 from annals.streaming.inbox import play
 from annals.streaming.sink import publish_each
-from annals.trips import TRACKED, TRIP, read_feed
+from annals.trips import TRACKED, TRIP
 
 HOURLY_QUALITY = "hourly_quality"
 SESSIONS = KeyedTable("edit_sessions", TRIP.key)
@@ -58,12 +58,12 @@ def track_sessions(
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the hourly monitor, and return its counts."""
-    return play(read_feed(spark, data_dir), "change_id", count_by_hour).read(HOURLY_QUALITY)
+    return play(spark, data_dir, "trip_changes", count_by_hour).read(HOURLY_QUALITY)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into edit sessions, and return them all, open ones too."""
-    release = play(read_feed(spark, data_dir), "change_id", track_sessions)
+    release = play(spark, data_dir, "trip_changes", track_sessions)
     return SESSIONS.read(release).select(
         "trip_id",
         from_epoch_ms(F.col("first_ms")).alias("session_start"),
