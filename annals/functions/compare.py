@@ -18,12 +18,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def same(left: str, right: str, fields: Sequence[str]) -> Column:
     """Whether two struct columns agree in all of ``fields``. Never null."""
-    return all_of(F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in fields)
+    return F.expr(" AND ".join(f"`{left}`.`{name}` <=> `{right}`.`{name}`" for name in fields))
 
 
 def differs(left: str, right: str, fields: Sequence[str]) -> Column:

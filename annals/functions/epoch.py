@@ -4,6 +4,8 @@
 times that fall into a daylight-saving gap. Interval arithmetic does not.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def instant(time: datetime | str) -> Column:
+    """A UTC time, given as text or as a naive datetime."""
+    return F.lit(str(time)).cast("timestamp_ntz")
+
+
 def is_time(millis: Column) -> Column:
     """Whether epoch milliseconds are present and denote a time in the years 1 to 9999."""
     return millis.isNotNull() & millis.between(FIRST_MS, LAST_MS)
@@ -37,6 +44,11 @@ def from_epoch_ms(millis: Column) -> Column:
     return F.when(is_time(millis), F.timestamp_add("MILLISECOND", millis, _epoch()))
 
 
+def in_utc(zoned: Column) -> Column:
+    """A timestamp with a zone as the UTC timestamp without one."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), _epoch())
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, as a decimal that is exact to the microsecond."""
     return (end - start).cast("decimal(20,6)")

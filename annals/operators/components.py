@@ -6,6 +6,8 @@ of n links takes O(log n) passes, and all passes together cost a small multiple
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,32 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(moves)
         links = _simplified(_follow(_follow(links, "a", moves), "b", moves))
 
-    # Trace the moves from the last pass back, so that each pass's nodes are joined only once.
-    final = passes.pop()
-    while passes:
-        earlier = passes.pop().rows.toDF("start", "end")
-        final = Lookup(_follow(earlier, "end", final).toDF("node", "target"), ["node"])
-
-    groups = final.rows.groupBy("target").agg(
+    members = _destinations(passes)
+    groups = members.groupBy("target").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return Lookup(groups, ["target"]).join_to(final.rows).select("node", "group_id", "group_size")
+    return Lookup(groups, ["target"]).join_to(members).select("node", "group_id", "group_size")
+
+
+def _destinations(passes: Sequence[Lookup]) -> DataFrame:
+    """The ``target`` in which each ``node`` of the first pass ends up after all passes.
+
+    Small passes are broadcast, and followed in a single scan. Large ones are resolved from the last
+    back, so that each pass's nodes are shuffled only once.
+    """
+    later = []
+    for moves in reversed(passes[1:]):
+        later = [moves, *later] if moves.stored.is_small else [_resolved(moves, later)]
+    return _resolved(passes[0], later).rows
+
+
+def _resolved(moves: Lookup, later: Sequence[Lookup]) -> Lookup:
+    if not later:
+        return moves
+    journeys = moves.rows.toDF("start", "end")
+    for onward in later:
+        journeys = _follow(journeys, "end", onward)
+    return Lookup(journeys.toDF("node", "target"), ["node"])
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -46,8 +64,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _moves(links: DataFrame, salt: str) -> DataFrame:
     """The ``target`` that each ``node`` moves into. A hub is reduced before the shuffle."""
-    lower = F.least(*(F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("node")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+    ends = [F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("node")) for end in "ab"]
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 

@@ -1,5 +1,7 @@
 """A type-2 history that is kept in a warehouse and merged into batch by batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,7 +10,9 @@ from annals.functions.compare import filled
 from annals.operators import merge
 from annals.operators.layout import compact
 from annals.operators.lookup import Lookup
+from annals.operators.quality import require, several_current
 from annals.operators.spec import HistorySpec
+from annals.session import concurrently
 from annals.sources.keyed import KeyedTable
 from annals.sources.warehouse import Draft, Release
 
@@ -18,7 +22,8 @@ class HistoryTable:
 
     ``settled`` has the rows that no merge will touch again and is only appended to. ``heads`` has
     one row per key. Both change in the same release, so a closed version is never seen without its
-    successor. ``held`` is the quarantine for changes to keys with several current rows.
+    successor. ``conflicts`` lists the keys that were taken over with several current rows, and
+    ``held`` is the quarantine for changes to them.
     """
 
     def __init__(self, name: str, spec: HistorySpec):
@@ -26,21 +31,35 @@ class HistoryTable:
         self.spec = spec
         self.settled = f"{name}_settled"
         self.heads = KeyedTable(f"{name}_heads", spec.key)
+        self.conflicts = f"{name}_conflicts"
         self.held = f"{name}_held"
 
+    def exists(self, release: Release) -> bool:
+        return self.settled in release.tables
+
+    def as_stored(self, release: Release) -> "HistoryTable":
+        """This table for reading, with any columns that were added to it beyond the spec."""
+        stored = release.tables[self.settled].schema.names
+        added = [name for name in stored if name not in self.spec.history_columns]
+        return HistoryTable(self.name, self.spec.tracking(*added))
+
     def read(self, release: Release) -> DataFrame:
         """All versions."""
-        current = merge.current_versions(self.heads.read(release), self.spec)
+        current = self.read_current(release)
         return current.unionByName(release.read(self.settled).select(*current.columns))
 
+    def read_current(self, release: Release) -> DataFrame:
+        """The current version of each key that has exactly one. The past is not read."""
+        return merge.current_versions(self.heads.read(release), self.spec)
+
     def create(self, draft: Draft, changes: DataFrame) -> None:
         """Declare an empty history with the column types of ``changes``, unless one exists."""
-        if self.settled not in draft.tables:
+        if not self.exists(draft):
             for table, schema in self._schemas(changes).items():
                 draft.create(table, schema)
 
     def drop(self, draft: Draft) -> None:
-        for table in (self.settled, self.heads.name, self.heads.patch, self.held):
+        for table in (self.settled, self.heads.name, self.heads.patch, self.conflicts, self.held):
             draft.drop(table)
 
     def add_columns(self, draft: Draft, changes: DataFrame) -> None:
@@ -61,29 +80,37 @@ class HistoryTable:
         """Replace the table by a history that another loader left, with ``changes`` merged in.
 
         Nothing is repaired. Rows without a key and the rows of keys with several current versions
-        are settled as they are, and changes to such keys are held back from now on.
+        are settled as they are, and changes to such keys are held back from now on. The job fails
+        if any other key ends up with several.
         """
         self.drop(draft)
         self.create(draft, changes)
         history = history.select(*self.spec.history_columns)
         heads = merge.heads_of(history, changes, self.spec)
-        self._write_merge(draft, self.heads.name, heads, changes)
-
-        has_head = F.col("is_current").eqNullSafe(True) & filled(*self.spec.key)
-        conflicts = Lookup(self.conflicts(draft), self.spec.key)
-        disputed = conflicts.join_to(history.where(has_head), "semi")
-        draft.append(self.settled, history.where(~has_head).unionByName(disputed))
-
-    def conflicts(self, release: Release) -> DataFrame:
-        """The keys that were taken over with several current rows, and their ``current_rows``."""
-        heads = self.heads.read(release)
-        return heads.where("current_rows > 1").select(*self.spec.key, "current_rows")
+        concurrently(
+            draft.spark,
+            lambda: self._write_merge(draft, self.heads.name, heads, changes),
+            lambda: self._settle(draft, history),
+        )
+        found, known = self._conflicts_in(self.read(draft)), draft.read(self.conflicts)
+        require("single_current", found.join(known, found.columns, "anti").count())
 
     def compact(self, draft: Draft) -> None:
         """Rewrite the history into few files that are clustered by key and start time."""
-        for table in (self.settled, self.heads.name, self.heads.patch):
-            if table in draft.tables:
-                compact(draft, table, [*self.spec.key, "valid_from"])
+        parts = {self.settled, self.heads.name, self.heads.patch}.intersection(draft.tables)
+        order = [*self.spec.key, "valid_from"]
+        concurrently(draft.spark, *(partial(compact, draft, table, order) for table in parts))
+
+    def _conflicts_in(self, history: DataFrame) -> DataFrame:
+        return several_current(history.where(filled(*self.spec.key)), self.spec.key)
+
+    def _settle(self, draft: Draft, history: DataFrame) -> None:
+        """Store the rows of a plain history that no head stands for."""
+        draft.replace(self.conflicts, self._conflicts_in(history))
+        conflicts = Lookup(draft.measured(self.conflicts), self.spec.key)
+        is_current = F.col("is_current").eqNullSafe(True) & filled(*self.spec.key)
+        disputed = conflicts.join_to(history.where(is_current), "semi")
+        draft.append(self.settled, history.where(~is_current).unionByName(disputed))
 
     def _schemas(self, changes: DataFrame) -> dict[str, StructType]:
         heads = merge.as_heads(changes, self.spec)

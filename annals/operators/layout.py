@@ -31,6 +31,13 @@ def compact(draft: Draft, table: str, columns: Sequence[str]) -> None:
     rows = draft.read(table)
     before = file_count(rows)
     if before:
-        wanted = math.ceil(draft.size(table) / FILE_BYTES.get(rows.sparkSession))
-        after = file_count(draft.replace(table, cluster(rows, columns, min(wanted, before))))
+        files = min(_files_for(draft, table), before)
+        after = file_count(draft.replace(table, cluster(rows, columns, files)))
         require("file_count", max(0, after - before))
+
+
+def _files_for(draft: Draft, table: str) -> int:
+    """Files of the target size, or down to an eighth of it where cores would otherwise idle."""
+    full_files = draft.size(table) / FILE_BYTES.get(draft.spark)
+    cores = draft.spark.sparkContext.defaultParallelism
+    return math.ceil(max(full_files, min(cores, 8 * full_files)))

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from annals.operators.skew import SLICE, find_hot_keys
-from annals.sources.scratch import store
+from annals.sources.scratch import Stored, store
 
 
 class Lookup:
-    """A table with one row per key, computed once to be joined to larger tables."""
+    """A table with one row per key, stored and measured once to be joined to larger tables."""
 
-    def __init__(self, per_key: DataFrame, key: Sequence[str]):
-        self._stored = store(per_key, "lookup")
-        self.rows = self._stored.rows
+    def __init__(self, per_key: DataFrame | Stored, key: Sequence[str]):
+        self.stored = per_key if isinstance(per_key, Stored) else store(per_key, "lookup")
+        self.rows = self.stored.rows
         self.key = [*key]
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -22,8 +22,8 @@ class Lookup:
         A lookup that was measured to be small is broadcast. Otherwise the rows of hot keys are
         salted, and the lookup's row for such a key is repeated for every salt.
         """
-        hot = None if self._stored.is_small else find_hot_keys(rows, self.key)
+        hot = None if self.stored.is_small else find_hot_keys(rows, self.key)
         if not hot:
-            return rows.join(self._stored.broadcast_if_small(), self.key, how)
+            return rows.join(self.stored.broadcast_if_small(), self.key, how)
         repeated = hot.copy_to_slices(self.rows)
         return hot.slice_by_origin(rows).join(repeated, [*self.key, SLICE], how).drop(SLICE)

@@ -69,7 +69,8 @@ def offending_rows(silver: DataFrame, history: DataFrame, key: Sequence[str]) ->
         silver.withColumn("layer", F.lit("silver")), allowMissingColumns=True
     )
     affected = offenders.join_to(layers, "semi").select(*layers.columns)
-    return affected.orderBy("layer", *key, "valid_from", "event_ts")
+    # The last column lets a flood of identical rows spread over several ranges.
+    return affected.orderBy("layer", *key, "valid_from", "event_ts", F.spark_partition_id())
 
 
 @dataclass(frozen=True)

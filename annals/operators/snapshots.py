@@ -1,6 +1,6 @@
-"""Changes and history of a source that only delivers full extracts.
+"""Change events from states: from a series of full extracts, or from a stored history.
 
-Here ``spec.time`` is the column that tells when an extract was taken. Rows without a key are
+For extracts, ``spec.time`` is the column that tells when one was taken. Rows without a key are
 ignored, and of a key's rows in one extract the first by its values is used.
 """
 
@@ -12,19 +12,30 @@ from annals.functions.epoch import to_epoch_ms
 from annals.operators.events import CREATE, DELETE, UPDATE
 from annals.operators.lookup import Lookup
 from annals.operators.ordered import OrderedRows, following, preceding
-from annals.operators.spec import HistorySpec
+from annals.operators.spec import HOLDS_FOR_SOME_TIME, HistorySpec
 
 
 def diff_events(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
     """The change events that lead from each extract to the next, starting from an empty one."""
-    ts_ms = to_epoch_ms(F.col(spec.time)).alias("ts_ms")
-    return _differences(extracts, spec).select(spec.time, "op", "before", "after", ts_ms)
+    return _as_events(_differences(_extract_states(extracts, spec), spec), spec)
+
+
+def history_events(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The change events that would rebuild a stored history. A gap in it begins with a delete.
 
+    Versions that hold for no time are ignored, and of those that start together the last is used.
+    """
+    versions = history.where(filled(*spec.key)).where(HOLDS_FOR_SOME_TIME)
+    periods = versions.withColumns({spec.time: F.col("valid_from"), "_until": F.col("valid_to")})
+    last_first = [F.desc_nulls_first(name) for name in ["_until", *spec.values]]
+    states = OrderedRows.distinct(periods, spec.key, [spec.time], last_first)
+    return _as_events(_differences(states, spec), spec)
 
-def history(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
+
+def extract_history(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
     """Versions that end when their key changes or vanishes. A key that returns starts anew."""
     return (
-        _differences(extracts, spec)
+        _differences(_extract_states(extracts, spec), spec)
         .scan(valid_to=following(F.col(spec.time)))
         .where(F.col("op") != DELETE)
         .select(
@@ -36,25 +47,27 @@ def history(extracts: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
-def _differences(extracts: DataFrame, spec: HistorySpec) -> OrderedRows:
-    """Compare each row with its key's neighbouring rows: one shuffle for any number of extracts."""
-    time, next_extract = F.col(spec.time), F.col("_next_extract")
+def _extract_states(extracts: DataFrame, spec: HistorySpec) -> OrderedRows:
+    """Each key's row in each extract. It holds ``_until`` the next extract is taken."""
     # This window has one row per extract.
-    times = extracts.where(time.isNotNull()).select(spec.time).distinct()
-    calendar = times.withColumn("_next_extract", F.lead(time).over(Window.orderBy(time)))
+    times = extracts.where(filled(spec.time)).select(spec.time).distinct()
+    calendar = times.withColumn("_until", F.lead(spec.time).over(Window.orderBy(spec.time)))
     rows = Lookup(calendar, [spec.time]).join_to(extracts.where(filled(*spec.key)))
-
-    image = F.struct(*spec.columns)
     by_values = [F.asc_nulls_last(name) for name in spec.values]
-    seen = OrderedRows.distinct(rows, spec.key, [spec.time], by_values).scan(
-        _last_seen=preceding(F.struct(next_extract, image.alias("image"))),
-        _next_seen=following(time),
+    return OrderedRows.distinct(rows, spec.key, [spec.time], by_values)
+
+
+def _differences(states: OrderedRows, spec: HistorySpec) -> OrderedRows:
+    """Compare each state with its key's neighbouring states, all in one shuffle."""
+    time, until, image = F.col(spec.time), F.col("_until"), F.struct(*spec.columns)
+    seen = states.scan(
+        _last=preceding(F.struct(until, image.alias("image"))), _next_start=following(time)
     )
 
-    # A row that is missing from the next extract gives a second event: its delete.
-    vanishes = ~F.col("_next_seen").eqNullSafe(next_extract)
+    # A state that ends before the next one starts gives a second event: its delete.
+    vanishes = F.expr("_until IS NOT NULL AND (_next_start IS NULL OR _until < _next_start)")
+    was_there = F.isnull("_last._until") | (F.col("_last._until") >= time)
     gone = F.col("_gone")
-    was_there = F.col("_last_seen._next_extract") == time
     op = (
         F.when(gone, DELETE)
         .when(F.col("before").isNull(), CREATE)
@@ -64,10 +77,15 @@ def _differences(extracts: DataFrame, spec: HistorySpec) -> OrderedRows:
     return (
         seen.with_columns(_gone=F.explode(sides))
         .with_columns(
-            before=F.when(gone, image).when(was_there, F.col("_last_seen.image")),
+            before=F.when(gone, image).when(was_there, F.col("_last.image")),
             after=F.when(~gone, image),
-            **{spec.time: F.when(gone, next_extract).otherwise(time)},
+            **{spec.time: F.when(gone, until).otherwise(time)},
         )
         .with_columns(op=op)
         .where(F.col("op").isNotNull())
     )
+
+
+def _as_events(differences: OrderedRows, spec: HistorySpec) -> DataFrame:
+    ts_ms = to_epoch_ms(F.col(spec.time)).alias("ts_ms")
+    return differences.select(spec.time, "op", "before", "after", ts_ms)

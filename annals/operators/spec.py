@@ -10,6 +10,9 @@ from annals.functions.compare import filled
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
+# Selects the versions whose interval has a start and is neither empty nor inverted.
+HOLDS_FOR_SOME_TIME = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
+
 
 @dataclass(frozen=True)
 class HistorySpec:

@@ -33,9 +33,9 @@ def traits() -> Column:
     found = {"changed": F.when(names == "", "nothing").otherwise(names)}
     for name in NUMBERS:
         old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
-        found[f"{name} step"] = F.when(changed[name], _size(new - old))
-        found[f"{name} step to old value"] = F.when(changed[name], _size(F.try_divide(new - old, old)))
-        found[f"{name} result"] = F.when(changed[name], _size(new))
+        sizes = {"step": new - old, "relative step": F.try_divide(new - old, old), "result": new}
+        for trait, number in sizes.items():
+            found[f"{name} {trait}"] = F.when(changed[name], _size(number))
     for name in ZIPS:
         old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
         found[name] = F.when(changed[name], F.concat_ws(" to ", _form(old), _form(new)))
@@ -75,7 +75,7 @@ def score_updates(updates: DataFrame, surprise: dict[str, float]) -> DataFrame:
 
 
 def unusual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update with its ``score``, its ``rank`` from 1 for the most unusual, and the ``reason``."""
+    """Every update with its ``score``, its ``rank`` (1 is the most unusual) and the ``reason``."""
     identity = ["change_id", "batch_id", "trip_id", "ts_ms"]
     described = (
         complete_updates(read_feed(spark, data_dir))

@@ -32,7 +32,7 @@ def check_results(spark: SparkSession, report: Report) -> DataFrame:
 
 
 def lowest_keys(rows: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` rows by all columns, with their ``position``. Fails if there are fewer."""
+    """The first ``count`` rows by all columns, with their ``position``. Fewer are an error."""
     require_rows(rows, count)
     order = [F.asc_nulls_last(name) for name in rows.columns]
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
@@ -81,7 +81,7 @@ def history_gaps_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowest_key_trips(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
-    """The current versions with the lowest keys: a spot check that picks the same rows each time."""
+    """The current versions with the lowest keys: a spot check that can be repeated."""
     current = read_history(spark, data_dir).where("is_current AND trip_id IS NOT NULL")
     return lowest_keys(current.select(*TRIP.columns), count)
 

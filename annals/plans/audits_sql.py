@@ -14,7 +14,8 @@ FROM (VALUES
     ('closed_have_end',
         (SELECT count(*) FROM trip_history WHERE NOT is_current AND valid_to IS NULL)),
     ('history_present', (
-        SELECT (count(*) > count(*) FILTER (is_current) AND count(*) FILTER (NOT is_current) = 0)::INT
+        SELECT (count(*) > count(*) FILTER (is_current)
+                AND count(*) FILTER (NOT is_current) = 0)::INT
         FROM trip_history)),
     ('minimum_rows', (SELECT (count(*) < 2)::INT FROM trip_history))
 ) checks(check_name, violations)"""

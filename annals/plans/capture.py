@@ -9,7 +9,7 @@ from annals.operators import snapshots
 from annals.operators.events import UPDATE, as_image, create_events, image_columns
 from annals.operators.ordered import OrderedRows, sum_before
 from annals.plans.bronze import BRONZE
-from annals.plans.fact import read_keyed_trips
+from annals.plans.fact import read_distinct_trips
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import (
     EVENT,
@@ -88,7 +88,7 @@ def capture_adjustments(draft: Draft, adjustments: DataFrame, history: DataFrame
 def fact_create_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create event for every distinct trip, timed at the end of the ride, to start a consumer."""
     ended = to_epoch_ms(F.coalesce("tpep_dropoff_datetime", "tpep_pickup_datetime"))
-    events = create_events(read_keyed_trips(spark, data_dir).distinct(), IMAGE, ended)
+    events = create_events(read_distinct_trips(spark, data_dir), IMAGE, ended)
     stored = Warehouse.scratch(spark, "creates").save(BRONZE, events)
     return stored.select("op", "ts_ms", *image_columns("after", IMAGE.names))
 
@@ -112,9 +112,19 @@ def adjustment_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive creates, updates and deletes from successive extracts, and return them as stored."""
     events = snapshots.diff_events(read_table(spark, data_dir, "trip_snapshots"), TRIP_EXTRACT)
-    stored = Warehouse.scratch(spark, "extracts").save(BRONZE, events)
-    return stored.select(
-        "snapshot_ts",
+    return _side_by_side(Warehouse.scratch(spark, "extracts").save(BRONZE, events), "snapshot_ts")
+
+
+def history_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the stored history back into events, so that a new consumer gets the past too."""
+    events = snapshots.history_events(read_history(spark, data_dir), TRIP)
+    return _side_by_side(Warehouse.scratch(spark, "past").save(BRONZE, events), TRIP.time)
+
+
+def _side_by_side(events: DataFrame, time: str) -> DataFrame:
+    """Events as flat rows, with the key once and the old and new values next to each other."""
+    return events.select(
+        time,
         F.coalesce("after.trip_id", "before.trip_id").alias("trip_id"),
         "op",
         "ts_ms",

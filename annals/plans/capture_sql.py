@@ -6,6 +6,7 @@ from annals.trips_sql import (
     TIMES,
     TRACKED,
     VALUES,
+    VERSION_ORDER,
     ZIPS_AS_TEXT,
     agree,
     each,
@@ -56,3 +57,24 @@ SELECT snapshot_ts, trip_id,
     {millis("snapshot_ts")} AS ts_ms, {flat("before", VALUES)}, {flat("after", VALUES)}
 FROM before FULL JOIN after USING (snapshot_ts, trip_id)
 WHERE snapshot_ts IS NOT NULL AND op IS NOT NULL"""
+
+_LASTING = f"""
+SELECT * FROM trip_history
+WHERE trip_id IS NOT NULL AND valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)
+QUALIFY row_number() OVER (
+    PARTITION BY trip_id, valid_from ORDER BY {each(VERSION_ORDER, "{0} DESC NULLS FIRST")}) = 1"""
+
+EVENTS_OF_HISTORY = f"""
+WITH versions AS ({_LASTING}),
+instants(trip_id, changed_at) AS (
+    SELECT trip_id, valid_from FROM versions UNION SELECT trip_id, valid_to FROM versions),
+states AS (
+    SELECT i.trip_id, changed_at, if(valid_to IS NULL OR valid_to > changed_at, v, NULL) AS after
+    FROM instants i ASOF JOIN versions v ON i.trip_id = v.trip_id AND changed_at >= valid_from),
+paired AS (
+    SELECT *, lag(after) OVER (PARTITION BY trip_id ORDER BY changed_at) AS before FROM states)
+SELECT changed_at, trip_id,
+    CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd'
+         WHEN NOT {agree("before", "after")} THEN 'u' END AS op,
+    {millis("changed_at")} AS ts_ms, {flat("before", VALUES)}, {flat("after", VALUES)}
+FROM paired WHERE op IS NOT NULL AND NOT (before IS NULL AND after IS NULL)"""

@@ -11,6 +11,7 @@ from annals.sources.batches import BatchFeed, begin_batch
 from annals.sources.warehouse import Warehouse
 from annals.trips import (
     IMAGE,
+    NUMBERS,
     SOURCE,
     TRACKED,
     TRIP_WITH_DELETES,
@@ -32,6 +33,19 @@ def read_keyed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trip_key(read_table(spark, data_dir, "source_trips"))
 
 
+def read_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source trip once, with its key. Keys are longer than rows, so they are added last."""
+    # Grouping turns -0.0 into 0.0, which has another key. So the numbers are taken from a row.
+    numbers = {name: f"_{name}" for name in NUMBERS}
+    once = (
+        read_table(spark, data_dir, "source_trips")
+        .groupBy(*SOURCE.names)
+        .agg(*(F.any_value(name).alias(original) for name, original in numbers.items()))
+        .withColumns({name: F.col(original) for name, original in numbers.items()})
+    )
+    return with_trip_key(once)
+
+
 def one_image_per_trip(fact: DataFrame) -> DataFrame:
     """Of the fact rows that share a key the first, in the types that events and history use."""
     first = first_per_key(fact, ["trip_id"], SOURCE.names)
@@ -78,7 +92,7 @@ def fact_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys of several source rows: the same row ``repeated``, or a ``collision`` of different ones."""
+    """Keys of several source rows: one row ``repeated``, or a ``collision`` of different ones."""
     cause = F.when(F.col("distinct_rows") == 1, "repeated").otherwise("collision")
     # Rows of one key have the same values in the same order, and differ only in where nulls stand.
     null_places = F.struct(*(F.isnull(name).alias(name) for name in SOURCE.names))
@@ -94,7 +108,7 @@ def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_safe_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each trip's key to a ``safe_trip_id`` that marks nulls, so that no two trips share it."""
     safe_key = hashed_key(SOURCE.names, mark_nulls=True).alias("safe_trip_id")
-    return read_keyed_trips(spark, data_dir).select(safe_key, "*").distinct()
+    return read_distinct_trips(spark, data_dir).select(safe_key, "*")
 
 
 def fact_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ first_rows AS (
     QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY {SOURCE}) = 1)
 SELECT {TRIP}, changed_at AS updated_at FROM decided WHERE op != 'd'
 UNION ALL
-SELECT {TRIP}, NULL FROM (SELECT {ZIPS_AS_TEXT} FROM first_rows) ANTI JOIN decided USING (trip_id)"""
+SELECT {TRIP}, NULL
+FROM (SELECT {ZIPS_AS_TEXT} FROM first_rows) ANTI JOIN decided USING (trip_id)"""
 
 RECONCILIATION = f"""
 WITH fact AS (SELECT {ZIPS_AS_TEXT} FROM ({KEYED_TRIPS})),

@@ -85,9 +85,9 @@ def label_creations(changes: DataFrame) -> DataFrame:
 
 
 def score_risk(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add ``risk`` to ``trips``: the chance of ``corrected``, by logistic regression on ``training``.
+    """Add ``risk`` to ``trips``: the chance of ``corrected``, as learnt from ``training``.
 
-    Reweighted least squares needs only a handful of passes over the training trips.
+    This is logistic regression by reweighted least squares, which needs only a handful of passes.
     """
     rows, corrected = training.agg(F.count("*"), F.count_if("corrected")).first()
     if corrected in (0, rows):
@@ -108,7 +108,7 @@ def score_risk(training: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def fare_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tariff that the current versions imply: a base fare and prices per mile and per minute."""
+    """The tariff that the current versions imply: a base fare and prices per mile and minute."""
     return fit_tariff(read_history(spark, data_dir).where("is_current"))
 
 

@@ -29,7 +29,8 @@ creations AS (
 SELECT trip_id,
     EXISTS (
         FROM changes u
-        WHERE u.trip_id = c.trip_id AND u.op = 'u' AND (u.ts_ms, u.change_id) > (c.ts_ms, c.change_id)
+        WHERE u.trip_id = c.trip_id AND u.op = 'u'
+          AND (u.ts_ms, u.change_id) > (c.ts_ms, c.change_id)
           AND u.fare_amount IS DISTINCT FROM c.fare_amount) AS corrected,
     right(trip_id, 1) IN ('0', '1', '2', '3') AS held_out
 FROM creations c"""

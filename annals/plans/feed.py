@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.functions.compare import differs
+from annals.functions.epoch import DAY_MS, HOUR_MS
 from annals.operators.events import (
     CREATE,
     DELETE,
@@ -19,10 +20,14 @@ from annals.operators.events import (
     to_changes,
     usable,
 )
+from annals.operators.lookup import Lookup
 from annals.operators.ordered import OrderedRows, preceding
 from annals.operators.replay import fates
 from annals.trips import NUMBERS, TIMES, TRACKED, TRIP, TRIP_WITH_DELETES, ZIPS, read_feed
 
+# The classes of lateness, each with the longest delay that it holds.
+DELAYS = {"on_time": 0, "within_hour": HOUR_MS, "within_day": DAY_MS, "within_week": 7 * DAY_MS}
+
 
 def complete_updates(events: DataFrame) -> DataFrame:
     """The updates that have both images."""
@@ -41,7 +46,7 @@ def no_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit log with one entry for each tracked column that an update set, cleared or changed."""
+    """An audit log with an entry for each tracked column that an update set, cleared or changed."""
 
     def entry(name: str) -> Column:
         old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
@@ -94,17 +99,16 @@ def net_change_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def edge(image: str) -> Column:
-        return F.struct("ts_ms", "change_id", "op", image)
+        return F.struct("ts_ms", "change_id", "op", F.col(image).dropFields("trip_id").alias(image))
+
+    # Counting distinct ids in the same aggregate would shuffle the images of every event twice.
+    groups = usable(read_feed(spark, data_dir), TRIP_WITH_DELETES).groupBy("batch_id", "trip_id")
+    edges = groups.agg(F.min(edge("before")).alias("first"), F.max(edge("after")).alias("last"))
+    counts = groups.agg(F.count_distinct("change_id").alias("event_count"))
 
     existed, exists = F.col("first.op") != CREATE, F.col("last.op") != DELETE
     net = (
-        usable(read_feed(spark, data_dir), TRIP_WITH_DELETES)
-        .groupBy("batch_id", "trip_id")
-        .agg(
-            F.min(edge("before")).alias("first"),
-            F.max(edge("after")).alias("last"),
-            F.count_distinct("change_id").alias("event_count"),
-        )
+        edges.join(counts, ["batch_id", "trip_id"])
         .where(existed | exists)
         .withColumns(
             {
@@ -170,6 +174,32 @@ def event_fate_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*turned_away.columns).unionByName(turned_away)
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch's events lie behind what earlier batches had told of their trip.
+
+    A merge ignores such events. Their number and delay show whether that is acceptable, or whether
+    they need a backfill or the history of every change.
+    """
+    turn = ["trip_id", "batch_id"]
+    events = usable(read_feed(spark, data_dir), TRIP).select(*turn, "ts_ms")
+    # This window has one row per batch.
+    in_turn = Window.partitionBy("trip_id").orderBy("batch_id")
+    reached = F.max(F.max("ts_ms")).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    overtaken = (
+        events.groupBy(*turn)
+        .agg(F.min("ts_ms").alias("oldest"), reached.alias("reached"))
+        .where("oldest < reached")
+    )
+    delay = F.greatest(F.col("reached") - F.col("ts_ms"), F.lit(0))
+    classes = [F.when(delay <= longest, name) for name, longest in DELAYS.items()]
+    return (
+        Lookup(overtaken.drop("oldest"), turn)
+        .join_to(events, "left")
+        .groupBy("batch_id", F.coalesce(*classes, F.lit("over_week")).alias("lateness"))
+        .agg(F.count("*").alias("event_count"), F.max(delay).alias("longest_delay_ms"))
+    )
+
+
 def _per_changed_column(updates: DataFrame, entries: Mapping[str, Column]) -> DataFrame:
     """One row per update and changed column among ``entries``, with that column's ``entry``."""
     changed = [F.when(differs("before", "after", [name]), entry) for name, entry in entries.items()]

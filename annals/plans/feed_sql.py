@@ -90,7 +90,21 @@ judged AS (
              WHEN p.change_id IS NULL THEN 'inserted'
              WHEN NOT {agree("e", "p")} THEN 'replaced'
              ELSE 'unchanged' END AS fate
-    FROM remaining e ASOF LEFT JOIN so_far p ON e.trip_id = p.trip_id AND e.batch_id > p.after_batch)
+    FROM remaining e
+    ASOF LEFT JOIN so_far p ON e.trip_id = p.trip_id AND e.batch_id > p.after_batch)
 SELECT DISTINCT change_id, batch_id, after.trip_id,
        coalesce(fate, if(op IN ('c', 'u'), 'rejected', 'filtered')) AS fate
 FROM trip_changes LEFT JOIN judged USING (change_id)"""
+
+LATENESS = f"""
+WITH delays AS (
+    SELECT e.batch_id, greatest(p.ts_ms - e.ts_ms, 0) AS delay
+    FROM ({UPSERTS}) e
+    ASOF LEFT JOIN ({newest_after_each_batch(UPSERTS)}) p
+        ON e.trip_id = p.trip_id AND e.batch_id > p.after_batch)
+SELECT batch_id,
+    CASE WHEN delay = 0 THEN 'on_time' WHEN delay <= 3600e3 THEN 'within_hour'
+         WHEN delay <= 86400e3 THEN 'within_day' WHEN delay <= 7 * 86400e3 THEN 'within_week'
+         ELSE 'over_week' END AS lateness,
+    count(*) AS event_count, max(delay) AS longest_delay_ms
+FROM delays GROUP BY ALL"""

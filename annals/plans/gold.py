@@ -1,36 +1,32 @@
 """The gold layer: loading, merging into and maintaining the stored trip history."""
 
-import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from annals.functions.epoch import instant
 from annals.operators import integrity, layout, merge, timeline
 from annals.operators.events import to_changes, unusable
 from annals.operators.history_table import HistoryTable
-from annals.operators.quality import require, several_current
+from annals.operators.quality import require
 from annals.plans.bronze import REJECTED_EVENTS, ingest_messages
 from annals.session import concurrently
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import IMAGE, TRIP, read_changes, read_feed, read_history, read_table
 
-log = logging.getLogger(__name__)
-
 HISTORY = HistoryTable("history", TRIP)
 # The same, with the batch that opened each version.
 HISTORY_BY_BATCH = HistoryTable("history", TRIP.carrying("batch_id"))
 
 # A history that is written whole rather than merged into.
 PLAIN_HISTORY = "history"
-CONFLICTS = "history_conflicts"
 REJECTED_VERSIONS = "rejected_versions"
+ARCHIVED_VERSIONS = "archived_versions"
 
 TIP = StructField("tip_amount", DoubleType())
 
-_FRAGMENTS = 32
-_MAX_FRAGMENT_ROWS = 250_000
-
 
 def merge_events(draft: Draft, events: DataFrame, table: HistoryTable = HISTORY) -> None:
     """Merge creates and updates into the history, setting aside those without key or time."""
@@ -51,18 +47,14 @@ def first_load(draft: Draft, events: DataFrame) -> None:
 def take_over_history(draft: Draft, history: DataFrame, events: DataFrame) -> None:
     """Merge events into a history that another loader left, and keep that history from now on.
 
-    Trips that come with several current rows are reported in ``CONFLICTS`` and their events are
-    held back. The job fails if any other trip ends up with several.
+    Trips that come with several current rows are listed in ``HISTORY.conflicts`` and their events
+    are held back. Events without key or time are set aside.
     """
     concurrently(
         draft.spark,
         lambda: HISTORY.take_over(draft, history, to_changes(events, TRIP)),
         lambda: draft.append(REJECTED_EVENTS, unusable(events, TRIP)),
     )
-    merged = HISTORY.read(draft).where("trip_id IS NOT NULL")
-    conflicts = draft.replace(CONFLICTS, several_current(merged, TRIP.key))
-    require("single_current", conflicts.exceptAll(HISTORY.conflicts(draft)).count())
-    log.info("trips with several current rows are listed in table %s", CONFLICTS)
 
 
 def track_field(draft: Draft, table: HistoryTable, events: DataFrame, name: str) -> HistoryTable:
@@ -87,6 +79,26 @@ def repair_history(draft: Draft, history: DataFrame) -> None:
     require("single_current", integrity.current_violations(repaired, TRIP.key).count())
 
 
+def archive_versions(draft: Draft, history: DataFrame, cutoff: Column) -> None:
+    """Write the history without the versions that were closed by ``cutoff``, and archive those."""
+    is_over = ~F.col("is_current") & (F.col("valid_to") <= cutoff)
+    output = F.when(is_over, ARCHIVED_VERSIONS).otherwise(PLAIN_HISTORY)
+    columns = dict.fromkeys([PLAIN_HISTORY, ARCHIVED_VERSIONS], history.columns)
+    written = draft.split("retention", history.withColumn("output", output), "output", columns)
+    draft.append(ARCHIVED_VERSIONS, written[ARCHIVED_VERSIONS])
+    draft.replace(PLAIN_HISTORY, written[PLAIN_HISTORY])
+
+
+def compact_plain_history(warehouse: Warehouse) -> DataFrame:
+    """Compact a history that is stored whole, and cluster it by trip and start; return it.
+
+    Readers keep the old files until the new ones are complete and checked.
+    """
+    draft = warehouse.draft()
+    layout.compact(draft, PLAIN_HISTORY, [*TRIP.key, "valid_from"])
+    return draft.publish().read(PLAIN_HISTORY)
+
+
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the history from the whole feed in one merge, and return it as stored."""
     draft = Warehouse.scratch(spark, "first-load").draft()
@@ -109,21 +121,6 @@ def merge_action_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("trip_id", "action", "change.newest.change_id")
 
 
-def history_compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a history of many small files and cluster it by trip and start; return it as stored.
-
-    The history is first stored in small files, the way a long series of merges leaves it.
-    """
-    history = read_history(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, "compaction")
-    file_rows = min(_MAX_FRAGMENT_ROWS, history.count() // _FRAGMENTS + 1)
-    warehouse.save(PLAIN_HISTORY, history, maxRecordsPerFile=file_rows)
-
-    draft = warehouse.draft()
-    layout.compact(draft, PLAIN_HISTORY, ["trip_id", "valid_from"])
-    return draft.publish().read(PLAIN_HISTORY)
-
-
 def history_add_column(spark: SparkSession, data_dir: str, field: StructField = TIP) -> DataFrame:
     """Start tracking a field when it first appears in the messages, and go on merging.
 
@@ -149,7 +146,7 @@ def history_add_column(spark: SparkSession, data_dir: str, field: StructField =
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each trip one unbroken timeline and one current version; return the history as stored."""
+    """Give each trip one unbroken timeline and one current version; return the stored history."""
     draft = Warehouse.scratch(spark, "repair").draft()
     repair_history(draft, read_history(spark, data_dir))
     return draft.publish().read(PLAIN_HISTORY)
@@ -157,5 +154,18 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splice events that are too old for a merge into the history, and return it as stored."""
-    corrected = timeline.backfill(read_history(spark, data_dir), read_changes(spark, data_dir), TRIP)
+    history, changes = read_history(spark, data_dir), read_changes(spark, data_dir)
+    corrected = timeline.backfill(history, changes, TRIP)
     return Warehouse.scratch(spark, "backfill").save(PLAIN_HISTORY, corrected)
+
+
+def history_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime | str = "2025-02-01"
+) -> DataFrame:
+    """Move the versions that were closed by a cutoff to an archive; return the remaining history.
+
+    In a sound history, no answer for the cutoff or any later time changes.
+    """
+    draft = Warehouse.scratch(spark, "retention").draft()
+    archive_versions(draft, read_history(spark, data_dir), instant(cutoff))
+    return draft.publish().read(PLAIN_HISTORY)

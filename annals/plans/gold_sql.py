@@ -51,8 +51,6 @@ MERGE_ACTIONS = _merge_actions("trip_history", UPSERTS)
 
 MERGED_HISTORY = _merged("trip_history", UPSERTS)
 
-WHOLE_HISTORY = f"SELECT {HISTORY} FROM trip_history"
-
 HISTORY_WITH_TIPS = f"""
 WITH parsed AS (
     SELECT message_id AS change_id, op, ts_ms, make_timestamp(ts_ms * 1000) AS changed_at,
@@ -68,14 +66,20 @@ changes AS (FROM sound WHERE op IN ('c', 'u') AND trip_id IS NOT NULL AND ts_ms
 before_tips AS (
     FROM changes c
     WHERE NOT EXISTS (FROM sound s WHERE s.tip_amount IS NOT NULL AND s.change_id <= c.change_id)),
-narrow AS (SELECT *, NULL::DOUBLE AS tip_amount FROM ({_merged("trip_history", "FROM before_tips")}))
+narrow AS (
+    SELECT *, NULL::DOUBLE AS tip_amount FROM ({_merged("trip_history", "FROM before_tips")}))
 FROM ({_merged("narrow", "FROM changes", f"{TRACKED}, tip_amount", f"{TRIP}, tip_amount")})"""
 
+RETAINED_HISTORY = f"""
+SELECT {HISTORY} FROM trip_history
+WHERE (NOT is_current AND valid_to <= TIMESTAMP '2025-02-01') IS NOT TRUE"""
+
 REPAIRED_HISTORY = f"""
 WITH last_of_start AS (
     SELECT * FROM trip_history WHERE trip_id IS NOT NULL AND valid_from IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY trip_id, valid_from ORDER BY {each(VERSION_ORDER, "{0} DESC NULLS FIRST")}) = 1),
+        PARTITION BY trip_id, valid_from
+        ORDER BY {each(VERSION_ORDER, "{0} DESC NULLS FIRST")}) = 1),
 kept AS (
     SELECT * FROM last_of_start WINDOW starts AS (PARTITION BY trip_id ORDER BY valid_from)
     QUALIFY {changed_over("starts")})
@@ -101,6 +105,7 @@ SELECT {TRIP}, valid_from, coalesce(cut, valid_to) AS valid_to,
 FROM stored
 UNION ALL
 SELECT {TRIP}, changed_at,
-       (SELECT min(valid_from) FROM starts s WHERE s.trip_id = l.trip_id AND valid_from > changed_at),
+       (SELECT min(valid_from) FROM starts s
+        WHERE s.trip_id = l.trip_id AND valid_from > changed_at),
        false, true
 FROM late l"""

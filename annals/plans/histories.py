@@ -67,7 +67,8 @@ def history_overwrite_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a fleet that sends full extracts; a trip that vanishes is closed."""
-    return _stored(snapshots.history(read_table(spark, data_dir, "trip_snapshots"), TRIP_EXTRACT))
+    extracts = read_table(spark, data_dir, "trip_snapshots")
+    return _stored(snapshots.extract_history(extracts, TRIP_EXTRACT))
 
 
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

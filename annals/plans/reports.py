@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from annals.functions import amounts
 from annals.functions.compare import differs, filled, nulls_last, same
 from annals.operators.ordered import OrderedRows, following, preceding, sum_before
+from annals.operators.spec import HOLDS_FOR_SOME_TIME
 from annals.trips import TRACKED, TRIP, ZIPS, read_history
 
-_HOLDS_FOR_SOME_TIME = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
-
 
 def unbroken_periods(history: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Reduce a history to ``columns``: join versions that adjoin and agree in them.
@@ -20,7 +19,7 @@ def unbroken_periods(history: DataFrame, key: Sequence[str], columns: Sequence[s
     rest from running counts, so even a period of a hot key's every version is never gathered.
     """
     order = ["valid_from", "valid_to", *columns]
-    versions = history.where(filled(*key)).where(_HOLDS_FOR_SOME_TIME).select(*key, *order)
+    versions = history.where(filled(*key)).where(HOLDS_FOR_SOME_TIME).select(*key, *order)
     ending = F.struct(F.col("valid_to").alias("time"), *columns)
     beginning = F.struct(F.col("valid_from").alias("time"), *columns)
     starts, number = F.col("starts"), F.zeroifnull("earlier_versions")
@@ -62,7 +61,7 @@ def daily_fares_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     oversize = amounts.oversize_part(fare)
     days = (
         read_history(spark, data_dir)
-        .where(_HOLDS_FOR_SOME_TIME)
+        .where(HOLDS_FOR_SOME_TIME)
         .selectExpr("fare_amount", "stack(2, valid_from, 1, valid_to, -1) AS (time, sign)")
         .where("time IS NOT NULL")
         .groupBy(F.to_date("time").alias("report_date"))

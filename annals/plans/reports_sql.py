@@ -63,6 +63,6 @@ SELECT trip_id, count(*) AS versions, min(valid_from) AS first_from, max(valid_f
         AS distance_changes,
     count(*) FILTER (place > 1 AND NOT {agree("state", "one_back", "pickup_zip, dropoff_zip")})
         AS zip_changes,
-    count(*) FILTER (place > 2 AND NOT {agree("state", "one_back")} AND {agree("state", "two_back")})
-        AS reversals
+    count(*) FILTER (place > 2 AND NOT {agree("state", "one_back")}
+        AND {agree("state", "two_back")}) AS reversals
 FROM paired GROUP BY trip_id"""

@@ -27,7 +27,7 @@ from annals.plans.fact import FACT, load_fact
 from annals.plans.gold import HISTORY, HISTORY_BY_BATCH, merge_events
 from annals.plans.silver import SILVER, to_silver
 from annals.session import concurrently
-from annals.sources.batches import BatchFeed, undo_last_batch
+from annals.sources.batches import BatchFeed, last_batch, undo_last_batch
 from annals.sources.tables import schema_of, small_table
 from annals.sources.warehouse import Draft, Release, Warehouse
 from annals.trips import TRIP, read_feed, read_table
@@ -68,6 +68,12 @@ def run_batch(
     draft = feed.begin(warehouse, batch_id, keep=[FACT])
     with feed.reading(batch_id) as events:
         bronze = append_bronze(draft, events)
+    return finish_batch(draft, bronze, enforce)
+
+
+def finish_batch(draft: Draft, bronze: DataFrame, enforce: Collection[str]) -> Report:
+    """Take a draft's new bronze events on to silver and history, check them, and publish."""
+    batch_id = last_batch(draft)
     # The merge reads bronze, since silver lacks the feed position that breaks ties.
     silver, _ = concurrently(
         draft.spark,
@@ -93,11 +99,16 @@ def run_pending(
         run_batch(warehouse, feed, batch_id, enforce)
 
 
-def run_all(warehouse: Warehouse, source: DataFrame, feed: BatchFeed) -> Release:
+def run_all(
+    warehouse: Warehouse,
+    source: DataFrame,
+    feed: BatchFeed,
+    enforce: Collection[str] = STRUCTURAL_CHECKS,
+) -> Release:
     """Rebuild all layers from nothing, and leave the history compacted and clustered."""
     require_rows(load_fact(warehouse, source))
     create_history(warehouse, feed)
-    run_pending(warehouse, feed)
+    run_pending(warehouse, feed, enforce)
     return compact_history(warehouse)
 
 
@@ -154,7 +165,7 @@ def batch_entry_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_stops_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run with every check enforced; tell which batches ``passed``, ``failed`` or were ``skipped``."""
+    """Enforce every check, and tell which batches ``passed``, ``failed`` or were ``skipped``."""
     feed = BatchFeed(read_feed(spark, data_dir))
     warehouse = Warehouse.scratch(spark, "gated-run")
     verdicts = {batch_id: {"status": "skipped"} for batch_id in feed.batch_ids}

@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from annals.functions.epoch import instant
 from annals.operators.asof import as_of, as_of_join, diff_between
 from annals.trips import TRIP, read_history, read_table
 
@@ -18,7 +18,7 @@ def history_as_of(
     spark: SparkSession, data_dir: str, time: datetime | str = "2025-02-15"
 ) -> DataFrame:
     """The whole trip table as it stood at one instant."""
-    return as_of(read_history(spark, data_dir), TRIP, _instant(time))
+    return as_of(read_history(spark, data_dir), TRIP, instant(time))
 
 
 def history_diff_between(
@@ -28,14 +28,10 @@ def history_diff_between(
     new: datetime | str = "2025-03-01",
 ) -> DataFrame:
     """The net difference between two instants. A change that was undone in between is none."""
-    return diff_between(read_history(spark, data_dir), TRIP, _instant(old), _instant(new))
+    return diff_between(read_history(spark, data_dir), TRIP, instant(old), instant(new))
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup with the version of its trip that held at the time it asks for."""
     lookups = read_table(spark, data_dir, "trip_lookups")
     return as_of_join(lookups, read_history(spark, data_dir), TRIP, "as_of", "lookup_id")
-
-
-def _instant(time: datetime | str) -> Column:
-    return F.lit(str(time)).cast("timestamp_ntz")

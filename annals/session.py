@@ -22,7 +22,9 @@ _MAX_SPLITS_PER_CORE = 8
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """The active session, or else a new one. Without ``master``, ``spark-submit`` decides where."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("annals").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -11,9 +11,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 
@@ -37,7 +40,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

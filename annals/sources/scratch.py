@@ -26,7 +26,7 @@ class Stored:
         spark = self.rows.sparkSession
         if self.size > BROADCAST_BYTES.get(spark):
             return False
-        return self.rows.count() <= BROADCAST_ROWS.get(spark)
+        return self.rows.coalesce(1).count() <= BROADCAST_ROWS.get(spark)
 
     def broadcast_if_small(self) -> DataFrame:
         return F.broadcast(self.rows) if self.is_small else self.rows

@@ -4,9 +4,12 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampType
+
+from annals.functions.epoch import in_utc
 
 
 class SchemaError(ValueError):
@@ -41,8 +44,22 @@ def require_columns(found: StructType, declared: StructType, table: str) -> None
 
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet under a schema. Unchecked, a missing column would silently read as nulls."""
-    require_columns(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    found = spark.read.parquet(path)
+    require_columns(found.schema, declared, path)
+    return found if found.schema == declared else spark.read.schema(declared).parquet(path)
+
+
+def conform(rows: DataFrame, declared: StructType) -> DataFrame:
+    """Flat rows from any source in the declared order and types. Times with a zone become UTC."""
+    require_columns(rows.schema, declared, "the source")
+
+    def converted(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(rows.schema[field.name].dataType, TimestampType):
+            value = in_utc(value)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(converted, declared))
 
 
 def small_table(

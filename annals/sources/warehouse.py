@@ -11,6 +11,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from annals.session import default_setting
 from annals.sources.files import Folder
-from annals.sources.scratch import scratch_folder
+from annals.sources.scratch import Stored, scratch_folder
 from annals.sources.tables import SchemaError, empty_table
 
 
@@ -58,9 +59,15 @@ class Release:
         """Bytes that the table takes in storage."""
         return sum(self.root.size(folder) for folder in self.tables[table].folders)
 
+    def measured(self, table: str) -> Stored:
+        return Stored(self.read(table), self.size(table))
 
+
+@dataclass
 class Draft(Release):
-    """The next release while it is being written. Only its own job can see it."""
+    """The next release while it is being written. Only its own job and its threads can see it."""
+
+    _appending: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     def create(self, table: str, schema: StructType) -> None:
         """Declare an empty table, unless it exists."""
@@ -84,11 +91,12 @@ class Draft(Release):
     def append(self, table: str, rows: DataFrame | Files) -> DataFrame:
         """Add ``rows`` to the table, and return just those rows as stored."""
         self.create(table, rows.schema)
-        stored = self.tables[table]
-        if set(stored.schema.fields) != set(rows.schema.toNullable().fields):
+        schema = self.tables[table].schema
+        if set(schema.fields) != set(rows.schema.toNullable().fields):
             raise SchemaError(f"{table} cannot take rows of {rows.schema.simpleString()}")
         added = rows if isinstance(rows, Files) else self._write(table, rows, {})
-        self.tables[table] = Files(stored.schema, stored.folders + added.folders)
+        with self._appending:
+            self.tables[table] = Files(schema, self.tables[table].folders + added.folders)
         return self.read_files(added)
 
     def split(

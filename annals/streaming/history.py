@@ -1,7 +1,5 @@
 """Streams into the history and into the table of latest values."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,8 +15,6 @@ from annals.streaming.inbox import play, play_in_order
 from annals.streaming.sink import checkpointed, publish_each
 from annals.trips import TRIP, read_feed
 
-log = logging.getLogger(__name__)
-
 TIMELINE = TimelineTable("timeline", TRIP.carrying("change_id"))
 
 # The changes of the newest batch, kept in case more of that batch arrives.
@@ -29,18 +25,16 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge each batch into the history as it arrives, in ascending order of ``batch_id``.
 
     The history does not depend on how batches fall into micro-batches. Several batches in one are
-    merged in turn, and a batch that continues in the next is merged again as a whole.
+    merged in turn, and a batch that continues in the next is merged again as a whole. Events of an
+    older batch join the newest one, where those that were merged before change nothing.
     """
     table = HISTORY_BY_BATCH
 
     def merge_batch(batch_id: int, changes: DataFrame) -> None:
         latest = warehouse.latest()
         done = last_batch(latest)
-        if done is not None and batch_id < done:
-            log.warning("skipping batch %d, which came again after batch %d", batch_id, done)
-            return
-        if batch_id == done:
-            changes = changes.unionByName(latest.read(_NEWEST_BATCH))
+        if done is not None and batch_id <= done:
+            batch_id, changes = done, changes.unionByName(latest.read(_NEWEST_BATCH))
         draft = begin_batch(warehouse, batch_id)
         table.merge(draft, draft.replace(_NEWEST_BATCH, changes))
         draft.publish()
@@ -79,7 +73,7 @@ def stream_event_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the table of latest values, and return the trips that are not deleted."""
+    """Stream the feed into the table of latest values, and return the trips that still exist."""
     release = play(spark, data_dir, "trip_changes", keep_current_state)
     updated_at = F.col(LIVE_FACT.spec.time).alias("updated_at")
     return LIVE_FACT.read(release).select(*TRIP.columns, "change_id", updated_at)

@@ -8,7 +8,7 @@ from annals.functions.epoch import HOUR_MS, MINUTE_MS, from_epoch_ms, is_time, r
 from annals.operators.events import CREATE, DELETE, UPDATE, changes_nothing, op_is, usable
 from annals.operators.sessions import bursts, join_bursts
 from annals.sources.keyed import KeyedTable
-from annals.sources.warehouse import Draft, Warehouse
+from annals.sources.warehouse import Draft, Release, Warehouse
 from annals.streaming.inbox import play
 from annals.streaming.sink import publish_each
 from annals.trips import TRACKED, TRIP
@@ -38,8 +38,11 @@ def count_by_hour(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         .withColumn("window_start", from_epoch_ms(F.col("window_start")))
         .withColumn("alert", F.expr("missing_keys > 0 OR no_change > 0"))
     )
-    writer = publish_each(counts, warehouse, lambda draft, rows: draft.replace(HOURLY_QUALITY, rows))
-    return writer.outputMode("complete")
+
+    def write(draft: Draft, rows: DataFrame) -> None:
+        draft.replace(HOURLY_QUALITY, rows)
+
+    return publish_each(counts, warehouse, write).outputMode("complete")
 
 
 def track_sessions(
@@ -56,6 +59,15 @@ def track_sessions(
     return publish_each(usable(events, TRIP).select(*TRIP.key, "ts_ms"), warehouse, write)
 
 
+def read_sessions(release: Release) -> DataFrame:
+    return SESSIONS.read(release).select(
+        "trip_id",
+        from_epoch_ms(F.col("first_ms")).alias("session_start"),
+        from_epoch_ms(F.col("last_ms")).alias("session_end"),
+        "event_count",
+    )
+
+
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the hourly monitor, and return its counts."""
     return play(spark, data_dir, "trip_changes", count_by_hour).read(HOURLY_QUALITY)
@@ -63,10 +75,4 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into edit sessions, and return them all, open ones too."""
-    release = play(spark, data_dir, "trip_changes", track_sessions)
-    return SESSIONS.read(release).select(
-        "trip_id",
-        from_epoch_ms(F.col("first_ms")).alias("session_start"),
-        from_epoch_ms(F.col("last_ms")).alias("session_end"),
-        "event_count",
-    )
+    return read_sessions(play(spark, data_dir, "trip_changes", track_sessions))

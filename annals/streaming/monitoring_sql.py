@@ -15,7 +15,8 @@ FROM trip_changes WHERE ts_ms IS NOT NULL GROUP BY window_start"""
 
 EDIT_SESSIONS = f"""
 WITH gaps AS (
-    SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY trip_id ORDER BY ts_ms) AS gap FROM ({UPSERTS})),
+    SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY trip_id ORDER BY ts_ms) AS gap
+    FROM ({UPSERTS})),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 30 * 60 * 1000) OVER (PARTITION BY trip_id ORDER BY ts_ms)
         AS number

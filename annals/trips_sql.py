@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the jobs' reference statements share.
+"""Pieces of DuckDB SQL that the statements beside the jobs share.
 
 The statements say what a job returns in the plainest way, with no thought for scale. Each piece
 here is a query that can stand in parentheses wherever a table can.
@@ -91,7 +91,8 @@ def newest_after_each_batch(changes: str) -> str:
     """For every batch, as ``after_batch``, each trip's newest change so far."""
     return f"""
     SELECT c.*, b.batch_id AS after_batch
-    FROM ({changes}) c JOIN (SELECT DISTINCT batch_id FROM ({changes})) b ON c.batch_id <= b.batch_id
+    FROM ({changes}) c
+    JOIN (SELECT DISTINCT batch_id FROM ({changes})) b ON c.batch_id <= b.batch_id
     QUALIFY row_number() OVER (
         PARTITION BY trip_id, b.batch_id ORDER BY ts_ms DESC, change_id DESC NULLS LAST) = 1"""
 
