@@ -51,6 +51,22 @@ def history_of(spark, *versions):
     return small_table(spark, versions, TABLES["trip_history"])
 
 
+def rows_of(table, *columns):
+    """Some columns of a DataFrame as sorted tuples, with times in epoch milliseconds."""
+
+    def plain(value):
+        is_time = isinstance(value, datetime)
+        return (value - EPOCH) // timedelta(milliseconds=1) if is_time else value
+
+    rows = table.select(*columns).toArrow().to_pylist()
+    tuples = [tuple(map(plain, row.values())) for row in rows]
+    return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
+
+
+def fares_of(history):
+    return rows_of(history, "trip_id", "valid_from", "valid_to", "fare_amount", "is_current")
+
+
 def write_tables(folder, **tables):
     """Write trip tables from lists of rows, and return the folder as text."""
     for name, rows in tables.items():

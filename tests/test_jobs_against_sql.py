@@ -2,6 +2,7 @@
 
 import pytest
 
+from annals.operators.quality import QualityError
 from annals.plans import (
     audits,
     audits_sql,
@@ -41,7 +42,6 @@ STATEMENTS = {
     gold.gold_first_load: gold_sql.FIRST_VERSIONS,
     gold.gold_history_merge: gold_sql.MERGED_HISTORY,
     audits.quality_gate: audits_sql.CHECK_RESULTS,
-    gold.history_compact_cluster: gold_sql.WHOLE_HISTORY,
     runs.full_run_all_batches: runs_sql.BATCHWISE_HISTORY,
     runs.batch_entry_ledger: runs_sql.BATCH_LEDGER,
     runs.restart_after_stop: runs_sql.HISTORY_BY_BATCH,
@@ -99,6 +99,9 @@ STATEMENTS = {
     monitoring.stream_quality_windows: monitoring_sql.HOURLY_QUALITY,
     monitoring.stream_edit_sessions: monitoring_sql.EDIT_SESSIONS,
     fare_models.fare_model_fit: fare_models_sql.TARIFF,
+    capture.history_to_events: capture_sql.EVENTS_OF_HISTORY,
+    gold.history_retention: gold_sql.RETAINED_HISTORY,
+    feed.feed_lateness: feed_sql.LATENESS,
 }
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
@@ -113,3 +116,12 @@ def test_sample_tables(spark, sample_dir, job):
 @pytest.mark.usefixtures("as_if_large", "foreign_zone")
 def test_odd_tables_on_the_paths_for_large_data(spark, odd_dir, job):
     assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+
+
+@each_job
+def test_empty_tables(spark, empty_dir, job):
+    if job in (runs.full_run_all_batches, audits.lowest_key_trips):
+        with pytest.raises(QualityError, match="minimum_rows"):
+            job(spark, empty_dir)
+    else:
+        assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
