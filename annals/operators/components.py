@@ -1,17 +1,22 @@
 """Connected components, by contracting the graph at random.
 
-In each pass every node moves into the neighbour, or itself, with the lowest hash. Links inside a
-merged node vanish, so the graph shrinks by a constant share per pass, whatever its shape: a chain
-of n links takes O(log n) passes, and all passes together cost a small multiple of the first. See
-Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each pass every node moves into the node with the lowest hash that it can reach within one task's
+share of the links. Links inside a merged node vanish, so the graph shrinks by at least a constant
+share per pass, whatever its shape: a chain of n links takes O(log n) passes, and all passes
+together cost a small multiple of the first. See Bögeholz, Brand and Todor, "In-database connected
+component analysis" (ICDE 2020).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.operators.lookup import Lookup
+from annals.settings import LINKS_PER_TASK
 from annals.sources.scratch import store
 
 
@@ -23,37 +28,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes = []
     links = _simplified(links)
-    while not (passes and links.isEmpty()):
-        moves = Lookup(_moves(links, salt=str(len(passes))), ["node"])
+    while (remaining := links.count()) or not passes:
+        tasks = remaining // LINKS_PER_TASK.get(links.sparkSession) + 1
+        moves = Lookup(_moves(links.repartition(tasks, "a", "b"), salt=len(passes)), ["node"])
         passes.append(moves)
         links = _simplified(_follow(_follow(links, "a", moves), "b", moves))
 
-    members = _destinations(passes)
-    groups = members.groupBy("target").agg(
+    # Trace the moves from the last pass back, so that each pass's nodes are joined only once.
+    final = passes.pop()
+    while passes:
+        earlier = passes.pop().rows.toDF("start", "end")
+        final = Lookup(_follow(earlier, "end", final).toDF("node", "target"), ["node"])
+
+    groups = final.rows.groupBy("target").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return Lookup(groups, ["target"]).join_to(members).select("node", "group_id", "group_size")
-
-
-def _destinations(passes: Sequence[Lookup]) -> DataFrame:
-    """The ``target`` in which each ``node`` of the first pass ends up after all passes.
-
-    Small passes are broadcast, and followed in a single scan. Large ones are resolved from the last
-    back, so that each pass's nodes are shuffled only once.
-    """
-    later = []
-    for moves in reversed(passes[1:]):
-        later = [moves, *later] if moves.stored.is_small else [_resolved(moves, later)]
-    return _resolved(passes[0], later).rows
-
-
-def _resolved(moves: Lookup, later: Sequence[Lookup]) -> Lookup:
-    if not later:
-        return moves
-    journeys = moves.rows.toDF("start", "end")
-    for onward in later:
-        journeys = _follow(journeys, "end", onward)
-    return Lookup(journeys.toDF("node", "target"), ["node"])
+    return Lookup(groups, ["target"]).join_to(final.rows).select("node", "group_id", "group_size")
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -62,11 +52,30 @@ def _simplified(links: DataFrame) -> DataFrame:
     return store(links.where("a != b").select(*ends).distinct(), "links").rows
 
 
-def _moves(links: DataFrame, salt: str) -> DataFrame:
-    """The ``target`` that each ``node`` moves into. A hub is reduced before the shuffle."""
-    ends = [F.struct(F.xxhash64(F.lit(salt), end), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+def _moves(links: DataFrame, salt: int) -> DataFrame:
+    """The ``target`` that each ``node`` moves into. A hub gets one offer from each task."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(salt), node)
+
+    # A nested function travels with its tasks, so executors need no copy of this package.
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        a, b, *ranks = pa.concat_batches(batches).columns
+        nodes = pa.concat_arrays([a, b]).take(pc.sort_indices(pa.concat_arrays(ranks))).unique()
+        ends = np.array([pc.index_in(a, nodes), pc.index_in(b, nodes)])
+        lowest = np.arange(len(nodes))
+        while np.ptp(linked := lowest[ends], axis=0).any():
+            np.minimum.at(lowest, linked.max(axis=0), linked.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        yield pa.record_batch([nodes, nodes.take(lowest)], ["node", "offer"])
+
+    ranked = links.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
+    offers = ranked.mapInArrow(offer, links.toDF("node", "offer").schema)
+    best = F.min(F.struct(rank("offer"), "offer"))["offer"]
+    return offers.groupBy("node").agg(best.alias("target"))
 
 
 def _follow(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:

@@ -3,15 +3,19 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    _OPEN_FILES: "8",
     # Batch loops run the same plans over and over; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
@@ -20,6 +24,9 @@ RECOMMENDED = {
 
 _MAX_SPLITS_PER_CORE = 8
 
+_SETTING_LOCK = Lock()
+_open_blocks: list[tuple[SparkSession, str]] = []
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one. Without ``master``, ``spark-submit`` decides where."""
@@ -40,16 +47,25 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the user has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the user has chosen one.
+
+    Spark reads a setting both when it plans and when it runs a write. So where blocks of several
+    threads overlap, the first one's value stays until the last one ends.
+    """
+    with _SETTING_LOCK:
+        ours = (spark, name) in _open_blocks or spark.conf.get(name, None) is None
+        if ours:
+            spark.conf.set(name, spark.conf.get(name, str(value)))
+            _open_blocks.append((spark, name))
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        with _SETTING_LOCK:
+            if ours:
+                _open_blocks.remove((spark, name))
+                if (spark, name) not in _open_blocks:
+                    spark.conf.unset(name)
 
 
 def reading_one_of(spark: SparkSession, parts: int) -> AbstractContextManager[None]:
@@ -60,3 +76,8 @@ def reading_one_of(spark: SparkSession, parts: int) -> AbstractContextManager[No
     """
     splits = spark.sparkContext.defaultParallelism * min(parts, _MAX_SPLITS_PER_CORE)
     return default_setting(spark, "spark.sql.files.minPartitionNum", splits)
+
+
+def writing_several_outputs(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a file open for each output, so that it need not sort its rows by output."""
+    return default_setting(spark, _OPEN_FILES, RECOMMENDED[_OPEN_FILES])

@@ -21,6 +21,8 @@ HOT_KEY_ROWS = Setting("spark.annals.hotKeyRows", 50_000)
 # A stored lookup table is broadcast only up to this size and this many rows.
 BROADCAST_BYTES = Setting("spark.annals.broadcastBytes", 16 * MIB)
 BROADCAST_ROWS = Setting("spark.annals.broadcastRows", 1_000_000)
+# A task that follows changed keys holds about this many links in memory at most.
+LINKS_PER_TASK = Setting("spark.annals.linksPerTask", 250_000)
 # From this size on, small batches patch a keyed table instead of rewriting it.
 PATCH_FROM_BYTES = Setting("spark.annals.patchFromBytes", 256 * MIB)
 # The file size that compaction aims for.

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annals.session import default_setting
+from annals.session import writing_several_outputs
 from annals.sources.files import Folder
 from annals.sources.scratch import Stored, scratch_folder
 from annals.sources.tables import SchemaError, empty_table
@@ -107,9 +107,7 @@ class Draft(Release):
         Column ``by`` names the output of each row, and ``columns`` the columns of each output.
         """
         folder = self._new_folder(label)
-        # With room for an open file per output, a task need not sort its rows by output first.
-        open_files = "spark.sql.maxConcurrentOutputFileWriters"
-        with default_setting(rows.sparkSession, open_files, len(columns) + 1):
+        with writing_several_outputs(rows.sparkSession):
             rows.write.partitionBy(by).parquet(self.root.child(folder))
         schema = rows.schema.toNullable()
         outputs = {}

@@ -4,11 +4,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from annals import settings
 from annals.session import build_session
 from annals.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import configured
+from tests.support import AS_IF_LARGE, FOREIGN_ZONE, configured
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # On small tables the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -55,21 +52,11 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths for large ones: sliced, salted and patched."""
-    limits = {
-        settings.HOT_KEY_ROWS.name: 16,
-        settings.BROADCAST_BYTES.name: 0,
-        settings.PATCH_FROM_BYTES.name: 0,
-        settings.FILE_BYTES.name: 8192,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def foreign_zone(spark):
-    """A session zone whose daylight-saving gap lies among the odd tables' times."""
-    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with configured(spark, FOREIGN_ZONE):
         yield

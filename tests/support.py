@@ -11,11 +11,26 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from annals import settings
 from annals.sources.tables import small_table
 from annals.trips import IMAGE, TABLES, table_path
 
 EPOCH = datetime(1970, 1, 1)
 
+# Makes small tables take the paths for large ones: sliced, salted and patched.
+AS_IF_LARGE = {
+    settings.HOT_KEY_ROWS.name: 16,
+    settings.BROADCAST_BYTES.name: 0,
+    settings.LINKS_PER_TASK.name: 12,
+    settings.PATCH_FROM_BYTES.name: 0,
+    settings.FILE_BYTES.name: 8192,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# A session zone whose daylight-saving gap lies among the odd tables' times.
+FOREIGN_ZONE = {"spark.sql.session.timeZone": "America/New_York"}
+
 # Results of long floating-point computations, which are compared to nine digits.
 FITTED = {"intercept", "per_mile", "per_minute", "rmse"}
 
@@ -107,7 +122,9 @@ def run_sql(statement, data_dir):
 
 
 def assert_matches_sql(result, statement, data_dir):
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    """Compare a DataFrame or an Arrow table with the columns, types and rows of a statement."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(statement, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_with_fits_rounded(actual), _with_fits_rounded(expected))
 

@@ -18,8 +18,8 @@ def components_by_hand(links):
     return [{"node": n, "group_id": min(g), "group_size": len(g)} for n, g in groups.items()]
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 40], ids=["small", "shrinking_to_small"])
-def test_chains_stars_and_loops(spark, broadcast_rows):
+@pytest.mark.parametrize("links_per_task", [1_000, 40], ids=["one_pass", "several_passes"])
+def test_chains_stars_and_loops(spark, links_per_task):
     dice = random.Random(5)
     links = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(300)]
     links += [("hub", f"ray{n}") for n in range(200)]
@@ -28,5 +28,5 @@ def test_chains_stars_and_loops(spark, broadcast_rows):
     links += [("self", "self"), ("half", None), ("～", "\U0001f695")]
     schema = schema_of(a=StringType(), b=StringType())
     table = small_table(spark, [{"a": a, "b": b} for a, b in links], schema)
-    with configured(spark, {settings.BROADCAST_ROWS.name: broadcast_rows}):
+    with configured(spark, {settings.LINKS_PER_TASK.name: links_per_task}):
         assert_same_rows(connected_components(table), components_by_hand(links))

@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL says, on sample tables and on hostile ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from annals.operators.quality import QualityError
@@ -104,24 +106,31 @@ STATEMENTS = {
     feed.feed_lateness: feed_sql.LATENESS,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+NEED_ROWS = (runs.full_run_all_batches, audits.lowest_key_trips)
+
+# The folders of input tables, and the settings under which each is read.
+SETTINGS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE | FOREIGN_ZONE, "empty_dir": {}}
 
 
-@each_job
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def outcomes(request, spark):
+    """The selected jobs' results. On small tables a job mostly waits, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
+    def result_of(job):
+        return job(spark, data_dir).toArrow()
 
-@each_job
-@pytest.mark.usefixtures("as_if_large", "foreign_zone")
-def test_odd_tables_on_the_paths_for_large_data(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return data_dir, {job: pool.submit(result_of, job) for job in jobs}
 
 
-@each_job
-def test_empty_tables(spark, empty_dir, job):
-    if job in (runs.full_run_all_batches, audits.lowest_key_trips):
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_says(outcomes, empty_dir, job):
+    data_dir, results = outcomes
+    if data_dir == empty_dir and job in NEED_ROWS:
         with pytest.raises(QualityError, match="minimum_rows"):
-            job(spark, empty_dir)
+            results[job].result()
     else:
-        assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+        assert_matches_sql(results[job].result(), STATEMENTS[job], data_dir)
