@@ -1,22 +1,23 @@
 """Ranking corrections by how unusual they are.
 
 Each update is described by a few *traits*, such as the size of its fare step, and the model is how
-often each value of each trait occurs in the feed. An update's score is the information in its
-traits, in bits: a trait value that one update in a thousand has adds ten. See Goldstein and Dengel,
-"Histogram-based outlier score" (KI 2012).
+many trips have had each value of each trait. A value adds one bit to an update's score for every
+halving against the trait's most common value, so ordinary values add next to nothing. See Goldstein
+and Dengel, "Histogram-based outlier score" (KI 2012).
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.compare import differs
+from annals.operators.events import image_columns
 from annals.operators.ordered import OrderedRows, sum_before
 from annals.plans.feed import complete_updates
 from annals.sources.scratch import store
-from annals.trips import IMAGE, NUMBERS, ZIPS, read_feed
+from annals.trips import IMAGE, NUMBERS, TRACKED, ZIPS, read_feed
 
 # Sizes are binned by powers of two between these exponents, which bounds the model.
 _LOWEST_BIN, _HIGHEST_BIN = -7, 20
@@ -44,12 +45,20 @@ def traits() -> Column:
 
 
 def learn_surprise(updates: DataFrame) -> dict[str, float]:
-    """The bits of each value in the ``traits`` column, among the values of the same trait."""
-    counts = dict(updates.select(F.explode("traits").alias("t")).groupBy("t").count().collect())
-    totals = Counter()
+    """The bits of each value in the ``traits`` column, among the values of the same trait.
+
+    Trips are counted rather than updates, or one stuck meter would define what is ordinary.
+    """
+    counts = dict(
+        updates.select(F.explode("traits").alias("label"), F.xxhash64("trip_id").alias("trip"))
+        .groupBy("label")
+        .agg(F.approx_count_distinct("trip"))
+        .collect()
+    )
+    most = defaultdict(int)
     for label, count in counts.items():
-        totals[_trait_of(label)] += count
-    return {label: math.log2(totals[_trait_of(label)] / count) for label, count in counts.items()}
+        most[_trait_of(label)] = max(most[_trait_of(label)], count)
+    return {label: math.log2(most[_trait_of(label)] / count) for label, count in counts.items()}
 
 
 def score_updates(updates: DataFrame, surprise: dict[str, float]) -> DataFrame:
@@ -75,12 +84,15 @@ def score_updates(updates: DataFrame, surprise: dict[str, float]) -> DataFrame:
 
 
 def unusual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update with its ``score``, its ``rank`` (1 is the most unusual) and the ``reason``."""
-    identity = ["change_id", "batch_id", "trip_id", "ts_ms"]
-    described = (
-        complete_updates(read_feed(spark, data_dir))
-        .withColumns({"trip_id": F.col("after.trip_id"), "traits": traits()})
-        .select(*identity, "traits")
+    """Every update with its ``rank`` (1 is the most unusual), ``score``, ``reason`` and values."""
+    described = complete_updates(read_feed(spark, data_dir)).select(
+        "change_id",
+        "batch_id",
+        "after.trip_id",
+        "ts_ms",
+        *image_columns("before", TRACKED),
+        *image_columns("after", TRACKED),
+        traits().alias("traits"),
     )
     updates = store(described.distinct(), "updates").rows
     scored = score_updates(updates, learn_surprise(updates))
@@ -89,7 +101,8 @@ def unusual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         OrderedRows.of(contest, ["_all"], ["_place", "change_id"])
         .scan(ahead=sum_before(F.lit(1)))
-        .select((F.zeroifnull("ahead") + 1).alias("rank"), *identity, "score", "reason")
+        .select((F.zeroifnull("ahead") + 1).alias("rank"), "score", "reason", *updates.columns)
+        .drop("traits")
     )
 
 

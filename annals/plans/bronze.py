@@ -8,7 +8,6 @@ from annals.functions.compare import any_of
 from annals.functions.keys import is_hashed_key
 from annals.operators.events import CREATE, DELETE, SNAPSHOT_READ, UPDATE, op_is, unnest
 from annals.operators.messages import OK, drifted_fields, parse_messages
-from annals.plans.fact import FACT
 from annals.sources.batches import BatchFeed
 from annals.sources.tables import require_columns
 from annals.sources.warehouse import Draft, Warehouse
@@ -22,17 +21,19 @@ REJECTED_MESSAGES = "rejected_messages"
 _NEEDED_BY = {"before": (UPDATE, DELETE), "after": (CREATE, UPDATE, SNAPSHOT_READ)}
 
 
-def append_bronze(draft: Draft, events: DataFrame) -> DataFrame:
-    """Add events to bronze unchanged, provided that their images have exactly the trip columns."""
+def write_bronze(draft: Draft, events: DataFrame, batch_id: int) -> DataFrame:
+    """Store a batch's events unchanged, provided that their images have just the trip columns."""
     require_columns(events.schema, EVENT, "the change feed")
-    return draft.append(BRONZE, events)
+    return draft.replace_part(BRONZE, f"batch-{batch_id}", events)
 
 
 def land_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
-    """Land one batch. The first replaces the table; landing a batch again replaces only it."""
-    draft = feed.begin(warehouse, batch_id, keep=[FACT])
+    """Land one batch. The first replaces the table; landing any other again replaces only it."""
+    draft = warehouse.draft()
+    if feed.place_of(batch_id) == 0:
+        draft.drop(BRONZE)
     with feed.reading(batch_id) as events:
-        append_bronze(draft, events)
+        write_bronze(draft, events, batch_id)
     draft.publish()
 
 

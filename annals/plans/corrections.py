@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from annals.functions.compare import any_of
 from annals.operators.events import update_events
 from annals.operators.quality import Report, require_rows
-from annals.plans.bronze import append_bronze
+from annals.plans.bronze import write_bronze
 from annals.plans.fact import FACT, one_image_per_trip
 from annals.plans.gold import HISTORY
 from annals.plans.runs import STRUCTURAL_CHECKS, finish_batch
@@ -80,4 +80,4 @@ def run_corrections(
     draft = begin_batch(warehouse, batch_id)
     require_rows(draft.read(FACT))
     events = correction_events(present_trips(draft), corrections, batch_id)
-    return finish_batch(draft, append_bronze(draft, events), enforce)
+    return finish_batch(draft, write_bronze(draft, events, batch_id), enforce)

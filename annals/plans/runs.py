@@ -22,7 +22,7 @@ from annals.operators.quality import (
     require_single_current,
     run_checks,
 )
-from annals.plans.bronze import append_bronze
+from annals.plans.bronze import write_bronze
 from annals.plans.fact import FACT, load_fact
 from annals.plans.gold import HISTORY, HISTORY_BY_BATCH, merge_events
 from annals.plans.silver import SILVER, to_silver
@@ -67,7 +67,7 @@ def run_batch(
     """
     draft = feed.begin(warehouse, batch_id, keep=[FACT])
     with feed.reading(batch_id) as events:
-        bronze = append_bronze(draft, events)
+        bronze = write_bronze(draft, events, batch_id)
     return finish_batch(draft, bronze, enforce)
 
 

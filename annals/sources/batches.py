@@ -31,6 +31,12 @@ class BatchFeed:
             raise ValueError(f"the feed has over {MAX_BATCHES} batches; replay it in one pass")
         return [row.batch_id for row in ids]
 
+    def place_of(self, batch_id: int) -> int:
+        """How many batches come before this one."""
+        if batch_id not in self.batch_ids:
+            raise BatchOrderError(f"the feed has no batch {batch_id}")
+        return self.batch_ids.index(batch_id)
+
     @contextmanager
     def reading(self, batch_id: int) -> Iterator[DataFrame]:
         """The rows of one batch. Within the block they are read on all cores."""
@@ -48,10 +54,7 @@ class BatchFeed:
         The first batch resets all tables but those in ``keep``. Any other batch must follow its
         predecessor or repeat the latest batch.
         """
-        if batch_id not in self.batch_ids:
-            raise BatchOrderError(f"the feed has no batch {batch_id}")
-        place = self.batch_ids.index(batch_id)
-        latest = warehouse.latest()
+        place, latest = self.place_of(batch_id), warehouse.latest()
         if place == 0:
             draft = warehouse.empty_draft()
             draft.tables = {name: files for name, files in latest.tables.items() if name in keep}

@@ -99,6 +99,14 @@ class Draft(Release):
             self.tables[table] = Files(schema, self.tables[table].folders + added.folders)
         return self.read_files(added)
 
+    def replace_part(self, table: str, part: str, rows: DataFrame) -> DataFrame:
+        """Append ``rows`` under the name ``part``, in place of any rows that had this name."""
+        self.create(table, rows.schema)
+        stored, label = self.tables[table], f"{table}/{part}"
+        others = tuple(folder for folder in stored.folders if not folder.startswith(f"{label}/"))
+        self.tables[table] = Files(stored.schema, others)
+        return self.append(table, self._write(label, rows, {}))
+
     def split(
         self, label: str, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]
     ) -> dict[str, Files]:

@@ -9,6 +9,7 @@ from annals.operators.timeline_table import TimelineTable
 from annals.plans.fact import LIVE_FACT
 from annals.plans.gold import HISTORY_BY_BATCH
 from annals.plans.runs import create_history
+from annals.session import concurrently
 from annals.sources.batches import BatchFeed, begin_batch, last_batch
 from annals.sources.warehouse import Warehouse
 from annals.streaming.inbox import play, play_in_order
@@ -36,7 +37,11 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         if done is not None and batch_id <= done:
             batch_id, changes = done, changes.unionByName(latest.read(_NEWEST_BATCH))
         draft = begin_batch(warehouse, batch_id)
-        table.merge(draft, draft.replace(_NEWEST_BATCH, changes))
+        concurrently(
+            draft.spark,
+            lambda: table.merge(draft, changes),
+            lambda: draft.replace(_NEWEST_BATCH, changes),
+        )
         draft.publish()
 
     def handle(rows: DataFrame, _: int) -> None:

@@ -65,9 +65,9 @@ def test_scans_reach_across_slices(spark, filled_share):
         }
         for place in [None, *dice.sample(range(-500, 500), 700)]
     ]
-    table = small_table(spark, rows, schema_of(key=StringType(), place=LongType(), value=LongType()))
+    schema = schema_of(key=StringType(), place=LongType(), value=LongType())
     value = F.col("value")
-    ordered = OrderedRows.of(table, ["key"], ["place"])
+    ordered = OrderedRows.of(small_table(spark, rows, schema), ["key"], ["place"])
     assert len(ordered.hot.cuts_per_key) == 3
     scanned = ordered.scan(last=preceding(value), next=following(value)).scan(
         total=sum_before(value), highest=max_before(value)

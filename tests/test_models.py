@@ -51,7 +51,7 @@ def test_planted_oddities_are_ranked_first(spark, tmp_path):
     dice = random.Random(2)
 
     def correction(**changed):
-        before = trip("t", dice.uniform(8, 30), trip_distance=3.0, pickup_zip="4702")
+        before = trip(str(dice.random()), dice.uniform(8, 30), trip_distance=3.0, pickup_zip="4702")
         ordinary = dice.choice(
             [{"fare_amount": before["fare_amount"] + dice.uniform(1, 3)}, {"pickup_zip": "4703"}]
         )
@@ -63,11 +63,12 @@ def test_planted_oddities_are_ranked_first(spark, tmp_path):
         correction(fare_amount=math.nan),
         correction(pickup_zip="ask at the depot"),
     ]
-    events = numbered(planted + [correction() for _ in range(2000)])
+    ordinary = [correction() for _ in range(2000)]
+    # A stuck meter repeats the first oddity, which must not make it look ordinary.
+    events = numbered(planted + ordinary + planted[:1] * 1000)
     ranked = unusual_corrections(spark, write_tables(tmp_path, trip_changes=events))
-    top = ranked.where(f"rank <= {len(planted)}").collect()
-    reasons = {row.change_id: row.reason for row in top}
-    assert sorted(reasons) == [1, 2, 3, 4]
+    reasons = {row.change_id: row.reason for row in ranked.where("rank <= 1004").collect()}
+    assert sorted(reasons) == [1, 2, 3, 4, *range(2005, 3005)]
     assert reasons[4] == "pickup_zip: code to long text"
 
 

@@ -121,6 +121,16 @@ def test_undone_batches_can_be_merged_again(started, feed):
     assert growth == [(1, 2, 0), (5, 0, 1), (9, 0, 1)]
 
 
+def test_landing_a_batch_again_replaces_only_it_unless_it_is_the_first(warehouse, feed):
+    for batch_id in feed.batch_ids:
+        land_batch(warehouse, feed, batch_id)
+    resent = BatchFeed(feed.rows.withColumn("ts_ms", F.col("ts_ms") + 1))
+    land_batch(warehouse, resent, 5)
+    assert rows_of(warehouse.latest().read(BRONZE), "ts_ms") == [(10,), (10,), (21,), (30,), (30,)]
+    land_batch(warehouse, resent, 1)
+    assert rows_of(warehouse.latest().read(BRONZE), "ts_ms") == [(11,), (11,)]
+
+
 @pytest.mark.parametrize(
     "damage",
     [lambda image: image.dropFields("pickup_zip"), lambda image: image.withField("tip", F.lit(1))],
