@@ -3,14 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.functions.compare import filled
 from annals.operators import merge
 from annals.operators.layout import compact
 from annals.operators.lookup import Lookup
-from annals.operators.quality import require, several_current
+from annals.operators.quality import require
 from annals.operators.spec import HistorySpec
 from annals.session import concurrently
 from annals.sources.keyed import KeyedTable
@@ -92,7 +90,7 @@ class HistoryTable:
             lambda: self._write_merge(draft, self.heads.name, heads, changes),
             lambda: self._settle(draft, history),
         )
-        found, known = self._conflicts_in(self.read(draft)), draft.read(self.conflicts)
+        found, known = merge.conflicts_in(self.read(draft), self.spec), draft.read(self.conflicts)
         require("single_current", found.join(known, found.columns, "anti").count())
 
     def compact(self, draft: Draft) -> None:
@@ -101,16 +99,10 @@ class HistoryTable:
         order = [*self.spec.key, "valid_from"]
         concurrently(draft.spark, *(partial(compact, draft, table, order) for table in parts))
 
-    def _conflicts_in(self, history: DataFrame) -> DataFrame:
-        return several_current(history.where(filled(*self.spec.key)), self.spec.key)
-
     def _settle(self, draft: Draft, history: DataFrame) -> None:
-        """Store the rows of a plain history that no head stands for."""
-        draft.replace(self.conflicts, self._conflicts_in(history))
+        draft.replace(self.conflicts, merge.conflicts_in(history, self.spec))
         conflicts = Lookup(draft.measured(self.conflicts), self.spec.key)
-        is_current = F.col("is_current").eqNullSafe(True) & filled(*self.spec.key)
-        disputed = conflicts.join_to(history.where(is_current), "semi")
-        draft.append(self.settled, history.where(~is_current).unionByName(disputed))
+        draft.append(self.settled, merge.settled_rows(history, conflicts, self.spec))
 
     def _schemas(self, changes: DataFrame) -> dict[str, StructType]:
         heads = merge.as_heads(changes, self.spec)

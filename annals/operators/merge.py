@@ -13,12 +13,40 @@ from pyspark.sql import functions as F
 
 from annals.functions.compare import differs, filled
 from annals.operators.latest import latest_per_key
+from annals.operators.lookup import Lookup
+from annals.operators.quality import several_current
 from annals.operators.spec import HistorySpec
 
 # The outputs of a merge.
 HEADS, CLOSED, HELD = "heads", "closed", "held"
 
 
+def merged_history(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
+    """A plain history with each key's newest change merged in, to be stored in any format.
+
+    Nothing is repaired, and changes to keys with several current rows are left out.
+    """
+    history = history.select(*spec.history_columns)
+    rows = apply_merge(plan_merge(heads_of(history, changes, spec), changes, spec), spec)
+    is_head = F.col("output") == HEADS
+    versions = rows.where((F.col("output") != HELD) & (F.col("current_rows") == 1))
+    versions = versions.withColumn("is_current", is_head).select(*spec.history_columns)
+    conflicts = Lookup(conflicts_in(history, spec), spec.key)
+    return versions.unionByName(settled_rows(history, conflicts, spec))
+
+
+def conflicts_in(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The keys that have several current rows, with their number as ``current_rows``."""
+    return several_current(history.where(filled(*spec.key)), spec.key)
+
+
+def settled_rows(history: DataFrame, conflicts: Lookup, spec: HistorySpec) -> DataFrame:
+    """The rows of a plain history that no head stands for, and so no merge touches."""
+    is_current = F.col("is_current").eqNullSafe(True) & filled(*spec.key)
+    disputed = conflicts.join_to(history.where(is_current), "semi")
+    return history.where(~is_current).unionByName(disputed)
+
+
 def as_heads(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """The head that each key's newest change would leave behind."""
     newest = latest_per_key(spec.placed(changes), spec.key, spec.order)

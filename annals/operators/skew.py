@@ -93,27 +93,24 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """Look for hot keys in one scan of the key and order columns.
+    """Look for hot keys in one scan of the key columns, and for their cuts in a second.
 
     Slicing costs extra passes. So the answer is None unless some key would hold up its stage, by
     having more than one core's share of the rows or more than a task should ever get.
     """
     spark = rows.sparkSession
     fraction = min(1.0, SAMPLES_PER_SLICE / HOT_KEY_ROWS.get(spark))
-    sample = rows.select(*key, *order).sample(fraction, seed=1).persist()
-    try:
-        slices = sample.count() / SAMPLES_PER_SLICE
-        if slices < 2:
-            return None
-        cuts = _cuts(sample.sample(min(1.0, MAX_SLICES / slices), seed=2), key, order)
-    finally:
-        sample.unpersist()
-
-    cuts_per_key = Counter(cut.hash for cut in cuts)
-    largest = max(cuts_per_key.values(), default=0) * max(1.0, slices / MAX_SLICES)
-    if largest <= min(slices / spark.sparkContext.defaultParallelism, MAX_SLICES_PER_TASK):
+    sizes = rows.select(*key).sample(fraction, seed=1).groupBy(*key).count()
+    slices = F.col("count") / SAMPLES_PER_SLICE
+    total, largest = sizes.agg(F.sum(slices), F.max(slices)).fillna(0).first()
+    fair_share = total / spark.sparkContext.defaultParallelism
+    if largest < max(2, min(fair_share, MAX_SLICES_PER_TASK)):
         return None
-    return HotKeys(key, order, [cut.json for cut in cuts], cuts_per_key)
+
+    sample = rows.select(*key, *order).sample(fraction * min(1.0, MAX_SLICES / total), seed=1)
+    if not (cuts := _cuts(sample, key, order)):
+        return None
+    return HotKeys(key, order, [cut.json for cut in cuts], Counter(cut.hash for cut in cuts))
 
 
 def _cuts(sample: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[Row]:

@@ -53,34 +53,29 @@ def bitemporal(changes: DataFrame, spec: HistorySpec, batch: str) -> DataFrame:
     """
     changes = spec.placed(changes)
     ordered = OrderedRows.distinct(changes, spec.key, [spec.time], spec.ties(), per=[batch])
+    instant = Window.partitionBy(*ordered.partition, spec.time)
 
     # A change stands for its instant from its own batch until a newer one of that instant arrives.
-    instant = Window.partitionBy(*ordered.partition, spec.time).orderBy(*spec.ties(), batch)
-    displaced = F.min(batch).over(instant.rowsBetween(Window.unboundedPreceding, -1))
-    standing = F.filter(
-        "_turns",
-        lambda turn: (turn["batch"] >= F.col(batch))
-        & (F.isnull("_displaced") | (turn["batch"] < F.col("_displaced"))),
-    )
+    newer = instant.orderBy(*spec.ties(), batch).rowsBetween(Window.unboundedPreceding, -1)
+    standing = F.expr(f"filter(_turns, b -> b >= `{batch}` AND (b >= _displaced) IS NOT TRUE)")
     timelines = (
-        ordered.with_columns(_displaced=displaced)
-        .join(_turns(changes, spec, batch))
-        .with_columns(_turn=F.explode(standing))
-        .within("_turn")
+        ordered.with_columns(_turns=_turns(ordered, changes, batch))
+        .with_columns(_displaced=F.min(batch).over(newer))
+        .with_columns(known_from_batch=F.explode(standing))
+        .within("known_from_batch")
     )
 
-    # Successive turns that hold the same version keep the same distance to its row numbers.
-    version = [*ordered.partition, "valid_from", "valid_to", *spec.values]
-    held = F.row_number().over(Window.partitionBy(*version).orderBy("_turn"))
-    return (
-        marked_versions(_mark(timelines, spec).rows, spec)
-        .withColumn("_run", F.col("_turn.number") - held)
-        .groupBy(*version, "_run")
-        .agg(
-            F.min("_turn")["batch"].alias("known_from_batch"),
-            F.max("_turn")["next_batch"].alias("known_to_batch"),
-        )
-        .select(*spec.columns, "valid_from", "valid_to", "known_from_batch", "known_to_batch")
+    # A row remains where a batch changed what is believed of its instant.
+    in_turn = instant.orderBy("known_from_batch")
+    belief = F.when(F.col("opens") & ~spec.is_delete(), F.struct(*spec.values, "ends.time"))
+    beliefs = (
+        _mark(timelines, spec)
+        .rows.withColumn("_as_before", belief.eqNullSafe(F.lag(belief).over(in_turn)))
+        .where("NOT _as_before")
+        .withColumn("known_to_batch", F.lead("known_from_batch").over(in_turn))
+    )
+    return marked_versions(beliefs, spec).select(
+        *spec.columns, "valid_from", "valid_to", "known_from_batch", "known_to_batch"
     )
 
 
@@ -137,16 +132,9 @@ def _ending(spec: HistorySpec) -> Column:
     return F.struct(F.col(spec.time).alias("time"), spec.is_delete().alias("is_delete"))
 
 
-def _turns(changes: DataFrame, spec: HistorySpec, batch: str) -> DataFrame:
-    """For each key the batches that touch it, numbered and each with the next such batch."""
-    batches = F.col("_batches")
-    turns = F.transform(
-        batches,
-        lambda value, number: F.struct(
-            number.alias("number"),
-            value.alias("batch"),
-            F.get(batches, number + 1).alias("next_batch"),
-        ),
-    )
-    per_key = changes.groupBy(*spec.key).agg(F.sort_array(F.collect_set(batch)).alias("_batches"))
-    return per_key.select(*spec.key, turns.alias("_turns"))
+def _turns(ordered: OrderedRows, changes: DataFrame, batch: str) -> Column:
+    """The batches that touch a row's key. A hot key's slices must agree, so they take all."""
+    own = F.collect_set(batch).over(Window.partitionBy(*ordered.partition))
+    if not ordered.hot:
+        return own
+    return F.when(ordered.hot.is_hot(), changes.agg(F.collect_set(batch)).scalar()).otherwise(own)

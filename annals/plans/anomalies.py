@@ -6,127 +6,124 @@ halving against the trait's most common value, so ordinary values add next to no
 and Dengel, "Histogram-based outlier score" (KI 2012).
 """
 
+import json
 import math
-from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.functions.compare import differs
 from annals.operators.events import image_columns
-from annals.operators.ordered import OrderedRows, sum_before
+from annals.operators.lookup import Lookup
 from annals.plans.feed import complete_updates
 from annals.sources.scratch import store
 from annals.trips import IMAGE, NUMBERS, TRACKED, ZIPS, read_feed
 
-# Sizes are binned by powers of two between these exponents, which bounds the model.
-_LOWEST_BIN, _HIGHEST_BIN = -7, 20
+# Sizes are binned by sign and by these powers of two, which bounds the model.
+_EXPONENTS = range(-7, 21)
+_SIZES = ["none", "not a number", "zero", *(f"{s}2^{e}" for e in _EXPONENTS for s in "+-")]
+_FORMS = ["null", "code", "long text", "garbled code", "placeholder"]
 
 
-def traits() -> Column:
-    """The traits of an update as texts like ``fare_amount step: +2^3``.
+@dataclass(frozen=True)
+class Trait:
+    """``value`` is an index into ``labels``, or null for an update that lacks the trait."""
 
-    A column has traits only where it changed, so it is judged among the corrections of that column.
-    There are under a thousand different texts, whatever the data.
-    """
+    name: str
+    labels: Sequence[str]
+    value: Column
+
+
+def update_traits() -> list[Trait]:
+    """A column has traits only where it changed, so it is judged among its own corrections."""
     changed = {name: differs("before", "after", [name]) for name in IMAGE.names}
-    names = F.concat_ws(", ", *(F.when(test, name) for name, test in changed.items()))
-    found = {"changed": F.when(names == "", "nothing").otherwise(names)}
+    subsets = [
+        ", ".join(name for bit, name in enumerate(changed) if number >> bit & 1) or "nothing"
+        for number in range(2 ** len(changed))
+    ]
+    subset = sum(test.cast("int") * 2**bit for bit, test in enumerate(changed.values()))
+    traits = [Trait("changed", subsets, subset)]
     for name in NUMBERS:
         old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
         sizes = {"step": new - old, "relative step": F.try_divide(new - old, old), "result": new}
-        for trait, number in sizes.items():
-            found[f"{name} {trait}"] = F.when(changed[name], _size(number))
+        for aspect, number in sizes.items():
+            traits.append(Trait(f"{name} {aspect}", _SIZES, F.when(changed[name], _size(number))))
+    moves = [" to ".join(forms) for forms in product(_FORMS, repeat=2)]
     for name in ZIPS:
-        old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
-        found[name] = F.when(changed[name], F.concat_ws(" to ", _form(old), _form(new)))
-    labels = [F.concat(F.lit(f"{trait}: "), value) for trait, value in found.items()]
-    return F.array_compact(F.array(*labels))
+        move = _form(F.col(f"before.{name}")) * len(_FORMS) + _form(F.col(f"after.{name}"))
+        traits.append(Trait(name, moves, F.when(changed[name], move)))
+    return traits
 
 
-def learn_surprise(updates: DataFrame) -> dict[str, float]:
-    """The bits of each value in the ``traits`` column, among the values of the same trait.
+def learn_bits(updates: DataFrame, traits: Sequence[Trait]) -> list[list[float]]:
+    """For each trait the bits of each of its values. One that was never seen has the most.
 
     Trips are counted rather than updates, or one stuck meter would define what is ordinary.
     """
-    counts = dict(
-        updates.select(F.explode("traits").alias("label"), F.xxhash64("trip_id").alias("trip"))
-        .groupBy("label")
+    values = F.posexplode(F.array(*(trait.value for trait in traits))).alias("trait", "value")
+    seen = (
+        updates.select(F.xxhash64("after.trip_id").alias("trip"), values)
+        .where("value IS NOT NULL")
+        .groupBy("trait", "value")
         .agg(F.approx_count_distinct("trip"))
-        .collect()
     )
-    most = defaultdict(int)
-    for label, count in counts.items():
-        most[_trait_of(label)] = max(most[_trait_of(label)], count)
-    return {label: math.log2(most[_trait_of(label)] / count) for label, count in counts.items()}
+    counts = [[0.5] * len(trait.labels) for trait in traits]
+    # There is at most one row per label.
+    for trait, value, trips in seen.collect():
+        counts[trait][value] = trips
+    return [[math.log2(max(trips) / count) for count in trips] for trips in counts]
+
+
+def score_updates(
+    updates: DataFrame, traits: Sequence[Trait], bits: Sequence[Sequence[float]]
+) -> DataFrame:
+    """Add each update's ``score``, and its rarest trait as the ``reason``."""
+    findings = {}
+    for number, (trait, weights) in enumerate(zip(traits, bits, strict=True)):
+        table = [{"bits": w, "reason": f"{trait.name}: {t}"} for w, t in zip(weights, trait.labels)]
+        table = F.from_json(F.lit(json.dumps(table)), "array<struct<bits:double,reason:string>>")
+        findings[f"_finding_{number}"] = F.get(table, trait.value)
+    score = sum(F.zeroifnull(f"{name}.bits") for name in findings)
+    verdict = {"score": F.rint(score * 100) / 100, "reason": F.greatest(*findings)["reason"]}
+    return updates.withColumns(findings).withColumns(verdict).drop(*findings)
 
 
-def score_updates(updates: DataFrame, surprise: dict[str, float]) -> DataFrame:
-    """Add the ``score`` of the ``traits`` column, and the rarest trait as the ``reason``.
+def unusual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update with its ``rank`` (1 is the most unusual), ``score``, ``reason`` and values.
 
-    A value that the model has never seen counts one bit more than the rarest it has.
+    Updates with the same score share a rank.
     """
-    known = F.map_from_arrays(
-        F.lit([*surprise]).cast("array<string>"), F.lit([*surprise.values()]).cast("array<double>")
-    )
-    unseen = F.lit(max(surprise.values(), default=0.0) + 1)
-    bits = F.col("_bits")
-    return (
-        updates.withColumn("_bits", F.transform("traits", lambda t: F.coalesce(known[t], unseen)))
-        .withColumns(
-            {
-                "score": F.round(F.aggregate(bits, F.lit(0.0), lambda total, b: total + b), 6),
-                "reason": F.array_max(F.arrays_zip(bits, "traits"))["traits"],
-            }
-        )
-        .drop("_bits")
-    )
-
-
-def unusual_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update with its ``rank`` (1 is the most unusual), ``score``, ``reason`` and values."""
-    described = complete_updates(read_feed(spark, data_dir)).select(
-        "change_id",
-        "batch_id",
-        "after.trip_id",
-        "ts_ms",
+    updates, traits = complete_updates(read_feed(spark, data_dir)), update_traits()
+    scored = score_updates(updates, traits, learn_bits(updates, traits)).select(
+        *("score", "reason", "change_id", "batch_id", "after.trip_id", "ts_ms"),
         *image_columns("before", TRACKED),
         *image_columns("after", TRACKED),
-        traits().alias("traits"),
-    )
-    updates = store(described.distinct(), "updates").rows
-    scored = score_updates(updates, learn_surprise(updates))
-    # Ranking all rows is ordering one key, which is cut into slices like any hot key.
-    contest = scored.withColumns({"_all": F.lit(0), "_place": -F.col("score")})
-    return (
-        OrderedRows.of(contest, ["_all"], ["_place", "change_id"])
-        .scan(ahead=sum_before(F.lit(1)))
-        .select((F.zeroifnull("ahead") + 1).alias("rank"), "score", "reason", *updates.columns)
-        .drop("traits")
     )
-
-
-def _trait_of(label: str) -> str:
-    return label.partition(":")[0]
+    scored = store(scored.distinct(), "scores").rows
+    # Scores have two decimals, so this window has some thousand rows and no update is sorted.
+    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.zeroifnull(F.sum("count").over(higher)) + 1
+    ranks = Lookup(scored.groupBy("score").count().select("score", rank.alias("rank")), ["score"])
+    return ranks.join_to(scored).select("rank", *scored.columns)
 
 
 def _size(number: Column) -> Column:
-    """A number's sign and power of two."""
-    exponent = F.floor(F.log2(F.abs(number)))
-    binned = F.least(F.greatest(exponent, F.lit(_LOWEST_BIN)), F.lit(_HIGHEST_BIN))
-    return (
-        F.when(number.isNull(), "none")
-        .when(F.isnan(number), "not a number")
-        .when(number == 0, "zero")
-        .otherwise(F.concat(F.when(number < 0, "-2^").otherwise("+2^"), binned))
-    )
+    """A number's index in ``_SIZES``."""
+    lowest, highest = F.lit(_EXPONENTS[0]), F.lit(_EXPONENTS[-1])
+    exponent = F.least(F.greatest(F.floor(F.log2(F.abs(number))), lowest), highest)
+    binned = 3 + 2 * (exponent - lowest).cast("int") + (number < 0).cast("int")
+    return F.when(number.isNull(), 0).when(number.isNaN(), 1).when(number == 0, 2).otherwise(binned)
 
 
 def _form(zip_code: Column) -> Column:
+    """A zip's index in ``_FORMS``."""
     return (
-        F.when(zip_code.isNull(), "null")
-        .when(zip_code.rlike(r"\A[1-9][0-9]{3,4}\z"), "code")
-        .when(F.length(zip_code) > 10, "long text")
-        .when(zip_code.rlike(r"\p{Nd}"), "garbled code")
-        .otherwise("placeholder")
+        F.when(zip_code.isNull(), _FORMS.index("null"))
+        .when(zip_code.rlike(r"\A[1-9][0-9]{3,4}\z"), _FORMS.index("code"))
+        .when(F.length(zip_code) > 10, _FORMS.index("long text"))
+        .when(zip_code.rlike(r"\p{Nd}"), _FORMS.index("garbled code"))
+        .otherwise(_FORMS.index("placeholder"))
     )

@@ -23,13 +23,6 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def temporary_child(self, prefix: str) -> "Folder":
-        """Make a folder under a new name, to be removed when the Spark application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return Folder(self.spark, self.child(name))
-
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -54,3 +47,16 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(pending, self._at(name)):
             raise FileExistsError(self.child(name))
+
+
+class TemporaryFolder(Folder):
+    """A folder made under a new name, and removed when the Spark application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+        self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

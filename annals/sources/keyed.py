@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from annals.settings import PATCH_FROM_BYTES
+from annals.sources.scratch import store
 from annals.sources.warehouse import Draft, Release
 
 # The patch is folded into the table once it would hold more than this share of the table's rows.
@@ -36,7 +37,8 @@ class KeyedTable:
         state belongs in it. They include every stored row of a key in ``changes``.
         """
         if self.worth_patching(draft, changes):
-            touched = draft.read(self.name).join(changes.select(*self.key), [*self.key], "semi")
+            keys = store(changes.select(*self.key).distinct(), "keys").broadcast_if_small()
+            touched = draft.read(self.name).join(keys, [*self.key], "semi")
             return self.patch, self._patched(draft, touched)
         rows = self.read(draft)
         draft.drop(self.patch)

@@ -1,6 +1,9 @@
 """Working storage that every executor can reach and that survives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.settings import BROADCAST_BYTES, BROADCAST_ROWS
-from annals.sources.files import Folder
+from annals.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -44,14 +49,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder that lasts until the Spark application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"annals-{label}")
+    return TemporaryFolder(spark, shared_folder(spark), f"annals-{label}")
 
 
 def store(rows: DataFrame, label: str) -> Stored:
     """Compute rows once and read them back, without their lineage and with a known size."""
     folder = scratch_folder(rows.sparkSession, label)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     rows.write.parquet(folder.child("rows"))
     reader = rows.sparkSession.read.schema(rows.schema)
     return Stored(reader.parquet(folder.child("rows")), folder.size())
+
+
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove what a block has stored when it ends, so that an endless stream fills no disk."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from annals.operators.events import to_changes
+from annals.operators.spec import HistorySpec
 from annals.operators.timeline_table import TimelineTable
 from annals.plans.fact import LIVE_FACT
 from annals.plans.gold import HISTORY_BY_BATCH
 from annals.plans.runs import create_history
 from annals.session import concurrently
 from annals.sources.batches import BatchFeed, begin_batch, last_batch
+from annals.sources.scratch import cleaning_up
 from annals.sources.warehouse import Warehouse
 from annals.streaming.inbox import play, play_in_order
-from annals.streaming.sink import checkpointed, publish_each
+from annals.streaming.sink import cached, checkpointed, publish_each
 from annals.trips import TRIP, read_feed
 
 TIMELINE = TimelineTable("timeline", TRIP.carrying("change_id"))
@@ -45,24 +47,22 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         draft.publish()
 
     def handle(rows: DataFrame, _: int) -> None:
-        feed = BatchFeed(rows)
-        for batch_id in feed.batch_ids:
-            with feed.reading(batch_id) as changes:
-                merge_batch(batch_id, changes)
+        with cached(rows), cleaning_up():
+            for batch_id in BatchFeed(rows).batch_ids:
+                merge_batch(batch_id, rows.where(F.col("batch_id") == batch_id))
 
     create_history(warehouse, BatchFeed(events), table)
-    changes = to_changes(events, table.spec).select(*table.spec.change_columns)
-    return checkpointed(changes, warehouse).foreachBatch(handle)
+    return checkpointed(_changes(events, table.spec), warehouse).foreachBatch(handle)
 
 
 def keep_timeline(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a history of every real change. A late event may split, move or remove versions."""
-    return publish_each(to_changes(events, TIMELINE.spec), warehouse, TIMELINE.add)
+    return publish_each(_changes(events, TIMELINE.spec), warehouse, TIMELINE.add)
 
 
 def keep_current_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each trip's latest values. An older event neither overwrites nor revives a trip."""
-    return publish_each(to_changes(events, LIVE_FACT.spec), warehouse, LIVE_FACT.upsert)
+    return publish_each(_changes(events, LIVE_FACT.spec), warehouse, LIVE_FACT.upsert)
 
 
 def stream_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,8 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     release = play(spark, data_dir, "trip_changes", keep_current_state)
     updated_at = F.col(LIVE_FACT.spec.time).alias("updated_at")
     return LIVE_FACT.read(release).select(*TRIP.columns, "change_id", updated_at)
+
+
+def _changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Only the columns that are used, since Spark cannot prune those of a micro-batch later."""
+    return to_changes(events, spec).select(*spec.change_columns)

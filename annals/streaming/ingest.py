@@ -58,17 +58,13 @@ def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """
 
     def write(draft: Draft, rows: DataFrame) -> None:
-        new = top_per_key(rows, ["fingerprint"])
+        new = top_per_key(rows.withColumn("fingerprint", fingerprint(EVENT)), ["fingerprint"])
         if BRONZE in draft.tables:
             new = new.join(draft.read(BRONZE).where(_same_days(rows)), "fingerprint", "anti")
         draft.append(BRONZE, new.sortWithinPartitions("event_day"))
 
-    identified = events.select(
-        fingerprint(EVENT).alias("fingerprint"),
-        F.expr(f"coalesce(ts_ms div {DAY_MS}, 0) AS event_day"),
-        *EVENT.names,
-    )
-    return publish_each(identified, warehouse, write)
+    dated = events.selectExpr(f"coalesce(ts_ms div {DAY_MS}, 0) AS event_day", *EVENT.names)
+    return publish_each(dated, warehouse, write)
 
 
 def stream_messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Publishing micro-batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from annals.sources.scratch import cleaning_up
 from annals.sources.warehouse import Draft, Warehouse
 
 
@@ -13,6 +15,15 @@ def checkpointed(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", warehouse.root.child("_stream"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch for a block. Each use would otherwise read all of it from the source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def publish_each(
     stream: DataFrame, warehouse: Warehouse, write: Callable[[Draft, DataFrame], object]
 ) -> DataStreamWriter:
@@ -28,7 +39,8 @@ def publish_each(
         if draft.notes.setdefault("stream", query) != query:
             raise RuntimeError(f"{warehouse.root.path} was filled under another checkpoint")
         if number > draft.notes.get("micro_batch", -1):
-            write(draft, rows)
+            with cleaning_up():
+                write(draft, rows)
             draft.notes["micro_batch"] = number
             draft.publish()
         else:

@@ -34,7 +34,7 @@ from annals.plans import (
     silver_sql,
 )
 from annals.streaming import history, history_sql, ingest, ingest_sql, monitoring, monitoring_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, FOREIGN_ZONE, assert_matches_sql, configured
 
 STATEMENTS = {
     fact.fact_trips_load: fact_sql.FACT_TRIPS,

@@ -6,15 +6,18 @@ import pytest
 
 from annals.operators.events import to_changes
 from annals.operators.history_table import HistoryTable
+from annals.operators.merge import merged_history
 from annals.operators.replay import replay
 from annals.operators.spec import HistorySpec
 from annals.plans.bronze import REJECTED_EVENTS
 from annals.plans.gold import HISTORY, first_load, merge_events, take_over_history
+from annals.plans.gold_sql import MERGED_HISTORY
 from annals.plans.runs import merge_pending
 from annals.sources.batches import BatchFeed
 from annals.sources.warehouse import Warehouse
-from annals.trips import TRIP_WITH_DELETES, read_feed
+from annals.trips import TRIP, TRIP_WITH_DELETES, read_changes, read_feed, read_history
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     at,
     event,
@@ -125,6 +128,29 @@ def test_trips_with_several_current_rows_are_reported_and_their_events_held(spar
     assert rows_of(draft.read(HISTORY.held), "valid_from", "fare_amount") == [(20, 2.0), (30, 3.0)]
 
 
+def test_the_merge_works_on_plain_dataframes_and_can_be_repeated(spark, warehouse, odd_dir):
+    changes = read_changes(spark, odd_dir)
+    once = warehouse.save("once", merged_history(read_history(spark, odd_dir), changes, TRIP))
+    assert_matches_sql(once, MERGED_HISTORY, odd_dir)
+    assert_same_rows(merged_history(once, changes, TRIP), once)
+
+
+def test_any_table_can_have_a_history(spark, warehouse):
+    spec = HistorySpec(key=["shop", "sku"], time="day", tracked=["price", "tags"], carried=["note"])
+    prices, draft = HistoryTable("prices", spec), warehouse.draft()
+    columns = "shop int, sku string, day int, price int, tags array<string>, note string"
+    for batch in (
+        [(1, "x", 1, 5, ["new"], "first"), (2, "x", 1, 5, None, "first")],
+        [(1, "x", 2, 5, [], "second"), (2, "x", 2, 5, None, "second")],
+    ):
+        prices.merge(draft, spark.createDataFrame(batch, columns))
+    assert rows_of(prices.read(draft), "shop", "valid_from", "valid_to", "note") == [
+        (1, 1, 2, "first"),
+        (1, 2, None, "second"),
+        (2, 1, None, "first"),
+    ]
+
+
 def test_merging_deletes_batch_by_batch_equals_a_replay(spark, warehouse, odd_dir):
     table = HistoryTable("history", TRIP_WITH_DELETES.carrying("batch_id"))
     feed = BatchFeed(read_feed(spark, odd_dir))

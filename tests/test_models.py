@@ -79,7 +79,7 @@ def test_every_update_is_ranked_once_by_its_score(spark, request, tables):
     updates = """
         SELECT DISTINCT change_id FROM trip_changes
         WHERE op = 'u' AND before IS NOT NULL AND after IS NOT NULL ORDER BY 1"""
-    rows = sorted(unusual_corrections(spark, data_dir).collect())
+    rows = unusual_corrections(spark, data_dir).collect()
     assert sorted(row.change_id for row in rows) == run_sql(updates, data_dir)[0].to_pylist()
-    assert [row.rank for row in rows] == list(range(1, len(rows) + 1))
-    assert rows == sorted(rows, key=lambda row: (-row.score, row.change_id))
+    for row in rows:
+        assert row.rank == 1 + sum(other.score > row.score for other in rows)

@@ -1,9 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from annals.sources.scratch import CHECKPOINT_DIR, shared_folder
+from annals.session import concurrently
+from annals.sources.scratch import CHECKPOINT_DIR, cleaning_up, shared_folder, store
 from annals.sources.tables import SchemaError
 from annals.sources.warehouse import Warehouse
 from tests.support import rows_of
@@ -49,6 +52,18 @@ def test_a_table_takes_new_columns_only_after_it_is_widened(spark, warehouse):
     assert rows_of(draft.read("numbers"), "*") == [(0, None), (1, "one")]
 
 
+def test_a_block_cleans_up_only_what_it_has_stored(spark):
+    def stored_file():
+        return Path(urlparse(store(spark.range(1), "test").rows.inputFiles()[0]).path)
+
+    before = stored_file()
+    with cleaning_up():
+        inside = [stored_file(), *concurrently(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists()
+
+
 def cluster_session(settings):
     """Stands in for a session on a cluster; the address is made up."""
     context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
