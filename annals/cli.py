@@ -6,16 +6,17 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from annals.jobs import find_jobs
+from annals.jobs import ParameterError, find_jobs, parse_parameters
 from annals.operators.quality import CHECKS, QualityError, require_rows
 from annals.plans import runs
 from annals.plans.fact import load_fact
 from annals.session import build_session
 from annals.sources.batches import BatchFeed, BatchOrderError, undo_last_batch
 from annals.sources.tables import SchemaError, conform
-from annals.sources.warehouse import Warehouse
+from annals.sources.warehouse import NotPublishedError, Warehouse
 from annals.streaming import history, ingest, monitoring
 from annals.streaming.inbox import drain, read_inbox
 from annals.trips import SOURCE, TABLES, read_feed, read_table
@@ -32,6 +33,15 @@ STREAMS = {
     "edit-sessions": (monitoring.track_sessions, "trip_changes"),
 }
 
+_REFUSALS = (
+    QualityError,
+    BatchOrderError,
+    SchemaError,
+    NotPublishedError,
+    ParameterError,
+    AnalysisException,
+)
+
 _ARGUMENTS = {
     "--data": {"required": True, "help": "the folder of the input tables, each NAME.parquet"},
     "--warehouse": {"required": True, "help": "the folder of the stored tables"},
@@ -47,9 +57,17 @@ _ARGUMENTS = {
     "--out": {"help": "write the result as Parquet to this new folder, and do not show it"},
     "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--every": {"help": "keep running at this interval, like '1 minute'; otherwise stop when done"},
+    "--set": {
+        "dest": "parameters",
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "give one of the job's parameters a value, like time=2025-02-01",
+    },
     "batch_id": {"type": int},
     "statement": {"help": "Spark SQL over views like fact, bronze, silver, history and ledger"},
     "stream": {"choices": STREAMS},
+    "job": {"choices": find_jobs(), "metavar": "NAME", "help": "a name that 'jobs' lists"},
 }
 
 
@@ -59,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (QualityError, BatchOrderError, SchemaError) as refusal:
+    except _REFUSALS as refusal:
         print(f"annals: {refusal}", file=sys.stderr)
         if isinstance(refusal, QualityError):
             _show_offenders(refusal)
@@ -71,12 +89,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="annals", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable, *arguments: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *arguments: str) -> None:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         for argument in arguments:
             added.add_argument(argument, **_ARGUMENTS[argument])
-        return added
 
     add("load-fact", _load_fact, "--data", "--warehouse", "--source-table")
     add("run-batch", _run_batch, "batch_id", "--data", "--warehouse", "--strict")
@@ -86,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "--warehouse")
     add("sql", _sql, "statement", "--warehouse", "--release", "--out")
     add("stream", _stream, "stream", "--inbox", "--warehouse", "--every")
-    add("job", _job, "--data", "--out").add_argument("job", choices=find_jobs(), metavar="NAME")
+    add("job", _job, "job", "--data", "--out", "--set")
     add("jobs", _jobs)
     return parser
 
@@ -141,7 +158,9 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _job(args: argparse.Namespace) -> None:
     """Run a ready-made job over the input tables."""
-    _deliver(find_jobs()[args.job](build_session(), args.data), args.out)
+    job = find_jobs()[args.job]
+    parameters = parse_parameters(job, args.parameters)
+    _deliver(job(build_session(), args.data, **parameters), args.out)
 
 
 def _jobs(_: argparse.Namespace) -> None:

@@ -3,13 +3,17 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from annals import plans, streaming
 
 
+class ParameterError(ValueError):
+    """A job has no such parameter, or the value does not fit it."""
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     modules = [
         importlib.import_module(found.name)
@@ -24,6 +28,20 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def parse_parameters(job: Callable, assignments: Iterable[str]) -> dict[str, str | int | bool]:
+    """Texts like ``count=5`` as keyword arguments, each in the type of its default."""
+    readers = {str: str, int: int, bool: {"true": True, "false": False}.__getitem__}
+    declared = inspect.signature(job).parameters
+    parsed = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            parsed[name] = readers[type(declared[name].default)](text)
+        except (KeyError, ValueError):
+            raise ParameterError(f"{job.__name__} does not take {assignment}") from None
+    return parsed
+
+
 def _required(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from annals.operators.quality import require
 from annals.settings import FILE_BYTES
-from annals.sources.warehouse import Draft
+from annals.sources.warehouse import Draft, Files
 
 
 def file_count(rows: DataFrame) -> int:
@@ -36,6 +36,17 @@ def compact(draft: Draft, table: str, columns: Sequence[str]) -> None:
         require("file_count", max(0, after - before))
 
 
+def gather_small_folders(draft: Draft, table: str) -> None:
+    """Rewrite as one the folders of a table that do not fill a file, and leave the others."""
+    stored, file_bytes = draft.tables[table], FILE_BYTES.get(draft.spark)
+    sizes = {folder: draft.root.size(folder) for folder in stored.folders}
+    small = {folder: size for folder, size in sizes.items() if size < file_bytes}
+    if len(small) > 1:
+        rows = draft.read_files(Files(stored.schema, tuple(small)))
+        draft.replace(table, Files(stored.schema, tuple(f for f in sizes if f not in small)))
+        draft.append(table, rows.coalesce(math.ceil(sum(small.values()) / file_bytes)))
+
+
 def _files_for(draft: Draft, table: str) -> int:
     """Files of the target size, or down to an eighth of it where cores would otherwise idle."""
     full_files = draft.size(table) / FILE_BYTES.get(draft.spark)

@@ -49,7 +49,9 @@ class HotKeys:
         return len(set(self.cuts)) < len(self.cuts)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin([*self.cuts_per_key])
+        # As text, since ``isin`` makes a call to the JVM for each of maybe thousands of values.
+        key = ", ".join(f"`{name}`" for name in self.key)
+        return F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self.cuts_per_key))})")
 
     def slice_in_order(self, rows: DataFrame) -> DataFrame:
         """Add a ``SLICE`` that never falls along a key's rows: the number of cuts up to the row.

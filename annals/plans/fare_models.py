@@ -10,7 +10,7 @@ from annals.functions.epoch import seconds_between
 from annals.operators.events import CREATE, UPDATE, op_is
 from annals.operators.latest import first_per_key
 from annals.operators.lookup import Lookup
-from annals.sources.scratch import store
+from annals.sources.scratch import cached, store
 from annals.trips import TIMES, TRIP, ZIPS, read_changes, read_history
 
 # A ride is plausible if its fare, miles and minutes are above zero and at most these.
@@ -103,7 +103,8 @@ def score_risk(training: DataFrame, trips: DataFrame) -> DataFrame:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=_RIDGE_PENALTY, tol=1e-4, predictionCol="risk"
     )
-    model = regression.fit(assembled(training).withColumn("label", F.col("corrected").cast("int")))
+    with cached(assembled(training).selectExpr("features", "int(corrected) AS label")) as examples:
+        model = regression.fit(examples)
     return model.transform(assembled(trips)).select(*trips.columns, "risk")
 
 

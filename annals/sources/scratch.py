@@ -70,3 +70,12 @@ def cleaning_up() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block. What is lost with one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

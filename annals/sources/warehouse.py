@@ -23,6 +23,10 @@ from annals.sources.scratch import Stored, scratch_folder
 from annals.sources.tables import SchemaError, empty_table
 
 
+class NotPublishedError(LookupError):
+    """A warehouse has no such release, or a release no such table."""
+
+
 @dataclass(frozen=True)
 class Files:
     """Written rows: their schema, and their folders relative to the warehouse."""
@@ -46,7 +50,7 @@ class Release:
 
     def read(self, table: str) -> DataFrame:
         if table not in self.tables:
-            raise LookupError(f"release {self.number} of {self.root.path} has no table {table}")
+            raise NotPublishedError(f"{self.root.path} has no {table} in release {self.number}")
         return self.read_files(self.tables[table])
 
     def read_files(self, files: Files) -> DataFrame:
@@ -158,6 +162,8 @@ class Warehouse:
     def release(self, number: int) -> Release:
         if number == 0:
             return Release(self.root)
+        if not self.root.exists(_release_file(number)):
+            raise NotPublishedError(f"{self.root.path} has no release {number}")
         content = json.loads(self.root.read_text(_release_file(number)))
         tables = {
             name: Files(StructType.fromJson(files["schema"]), tuple(files["folders"]))

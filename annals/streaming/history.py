@@ -12,10 +12,10 @@ from annals.plans.gold import HISTORY_BY_BATCH
 from annals.plans.runs import create_history
 from annals.session import concurrently
 from annals.sources.batches import BatchFeed, begin_batch, last_batch
-from annals.sources.scratch import cleaning_up
+from annals.sources.scratch import cached, cleaning_up
 from annals.sources.warehouse import Warehouse
 from annals.streaming.inbox import play, play_in_order
-from annals.streaming.sink import cached, checkpointed, publish_each
+from annals.streaming.sink import checkpointed, publish_each
 from annals.trips import TRIP, read_feed
 
 TIMELINE = TimelineTable("timeline", TRIP.carrying("change_id"))
@@ -47,6 +47,7 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         draft.publish()
 
     def handle(rows: DataFrame, _: int) -> None:
+        # Each use of a micro-batch would otherwise read all of it from the source.
         with cached(rows), cleaning_up():
             for batch_id in BatchFeed(rows).batch_ids:
                 merge_batch(batch_id, rows.where(F.col("batch_id") == batch_id))

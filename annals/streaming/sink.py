@@ -1,11 +1,12 @@
 """Publishing micro-batches exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from annals.operators.layout import gather_small_folders
+from annals.settings import GATHER_EVERY
 from annals.sources.scratch import cleaning_up
 from annals.sources.warehouse import Draft, Warehouse
 
@@ -15,15 +16,6 @@ def checkpointed(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", warehouse.root.child("_stream"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for a block. Each use would otherwise read all of it from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def publish_each(
     stream: DataFrame, warehouse: Warehouse, write: Callable[[Draft, DataFrame], object]
 ) -> DataStreamWriter:
@@ -41,6 +33,9 @@ def publish_each(
         if number > draft.notes.get("micro_batch", -1):
             with cleaning_up():
                 write(draft, rows)
+            if (number + 1) % GATHER_EVERY.get(draft.spark) == 0:
+                for table in draft.tables:
+                    gather_small_folders(draft, table)
             draft.notes["micro_batch"] = number
             draft.publish()
         else:

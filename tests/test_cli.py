@@ -72,3 +72,25 @@ def test_jobs_are_listed_and_run_by_name(data_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(find_jobs())
     assert main(["job", "no_change_events", "--data", data_dir]) == 0
     assert "times_changed" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_job_takes_parameters(odd_dir, tmp_path):
+    out = str(tmp_path / "lowest")
+    assert main(["job", "lowest_key_trips", "--data", odd_dir, "--set=count=5", "--out", out]) == 0
+    assert pq.read_table(out).num_rows == 5
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["job", "current_trips", "--data"], "PATH_NOT_FOUND"),
+        (["job", "lowest_key_trips", "--set=count=few", "--data"], "does not take count=few"),
+        (["sql", "SELECT 1", "--release", "9", "--warehouse"], "has no release 9"),
+        (["undo", "--warehouse"], "no batch has been published"),
+    ],
+)
+@pytest.mark.usefixtures("spark")
+def test_a_mistake_is_explained(tmp_path, capsys, arguments, message):
+    assert main([*arguments, str(tmp_path)]) == 1
+    assert message in capsys.readouterr().err

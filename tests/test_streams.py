@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from annals import settings
+from annals.operators.layout import file_count
 from annals.plans.gold import HISTORY_BY_BATCH
 from annals.sources.warehouse import Draft
 from annals.streaming import history, history_sql, inbox, ingest, ingest_sql, monitoring
 from annals.streaming.monitoring_sql import EDIT_SESSIONS, HOURLY_QUALITY
 from annals.trips import TABLES, TRIP, table_path
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, configured
 
 IN_ANY_ORDER = {
     ingest.stream_messages_to_silver: ingest_sql.SILVER_MESSAGES,
@@ -68,6 +70,13 @@ def test_shuffled_arrival_and_restarts_lose_and_double_nothing(spark, scattered_
     assert len(stops) == 2
 
 
+def test_a_stream_gathers_its_small_files(spark, scattered_dir):
+    with configured(spark, {settings.GATHER_EVERY.name: 2}):
+        bronze = ingest.stream_event_dedup(spark, scattered_dir)
+    assert file_count(bronze) == 2
+    assert_matches_sql(bronze, ingest_sql.DISTINCT_EVENTS, scattered_dir)
+
+
 def test_batches_may_arrive_together_in_pieces_or_again(spark, warehouse, tmp_path, odd_dir, stops):
     feed = pq.read_table(table_path(odd_dir, "trip_changes"))
     first, second, third, fourth = (

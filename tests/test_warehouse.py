@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from annals.session import concurrently
 from annals.sources.scratch import CHECKPOINT_DIR, cleaning_up, shared_folder, store
 from annals.sources.tables import SchemaError
-from annals.sources.warehouse import Warehouse
+from annals.sources.warehouse import NotPublishedError, Warehouse
 from tests.support import rows_of
 
 
@@ -17,7 +17,7 @@ def test_readers_see_all_tables_of_a_draft_or_none(spark, warehouse):
     draft.replace("one", spark.range(1))
     draft.append("two", spark.range(2))
     reader = Warehouse(spark, warehouse.root.path)
-    with pytest.raises(LookupError):
+    with pytest.raises(NotPublishedError):
         reader.latest().read("one")
     draft.publish()
     assert [reader.latest().read(table).count() for table in ("one", "two")] == [1, 2]
