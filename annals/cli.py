@@ -55,6 +55,7 @@ _ARGUMENTS = {
     },
     "--release": {"type": int, "help": "read this earlier release and not the latest"},
     "--out": {"help": "write the result as Parquet to this new folder, and do not show it"},
+    "--out-table": {"help": "save the result as this new catalog table, and do not show it"},
     "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--every": {"help": "keep running at this interval, like '1 minute'; otherwise stop when done"},
     "--set": {
@@ -101,9 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, "--data", "--warehouse", "--source-table", "--strict")
     add("undo", _undo, "--warehouse")
     add("compact", _compact, "--warehouse")
-    add("sql", _sql, "statement", "--warehouse", "--release", "--out")
+    add("sql", _sql, "statement", "--warehouse", "--release", "--out", "--out-table")
     add("stream", _stream, "stream", "--inbox", "--warehouse", "--every")
-    add("job", _job, "job", "--data", "--out", "--set")
+    add("job", _job, "job", "--data", "--set", "--out", "--out-table")
     add("jobs", _jobs)
     return parser
 
@@ -143,7 +144,7 @@ def _sql(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     release = warehouse.latest() if args.release is None else warehouse.release(args.release)
     register_views(release)
-    _deliver(release.spark.sql(args.statement), args.out)
+    _deliver(release.spark.sql(args.statement), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -160,7 +161,7 @@ def _job(args: argparse.Namespace) -> None:
     """Run a ready-made job over the input tables."""
     job = find_jobs()[args.job]
     parameters = parse_parameters(job, args.parameters)
-    _deliver(job(build_session(), args.data, **parameters), args.out)
+    _deliver(job(build_session(), args.data, **parameters), args)
 
 
 def _jobs(_: argparse.Namespace) -> None:
@@ -183,9 +184,11 @@ def _source(args: argparse.Namespace) -> DataFrame:
     return read_table(build_session(), args.data, "source_trips")
 
 
-def _deliver(result: DataFrame, out: str | None) -> None:
-    if out:
-        result.write.parquet(out)
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out_table:
+        result.write.saveAsTable(args.out_table, **({"path": args.out} if args.out else {}))
+    elif args.out:
+        result.write.parquet(args.out)
     else:
         result.show(truncate=False)
 

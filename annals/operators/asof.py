@@ -17,7 +17,7 @@ from annals.operators.spec import HistorySpec
 def as_of(history: DataFrame, spec: HistorySpec, time: Column) -> DataFrame:
     """The version of each key that holds at one time."""
     started = history.where(filled(*spec.key) & (F.col("valid_from") <= time))
-    last = top_per_key(started, spec.key, [F.desc_nulls_first(c) for c in spec.version_order])
+    last = top_per_key(started, spec.key, spec.last_version_first())
     holds = _not_ended(F.col("valid_to"), time)
     return last.where(holds).select(*spec.columns, "valid_from", "valid_to")
 

@@ -27,8 +27,7 @@ def history_events(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """
     versions = history.where(filled(*spec.key)).where(HOLDS_FOR_SOME_TIME)
     periods = versions.withColumns({spec.time: F.col("valid_from"), "_until": F.col("valid_to")})
-    last_first = [F.desc_nulls_first(name) for name in ["_until", *spec.values]]
-    states = OrderedRows.distinct(periods, spec.key, [spec.time], last_first)
+    states = OrderedRows.distinct(periods, spec.key, [spec.time], spec.last_version_first())
     return _as_events(_differences(states, spec), spec)
 
 

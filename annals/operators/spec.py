@@ -76,6 +76,10 @@ class HistorySpec:
         """Sorts a key's changes of the same time with the newest first."""
         return [F.desc_nulls_last(name) for name in self.order[1:]]
 
+    def last_version_first(self) -> list[Column]:
+        """The reverse of ``version_order``."""
+        return [F.desc_nulls_first(name) for name in self.version_order]
+
     def placed(self, changes: DataFrame) -> DataFrame:
         """The changes that have a key and a time."""
         return changes.where(filled(*self.key, self.time))

@@ -36,6 +36,12 @@ class Trait:
     labels: Sequence[str]
     value: Column
 
+    def finding(self, bits: Sequence[float]) -> Column:
+        """The ``bits`` of an update's value, and a ``reason`` that names it."""
+        table = [{"bits": b, "reason": f"{self.name}: {t}"} for b, t in zip(bits, self.labels)]
+        known = F.from_json(F.lit(json.dumps(table)), "array<struct<bits:double,reason:string>>")
+        return F.get(known, self.value)
+
 
 def update_traits() -> list[Trait]:
     """A column has traits only where it changed, so it is judged among its own corrections."""
@@ -81,11 +87,7 @@ def score_updates(
     updates: DataFrame, traits: Sequence[Trait], bits: Sequence[Sequence[float]]
 ) -> DataFrame:
     """Add each update's ``score``, and its rarest trait as the ``reason``."""
-    findings = {}
-    for number, (trait, weights) in enumerate(zip(traits, bits, strict=True)):
-        table = [{"bits": w, "reason": f"{trait.name}: {t}"} for w, t in zip(weights, trait.labels)]
-        table = F.from_json(F.lit(json.dumps(table)), "array<struct<bits:double,reason:string>>")
-        findings[f"_finding_{number}"] = F.get(table, trait.value)
+    findings = {f"_finding_{n}": trait.finding(bits[n]) for n, trait in enumerate(traits)}
     score = sum(F.zeroifnull(f"{name}.bits") for name in findings)
     verdict = {"score": F.rint(score * 100) / 100, "reason": F.greatest(*findings)["reason"]}
     return updates.withColumns(findings).withColumns(verdict).drop(*findings)

@@ -3,9 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from annals.functions.compare import filled
 from annals.functions.epoch import instant
+from annals.functions.keys import hashed_key
 from annals.operators.asof import as_of, as_of_join, diff_between
+from annals.operators.ordered import OrderedRows, sum_before
 from annals.trips import TRIP, read_history, read_table
 
 
@@ -35,3 +39,22 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each lookup with the version of its trip that held at the time it asks for."""
     lookups = read_table(spark, data_dir, "trip_lookups")
     return as_of_join(lookups, read_history(spark, data_dir), TRIP, "as_of", "lookup_id")
+
+
+def history_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as a dimension: each version with a key for facts to refer to, and its number.
+
+    The key hashes trip and start, so it outlasts reloads and backfills, which the number need not.
+    Of versions that start together only the last is kept, as in a lookup.
+    """
+    identity = [*TRIP.key, "valid_from"]
+    versions = read_history(spark, data_dir).where(filled(*identity))
+    return (
+        OrderedRows.distinct(versions, TRIP.key, ["valid_from"], TRIP.last_version_first())
+        .scan(earlier=sum_before(F.lit(1)))
+        .select(
+            hashed_key(identity).alias("version_key"),
+            (F.zeroifnull("earlier") + 1).alias("version_no"),
+            *TRIP.history_columns,
+        )
+    )

@@ -1,6 +1,6 @@
 """What the serving jobs return for their default times, in DuckDB SQL."""
 
-from annals.trips_sql import TRACKED, TRIP, VALUES, VERSION_ORDER, agree, each, flat
+from annals.trips_sql import HISTORY, TRACKED, TRIP, VALUES, VERSION_ORDER, agree, each, flat
 
 _LAST_FIRST = each(VERSION_ORDER, "{0} DESC NULLS FIRST")
 
@@ -34,3 +34,9 @@ WITH answers AS (
         AND (valid_to IS NULL OR valid_to > as_of))
 SELECT lookup_id, trip_id, as_of, valid_from IS NOT NULL AS found, {VALUES}, valid_from, valid_to
 FROM trip_lookups LEFT JOIN answers USING (lookup_id)"""
+
+KEYED_VERSIONS = f"""
+SELECT sha256(trip_id || '|' || valid_from) AS version_key,
+       dense_rank() OVER (PARTITION BY trip_id ORDER BY valid_from) AS version_no, {HISTORY}
+FROM trip_history WHERE trip_id IS NOT NULL AND valid_from IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trip_id, valid_from ORDER BY {_LAST_FIRST}) = 1"""

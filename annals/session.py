@@ -19,7 +19,7 @@ RECOMMENDED = {
     _OPEN_FILES: "8",
     # Batch loops run the same plans over and over; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

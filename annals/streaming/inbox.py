@@ -65,11 +65,12 @@ def play_in_order(rows: DataFrame, arrival: str, job: Job, parts: int = PARTS) -
     The job is stopped after each delivery and resumes from its checkpoint for the next.
     """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox").path
+    inbox = scratch_folder(spark, "inbox")
     warehouse = Warehouse.scratch(spark, "stream")
-    writer = job(read_inbox(spark, inbox, rows.schema), warehouse)
+    writer = job(read_inbox(spark, inbox.path, rows.schema), warehouse)
     for delivery in deliveries(rows, arrival, parts):
         with reading_one_of(spark, parts):
-            delivery.write.mode("append").parquet(inbox)
+            delivery.write.mode("append").parquet(inbox.path)
         drain(writer)
+    inbox.remove()
     return warehouse.latest()

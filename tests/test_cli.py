@@ -81,6 +81,11 @@ def test_a_job_takes_parameters(odd_dir, tmp_path):
     assert pq.read_table(out).num_rows == 5
 
 
+def test_a_result_can_become_a_catalog_table(spark, data_dir):
+    assert main(["job", "silver_flatten", "--data", data_dir, "--out-table", "flat_trips"]) == 0
+    assert spark.table("flat_trips").count() == 4
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

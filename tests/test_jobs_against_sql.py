@@ -104,6 +104,7 @@ STATEMENTS = {
     capture.history_to_events: capture_sql.EVENTS_OF_HISTORY,
     gold.history_retention: gold_sql.RETAINED_HISTORY,
     feed.feed_lateness: feed_sql.LATENESS,
+    serving.history_version_keys: serving_sql.KEYED_VERSIONS,
 }
 
 NEED_ROWS = (runs.full_run_all_batches, audits.lowest_key_trips)
