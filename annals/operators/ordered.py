@@ -6,6 +6,7 @@ the last value or the total before it, comes from one summary row per slice.
 
 Without hot keys the plan is the plain window, and any number of scans share one shuffle and one
 sort. With them, each call of ``scan`` adds a pass over the hot keys' rows to find the summaries.
+So rows that are costly to compute should be stored first.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -11,7 +11,7 @@ from annals.operators.messages import OK, drifted_fields, parse_messages
 from annals.sources.batches import BatchFeed
 from annals.sources.tables import require_columns
 from annals.sources.warehouse import Draft, Warehouse
-from annals.trips import EVENT, IMAGE, ZIPS, read_feed, read_table
+from annals.trips import EVENT, IMAGE, ZIPS, read_feed, read_messages
 
 BRONZE = "bronze"
 REJECTED_EVENTS = "rejected_events"
@@ -50,9 +50,7 @@ def ingest_messages(draft: Draft, messages: DataFrame, image: StructType = IMAGE
         BRONZE: ["message_id", "received_at", *EVENT.names],
         REJECTED_MESSAGES: [*messages.columns, "status"],
     }
-    written = draft.split("messages", routed, "output", columns)
-    draft.append(REJECTED_MESSAGES, written[REJECTED_MESSAGES])
-    return draft.append(BRONZE, written[BRONZE])
+    return draft.append_each("messages", routed, "output", columns)[BRONZE]
 
 
 def rejection_reason() -> Column:
@@ -75,8 +73,7 @@ def screen_events(draft: Draft, events: DataFrame) -> None:
     output = F.when(F.isnull("reason"), BRONZE).otherwise(REJECTED_EVENTS)
     routed = events.withColumn("reason", rejection_reason()).withColumn("output", output)
     columns = {BRONZE: events.columns, REJECTED_EVENTS: [*events.columns, "reason"]}
-    for table, files in draft.split("events", routed, "output", columns).items():
-        draft.append(table, files)
+    draft.append_each("events", routed, "output", columns)
 
 
 def bronze_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +92,7 @@ def bronze_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw messages, and return each one's status and event as stored."""
     draft = Warehouse.scratch(spark, "messages").draft()
-    events = ingest_messages(draft, read_table(spark, data_dir, "change_messages"))
+    events = ingest_messages(draft, read_messages(spark, data_dir))
     rejected = draft.publish().read(REJECTED_MESSAGES)
     both = events.withColumn("status", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
     return unnest(both, "message_id", "status", "op", "ts_ms")
@@ -104,7 +101,7 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that senders leave out or add, in how many messages, and from when to when."""
     return (
-        drifted_fields(read_table(spark, data_dir, "change_messages"), IMAGE)
+        drifted_fields(read_messages(spark, data_dir), IMAGE)
         .groupBy("place", "field_name", "problem")
         .agg(
             F.count("*").alias("messages"),

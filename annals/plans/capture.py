@@ -60,8 +60,8 @@ def adjustment_events(adjustments: DataFrame, history: DataFrame) -> DataFrame:
     )
     applied = (
         OrderedRows.of(entries.where(well_formed), ["trip_id"], ["ts_ms", "adjustment_id"])
-        .join(current, "left")
         .scan(**{f"_earlier_{name}": sum_before(own[name]) for name in TRACKED})
+        .join(current, "left")
         .select(
             *adjustments.columns,
             trip_fault.alias("reason"),
@@ -81,8 +81,7 @@ def capture_adjustments(draft: Draft, adjustments: DataFrame, history: DataFrame
         BRONZE: ["adjustment_id", *EVENT.names],
         REJECTED_ADJUSTMENTS: [*adjustments.columns, "reason"],
     }
-    for table, files in draft.split("adjustments", routed, "output", columns).items():
-        draft.append(table, files)
+    draft.append_each("adjustments", routed, "output", columns)
 
 
 def fact_create_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from annals.operators.quality import require
 from annals.plans.bronze import REJECTED_EVENTS, ingest_messages
 from annals.session import concurrently
 from annals.sources.warehouse import Draft, Warehouse
-from annals.trips import IMAGE, TRIP, read_changes, read_feed, read_history, read_table
+from annals.trips import IMAGE, TRIP, read_changes, read_feed, read_history, read_messages
 
 HISTORY = HistoryTable("history", TRIP)
 # The same, with the batch that opened each version.
@@ -130,7 +130,7 @@ def history_add_column(spark: SparkSession, data_dir: str, field: StructField =
     """
     warehouse = Warehouse.scratch(spark, "new-column")
     draft = warehouse.draft()
-    messages = read_table(spark, data_dir, "change_messages")
+    messages = read_messages(spark, data_dir)
     events = ingest_messages(draft, messages, StructType([*IMAGE, field]))
     events = events.withColumnRenamed("message_id", "change_id")
 

@@ -9,6 +9,7 @@ from annals.operators.components import connected_components
 from annals.operators.events import UPDATE, op_is, to_changes, usable
 from annals.operators.lookup import Lookup
 from annals.operators.timeline import every_change
+from annals.sources.scratch import store
 from annals.trips import TRACKED, TRIP, read_feed
 
 # All keys of a trip share one history, in which a new key is a change like any other.
@@ -36,4 +37,7 @@ def history_across_rekeys(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = Lookup(identity_groups(usable(feed, TRIP)).drop("group_size"), ["trip_id"])
     changes = groups.join_to(to_changes(feed, TRIP), "left")
     changes = changes.withColumn("group_id", F.coalesce("group_id", "trip_id"))
+    if not groups.stored.is_small:
+        # The join is a shuffle then, which the passes over hot groups must not repeat.
+        changes = store(changes.select(*TRIP_GROUP.change_columns), "grouped").rows
     return every_change(changes, TRIP_GROUP).select("group_id", *TRIP.history_columns)

@@ -29,3 +29,5 @@ PATCH_FROM_BYTES = Setting("spark.annals.patchFromBytes", 256 * MIB)
 GATHER_EVERY = Setting("spark.annals.gatherEvery", 50)
 # The file size that compaction aims for.
 FILE_BYTES = Setting("spark.annals.fileBytes", 128 * MIB)
+# The size of the row groups in written files.
+ROW_GROUP_BYTES = Setting("spark.annals.rowGroupBytes", 16 * MIB)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from annals.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from annals.sources.files import TemporaryFolder
+from annals.sources.tables import writer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -59,7 +60,7 @@ def store(rows: DataFrame, label: str) -> Stored:
     folder = scratch_folder(rows.sparkSession, label)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    rows.write.parquet(folder.child("rows"))
+    writer(rows).parquet(folder.child("rows"))
     reader = rows.sparkSession.read.schema(rows.schema)
     return Stored(reader.parquet(folder.child("rows")), folder.size())
 

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from annals.functions.epoch import in_utc
+from annals.settings import ROW_GROUP_BYTES
 
 
 class SchemaError(ValueError):
@@ -49,6 +50,21 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
     return found if found.schema == declared else spark.read.schema(declared).parquet(path)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of files with several row groups, which readers can divide among cores or skip."""
+    return rows.write.option("parquet.block.size", ROW_GROUP_BYTES.get(rows.sparkSession))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, before work that costs far more than that.
+
+    A split reads whole row groups, so a small table may keep just one core busy. A table with
+    several splits per core is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() < 2 * cores else scan
+
+
 def conform(rows: DataFrame, declared: StructType) -> DataFrame:
     """Flat rows from any source in the declared order and types. Times with a zone become UTC."""
     require_columns(rows.schema, declared, "the source")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from annals.session import writing_several_outputs
 from annals.sources.files import Folder
 from annals.sources.scratch import Stored, scratch_folder
-from annals.sources.tables import SchemaError, empty_table
+from annals.sources.tables import SchemaError, empty_table, writer
 
 
 class NotPublishedError(LookupError):
@@ -120,7 +120,7 @@ class Draft(Release):
         """
         folder = self._new_folder(label)
         with writing_several_outputs(rows.sparkSession):
-            rows.write.partitionBy(by).parquet(self.root.child(folder))
+            writer(rows).partitionBy(by).parquet(self.root.child(folder))
         schema = rows.schema.toNullable()
         outputs = {}
         for output, names in columns.items():
@@ -129,6 +129,13 @@ class Draft(Release):
             outputs[output] = Files(StructType([schema[name] for name in names]), written)
         return outputs
 
+    def append_each(
+        self, label: str, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """``split`` rows, and append each output to the table of its name."""
+        written = self.split(label, rows, by, columns)
+        return {table: self.append(table, files) for table, files in written.items()}
+
     def publish(self) -> Release:
         """Show the draft to readers. Fails if another job has published since it was begun."""
         tables = {
@@ -144,7 +151,7 @@ class Draft(Release):
 
     def _write(self, table: str, rows: DataFrame, options: Mapping[str, Any]) -> Files:
         folder = self._new_folder(table)
-        rows.write.options(**options).parquet(self.root.child(folder))
+        writer(rows).options(**options).parquet(self.root.child(folder))
         return Files(rows.schema.toNullable(), (folder,))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from annals.session import reading_one_of
 from annals.sources.scratch import scratch_folder
+from annals.sources.tables import writer
 from annals.sources.warehouse import Release, Warehouse
 from annals.trips import read_table, table_path
 
@@ -27,9 +28,9 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, **options) ->
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def drain(writer: DataStreamWriter) -> None:
+def drain(stream: DataStreamWriter) -> None:
     """Start a job from its checkpoint, let it process all that has arrived, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    stream.trigger(availableNow=True).start().awaitTermination()
 
 
 def deliveries(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
@@ -67,10 +68,10 @@ def play_in_order(rows: DataFrame, arrival: str, job: Job, parts: int = PARTS) -
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
     warehouse = Warehouse.scratch(spark, "stream")
-    writer = job(read_inbox(spark, inbox.path, rows.schema), warehouse)
+    stream = job(read_inbox(spark, inbox.path, rows.schema), warehouse)
     for delivery in deliveries(rows, arrival, parts):
         with reading_one_of(spark, parts):
-            delivery.write.mode("append").parquet(inbox.path)
-        drain(writer)
+            writer(delivery).mode("append").parquet(inbox.path)
+        drain(stream)
     inbox.remove()
     return warehouse.latest()

@@ -11,6 +11,7 @@ from annals.operators.latest import top_per_key
 from annals.operators.messages import OK, parse_messages
 from annals.plans.bronze import BRONZE, REJECTED_MESSAGES
 from annals.plans.silver import SILVER
+from annals.sources.tables import spread
 from annals.sources.warehouse import Draft, Warehouse
 from annals.streaming.inbox import play
 from annals.streaming.sink import publish_each
@@ -25,17 +26,6 @@ _MAX_PRUNED_DAYS = 1_000
 
 def messages_to_silver(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the creates and updates among raw messages to silver, and quarantine unsound ones."""
-    unsound = F.col("status") != OK
-    output = (
-        F.when(unsound, REJECTED_MESSAGES)
-        .when(op_is(CREATE, UPDATE), SILVER)
-        .otherwise(SKIPPED_MESSAGES)
-    )
-    routed = (
-        parse_messages(messages, IMAGE, codes=ZIPS)
-        .withColumns({"payload": F.when(unsound, F.col("payload")), "output": output})
-        .select(*messages.columns, "status", "op", *after_columns(FLAT_COLUMNS), "output")
-    )
     columns = {
         SILVER: ["message_id", *FLAT_COLUMNS, "event_ts"],
         REJECTED_MESSAGES: [*messages.columns, "status"],
@@ -43,10 +33,9 @@ def messages_to_silver(messages: DataFrame, warehouse: Warehouse) -> DataStreamW
     }
 
     def write(draft: Draft, rows: DataFrame) -> None:
-        for table, files in draft.split("messages", rows, "output", columns).items():
-            draft.append(table, files)
+        draft.append_each("messages", _routed(spread(rows)), "output", columns)
 
-    return publish_each(routed, warehouse, write)
+    return publish_each(messages, warehouse, write)
 
 
 def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -78,6 +67,21 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(bronze, "op", "ts_ms", presence=True)
 
 
+def _routed(messages: DataFrame) -> DataFrame:
+    """Messages parsed and flattened, with the table that each belongs in as its ``output``."""
+    unsound = F.col("status") != OK
+    output = (
+        F.when(unsound, REJECTED_MESSAGES)
+        .when(op_is(CREATE, UPDATE), SILVER)
+        .otherwise(SKIPPED_MESSAGES)
+    )
+    return (
+        parse_messages(messages, IMAGE, codes=ZIPS)
+        .withColumns({"payload": F.when(unsound, F.col("payload")), "output": output})
+        .select(*messages.columns, "status", "op", *after_columns(FLAT_COLUMNS), "output")
+    )
+
+
 def _same_days(rows: DataFrame) -> Column:
     """Copies share their day, so stored row groups of other days need not be read."""
     days = [day for (day,) in rows.select("event_day").distinct().take(_MAX_PRUNED_DAYS + 1)]

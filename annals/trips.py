@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 
 from annals.operators.events import event_schema, to_changes
 from annals.operators.spec import HistorySpec
-from annals.sources.tables import read_declared, schema_of
+from annals.sources.tables import read_declared, schema_of, spread
 
 TIMES = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 NUMBERS = ("fare_amount", "trip_distance")
@@ -94,6 +94,11 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_changes")
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages, divided for parsing."""
+    return spread(read_table(spark, data_dir, "change_messages"))
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_history")
 
