@@ -10,6 +10,9 @@ from annals.functions.compare import filled
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
+# The names under which stored histories keep their bookkeeping.
+_RESERVED = {"current_rows", "newest", "output", "opens", "ends"}
+
 # Selects the versions whose interval has a start and is neither empty nor inverted.
 HOLDS_FOR_SOME_TIME = "valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
 
@@ -42,6 +45,8 @@ class HistorySpec:
             raise ValueError("a history needs a key and at least one tracked column")
         if len({*self.history_columns}) < len(self.history_columns):
             raise ValueError(f"a column has two roles in {self.history_columns}")
+        if taken := _RESERVED.intersection(self.change_columns):
+            raise ValueError(f"rename the columns {sorted(taken)}, whose names are reserved")
 
     @property
     def values(self) -> list[str]:

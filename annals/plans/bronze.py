@@ -8,7 +8,7 @@ from annals.functions.compare import any_of
 from annals.functions.keys import is_hashed_key
 from annals.operators.events import CREATE, DELETE, SNAPSHOT_READ, UPDATE, op_is, unnest
 from annals.operators.messages import OK, drifted_fields, parse_messages
-from annals.sources.batches import BatchFeed
+from annals.sources.batches import FIRST_BATCH, BatchFeed
 from annals.sources.tables import require_columns
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import EVENT, IMAGE, ZIPS, read_feed, read_messages
@@ -30,8 +30,9 @@ def write_bronze(draft: Draft, events: DataFrame, batch_id: int) -> DataFrame:
 def land_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
     """Land one batch. The first replaces the table; landing any other again replaces only it."""
     draft = warehouse.draft()
-    if feed.place_of(batch_id) == 0:
+    if feed.is_first(batch_id, draft):
         draft.drop(BRONZE)
+        draft.notes[FIRST_BATCH] = batch_id
     with feed.reading(batch_id) as events:
         write_bronze(draft, events, batch_id)
     draft.publish()

@@ -16,7 +16,7 @@ from annals.plans.bronze import write_bronze
 from annals.plans.fact import FACT, one_image_per_trip
 from annals.plans.gold import HISTORY
 from annals.plans.runs import STRUCTURAL_CHECKS, finish_batch
-from annals.sources.batches import BatchOrderError, begin_batch, last_batch
+from annals.sources.batches import begin_batch
 from annals.sources.warehouse import Release, Warehouse
 from annals.trips import IMAGE
 
@@ -73,10 +73,8 @@ def run_corrections(
     """Apply corrections to the trips as they stand, through bronze, silver, history and the checks.
 
     Running the latest batch again starts from the state before it, so nothing is added twice.
+    The feed's batches are numbered in the same sequence, so take a number that the feed leaves out.
     """
-    done = last_batch(warehouse.latest())
-    if done is not None and batch_id < done:
-        raise BatchOrderError(f"batch {batch_id} is older than the last complete one, {done}")
     draft = begin_batch(warehouse, batch_id)
     require_rows(draft.read(FACT))
     events = correction_events(present_trips(draft), corrections, batch_id)

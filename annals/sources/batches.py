@@ -13,6 +13,9 @@ from annals.sources.warehouse import Draft, Release, Warehouse
 # Every batch takes a few Spark jobs, so a feed with more than this is cut by the wrong column.
 MAX_BATCHES = 100_000
 
+# The note in which a release keeps the batch that its tables began with.
+FIRST_BATCH = "first_batch_id"
+
 
 class BatchOrderError(RuntimeError):
     """A batch was asked for out of turn."""
@@ -31,11 +34,16 @@ class BatchFeed:
             raise ValueError(f"the feed has over {MAX_BATCHES} batches; replay it in one pass")
         return [row.batch_id for row in ids]
 
-    def place_of(self, batch_id: int) -> int:
-        """How many batches come before this one."""
+    def previous(self, batch_id: int) -> int | None:
+        """The batch that comes before this one in the feed."""
         if batch_id not in self.batch_ids:
             raise BatchOrderError(f"the feed has no batch {batch_id}")
-        return self.batch_ids.index(batch_id)
+        return max((other for other in self.batch_ids if other < batch_id), default=None)
+
+    def is_first(self, batch_id: int, release: Release) -> bool:
+        """Whether no batch comes before this one, also none that the feed has dropped by now."""
+        earliest_stored = release.notes.get(FIRST_BATCH, batch_id)
+        return self.previous(batch_id) is None and batch_id <= earliest_stored
 
     @contextmanager
     def reading(self, batch_id: int) -> Iterator[DataFrame]:
@@ -54,16 +62,14 @@ class BatchFeed:
         The first batch resets all tables but those in ``keep``. Any other batch must follow its
         predecessor or repeat the latest batch.
         """
-        place, latest = self.place_of(batch_id), warehouse.latest()
-        if place == 0:
+        latest = warehouse.latest()
+        if self.is_first(batch_id, latest):
             draft = warehouse.empty_draft()
             draft.tables = {name: files for name, files in latest.tables.items() if name in keep}
             return _mark(draft, batch_id, _start_of(warehouse, batch_id))
-        previous, done = self.batch_ids[place - 1], last_batch(latest)
-        if done not in (previous, batch_id):
-            raise BatchOrderError(
-                f"batch {batch_id} must follow batch {previous}, but the last complete is {done}"
-            )
+        previous, done = self.previous(batch_id), last_batch(latest)
+        if previous is not None and (done is None or done < previous):
+            raise BatchOrderError(f"batch {batch_id} must wait until batch {previous} is complete")
         return begin_batch(warehouse, batch_id)
 
 
@@ -73,7 +79,10 @@ def last_batch(release: Release) -> int | None:
 
 
 def begin_batch(warehouse: Warehouse, batch_id: int) -> Draft:
-    """A draft for the batch. If it is the latest batch again, its earlier output is left out."""
+    """A draft for a new batch, or for the latest batch again without its earlier output."""
+    done = last_batch(warehouse.latest())
+    if done is not None and batch_id < done:
+        raise BatchOrderError(f"batch {batch_id} is older than the last complete one, {done}")
     start = _start_of(warehouse, batch_id)
     return _mark(warehouse.draft(start), batch_id, start)
 
@@ -96,5 +105,6 @@ def _start_of(warehouse: Warehouse, batch_id: int) -> Release:
 
 
 def _mark(draft: Draft, batch_id: int, start: Release) -> Draft:
+    draft.notes.setdefault(FIRST_BATCH, batch_id)
     draft.notes.update(batch_id=batch_id, release_before_batch=start.number)
     return draft

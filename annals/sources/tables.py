@@ -33,6 +33,13 @@ def misfits(found: Iterable[str], expected: Iterable[str]) -> list[str]:
     return sorted(set(found) ^ set(expected))
 
 
+def extends(wider: DataType, kind: DataType) -> bool:
+    """Whether a type is the same as ``kind`` but for added fields, at any depth."""
+    if not (isinstance(wider, StructType) and isinstance(kind, StructType)):
+        return wider == kind
+    return all(f.name in wider.names and extends(wider[f.name].dataType, f.dataType) for f in kind)
+
+
 def require_columns(found: StructType, declared: StructType, table: str) -> None:
     """Refuse a table that lacks a declared column, or has other fields in a declared struct."""
     wrong = [name for name in declared.names if name not in found.names]

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from annals.session import writing_several_outputs
 from annals.sources.files import Folder
 from annals.sources.scratch import Stored, scratch_folder
-from annals.sources.tables import SchemaError, empty_table, writer
+from annals.sources.tables import SchemaError, empty_table, extends, writer
 
 
 class NotPublishedError(LookupError):
@@ -83,7 +83,7 @@ class Draft(Release):
     def widen(self, table: str, schema: StructType) -> None:
         """Add columns to a table. In the files written so far they read as null."""
         stored, schema = self.tables[table], schema.toNullable()
-        if not set(stored.schema.fields) <= set(schema.fields):
+        if not extends(schema, stored.schema):
             raise SchemaError(f"{schema.simpleString()} would drop or change a column of {table}")
         self.tables[table] = Files(schema, stored.folders)
 

@@ -151,6 +151,24 @@ def test_any_table_can_have_a_history(spark, warehouse):
     ]
 
 
+def test_a_column_can_be_tracked_later_without_rewriting_the_past(spark, warehouse):
+    changes = spark.createDataFrame(
+        [("x", day, min(day, 2), day // 3) for day in range(1, 5)], ["sku", "day", "price", "tax"]
+    )
+    narrow = HistoryTable("prices", HistorySpec(key=["sku"], time="day", tracked=["price"]))
+    wide, draft = HistoryTable("prices", narrow.spec.tracking("tax")), warehouse.draft()
+    for day in (1, 2):
+        narrow.merge(draft, changes.where(f"day = {day}"))
+    (past,) = draft.tables[narrow.settled].folders
+    wide.add_columns(draft, changes)
+    for day in (3, 4):
+        wide.merge(draft, changes.where(f"day = {day}"))
+
+    assert past in draft.tables[wide.settled].folders
+    versions = rows_of(wide.read(draft), "valid_from", "valid_to", "price", "tax")
+    assert versions == [(1, 2, 1, None), (2, 3, 2, None), (3, None, 2, 1)]
+
+
 def test_merging_deletes_batch_by_batch_equals_a_replay(spark, warehouse, odd_dir):
     table = HistoryTable("history", TRIP_WITH_DELETES.carrying("batch_id"))
     feed = BatchFeed(read_feed(spark, odd_dir))
@@ -166,6 +184,7 @@ def test_merging_deletes_batch_by_batch_equals_a_replay(spark, warehouse, odd_di
         ({"key": ["id"], "tracked": []}, ValueError),
         ({"key": ["id"], "tracked": ["price"], "carried": ["price"]}, ValueError),
         ({"key": ["id"], "tracked": ["valid_to"]}, ValueError),
+        ({"key": ["id"], "tracked": ["opens"]}, ValueError),
     ],
 )
 def test_a_spec_with_unclear_roles_is_refused(roles, error):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from annals.operators.quality import CHECKS, QualityError
 from annals.plans import runs
 from annals.plans.bronze import BRONZE, land_batch
-from annals.plans.fact import FACT, load_fact
+from annals.plans.fact import FACT, LIVE_FACT, load_fact, upsert_batch
 from annals.plans.gold import HISTORY
 from annals.plans.silver import SILVER
 from annals.sources.batches import BatchFeed, BatchOrderError, last_batch, undo_last_batch
@@ -72,6 +72,13 @@ def test_the_first_batch_resets_all_but_the_fact_table(started, feed):
     assert started.latest().tables[FACT] == fact
 
 
+def test_a_feed_that_has_dropped_its_old_batches_resets_nothing(started, feed):
+    runs.run_pending(started, BatchFeed(feed.rows.where("batch_id = 9")))
+    assert fares_of(HISTORY.read(started.latest())) == FINAL_HISTORY
+    with pytest.raises(BatchOrderError, match="older"):
+        runs.run_batch(started, BatchFeed(feed.rows.where("batch_id >= 5")), 5)
+
+
 def test_loading_the_fact_table_resets_all_layers(spark, started, odd_dir):
     load_fact(started, read_table(spark, odd_dir, "source_trips"))
     assert [*started.latest().tables] == [FACT]
@@ -131,6 +138,13 @@ def test_landing_a_batch_again_replaces_only_it_unless_it_is_the_first(warehouse
     assert rows_of(warehouse.latest().read(BRONZE), "ts_ms") == [(11,), (11,)]
 
 
+def test_upserts_may_come_in_any_order_and_again(warehouse, feed):
+    for batch_id in (9, 1, 5, 1):
+        upsert_batch(warehouse, feed, batch_id)
+    latest = LIVE_FACT.read(warehouse.latest())
+    assert rows_of(latest, "trip_id", "fare_amount") == [("a", 2.0), ("b", 3.0)]
+
+
 @pytest.mark.parametrize(
     "damage",
     [lambda image: image.dropFields("pickup_zip"), lambda image: image.withField("tip", F.lit(1))],
