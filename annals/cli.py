@@ -19,7 +19,7 @@ from annals.sources.tables import SchemaError, conform
 from annals.sources.warehouse import NotPublishedError, Warehouse
 from annals.streaming import history, ingest, monitoring
 from annals.streaming.inbox import drain, read_inbox
-from annals.trips import SOURCE, TABLES, read_feed, read_table
+from annals.trips import SOURCE, TABLES, read_feed, read_history, read_table
 from annals.views import register_views
 
 # The streaming jobs, each with the table whose rows it expects in its inbox.
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, **_ARGUMENTS[argument])
 
     add("load-fact", _load_fact, "--data", "--warehouse", "--source-table")
+    add("adopt", _adopt, "--data", "--warehouse")
     add("run-batch", _run_batch, "batch_id", "--data", "--warehouse", "--strict")
     add("run-pending", _run_pending, "--data", "--warehouse", "--strict")
     add("rebuild", _rebuild, "--data", "--warehouse", "--source-table", "--strict")
@@ -114,6 +115,11 @@ def _load_fact(args: argparse.Namespace) -> None:
     require_rows(load_fact(_warehouse(args), _source(args)))
 
 
+def _adopt(args: argparse.Namespace) -> None:
+    """Repair the history among the input tables, and let the batches build on it."""
+    runs.adopt_history(_warehouse(args), read_history(build_session(), args.data))
+
+
 def _run_batch(args: argparse.Namespace) -> None:
     """Take one batch through bronze, silver, history and the checks."""
     runs.run_batch(_warehouse(args), _feed(args), args.batch_id, args.enforce)

@@ -12,6 +12,7 @@ from annals.operators.quality import require
 from annals.operators.spec import HistorySpec
 from annals.session import concurrently
 from annals.sources.keyed import KeyedTable
+from annals.sources.tables import SchemaError, misfits
 from annals.sources.warehouse import Draft, Release
 
 
@@ -71,6 +72,8 @@ class HistoryTable:
     def merge(self, draft: Draft, changes: DataFrame) -> None:
         """Merge each key's newest change. Merging the same changes again changes no version."""
         self.create(draft, changes)
+        if wrong := misfits(draft.tables[self.settled].schema.names, self.spec.history_columns):
+            raise SchemaError(f"{self.name} and its spec differ in the columns {', '.join(wrong)}")
         target, heads = self.heads.check_out(draft, changes)
         self._write_merge(draft, target, heads, changes)
 

@@ -44,7 +44,7 @@ def require(check: str, violations: int) -> None:
 
 
 def require_rows(rows: DataFrame, minimum: int = MINIMUM_ROWS) -> None:
-    require("minimum_rows", minimum - rows.limit(minimum).count())
+    require("minimum_rows", minimum - len(rows.select(F.lit(1)).take(minimum)))
 
 
 def silver_misfits(silver: DataFrame, spec: HistorySpec) -> int:

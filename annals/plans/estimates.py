@@ -10,14 +10,16 @@ from annals.trips import TRIP, read_changes, read_feed, read_history
 _HLL_BITS = 14
 
 # A trip is hot from 0.5% of a batch. The line is drawn halfway between that and 0.25%, and the
-# sketch's counts are off by under 0.03% of a batch, so no hot trip is missed.
+# sketch's counts are off by under 0.1% of a batch, so no hot trip is missed.
 _HOT_SHARE = 0.00375
 _MOST_HOT_TRIPS = int(1 / 0.0025)
-_TRACKED_TRIPS = 10_000
+_TRACKED_TRIPS = 3_000
+# These sketches are large, so those of this many tasks are merged before a batch's all meet.
+_TASKS_PER_MERGE = 500
 
 PERCENTILES = (50, 90, 99)
 # Percentiles are off by at most one part in this many, by rank.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 1_000
 
 
 def approx_changed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +45,18 @@ def approx_changed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that hold half a percent or more of a batch, with about how many rows."""
-    frequent = F.expr(f"approx_top_k(after.trip_id, {_MOST_HOT_TRIPS}, {_TRACKED_TRIPS})")
+    sketch = F.expr(f"approx_top_k_accumulate(trip_id, {_TRACKED_TRIPS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TRIPS})")
     return (
         read_feed(spark, data_dir)
         .where("after.trip_id IS NOT NULL")
+        .select("batch_id", "after.trip_id")
+        .withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .groupBy("batch_id", "tasks")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("batch_id")
-        .agg(F.count("*").alias("batch_rows"), frequent.alias("frequent"))
-        .select("batch_id", "batch_rows", F.inline("frequent"))
+        .agg(F.sum("rows").alias("batch_rows"), merged.alias("sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_MOST_HOT_TRIPS}))")
         .where(F.col("count") >= _HOT_SHARE * F.col("batch_rows"))
         .selectExpr("batch_id", "item AS trip_id", "batch_rows", "count AS estimated_rows")
     )

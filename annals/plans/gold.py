@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from annals.functions.epoch import instant
 from annals.operators import integrity, layout, merge, timeline
@@ -25,8 +25,6 @@ PLAIN_HISTORY = "history"
 REJECTED_VERSIONS = "rejected_versions"
 ARCHIVED_VERSIONS = "archived_versions"
 
-TIP = StructField("tip_amount", DoubleType())
-
 
 def merge_events(draft: Draft, events: DataFrame, table: HistoryTable = HISTORY) -> None:
     """Merge creates and updates into the history, setting aside those without key or time."""
@@ -121,7 +119,9 @@ def merge_action_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("trip_id", "action", "change.newest.change_id")
 
 
-def history_add_column(spark: SparkSession, data_dir: str, field: StructField = TIP) -> DataFrame:
+def history_add_column(
+    spark: SparkSession, data_dir: str, name: str = "tip_amount", kind: str = "double"
+) -> DataFrame:
     """Start tracking a field when it first appears in the messages, and go on merging.
 
     Messages up to then are merged under the old columns and the rest under the new. Returns the
@@ -130,17 +130,17 @@ def history_add_column(spark: SparkSession, data_dir: str, field: StructField =
     """
     warehouse = Warehouse.scratch(spark, "new-column")
     draft = warehouse.draft()
-    messages = read_messages(spark, data_dir)
-    events = ingest_messages(draft, messages, StructType([*IMAGE, field]))
+    image = StructType([*IMAGE, StructField(name, DataType.fromDDL(kind))])
+    events = ingest_messages(draft, read_messages(spark, data_dir), image)
     events = events.withColumnRenamed("message_id", "change_id")
 
-    first = events.where(F.isnotnull(f"after.{field.name}")).agg(F.min("change_id")).first()[0]
+    first = events.where(F.isnotnull(f"after.{name}")).agg(F.min("change_id")).first()[0]
     has_appeared = F.lit(False) if first is None else F.col("change_id") >= first
     take_over_history(draft, read_history(spark, data_dir), events.where(~has_appeared))
     draft.publish()
 
     draft = warehouse.draft()
-    history = track_field(draft, HISTORY, events, field.name)
+    history = track_field(draft, HISTORY, events, name)
     merge_events(draft, events.where(has_appeared), history)
     return history.read(draft.publish())
 

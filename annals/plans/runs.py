@@ -24,13 +24,19 @@ from annals.operators.quality import (
 )
 from annals.plans.bronze import write_bronze
 from annals.plans.fact import FACT, load_fact
-from annals.plans.gold import HISTORY, HISTORY_BY_BATCH, merge_events
+from annals.plans.gold import HISTORY, HISTORY_BY_BATCH, PLAIN_HISTORY, merge_events, repair_history
 from annals.plans.silver import SILVER, to_silver
 from annals.session import concurrently
-from annals.sources.batches import BatchFeed, last_batch, undo_last_batch
-from annals.sources.tables import schema_of, small_table
+from annals.sources.batches import (
+    FIRST_BATCH,
+    BatchFeed,
+    BatchOrderError,
+    last_batch,
+    undo_last_batch,
+)
+from annals.sources.tables import empty_table, schema_of, small_table
 from annals.sources.warehouse import Draft, Release, Warehouse
-from annals.trips import TRIP, read_feed, read_table
+from annals.trips import TABLES, TRIP, read_feed, read_table
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +118,23 @@ def run_all(
     return compact_history(warehouse)
 
 
+def adopt_history(warehouse: Warehouse, history: DataFrame) -> Release:
+    """Let all batches build on a history that another loader left, repaired to pass the checks."""
+    draft = warehouse.draft()
+    if last_batch(draft) is not None:
+        raise BatchOrderError("a history can only be adopted before the first batch")
+    repair_history(draft, history)
+    repaired = draft.read(PLAIN_HISTORY)
+    draft.drop(PLAIN_HISTORY)
+    no_events = empty_table(draft.spark, TABLES["trip_changes"])
+    HISTORY.take_over(draft, repaired, to_changes(no_events, TRIP))
+
+    rows = repaired.selectExpr("count(*) AS history_rows", "count_if(is_current) AS current_rows")
+    # The history stands for a batch before all others, so that none of them resets it.
+    draft.notes.update({FIRST_BATCH: -(2**63), "adopted": rows.first().asDict()})
+    return draft.publish()
+
+
 def create_history(warehouse: Warehouse, feed: BatchFeed, table: HistoryTable = HISTORY) -> None:
     """Publish an empty history, unless there is one."""
     draft = warehouse.draft()
@@ -212,7 +235,8 @@ def history_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _add_to_ledger(draft: Draft, batch_id: int, counts: Counts) -> None:
     entries = draft.notes.get("ledger", [])
-    before = entries[-1] if entries else dict.fromkeys(LEDGER.names, 0)
+    at_start = dict.fromkeys(LEDGER.names, 0) | draft.notes.get("adopted", {})
+    before = entries[-1] if entries else at_start
     opened = counts.history_rows - before["history_rows"]
     inserted = counts.current_rows - before["current_rows"]
     entry = {

@@ -36,7 +36,7 @@ def drain(stream: DataStreamWriter) -> None:
 def deliveries(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     """All of a table, in up to ``parts`` successive ranges of a column that is never null."""
     shares = [number / parts for number in range(1, parts)]
-    cuts = table.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
+    cuts = table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
     ranges = []
     for cut in sorted(set(cuts or ())):
         ranges.append(table.where(F.col(arrival) <= cut))

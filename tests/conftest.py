@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    # Whether a key counts as hot depends on the number of cores, so that number is fixed.
+    session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,6 +14,7 @@ from annals.plans.gold import HISTORY, first_load, merge_events, take_over_histo
 from annals.plans.gold_sql import MERGED_HISTORY
 from annals.plans.runs import merge_pending
 from annals.sources.batches import BatchFeed
+from annals.sources.tables import SchemaError
 from annals.sources.warehouse import Warehouse
 from annals.trips import TRIP, TRIP_WITH_DELETES, read_changes, read_feed, read_history
 from tests.support import (
@@ -161,6 +162,8 @@ def test_a_column_can_be_tracked_later_without_rewriting_the_past(spark, warehou
         narrow.merge(draft, changes.where(f"day = {day}"))
     (past,) = draft.tables[narrow.settled].folders
     wide.add_columns(draft, changes)
+    with pytest.raises(SchemaError, match="tax"):
+        narrow.merge(draft, changes)
     for day in (3, 4):
         wide.merge(draft, changes.where(f"day = {day}"))
 

@@ -15,7 +15,7 @@ from annals.sources.batches import BatchFeed, BatchOrderError, last_batch, undo_
 from annals.sources.tables import SchemaError
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import read_table
-from tests.support import bag, event, fares_of, feed_of, rows_of, trip
+from tests.support import bag, event, fares_of, feed_of, history_of, rows_of, trip, version
 
 FINAL_HISTORY = [
     ("a", 10, 20, 1.0, False),
@@ -79,6 +79,22 @@ def test_a_feed_that_has_dropped_its_old_batches_resets_nothing(started, feed):
         runs.run_batch(started, BatchFeed(feed.rows.where("batch_id >= 5")), 5)
 
 
+def test_batches_build_on_an_adopted_history(spark, warehouse, feed):
+    twice_current = [version("a", 7.0, 2), version("a", 8.0, 4)]
+    runs.adopt_history(warehouse, history_of(spark, *twice_current, version(None, 1.0, 4)))
+    for _ in range(2):
+        runs.run_batch(warehouse, feed, 1)
+    assert fares_of(HISTORY.read(warehouse.latest())) == [
+        ("a", 2, 4, 7.0, False),
+        ("a", 4, 10, 8.0, False),
+        ("a", 10, None, 1.0, True),
+        ("b", 10, None, 1.0, True),
+    ]
+    assert rows_of(runs.ledger(warehouse.latest()), "inserted", "replaced") == [(1, 1)]
+    with pytest.raises(BatchOrderError):
+        runs.adopt_history(warehouse, history_of(spark, *twice_current))
+
+
 def test_loading_the_fact_table_resets_all_layers(spark, started, odd_dir):
     load_fact(started, read_table(spark, odd_dir, "source_trips"))
     assert [*started.latest().tables] == [FACT]
