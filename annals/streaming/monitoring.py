@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from annals.functions.epoch import HOUR_MS, MINUTE_MS, from_epoch_ms, is_time, round_down
 from annals.operators.events import CREATE, DELETE, UPDATE, changes_nothing, op_is, usable
 from annals.operators.sessions import bursts, join_bursts
+from annals.session import default_setting
 from annals.sources.keyed import KeyedTable
 from annals.sources.warehouse import Draft, Release, Warehouse
 from annals.streaming.inbox import play
@@ -16,11 +17,14 @@ from annals.trips import TRACKED, TRIP
 HOURLY_QUALITY = "hourly_quality"
 SESSIONS = KeyedTable("edit_sessions", TRIP.key)
 
+_STATE_PARTITIONS = 4
+
 
 def count_by_hour(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the volume and the faults of each hour of event time, with an ``alert`` on any fault.
 
-    The state and the table have one row per hour, so they stay small without a watermark.
+    The state and the table have one row per hour, so they stay small without a watermark. Start the
+    stream with few shuffle partitions, since each writes a state file per micro-batch.
     """
     hour = round_down(F.col("ts_ms"), HOUR_MS).alias("window_start")
     counts = (
@@ -70,7 +74,8 @@ def read_sessions(release: Release) -> DataFrame:
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the hourly monitor, and return its counts."""
-    return play(spark, data_dir, "trip_changes", count_by_hour).read(HOURLY_QUALITY)
+    with default_setting(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return play(spark, data_dir, "trip_changes", count_by_hour).read(HOURLY_QUALITY)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
