@@ -38,11 +38,10 @@ class TimelineTable:
         """
         self.create(draft, changes)
         changes = self.spec.placed(changes).select(*self.spec.change_columns)
-        stored = self.table.read(draft)
         if self.table.worth_patching(draft, changes):
-            self._patch(draft, self._affected(stored, changes).unionByName(changes))
+            self._patch(draft, self._affected(draft, changes).unionByName(changes))
         else:
-            everything = stored.select(*changes.columns).unionByName(changes)
+            everything = self.table.read(draft).select(*changes.columns).unionByName(changes)
             self.table.rewrite(draft, mark_versions(everything, self.spec))
 
     def _patch(self, draft: Draft, affected: DataFrame) -> None:
@@ -51,13 +50,19 @@ class TimelineTable:
         target, stored = self.table.check_out(draft, marked)
         draft.replace(target, marked.unionByName(stored.join(marked, self.table.key, "anti")))
 
-    def _affected(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _affected(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """A key's rows from its earliest new change on, and the version that was in force then.
 
         Nothing before can change, so a key with a long past is not recomputed in full.
         """
         spec, since = self.spec, F.col("_since")
         earliest = changes.groupBy(*spec.key).agg(F.min(spec.time).alias("_since"))
+        lookup = Lookup(earliest, spec.key)
+        if lookup.stored.is_small:
+            # Applying a large patch is a shuffle, which only the rows of these keys should enter.
+            stored = self.table.read_touched(draft, F.broadcast(lookup.rows.select(*spec.key)))
+        else:
+            stored = self.table.read(draft)
         in_force = F.col("opens") & (F.isnull("ends") | (F.col("ends.time") >= since))
-        touched = Lookup(earliest, spec.key).join_to(stored)
-        return touched.where((F.col(spec.time) >= since) | in_force).select(*spec.change_columns)
+        affected = lookup.join_to(stored).where((F.col(spec.time) >= since) | in_force)
+        return affected.select(*spec.change_columns)

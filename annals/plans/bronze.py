@@ -11,7 +11,7 @@ from annals.operators.messages import OK, drifted_fields, parse_messages
 from annals.sources.batches import FIRST_BATCH, BatchFeed
 from annals.sources.tables import require_columns
 from annals.sources.warehouse import Draft, Warehouse
-from annals.trips import EVENT, IMAGE, ZIPS, read_feed, read_messages
+from annals.trips import EVENT, IMAGE, ZIPS, read_feed, read_messages, read_table
 
 BRONZE = "bronze"
 REJECTED_EVENTS = "rejected_events"
@@ -102,7 +102,7 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that senders leave out or add, in how many messages, and from when to when."""
     return (
-        drifted_fields(read_messages(spark, data_dir), IMAGE)
+        drifted_fields(read_table(spark, data_dir, "change_messages"), IMAGE)
         .groupBy("place", "field_name", "problem")
         .agg(
             F.count("*").alias("messages"),

@@ -30,6 +30,10 @@ class KeyedTable:
     def read(self, release: Release) -> DataFrame:
         return self._patched(release, release.read(self.name))
 
+    def read_touched(self, release: Release, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, and all those of the patch."""
+        return self._patched(release, release.read(self.name).join(keys, keys.columns, "semi"))
+
     def check_out(self, draft: Draft, changes: DataFrame) -> tuple[str, DataFrame]:
         """Choose what to rewrite for ``changes``: the whole table or only its patch.
 
@@ -38,8 +42,7 @@ class KeyedTable:
         """
         if self.worth_patching(draft, changes):
             keys = store(changes.select(*self.key).distinct(), "keys").broadcast_if_small()
-            touched = draft.read(self.name).join(keys, [*self.key], "semi")
-            return self.patch, self._patched(draft, touched)
+            return self.patch, self.read_touched(draft, keys)
         rows = self.read(draft)
         draft.drop(self.patch)
         return self.name, rows

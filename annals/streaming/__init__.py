@@ -2,6 +2,6 @@
 
 A job takes a streaming DataFrame and a warehouse, and returns a ``DataStreamWriter`` for the caller
 to give a trigger and start. No job has a watermark, since events can be weeks late and none may be
-lost; what must be remembered is kept in the warehouse's tables. Functions of ``(spark, data_dir)``
-play a stored table through a job and return what it has stored at the end.
+lost; what must be remembered of each trip is kept in the warehouse's tables. Functions of
+``(spark, data_dir)`` play a stored table through a job and return what it has stored at the end.
 """

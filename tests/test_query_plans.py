@@ -5,6 +5,7 @@ import re
 import pytest
 
 from annals.plans import audits, bronze, feed, gold, histories, reports, serving
+from annals.sources.tables import spread
 
 
 @pytest.fixture
@@ -51,3 +52,9 @@ def test_the_merge_filters_prunes_and_reduces_before_it_shuffles(plan_of):
     assert "before:" not in plan
     assert "row_number(), 1, Partial" in plan
     assert "partial_count(1)" in plan
+
+
+@pytest.mark.parametrize(("splits", "shuffles"), [(1, 1), (100, 0)])
+def test_only_a_scan_with_few_splits_is_spread(spark, capsys, splits, shuffles):
+    spread(spark.range(0, 1000, 1, splits)).explain("formatted")
+    assert operators(capsys.readouterr().out).count("Exchange") == shuffles

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from annals import settings
 from annals.operators.events import to_changes
 from annals.operators.latest import latest_per_key
 from annals.operators.replay import replay
@@ -11,9 +12,7 @@ from annals.operators.timeline import every_change
 from annals.plans.fact import LIVE_FACT
 from annals.plans.gold import HISTORY
 from annals.streaming.history import TIMELINE
-from tests.support import assert_same_rows, event, feed_of, trip
-
-pytestmark = pytest.mark.usefixtures("as_if_large")
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, event, feed_of, trip
 
 # A large load, two small batches that are kept in a patch, and one that folds the patch in.
 BATCH_SIZES = [900, 4, 4, 200]
@@ -24,6 +23,16 @@ def latest_values(changes, spec):
     return newest.where(~spec.is_delete()).select(*spec.change_columns)
 
 
+@pytest.fixture(
+    autouse=True,
+    params=[{settings.PATCH_FROM_BYTES.name: 0}, AS_IF_LARGE],
+    ids=["broadcast", "shuffled"],
+)
+def patching(request, spark):
+    with configured(spark, request.param):
+        yield
+
+
 @pytest.fixture(scope="module")
 def feed(spark):
     dice = random.Random(11)
