@@ -23,6 +23,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str = "") -> str:
+        """The full address, with the file system that the session would take by default."""
+        return self._fs.makeQualified(self._at(name)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -38,11 +42,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content, or not at all."""
         pending = self._at(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(pending, self._at(name)):
