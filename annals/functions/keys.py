@@ -21,12 +21,25 @@ def hashed_key(columns: Sequence[str], mark_nulls: bool = False) -> Column:
     stands share a key. With ``mark_nulls`` a null is empty text and keeps its place; rows without
     nulls get the same key either way.
     """
-    texts = [F.col(name).cast("string") for name in columns]
+    texts = [as_text(F.col(name)) for name in columns]
     if mark_nulls:
         texts = [F.coalesce(text, F.lit("")) for text in texts]
     return F.sha2(F.concat_ws(SEPARATOR, *texts), HASH_BITS)
 
 
+def as_text(value: Column) -> Column:
+    """A value as Spark prints it, but a double always with the fewest digits that identify it.
+
+    Before Java 19, some doubles in exponent form get more: 2.0E23 prints as 1.9999999999999998E23.
+    """
+    text = value.cast("string")
+    number = text.try_cast("double")
+    forms = [F.format_string(f"%.{digits}e", number) for digits in (14, 15, 16)]
+    shortest = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in forms), text)
+    trimmed = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
+    return F.when((F.typeof(value) == "double") & text.contains("E"), trimmed).otherwise(text)
+
+
 def is_hashed_key(key: Column) -> Column:
     """Whether text has the form of a hashed key."""
     return key.rlike(KEY_PATTERN)

@@ -4,11 +4,11 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from annals.functions import amounts
 from annals.functions.epoch import FIRST_MS, LAST_MS, from_epoch_ms, to_epoch_ms, week_start
-from annals.functions.keys import fingerprint, hashed_key
+from annals.functions.keys import as_text, fingerprint, hashed_key
 from annals.sources.tables import SchemaError, conform, schema_of, small_table
 from annals.trips import EVENT, IMAGE, SOURCE
 from tests.support import at, event, feed_of, trip
@@ -44,6 +44,13 @@ def test_key_hashes_the_values_as_text(spark):
     ]
 
 
+def test_doubles_take_their_shortest_form(spark):
+    texts = ["2.0E23", "9.5E21", "2.82879384806159E17", "1.0E23", "5.684341886080802E-14", "-1.0E7"]
+    texts += ["1.7976931348623157E308", "1.0E-100", "1.005E10", "0.001", "-0.0", "-Infinity", "NaN"]
+    assert evaluate(spark, as_text, DoubleType(), [*map(float, texts), None]) == [*texts, None]
+    assert evaluate(spark, as_text, StringType(), ["1.50E3"]) == ["1.50E3"]
+
+
 def test_fingerprints_are_equal_exactly_for_equal_events(spark):
     equal = [trip("a", 0.0), trip("a", -0.0)]
     different = [
