@@ -58,14 +58,18 @@ def repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
     per key. The others are returned as they were stored. They have ``no_key`` or ``no_start``, are
     ``superseded`` by a row with the same start, or are ``unchanged`` from their predecessor.
     """
-    history = history.select(*spec.columns, *VALIDITY)
-    placed = filled(*spec.key, "valid_from")
     start, state = F.col("valid_from"), F.struct(*spec.tracked)
     superseded = start.eqNullSafe(F.col("_next_start"))
-    reason = F.when(superseded, "superseded").when(state == F.col("_state_before"), "unchanged")
+    reason = (
+        F.when(~filled(*spec.key), "no_key")
+        .when(start.isNull(), "no_start")
+        .when(superseded, "superseded")
+        .when(state == F.col("_state_before"), "unchanged")
+    )
     kept = F.col("reason").isNull()
-    judged = (
-        OrderedRows.of(history.where(placed), spec.key, spec.version_order)
+    # Rows without key or start ride along, which saves a scan. They precede no row that is kept.
+    return (
+        OrderedRows.of(history.select(*spec.columns, *VALIDITY), spec.key, spec.version_order)
         .scan(_next_start=following(start))
         .scan(_state_before=preceding(F.when(~superseded, state)))
         .with_columns(reason=reason)
@@ -78,5 +82,3 @@ def repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
             "reason",
         )
     )
-    missing = F.when(filled(*spec.key), "no_start").otherwise("no_key")
-    return judged.unionByName(history.where(~placed).withColumn("reason", missing))

@@ -5,8 +5,8 @@ of neighbouring rows, and the window runs per slice. What a slice must know of t
 the last value or the total before it, comes from one summary row per slice.
 
 Without hot keys the plan is the plain window, and any number of scans share one shuffle and one
-sort. With them, each call of ``scan`` adds a pass over the hot keys' rows to find the summaries.
-So rows that are costly to compute should be stored first.
+sort. With them, their rows are stored once, and each call of ``scan`` takes its summaries from that
+copy. So the input is read three times at most: for a sample, for the hot keys and for the others.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -82,13 +82,27 @@ class OrderedRows:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "OrderedRows":
         """All rows. Those that tie in ``order`` follow each other in any order."""
         hot = find_hot_keys(rows, key, order)
-        if hot and hot.crowded:
-            # A random last order column divides the ties. Storing it keeps retries consistent.
-            salted = store(rows.where(hot.is_hot()).withColumn(_SALT, F.rand()), "ties").rows
-            rows = rows.where(~hot.is_hot()).unionByName(salted, allowMissingColumns=True)
-            order = [*order, _SALT]
-            hot = find_hot_keys(salted, key, order)
-        return cls._sliced(rows, key, order, hot)
+        if not (hot and hot.crowded):
+            return cls._sliced(rows, key, order, hot)
+        # A random last order column divides the ties. Storing it keeps retries consistent.
+        salted = rows.where(hot.is_hot()).withColumn(_SALT, F.rand())
+        return cls._cut_anew(rows.where(~hot.is_hot()), salted, key, [*order, _SALT])
+
+    @classmethod
+    def in_slices(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        prefer: Sequence[Column] = (),
+        per: Sequence[str] = (),
+    ) -> "OrderedRows":
+        """Rows not yet shuffled, among which are at least those that ``distinct`` would keep."""
+        hot = find_hot_keys(rows, key, order)
+        if not (hot and hot.crowded):
+            return cls._sliced(rows, key, order, hot)
+        thinned = top_per_key(rows.where(hot.is_hot()), [*key, *order, *per], prefer)
+        return cls._sliced(rows, key, order, hot, thinned)
 
     @classmethod
     def distinct(
@@ -103,10 +117,7 @@ class OrderedRows:
 
         With ``per``, a position keeps one row for each of the few values of these columns.
         """
-        hot = find_hot_keys(rows, key, order)
-        if hot and hot.crowded:
-            rows = top_per_key(rows, [*key, *order, *per], prefer)
-        return cls._sliced(rows, key, order, hot)._first_of_equals(per, prefer)
+        return cls.in_slices(rows, key, order, prefer, per)._first_of_equals(per, prefer)
 
     @classmethod
     def without_copies(
@@ -116,16 +127,36 @@ class OrderedRows:
         content = [name for name in rows.columns if name not in (*key, *order, serial)]
         hot = find_hot_keys(rows, key, order)
         if hot and hot.crowded:
-            once = top_per_key(rows, [*key, *order, *content], [F.col(serial)])
-            return cls.of(store(once, "originals").rows, key, [*order, serial])
+            cold, once = (
+                top_per_key(rows.where(part), [*key, *order, *content], [F.col(serial)])
+                for part in (~hot.is_hot(), hot.is_hot())
+            )
+            return cls._cut_anew(cold, once, key, [*order, serial])
         once = cls._sliced(rows, key, order, hot)._first_of_equals(content, [F.col(serial)])
         return replace(once, order=[*order, serial])
 
     @classmethod
     def _sliced(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys | None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None,
+        hot_rows: DataFrame | None = None,
     ) -> "OrderedRows":
-        return cls(hot.slice_in_order(rows) if hot else rows, key, order, hot)
+        if not hot:
+            return cls(rows, key, order, None)
+        sliced = store(hot.slice_in_order(hot_rows or rows.where(hot.is_hot())), "hot").rows
+        return cls(_together(rows.where(~hot.is_hot()), sliced), key, order, hot)
+
+    @classmethod
+    def _cut_anew(
+        cls, cold: DataFrame, hot_rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> "OrderedRows":
+        stored = store(hot_rows, "hot").rows
+        if hot := find_hot_keys(stored, key, order):
+            return cls(_together(cold, hot.slice_in_order(stored)), key, order, hot)
+        return cls(cold.unionByName(stored, allowMissingColumns=True), key, order, None)
 
     @property
     def partition(self) -> list[str]:
@@ -189,10 +220,15 @@ class OrderedRows:
             summaries[f"_{name}"] = F.when(knows_all, scan.combine(F.col(f"_{name}"), F.col(name)))
             results[f"_{name}"] = scan.window(f"_{name}", slices)
         return (
-            scanned.where(self.hot.is_hot())
+            scanned.where(F.col(SLICE) > 0)
             .withColumns(edges)
             .where("_is_first OR _is_last")
             .groupBy(*self.partition)
             .agg(*(F.any_value(summary, True).alias(name) for name, summary in summaries.items()))
             .withColumns(results)
         )
+
+
+def _together(cold: DataFrame, sliced: DataFrame) -> DataFrame:
+    """The slice of the other keys is a constant, so a plan that filters it out never reads them."""
+    return cold.withColumn(SLICE, F.lit(0)).unionByName(sliced, allowMissingColumns=True)

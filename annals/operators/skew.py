@@ -15,9 +15,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 from annals.functions.compare import nulls_last
 from annals.functions.epoch import FULL_PRECISION
 from annals.settings import HOT_KEY_ROWS
+from annals.sources.scratch import cached
 from annals.sources.tables import schema_of, small_table
 
-# The column that tells which slice of its key a row is in. It is 0 for keys that are not hot.
+# The column that tells a row's slice of its key. It is 0 just for keys that are not hot.
 SLICE = "_slice"
 
 # Slices grow rather than exceed this number, which bounds the sample, the cuts and the hot keys.
@@ -54,7 +55,7 @@ class HotKeys:
         return F.expr(f"xxhash64({key}) IN ({', '.join(map(str, self.cuts_per_key))})")
 
     def slice_in_order(self, rows: DataFrame) -> DataFrame:
-        """Add a ``SLICE`` that never falls along a key's rows: the number of cuts up to the row.
+        """Add a ``SLICE`` that never falls along a key's rows: one more than the cuts up to it.
 
         This is a binary search with one projection per step. Unlike a loop in a higher-order
         function, that stays in generated code, which is about eight times as fast.
@@ -67,7 +68,8 @@ class HotKeys:
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), kind, FULL_PRECISION), SLICE)
             upper_half = F.when(F.col("_position") >= middle, 1).otherwise(0)
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + upper_half)
-        return rows.drop("_position")
+        is_hot = F.isnotnull("_position").cast("int")
+        return rows.withColumn(SLICE, F.col(SLICE) + is_hot).drop("_position")
 
     def slice_by_origin(self, rows: DataFrame) -> DataFrame:
         """Add a ``SLICE`` by the partition a row comes from, which also divides identical rows."""
@@ -87,7 +89,7 @@ class HotKeys:
         )
 
     def _slice_ranges(self, spark: SparkSession) -> DataFrame:
-        ranges, first = [], 0
+        ranges, first = [], 1
         for key_hash, cuts in self.cuts_per_key.items():
             ranges.append({"_hash": key_hash, "_first": first, "_count": cuts + 1})
             first += cuts
@@ -95,23 +97,22 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """Look for hot keys in one scan of the key columns, and for their cuts in a second.
+    """Find hot keys and their cuts in one sample of the key and order columns.
 
     Slicing costs extra passes. So the answer is None unless some key would hold up its stage, by
     having more than one core's share of the rows or more than a task should ever get.
     """
     spark = rows.sparkSession
     fraction = min(1.0, SAMPLES_PER_SLICE / HOT_KEY_ROWS.get(spark))
-    sizes = rows.select(*key).sample(fraction, seed=1).groupBy(*key).count()
-    slices = F.col("count") / SAMPLES_PER_SLICE
-    total, largest = sizes.agg(F.sum(slices), F.max(slices)).fillna(0).first()
-    fair_share = total / spark.sparkContext.defaultParallelism
-    if largest < max(2, min(fair_share, MAX_SLICES_PER_TASK)):
-        return None
-
-    sample = rows.select(*key, *order).sample(fraction * min(1.0, MAX_SLICES / total), seed=1)
-    if not (cuts := _cuts(sample, key, order)):
-        return None
+    with cached(rows.select(*key, *order).sample(fraction, seed=1)) as sample:
+        slices = F.col("count") / SAMPLES_PER_SLICE
+        sizes = sample.groupBy(*key).count()
+        total, largest = sizes.agg(F.sum(slices), F.max(slices)).fillna(0).first()
+        fair_share = total / spark.sparkContext.defaultParallelism
+        if largest < max(2, min(fair_share, MAX_SLICES_PER_TASK)):
+            return None
+        if not (cuts := _cuts(sample.sample(min(1.0, MAX_SLICES / total), seed=2), key, order)):
+            return None
     return HotKeys(key, order, [cut.json for cut in cuts], Counter(cut.hash for cut in cuts))
 
 

@@ -1,6 +1,6 @@
 """Histories in which every real change is a version, at its true place in time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,8 @@ def every_change(changes: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def mark_versions(changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each instant's newest change, with whether it ``opens`` a new state and what ``ends`` it."""
-    instants = OrderedRows.distinct(spec.placed(changes), spec.key, [spec.time], spec.ties())
+    placed = spec.placed(changes).select(*spec.change_columns)
+    instants = OrderedRows.distinct(placed, spec.key, [spec.time], spec.ties())
     return _mark(instants, spec).select(*spec.change_columns, "opens", "ends")
 
 
@@ -43,55 +44,21 @@ def marked_versions(marked: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
-def bitemporal(changes: DataFrame, spec: HistorySpec, batch: str) -> DataFrame:
-    """Every version with each end it was ever believed to have, and the batches that believed it.
-
-    ``known_from_batch`` is the first batch whose timeline holds the version with this ``valid_to``,
-    ``known_to_batch`` the first that no longer does. A key's timeline can only change in a batch
-    that has a change of that key, so only those timelines are formed: the work per change grows
-    with the number of later batches that touch its key. All of it happens after the one shuffle.
-    """
-    changes = spec.placed(changes)
-    ordered = OrderedRows.distinct(changes, spec.key, [spec.time], spec.ties(), per=[batch])
-    instant = Window.partitionBy(*ordered.partition, spec.time)
-
-    # A change stands for its instant from its own batch until a newer one of that instant arrives.
-    newer = instant.orderBy(*spec.ties(), batch).rowsBetween(Window.unboundedPreceding, -1)
-    standing = F.expr(f"filter(_turns, b -> b >= `{batch}` AND (b >= _displaced) IS NOT TRUE)")
-    timelines = (
-        ordered.with_columns(_turns=_turns(ordered, changes, batch))
-        .with_columns(_displaced=F.min(batch).over(newer))
-        .with_columns(known_from_batch=F.explode(standing))
-        .within("known_from_batch")
-    )
-
-    # A row remains where a batch changed what is believed of its instant.
-    in_turn = instant.orderBy("known_from_batch")
-    belief = F.when(F.col("opens") & ~spec.is_delete(), F.struct(*spec.values, "ends.time"))
-    beliefs = (
-        _mark(timelines, spec)
-        .rows.withColumn("_as_before", belief.eqNullSafe(F.lag(belief).over(in_turn)))
-        .where("NOT _as_before")
-        .withColumn("known_to_batch", F.lead("known_from_batch").over(in_turn))
-    )
-    return marked_versions(beliefs, spec).select(
-        *spec.columns, "valid_from", "valid_to", "known_from_batch", "known_to_batch"
-    )
-
-
 def backfill(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """Splice late changes into a stored history as closed versions, marked ``backfilled``.
 
     A change is late if its key has a version that starts after it, and none that starts with it.
-    It holds until the next start, and cuts short the stored versions that it falls into.
+    It holds until the next start, and cuts short the stored versions that it falls into. Stored
+    versions keep any mark that they have.
     """
-    time, is_change = F.col(spec.time), F.col("backfilled")
+    time, is_change = F.col(spec.time), F.col("_is_change")
     starts = history.where(filled(*spec.key, "valid_from")).select(
-        *spec.key, F.col("valid_from").alias(spec.time), F.lit(False).alias("backfilled")
+        *spec.key, F.col("valid_from").alias(spec.time), F.lit(False).alias("_is_change")
     )
     # Most of a feed is newer than the whole history, and need not be shuffled to find that out.
     candidates = spec.placed(changes).where(time < history.agg(F.max("valid_from")).scalar())
-    marks = candidates.withColumn("backfilled", F.lit(True)).unionByName(
+    candidates = candidates.select(*spec.change_columns)
+    marks = candidates.withColumn("_is_change", F.lit(True)).unionByName(
         starts, allowMissingColumns=True
     )
     spliced = store(
@@ -100,7 +67,7 @@ def backfill(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataF
         .where(F.isnotnull("_next_start"))
         .scan(_cut=following(F.when(is_change, time)))
         .where(is_change | F.isnotnull("_cut"))
-        .select(*spec.columns, time.alias("valid_from"), "valid_to", "backfilled", "_cut"),
+        .select(*spec.columns, time.alias("valid_from"), "valid_to", "_is_change", "_cut"),
         "backfill",
     ).rows
 
@@ -111,11 +78,12 @@ def backfill(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataF
         {
             "valid_to": F.when(is_cut, F.col("_cut")).otherwise(F.col("valid_to")),
             "is_current": F.when(is_cut, False).otherwise(F.col("is_current")),
-            "backfilled": F.lit(False),
+            "backfilled": F.col("backfilled") if "backfilled" in history.columns else F.lit(False),
         }
     )
-    added = spliced.where(is_change).withColumn("is_current", F.lit(False))
-    columns = [*history.columns, "backfilled"]
+    flags = {"is_current": F.lit(False), "backfilled": F.lit(True)}
+    added = spliced.where(is_change).withColumns(flags)
+    columns = dict.fromkeys([*history.columns, "backfilled"])
     return stored.unionByName(added, allowMissingColumns=True).select(*columns)
 
 
@@ -130,11 +98,3 @@ def _mark(instants: OrderedRows, spec: HistorySpec) -> OrderedRows:
 
 def _ending(spec: HistorySpec) -> Column:
     return F.struct(F.col(spec.time).alias("time"), spec.is_delete().alias("is_delete"))
-
-
-def _turns(ordered: OrderedRows, changes: DataFrame, batch: str) -> Column:
-    """The batches that touch a row's key. A hot key's slices must agree, so they take all."""
-    own = F.collect_set(batch).over(Window.partitionBy(*ordered.partition))
-    if not ordered.hot:
-        return own
-    return F.when(ordered.hot.is_hot(), changes.agg(F.collect_set(batch)).scalar()).otherwise(own)

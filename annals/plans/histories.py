@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from annals.functions.epoch import from_epoch_ms, to_epoch_ms, week_start
 from annals.operators import snapshots
 from annals.operators.quality import require_single_current
+from annals.operators.bitemporal import bitemporal
 from annals.operators.replay import change_feed, replay
 from annals.operators.spec import VALIDITY, HistorySpec
-from annals.operators.timeline import bitemporal, every_change
+from annals.operators.timeline import every_change
 from annals.plans.fact import one_image_per_trip, read_keyed_trips
 from annals.plans.gold import PLAIN_HISTORY
 from annals.sources.warehouse import Warehouse
