@@ -89,8 +89,15 @@ def usable(events: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def unusable(events: DataFrame, spec: HistorySpec) -> DataFrame:
     """The relevant events that cannot be placed in a history, whole and with a ``reason``."""
-    reason = F.when(is_time(F.col("ts_ms")), "no_key").otherwise("no_time")
-    return events.where(is_relevant(spec) & ~has_key_and_time(spec)).withColumn("reason", reason)
+    return events.where(is_unusable(spec)).withColumn("reason", what_is_missing())
+
+
+def is_unusable(spec: HistorySpec) -> Column:
+    return is_relevant(spec) & ~has_key_and_time(spec)
+
+
+def what_is_missing() -> Column:
+    return F.when(is_time(F.col("ts_ms")), "no_key").otherwise("no_time")
 
 
 def to_changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -98,12 +105,14 @@ def to_changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
 
     Columns beside the images, such as a feed position or a batch number, are kept.
     """
-    values = [name for name in field_names(events.schema, "after") if name not in spec.key]
-    added = {name: F.col(f"after.{name}") for name in values}
-    added[spec.time] = from_epoch_ms(F.col("ts_ms"))
-    if spec.delete_flag:
-        added[spec.delete_flag] = op_is(DELETE)
-    return usable(events, spec).withColumns(added).drop(*IMAGES)
+    return usable(events, spec).withColumns(change_fields(events, spec)).drop(*IMAGES)
+
+
+def change_fields(events: DataFrame, spec: HistorySpec) -> dict[str, Column]:
+    """The columns that a change takes from its event."""
+    fields = {name: F.col(f"after.{name}") for name in field_names(events.schema, "after")}
+    fields |= {**subject(spec), spec.time: from_epoch_ms(F.col("ts_ms"))}
+    return fields | ({spec.delete_flag: op_is(DELETE)} if spec.delete_flag else {})
 
 
 def as_image(image: StructType, changed: Mapping[str, Column] | None = None) -> Column:

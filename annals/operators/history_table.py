@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.operators import merge
+from annals.operators import merge, timeline
 from annals.operators.layout import compact
 from annals.operators.lookup import Lookup
-from annals.operators.quality import require
+from annals.operators.quality import require_single_current
 from annals.operators.spec import HistorySpec
 from annals.session import concurrently
 from annals.sources.keyed import KeyedTable
@@ -22,7 +23,7 @@ class HistoryTable:
     ``settled`` has the rows that no merge will touch again and is only appended to. ``heads`` has
     one row per key. Both change in the same release, so a closed version is never seen without its
     successor. ``conflicts`` lists the keys that were taken over with several current rows, and
-    ``held`` is the quarantine for changes to them.
+    ``held`` is the quarantine for changes to them. ``archived`` has the versions that have left it.
     """
 
     def __init__(self, name: str, spec: HistorySpec):
@@ -32,12 +33,20 @@ class HistoryTable:
         self.heads = KeyedTable(f"{name}_heads", spec.key)
         self.conflicts = f"{name}_conflicts"
         self.held = f"{name}_held"
+        self.archived = f"{name}_archived"
+
+    @property
+    def parts(self) -> list[str]:
+        """The tables that make sense only together."""
+        return [self.settled, self.heads.name, self.heads.patch]
 
     def exists(self, release: Release) -> bool:
         return self.settled in release.tables
 
     def as_stored(self, release: Release) -> "HistoryTable":
-        """This table for reading, with any columns that were added to it beyond the spec."""
+        """This table, tracking any columns that were added to it beyond the spec."""
+        if not self.exists(release):
+            return self
         stored = release.tables[self.settled].schema.names
         added = [name for name in stored if name not in self.spec.history_columns]
         return HistoryTable(self.name, self.spec.tracking(*added))
@@ -58,24 +67,31 @@ class HistoryTable:
                 draft.create(table, schema)
 
     def drop(self, draft: Draft) -> None:
-        for table in (self.settled, self.heads.name, self.heads.patch, self.conflicts, self.held):
+        for table in (*self.parts, self.conflicts, self.held, self.archived):
             draft.drop(table)
 
     def add_columns(self, draft: Draft, changes: DataFrame) -> None:
         """Give the stored history the columns that the spec has gained. No file is rewritten."""
         schemas = self._schemas(changes)
         schemas[self.heads.patch] = schemas[self.heads.name]
+        schemas[self.archived] = schemas[self.settled]
         for table, schema in schemas.items():
             if table in draft.tables:
                 draft.widen(table, schema)
 
-    def merge(self, draft: Draft, changes: DataFrame) -> None:
-        """Merge each key's newest change. Merging the same changes again changes no version."""
+    def merge(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """Merge each key's newest change. Merging the same changes again changes no version.
+
+        Returns what a check has to see: the versions as they were written, which include the head
+        of every key in ``changes``, and any settled row that claims to be current.
+        """
         self.create(draft, changes)
         if wrong := misfits(draft.tables[self.settled].schema.names, self.spec.history_columns):
             raise SchemaError(f"{self.name} and its spec differ in the columns {', '.join(wrong)}")
         target, heads = self.heads.check_out(draft, changes)
-        self._write_merge(draft, target, heads, changes)
+        # Parquet's statistics answer this filter, so no row of a sound past is read.
+        claimants = draft.read(self.settled).where("is_current")
+        return self._write_merge(draft, target, heads, changes).unionByName(claimants)
 
     def take_over(self, draft: Draft, history: DataFrame, changes: DataFrame) -> None:
         """Replace the table by a history that another loader left, with ``changes`` merged in.
@@ -88,22 +104,40 @@ class HistoryTable:
         self.create(draft, changes)
         history = history.select(*self.spec.history_columns)
         heads = merge.heads_of(history, changes, self.spec)
+        written = self._write_merge(draft, self.heads.name, heads, changes)
         concurrently(
             draft.spark,
-            lambda: self._write_merge(draft, self.heads.name, heads, changes),
             lambda: self._settle(draft, history),
+            lambda: require_single_current(written, self.spec.key),
         )
-        found, known = merge.conflicts_in(self.read(draft), self.spec), draft.read(self.conflicts)
-        require("single_current", found.join(known, found.columns, "anti").count())
+
+    def backfill(self, draft: Draft, changes: DataFrame) -> None:
+        """Splice in the changes that predate their key's last version. No head changes.
+
+        Archived versions count as stored, and stay archived if they are cut short.
+        """
+        past = [table for table in (self.settled, self.archived) if table in draft.tables]
+        versions = self.read_current(draft).withColumn("output", F.lit(merge.HEADS))
+        for table in past:
+            versions = versions.unionByName(draft.read(table).withColumn("output", F.lit(table)))
+        spliced = timeline.backfill(versions, changes, self.spec).fillna({"output": self.settled})
+        rows = spliced.where(F.col("output") != merge.HEADS).select(*versions.columns)
+        columns = dict.fromkeys(past, self.spec.history_columns)
+        for table, files in draft.split(self.name, rows, "output", columns).items():
+            draft.replace(table, files)
+
+    def archive(self, draft: Draft, cutoff: Column) -> None:
+        """Move the versions that were closed by ``cutoff`` out of the history."""
+        move_closed(draft, draft.read(self.settled), cutoff, self.settled, self.archived)
 
     def compact(self, draft: Draft) -> None:
         """Rewrite the history into few files that are clustered by key and start time."""
-        parts = {self.settled, self.heads.name, self.heads.patch}.intersection(draft.tables)
-        order = [*self.spec.key, "valid_from"]
-        concurrently(draft.spark, *(partial(compact, draft, table, order) for table in parts))
+        parts = [self.heads, KeyedTable(self.settled, self.spec.key)]
+        concurrently(draft.spark, *(partial(compact, draft, part, "valid_from") for part in parts))
 
     def _settle(self, draft: Draft, history: DataFrame) -> None:
-        draft.replace(self.conflicts, merge.conflicts_in(history, self.spec))
+        disputed = self.heads.read(draft).where("current_rows > 1")
+        draft.replace(self.conflicts, disputed.select(*self.spec.key, "current_rows"))
         conflicts = Lookup(draft.measured(self.conflicts), self.spec.key)
         draft.append(self.settled, merge.settled_rows(history, conflicts, self.spec))
 
@@ -115,7 +149,9 @@ class HistoryTable:
             self.held: heads.schema,
         }
 
-    def _write_merge(self, draft: Draft, target: str, heads: DataFrame, changes: DataFrame) -> None:
+    def _write_merge(
+        self, draft: Draft, target: str, heads: DataFrame, changes: DataFrame
+    ) -> DataFrame:
         rows = merge.apply_merge(merge.plan_merge(heads, changes, self.spec), self.spec)
         columns = {
             merge.HEADS: heads.columns,
@@ -123,6 +159,15 @@ class HistoryTable:
             merge.HELD: heads.columns,
         }
         written = draft.split(self.name, rows, "output", columns)
-        draft.replace(target, written[merge.HEADS])
-        draft.append(self.settled, written[merge.CLOSED])
+        current = merge.current_versions(draft.replace(target, written[merge.HEADS]), self.spec)
         draft.append(self.held, written[merge.HELD])
+        return current.unionByName(draft.append(self.settled, written[merge.CLOSED]))
+
+
+def move_closed(draft: Draft, history: DataFrame, cutoff: Column, rest: str, archive: str) -> None:
+    """Add the versions closed by ``cutoff`` to table ``archive``, and make the others table ``rest``."""
+    is_over = ~F.col("is_current") & (F.col("valid_to") <= cutoff)
+    routed = history.withColumn("output", F.when(is_over, archive).otherwise(rest))
+    written = draft.split(rest, routed, "output", dict.fromkeys([rest, archive], history.columns))
+    draft.append(archive, written[archive])
+    draft.replace(rest, written[rest])

@@ -1,13 +1,15 @@
-"""Compaction and clustering, so that a read for one key skips most files and row groups."""
+"""Compaction and clustering, so that reads by key and reads by time both skip most of a table."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annals.functions.epoch import FULL_PRECISION
 from annals.operators.quality import require
-from annals.settings import FILE_BYTES
+from annals.settings import FILE_BYTES, GATHER_EVERY
+from annals.sources.keyed import KeyedTable
 from annals.sources.warehouse import Draft, Files
 
 
@@ -15,25 +17,33 @@ def file_count(rows: DataFrame) -> int:
     return len(rows.inputFiles())
 
 
-def cluster(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
-    """Sort rows into at most ``files`` partitions of even size that cover successive ranges.
+def cluster(rows: DataFrame, key: Sequence[str], time: str, files: int) -> DataFrame:
+    """Sort rows into at most ``files`` partitions of even size, each a range of keys in one era.
 
-    With a key as the first column this prunes as well as any interleaved order can for reads by
-    key. A hot key spreads over neighbouring partitions by the later columns, and rows equal in all
-    of them by the partition they came from.
+    There are about as many eras as files in each. A read for one key then opens a file or two per
+    era, and a read by time only the eras that it asks for. A hot key spreads over neighbouring
+    partitions by time, and rows equal in that too by the partition they came from.
     """
-    ranges = rows.repartitionByRange(files, *columns, F.spark_partition_id())
-    return ranges.sortWithinPartitions(*columns)
+    order = [_era(rows, time, round(math.sqrt(files))), *key, time]
+    return rows.repartitionByRange(files, *order, F.spark_partition_id()).sortWithinPartitions(*order)
 
 
-def compact(draft: Draft, table: str, columns: Sequence[str]) -> None:
-    """Rewrite a table clustered by ``columns``, and check that it has no more files than before."""
-    rows = draft.read(table)
-    before = file_count(rows)
-    if before:
-        files = min(_files_for(draft, table), before)
-        after = file_count(draft.replace(table, cluster(rows, columns, files)))
-        require("file_count", max(0, after - before))
+def compact(draft: Draft, table: KeyedTable, time: str) -> None:
+    """Rewrite a table clustered and with any patch folded in, and check that it has no more files."""
+    rows = table.read(draft)
+    if before := file_count(rows):
+        size = sum(draft.size(part) for part in {table.name, table.patch} & draft.tables.keys())
+        table.rewrite(draft, cluster(rows, table.key, time, min(_files_for(draft, size), before)))
+        require("file_count", max(0, file_count(table.read(draft)) - before))
+    draft.drop(table.patch)
+
+
+def tidy(draft: Draft) -> None:
+    """Count one more batch, and after every so many gather the small folders of all tables."""
+    draft.notes["ungathered"] = (draft.notes.get("ungathered", 0) + 1) % GATHER_EVERY.get(draft.spark)
+    if draft.notes["ungathered"] == 0:
+        for table in draft.tables:
+            gather_small_folders(draft, table)
 
 
 def gather_small_folders(draft: Draft, table: str) -> None:
@@ -47,8 +57,18 @@ def gather_small_folders(draft: Draft, table: str) -> None:
         draft.append(table, rows.coalesce(math.ceil(sum(small.values()) / file_bytes)))
 
 
-def _files_for(draft: Draft, table: str) -> int:
+def _era(rows: DataFrame, time: str, eras: int) -> Column:
+    """Which of ``eras`` periods with equally many rows a row's time is in."""
+    if eras < 2:
+        return F.lit(False)
+    cuts = rows.agg(F.percentile_approx(time, [n / eras for n in range(1, eras)]).alias("cuts"))
+    frozen = F.lit(cuts.select(F.to_json("cuts", FULL_PRECISION)).first()[0] or "[]")
+    starts = F.from_json(frozen, cuts.schema["cuts"].dataType, FULL_PRECISION)
+    return F.size(F.filter(starts, lambda start: start <= F.col(time)))
+
+
+def _files_for(draft: Draft, size: int) -> int:
     """Files of the target size, or down to an eighth of it where cores would otherwise idle."""
-    full_files = draft.size(table) / FILE_BYTES.get(draft.spark)
+    full_files = size / FILE_BYTES.get(draft.spark)
     cores = draft.spark.sparkContext.defaultParallelism
     return math.ceil(max(full_files, min(cores, 8 * full_files)))

@@ -43,8 +43,8 @@ def conflicts_in(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def settled_rows(history: DataFrame, conflicts: Lookup, spec: HistorySpec) -> DataFrame:
     """The rows of a plain history that no head stands for, and so no merge touches."""
     is_current = F.col("is_current").eqNullSafe(True) & filled(*spec.key)
-    disputed = conflicts.join_to(history.where(is_current), "semi")
-    return history.where(~is_current).unionByName(disputed)
+    marked = conflicts.join_to(history, "left")
+    return marked.where(~is_current | F.isnotnull("current_rows")).select(*history.columns)
 
 
 def as_heads(changes: DataFrame, spec: HistorySpec) -> DataFrame:

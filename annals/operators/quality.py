@@ -2,8 +2,9 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.compare import filled
@@ -73,13 +74,27 @@ def offending_rows(silver: DataFrame, history: DataFrame, key: Sequence[str]) ->
     return affected.orderBy("layer", *key, "valid_from", "event_ts", F.spark_partition_id())
 
 
+@dataclass(frozen=True)
+class Passed:
+    """The size of a history when it last passed the gate, and the test for a version added since."""
+
+    history_rows: int
+    current_rows: int
+    is_new: Column
+
+
 @dataclass(frozen=True)
 class Layers:
-    """What the gate looks at. Bronze and silver may be whole tables or just one batch."""
+    """What the gate looks at. Bronze and silver may be whole tables or just one batch.
+
+    With ``passed``, the history need hold only what one merge wrote. The rest passed before, and
+    its totals are carried forward.
+    """
 
     bronze: DataFrame
     silver: DataFrame
     history: DataFrame
+    passed: Passed | None = None
 
 
 @dataclass(frozen=True)
@@ -132,22 +147,47 @@ def run_checks(layers: Layers, spec: HistorySpec, batch_id: int | None = None) -
     return Report(violations, counts, layers, spec.key, batch_id)
 
 
+def check_versions(history: DataFrame, key: Sequence[str]) -> None:
+    """Stop the job unless the rows pass those checks of a history that hold at any size."""
+    counts = _totals(*_history_marks(history, key))
+    require("single_current", counts["keys_with_several_current"])
+    require("closed_have_end", counts["closed_without_end"])
+    has_past = counts["history_rows"] > counts["current_rows"]
+    require("history_present", int(has_past and counts["closed_rows"] == 0))
+
+
 def _count(layers: Layers, spec: HistorySpec) -> Counts:
-    """Mark what each row counts towards, and add up all marks in a single aggregate."""
-    bronze, history = layers.bronze, layers.history
+    bronze, passed = layers.bronze, layers.passed
     comparable = all({*spec.tracked} <= {*field_names(bronze.schema, i)} for i in IMAGES)
     no_change = changes_nothing(spec.tracked) if comparable else F.lit(False)
-    marks = bronze.select(F.lit(True).alias("bronze_rows"), no_change.alias("no_change_rows"))
-    for more in (
+    is_new = passed.is_new if passed else F.lit(True)
+    counts = _totals(
+        bronze.select(F.lit(True).alias("bronze_rows"), no_change.alias("no_change_rows")),
         layers.silver.selectExpr("true AS silver_rows"),
-        history.selectExpr(
-            "true AS history_rows",
-            "is_current AS current_rows",
-            "NOT is_current AS closed_rows",
-            "NOT is_current AND valid_to IS NULL AS closed_without_end",
-        ),
-        several_current(history, spec.key).selectExpr("true AS keys_with_several_current"),
-    ):
-        marks = marks.unionByName(more, allowMissingColumns=True)
-    totals = marks.agg(*(F.count_if(name).alias(name) for name in marks.columns))
-    return Counts(**totals.first().asDict())
+        *_history_marks(layers.history, spec.key, is_new.alias("opened")),
+    )
+    opened = counts.pop("opened")
+    if passed:
+        ended = counts["history_rows"] - counts["current_rows"]
+        counts["history_rows"] = passed.history_rows + opened
+        counts["current_rows"] = passed.current_rows + opened - ended
+        counts["closed_rows"] += passed.history_rows - passed.current_rows
+    return Counts(**counts)
+
+
+def _history_marks(history: DataFrame, key: Sequence[str], *more: Column) -> list[DataFrame]:
+    is_current = F.col("is_current")
+    per_row = history.select(
+        F.lit(True).alias("history_rows"),
+        is_current.alias("current_rows"),
+        (~is_current).alias("closed_rows"),
+        (~is_current & F.isnull("valid_to")).alias("closed_without_end"),
+        *more,
+    )
+    return [per_row, several_current(history, key).selectExpr("true AS keys_with_several_current")]
+
+
+def _totals(*marked: DataFrame) -> dict[str, int]:
+    """Add up, in a single aggregate, rows that mark what they count towards."""
+    marks = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), marked)
+    return marks.agg(*(F.count_if(name).alias(name) for name in marks.columns)).first().asDict()

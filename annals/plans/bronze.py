@@ -1,4 +1,8 @@
-"""The bronze layer: change events as they came, and what had to be turned away."""
+"""The bronze layer: change events as they came, and what had to be turned away.
+
+Events of all sources share one table and one schema. Each is known by its ``source`` and the
+``change_id`` that it has there.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,25 +10,64 @@ from pyspark.sql.types import StructType
 
 from annals.functions.compare import any_of
 from annals.functions.keys import is_hashed_key
-from annals.operators.events import CREATE, DELETE, SNAPSHOT_READ, UPDATE, op_is, unnest
+from annals.operators.events import (
+    CREATE,
+    DELETE,
+    IMAGES,
+    SNAPSHOT_READ,
+    UPDATE,
+    event_schema,
+    op_is,
+    unnest,
+)
 from annals.operators.messages import OK, drifted_fields, parse_messages
-from annals.sources.batches import FIRST_BATCH, BatchFeed
-from annals.sources.tables import require_columns
-from annals.sources.warehouse import Draft, Warehouse
+from annals.sources.batches import FEED, FIRST_BATCH, Batch, BatchFeed
+from annals.sources.tables import field_names, require_columns
+from annals.sources.warehouse import Draft, Release, Warehouse
 from annals.trips import EVENT, IMAGE, ZIPS, read_feed, read_messages, read_table
 
 BRONZE = "bronze"
+BRONZE_COLUMNS = ["source", "change_id", "batch_id", *EVENT.names]
 REJECTED_EVENTS = "rejected_events"
 REJECTED_MESSAGES = "rejected_messages"
 
+MESSAGE, ADJUSTMENT = "message", "adjustment"
+# Of a trip's events at one time, that of the later source here wins. All others come after these.
+PRECEDENCE = (FEED, MESSAGE, ADJUSTMENT)
+
 # The ops that need each image.
 _NEEDED_BY = {"before": (UPDATE, DELETE), "after": (CREATE, UPDATE, SNAPSHOT_READ)}
 
 
-def write_bronze(draft: Draft, events: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch's events unchanged, provided that their images have just the trip columns."""
-    require_columns(events.schema, EVENT, "the change feed")
-    return draft.replace_part(BRONZE, f"batch-{batch_id}", events)
+def stored_image(release: Release) -> StructType:
+    """The trip columns, and any that were added to this warehouse since."""
+    return release.tables[BRONZE].schema["after"].dataType if BRONZE in release.tables else IMAGE
+
+
+def origin(batch: Batch, change_id: str = "change_id") -> dict[str, Column]:
+    """The bronze columns that tell where an event comes from."""
+    return {
+        "source": F.lit(batch.source),
+        "change_id": F.col(change_id).cast("long"),
+        "batch_id": F.lit(batch.batch_id).cast("long"),
+    }
+
+
+def as_bronze(events: DataFrame, batch: Batch, image: StructType = IMAGE) -> DataFrame:
+    """Events under the bronze schema. Only fields added to the trip columns may be missing."""
+    for side in filter(lambda side: field_names(events.schema, side), IMAGES):
+        for field in image:
+            if field.name not in (*IMAGE.names, *field_names(events.schema, side)):
+                nothing = F.lit(None).cast(field.dataType)
+                events = events.withColumn(side, F.col(side).withField(field.name, nothing))
+    require_columns(events.schema, event_schema(image), str(batch))
+    return events.withColumns(origin(batch)).select(*BRONZE_COLUMNS)
+
+
+def write_bronze(draft: Draft, events: DataFrame, batch: Batch) -> DataFrame:
+    """Store a batch's events unchanged, provided that their images have just the known columns."""
+    rows = as_bronze(events, batch, stored_image(draft))
+    return draft.replace_part(BRONZE, f"{batch.source}-{batch.batch_id}", rows)
 
 
 def land_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
@@ -34,23 +77,23 @@ def land_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
         draft.drop(BRONZE)
         draft.notes[FIRST_BATCH] = batch_id
     with feed.reading(batch_id) as events:
-        write_bronze(draft, events, batch_id)
+        write_bronze(draft, events, Batch(feed.source, batch_id))
     draft.publish()
 
 
-def ingest_messages(draft: Draft, messages: DataFrame, image: StructType = IMAGE) -> DataFrame:
+def ingest_messages(
+    draft: Draft, messages: DataFrame, batch_id: int = 1, image: StructType | None = None
+) -> DataFrame:
     """Parse messages once, into bronze events and a quarantine. Returns the events as stored."""
     sound = F.col("status") == OK
-    routed = parse_messages(messages, image, codes=ZIPS).withColumns(
+    routed = parse_messages(messages, image or stored_image(draft), codes=ZIPS).withColumns(
         {
+            **origin(Batch(MESSAGE, batch_id), "message_id"),
             "payload": F.when(~sound, F.col("payload")),
             "output": F.when(sound, BRONZE).otherwise(REJECTED_MESSAGES),
         }
     )
-    columns = {
-        BRONZE: ["message_id", "received_at", *EVENT.names],
-        REJECTED_MESSAGES: [*messages.columns, "status"],
-    }
+    columns = {BRONZE: BRONZE_COLUMNS, REJECTED_MESSAGES: [*messages.columns, "status"]}
     return draft.append_each("messages", routed, "output", columns)[BRONZE]
 
 
@@ -69,12 +112,16 @@ def rejection_reason() -> Column:
     )
 
 
-def screen_events(draft: Draft, events: DataFrame) -> None:
-    """Send each event, in one pass, either to bronze or whole and with a reason to quarantine."""
+def screen_events(draft: Draft, events: DataFrame, reason: Column) -> DataFrame:
+    """Send each event of the feed, in one pass, to bronze or with its ``reason`` to quarantine.
+
+    Returns those in bronze as stored.
+    """
+    events = events.withColumn("source", F.lit(FEED))
     output = F.when(F.isnull("reason"), BRONZE).otherwise(REJECTED_EVENTS)
-    routed = events.withColumn("reason", rejection_reason()).withColumn("output", output)
-    columns = {BRONZE: events.columns, REJECTED_EVENTS: [*events.columns, "reason"]}
-    draft.append_each("events", routed, "output", columns)
+    routed = events.select(*BRONZE_COLUMNS, reason.alias("reason")).withColumn("output", output)
+    columns = {BRONZE: BRONZE_COLUMNS, REJECTED_EVENTS: [*BRONZE_COLUMNS, "reason"]}
+    return draft.append_each("events", routed, "output", columns)[BRONZE]
 
 
 def bronze_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +129,9 @@ def bronze_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = BatchFeed(read_feed(spark, data_dir))
     warehouse = Warehouse.scratch(spark, "bronze")
     draft = warehouse.draft()
-    draft.create(BRONZE, feed.rows.schema)
+    draft.create(BRONZE, as_bronze(feed.rows, Batch(FEED, 0)).schema)
     draft.publish()
-    for batch_id in feed.batch_ids + feed.batch_ids[-1:]:
+    for batch_id in feed.ids_with_retry():
         land_batch(warehouse, feed, batch_id)
     bronze = warehouse.latest().read(BRONZE)
     return unnest(bronze, "change_id", "batch_id", "op", "ts_ms", presence=True)
@@ -95,7 +142,8 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = Warehouse.scratch(spark, "messages").draft()
     events = ingest_messages(draft, read_messages(spark, data_dir))
     rejected = draft.publish().read(REJECTED_MESSAGES)
-    both = events.withColumn("status", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
+    events = events.withColumns({"message_id": F.col("change_id"), "status": F.lit(OK)})
+    both = events.unionByName(rejected, allowMissingColumns=True)
     return unnest(both, "message_id", "status", "op", "ts_ms")
 
 
@@ -115,6 +163,6 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into sound and rejected events, and list the rejected ones with the reason."""
     draft = Warehouse.scratch(spark, "screening").draft()
-    screen_events(draft, read_feed(spark, data_dir))
+    screen_events(draft, read_feed(spark, data_dir), rejection_reason())
     rejected = draft.publish().read(REJECTED_EVENTS)
     return rejected.select("change_id", "batch_id", "op", "reason").distinct()

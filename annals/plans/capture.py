@@ -1,15 +1,20 @@
-"""Change events for sources that send none: a whole table, back-office entries, full extracts."""
+"""Change events for sources that send none: a whole table, back-office entries, full extracts.
+
+``annals.plans.intake`` takes any of these events through the layers of a warehouse.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from annals.functions.amounts import add_present
 from annals.functions.epoch import to_epoch_ms
 from annals.operators import snapshots
 from annals.operators.events import UPDATE, as_image, create_events, image_columns
 from annals.operators.ordered import OrderedRows, sum_before
-from annals.plans.bronze import BRONZE
+from annals.plans.bronze import ADJUSTMENT, BRONZE, BRONZE_COLUMNS, origin, stored_image
 from annals.plans.fact import read_distinct_trips
+from annals.sources.batches import Batch
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import (
     EVENT,
@@ -24,6 +29,7 @@ from annals.trips import (
 )
 
 REJECTED_ADJUSTMENTS = "rejected_adjustments"
+DERIVED_EVENTS = "derived_events"
 
 # An adjustment of this size or more is taken for a typing error.
 MAX_ADJUSTMENT = 1_000_000
@@ -35,7 +41,9 @@ def shifted_zip(zip_code: Column, amount: Column) -> Column:
     return (number + amount.cast("long")).cast("string")
 
 
-def adjustment_events(adjustments: DataFrame, history: DataFrame) -> DataFrame:
+def adjustment_events(
+    adjustments: DataFrame, history: DataFrame, image: StructType = IMAGE
+) -> DataFrame:
     """Every adjustment with either the ``reason`` it is refused, or the update event it causes.
 
     A trip's adjustments build on each other in time order, starting from its current version. Each
@@ -43,10 +51,11 @@ def adjustment_events(adjustments: DataFrame, history: DataFrame) -> DataFrame:
     """
     entries = adjustments.withColumn("reason", _entry_fault())
     well_formed = F.isnull("reason")
+    version = F.struct(*(name for name in image.names if name != "trip_id"))
     current = (
         history.where("is_current")
         .groupBy("trip_id")
-        .agg(F.count("*").alias("current_rows"), F.max(F.struct(*TRIP.values)).alias("version"))
+        .agg(F.count("*").alias("current_rows"), F.max(version).alias("version"))
         .select("trip_id", "current_rows", "version.*")
     )
     # Decimal totals are the same however a hot trip's entries are divided among tasks.
@@ -66,29 +75,32 @@ def adjustment_events(adjustments: DataFrame, history: DataFrame) -> DataFrame:
             *adjustments.columns,
             trip_fault.alias("reason"),
             F.lit(UPDATE).alias("op"),
-            as_image(IMAGE, before).alias("before"),
-            as_image(IMAGE, after).alias("after"),
+            as_image(image, before).alias("before"),
+            as_image(image, after).alias("after"),
         )
     )
     return applied.unionByName(entries.where(~well_formed), allowMissingColumns=True)
 
 
-def capture_adjustments(draft: Draft, adjustments: DataFrame, history: DataFrame) -> None:
-    """Add the events of accepted adjustments to bronze, and quarantine the other adjustments."""
+def capture_adjustments(
+    draft: Draft, adjustments: DataFrame, history: DataFrame, batch_id: int = 1
+) -> DataFrame:
+    """Add the events of accepted adjustments to bronze, and quarantine the other adjustments.
+
+    Returns the events as stored.
+    """
     output = F.when(F.isnull("reason"), BRONZE).otherwise(REJECTED_ADJUSTMENTS)
-    routed = adjustment_events(adjustments, history).withColumn("output", output)
-    columns = {
-        BRONZE: ["adjustment_id", *EVENT.names],
-        REJECTED_ADJUSTMENTS: [*adjustments.columns, "reason"],
-    }
-    draft.append_each("adjustments", routed, "output", columns)
+    labels = origin(Batch(ADJUSTMENT, batch_id), "adjustment_id") | {"output": output}
+    routed = adjustment_events(adjustments, history, stored_image(draft)).withColumns(labels)
+    columns = {BRONZE: BRONZE_COLUMNS, REJECTED_ADJUSTMENTS: [*adjustments.columns, "reason"]}
+    return draft.append_each("adjustments", routed, "output", columns)[BRONZE]
 
 
 def fact_create_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A create event for every distinct trip, timed at the end of the ride, to start a consumer."""
     ended = to_epoch_ms(F.coalesce("tpep_dropoff_datetime", "tpep_pickup_datetime"))
     events = create_events(read_distinct_trips(spark, data_dir), IMAGE, ended)
-    stored = Warehouse.scratch(spark, "creates").save(BRONZE, events)
+    stored = Warehouse.scratch(spark, "creates").save(DERIVED_EVENTS, events)
     return stored.select("op", "ts_ms", *image_columns("after", IMAGE.names))
 
 
@@ -99,7 +111,7 @@ def adjustment_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     capture_adjustments(draft, adjustments, read_history(spark, data_dir))
     events = draft.publish().read(BRONZE)
     return events.select(
-        "adjustment_id",
+        F.col("change_id").alias("adjustment_id"),
         "op",
         "ts_ms",
         *(f"after.{name}" for name in ("trip_id", *TIMES)),
@@ -111,13 +123,14 @@ def adjustment_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive creates, updates and deletes from successive extracts, and return them as stored."""
     events = snapshots.diff_events(read_table(spark, data_dir, "trip_snapshots"), TRIP_EXTRACT)
-    return _side_by_side(Warehouse.scratch(spark, "extracts").save(BRONZE, events), "snapshot_ts")
+    stored = Warehouse.scratch(spark, "extracts").save(DERIVED_EVENTS, events)
+    return _side_by_side(stored, "snapshot_ts")
 
 
 def history_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored history back into events, so that a new consumer gets the past too."""
     events = snapshots.history_events(read_history(spark, data_dir), TRIP)
-    return _side_by_side(Warehouse.scratch(spark, "past").save(BRONZE, events), TRIP.time)
+    return _side_by_side(Warehouse.scratch(spark, "past").save(DERIVED_EVENTS, events), TRIP.time)
 
 
 def _side_by_side(events: DataFrame, time: str) -> DataFrame:

@@ -1,24 +1,35 @@
 """Correcting many trips by rule, such as a surcharge that was left off, as one checked batch.
 
 The corrections become update events in bronze, so they are traced and undone like any others.
+They are a source of their own, whose batch numbers have nothing to do with the feed's.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.compare import any_of
-from annals.operators.events import update_events
+from annals.functions.epoch import FIRST_MS, is_time, to_epoch_ms, to_epoch_seconds
+from annals.operators.events import changes_nothing, update_events
+from annals.operators.latest import first_per_key
+from annals.operators.lookup import Lookup
+from annals.operators.ordered import OrderedRows, sum_before
 from annals.operators.quality import Report, require_rows
-from annals.plans.bronze import write_bronze
-from annals.plans.fact import FACT, one_image_per_trip
+from annals.plans.bronze import stored_image, write_bronze
+from annals.plans.capture import MAX_ADJUSTMENT
+from annals.plans.fact import FACT, load_fact, one_image_per_trip
 from annals.plans.gold import HISTORY
-from annals.plans.runs import STRUCTURAL_CHECKS, finish_batch
-from annals.sources.batches import begin_batch
-from annals.sources.warehouse import Release, Warehouse
-from annals.trips import IMAGE
+from annals.plans.runs import STRUCTURAL_CHECKS, adopt_history, finish_batch, live_history
+from annals.sources.batches import Batch, BatchFeed, begin_batch, newest_batch
+from annals.sources.scratch import store
+from annals.sources.tables import empty_table
+from annals.sources.warehouse import Draft, Release, Warehouse
+from annals.trips import NUMBERS, read_history, read_table
+
+CORRECTION, RULE = "correction", "rule"
+REJECTED_RULES = "rejected_rules"
 
 
 @dataclass(frozen=True)
@@ -29,23 +40,34 @@ class Correction:
     changed: Mapping[str, Column]
     ts_ms: int
 
-    def value_of(self, name: str) -> Column:
-        return self.changed.get(name, F.col(name)).cast(IMAGE[name].dataType)
-
 
 def present_trips(release: Release) -> DataFrame:
-    """Each trip as it stands: its current version, or its fact row if it has no version yet."""
-    reported = one_image_per_trip(release.read(FACT))
-    if not HISTORY.exists(release):
-        return reported
-    current = HISTORY.read_current(release).select(*IMAGE.names)
-    return current.unionByName(reported.join(current, "trip_id", "anti"))
-
-
-def correction_events(
-    trips: DataFrame, corrections: Sequence[Correction], batch_id: int
-) -> DataFrame:
-    """One update event for each trip that a correction applies to. Of several the first counts."""
+    """Each trip as it stands: its current version, or its fact row if it has no version yet.
+
+    ``seen_ms`` is the time of the newest change that the trip has had.
+    """
+    image = stored_image(release)
+    trips = empty_table(release.spark, image).withColumn("seen_ms", F.lit(None).cast("long"))
+    if HISTORY.exists(release):
+        seen = to_epoch_ms(F.col(f"newest.{HISTORY.spec.time}")).alias("seen_ms")
+        trips = HISTORY.heads.read(release).where("current_rows = 1").select(*image.names, seen)
+    if FACT in release.tables:
+        reported = one_image_per_trip(release.read(FACT)).join(trips, "trip_id", "anti")
+        trips = trips.unionByName(reported, allowMissingColumns=True)
+    return trips
+
+
+def run_corrections(
+    warehouse: Warehouse,
+    batch_id: int,
+    corrections: Sequence[Correction],
+    enforce: Collection[str] = STRUCTURAL_CHECKS,
+) -> Report:
+    """Apply corrections to the trips as they stand. Of several for one trip, the first counts.
+
+    A trip that has changed since a correction's time is corrected a millisecond after that change.
+    Running the latest batch again starts from the state before it, so nothing is added twice.
+    """
     if not corrections:
         raise ValueError("a batch needs at least one correction")
 
@@ -55,27 +77,130 @@ def correction_events(
             case = case.when(correction.where, value(correction))
         return case
 
-    names = {name for correction in corrections for name in correction.changed}
-    changed = {name: first_that_applies(lambda c: c.value_of(name)) for name in names}
-    concerned = trips.where(any_of(correction.where for correction in corrections))
-    events = update_events(concerned, IMAGE, changed, first_that_applies(lambda c: c.ts_ms))
-    # Any later batch wins a tie in time, since a trip has one event in each.
-    position = F.lit(batch_id).cast("long")
-    return events.select(position.alias("change_id"), position.alias("batch_id"), "*")
+    def corrected(name: str) -> Column:
+        kind = stored_image(draft)[name].dataType
+        return first_that_applies(lambda one: one.changed.get(name, F.col(name)).cast(kind))
 
+    draft = begin_batch(warehouse, Batch(CORRECTION, batch_id))
+    concerned = present_trips(draft).where(any_of(one.where for one in corrections))
+    changed = {name: corrected(name) for one in corrections for name in one.changed}
+    return _apply(draft, concerned, changed, first_that_applies(lambda one: one.ts_ms), enforce)
 
-def run_corrections(
+
+def run_rules(
     warehouse: Warehouse,
+    rules: BatchFeed,
     batch_id: int,
-    corrections: Sequence[Correction],
     enforce: Collection[str] = STRUCTURAL_CHECKS,
 ) -> Report:
-    """Apply corrections to the trips as they stand, through bronze, silver, history and the checks.
+    """Apply one batch of a table of rules, each of which adds to the trips of an area and a period.
 
-    Running the latest batch again starts from the state before it, so nothing is added twice.
-    The feed's batches are numbered in the same sequence, so take a number that the feed leaves out.
+    All rules that cover a trip add up to one update, rounded to six decimals. The batch takes effect
+    with its latest rule, but for no trip before its ride has ended or its last change has happened.
+    Unsound rules are quarantined, and so is a rule that repeats one with a lower id.
+    """
+    draft = rules.begin(warehouse, batch_id)
+    entered = rules.rows.where(F.col("batch_id") == batch_id).withColumn("reason", _rule_fault())
+    content = [name for name in entered.columns if name != "rule_id"]
+    sound = store(first_per_key(entered.where("reason IS NULL"), content, ["rule_id"]), "rules").rows
+    draft.append(REJECTED_RULES, entered.join(sound, "rule_id", "anti").fillna({"reason": "repeated"}))
+
+    trips = store(present_trips(draft), "trips").rows
+    covered = Lookup(rule_totals(trips, sound), ["trip_id"]).join_to(trips)
+    changed = {}
+    for name in NUMBERS:
+        total = F.col(f"added_{name}").cast("double")
+        changed[name] = F.when(total != 0, F.round(F.col(name) + total, 6)).otherwise(F.col(name))
+    ride_ended = to_epoch_ms(F.greatest("tpep_pickup_datetime", "tpep_dropoff_datetime")) + 1
+    effective = F.greatest(F.lit(sound.agg(F.max("ts_ms")).first()[0]), ride_ended)
+    return _apply(draft, covered, changed, effective, enforce)
+
+
+def run_pending_rules(
+    warehouse: Warehouse, rules: DataFrame, enforce: Collection[str] = STRUCTURAL_CHECKS
+) -> None:
+    """Apply every batch of rules that the warehouse lacks."""
+    feed = BatchFeed(rules, RULE)
+    for batch_id in feed.pending(warehouse):
+        run_rules(warehouse, feed, batch_id, enforce)
+
+
+def rule_totals(trips: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each trip that the rules change, what they add as ``added_fare_amount`` and so on.
+
+    Rules and trips are never paired. A rule raises a running total where its period starts and
+    lowers it where that ends, and a trip reads the totals of its zip and of all zips at its pickup.
     """
-    draft = begin_batch(warehouse, batch_id)
-    require_rows(draft.read(FACT))
-    events = correction_events(present_trips(draft), corrections, batch_id)
-    return finish_batch(draft, write_bronze(draft, events, batch_id), enforce)
+    start, end, pickup = map(F.col, ("pickup_from", "pickup_to", "tpep_pickup_datetime"))
+    ever, own_zip = F.lit(FIRST_MS), F.concat(F.lit("zip "), "pickup_zip")
+    edges = F.stack(
+        F.lit(3),
+        *(F.lit(True), F.coalesce(to_epoch_seconds(start), ever).cast("decimal(26,6)"), F.lit(1)),
+        *(F.lit(True), to_epoch_seconds(end).cast("decimal(26,6)"), F.lit(-1)),
+        # Only a rule without bounds covers the trips that have no pickup time.
+        *(F.lit(False), F.when(start.isNull() & end.isNull(), ever).cast("decimal(26,6)"), F.lit(1)),
+    )
+    steps = rules.select("*", edges.alias("timed", "place", "sign")).where("place IS NOT NULL")
+    steps = steps.select(
+        F.coalesce(own_zip, F.lit("any")).alias("area"),
+        "timed",
+        "place",
+        "field_name",
+        (F.col("amount") * F.col("sign")).cast("decimal(24,15)").alias("step"),
+        F.lit(False).alias("is_trip"),
+    )
+    readers = trips.select(
+        F.explode(F.array_compact(F.array(own_zip, F.lit("any")))).alias("area"),
+        pickup.isNotNull().alias("timed"),
+        F.coalesce(to_epoch_seconds(pickup), ever).alias("place"),
+        F.lit(True).alias("is_trip"),
+        "trip_id",
+    )
+    own = {f"added_{name}": F.when(F.col("field_name") == name, F.col("step")) for name in NUMBERS}
+    both = steps.unionByName(readers, allowMissingColumns=True)
+    return (
+        OrderedRows.of(both, ["area", "timed"], ["place", "is_trip", "trip_id"])
+        .scan(**{name: sum_before(step) for name, step in own.items()})
+        .rows.where(F.col("is_trip") & any_of(F.col(name) != 0 for name in own))
+        .groupBy("trip_id")
+        .agg(*(F.sum(name).alias(name) for name in own))
+    )
+
+
+def bulk_corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all batches of correction rules to the stored trips, and return the history.
+
+    The rules build on the stored history, once repaired, and on the fact rows of all other trips.
+    """
+    warehouse = Warehouse.scratch(spark, "corrections")
+    require_rows(load_fact(warehouse, read_table(spark, data_dir, "source_trips")))
+    adopt_history(warehouse, read_history(spark, data_dir))
+    run_pending_rules(warehouse, read_table(spark, data_dir, "correction_rules"))
+    return HISTORY.read(warehouse.latest())
+
+
+def _rule_fault() -> Column:
+    field, amount = F.col("field_name"), F.col("amount")
+    return (
+        F.when(field.isNull() | ~field.isin(*NUMBERS), "unknown_field")
+        .when(amount.isNull() | (amount == 0), "no_amount")
+        .when(F.abs(amount) >= MAX_ADJUSTMENT, "amount_too_large")
+        .when(F.col("pickup_from") >= F.col("pickup_to"), "empty_period")
+        .when(~is_time(F.col("ts_ms")), "no_time")
+    )
+
+
+def _apply(
+    draft: Draft,
+    trips: DataFrame,
+    changed: Mapping[str, Column],
+    ts_ms: Column,
+    enforce: Collection[str],
+) -> Report:
+    """Finish a batch with one update for each trip that it really changes."""
+    batch, tracked = newest_batch(draft), live_history(draft).spec.tracked
+    # The merge would pass over an event that is not newer than all that its trip has seen.
+    events = update_events(trips, stored_image(draft), changed, F.greatest(ts_ms, F.col("seen_ms") + 1))
+    own_id = F.xxhash64(F.lit(batch.source), F.lit(batch.batch_id).cast("long"), "after.trip_id")
+    events = events.where(~changes_nothing(tracked)).withColumn("change_id", own_id)
+    return finish_batch(draft, write_bronze(draft, events, batch), enforce)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.keys import hashed_key
-from annals.operators.events import as_image, to_changes
+from annals.operators.events import as_image, to_changes, unusable
 from annals.operators.latest import first_per_key
 from annals.operators.upsert import LatestTable
+from annals.plans.bronze import REJECTED_EVENTS
+from annals.session import concurrently
 from annals.sources.batches import BatchFeed
 from annals.sources.warehouse import Warehouse
 from annals.trips import (
@@ -61,10 +63,18 @@ def load_fact(warehouse: Warehouse, source: DataFrame) -> DataFrame:
 
 
 def upsert_batch(warehouse: Warehouse, feed: BatchFeed, batch_id: int) -> None:
-    """Apply one batch to the live fact table. Batches may come in any order, and repeatedly."""
+    """Apply one batch to the live fact table. Batches may come in any order, and repeatedly.
+
+    Events without key or time are set aside.
+    """
     draft = warehouse.draft()
     with feed.reading(batch_id) as events:
-        LIVE_FACT.upsert(draft, to_changes(events, LIVE_FACT.spec))
+        rejected = unusable(events, LIVE_FACT.spec)
+        concurrently(
+            draft.spark,
+            lambda: LIVE_FACT.upsert(draft, to_changes(events, LIVE_FACT.spec)),
+            lambda: draft.replace_part(REJECTED_EVENTS, f"batch-{batch_id}", rejected),
+        )
     draft.publish()
 
 
@@ -85,7 +95,7 @@ def fact_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     LIVE_FACT.create(draft, to_changes(feed.rows, LIVE_FACT.spec))
     LIVE_FACT.seed(draft, one_image_per_trip(read_keyed_trips(spark, data_dir)))
     draft.publish()
-    for batch_id in feed.batch_ids:
+    for batch_id in feed.ids():
         upsert_batch(warehouse, feed, batch_id)
     updated_at = F.col(LIVE_FACT.spec.time).alias("updated_at")
     return LIVE_FACT.read(warehouse.latest()).select(*IMAGE.names, updated_at)

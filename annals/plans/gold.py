@@ -9,10 +9,11 @@ from pyspark.sql.types import DataType, StructField, StructType
 from annals.functions.epoch import instant
 from annals.operators import integrity, layout, merge, timeline
 from annals.operators.events import to_changes, unusable
-from annals.operators.history_table import HistoryTable
+from annals.operators.history_table import HistoryTable, move_closed
 from annals.operators.quality import require
 from annals.plans.bronze import REJECTED_EVENTS, ingest_messages
 from annals.session import concurrently
+from annals.sources.keyed import KeyedTable
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import IMAGE, TRIP, read_changes, read_feed, read_history, read_messages
 
@@ -20,19 +21,24 @@ HISTORY = HistoryTable("history", TRIP)
 # The same, with the batch that opened each version.
 HISTORY_BY_BATCH = HistoryTable("history", TRIP.carrying("batch_id"))
 
-# A history that is written whole rather than merged into.
-PLAIN_HISTORY = "history"
+# A history that is written whole, for another loader. To maintain the one that batches merge into,
+# see ``annals.plans.upkeep``.
+PLAIN_HISTORY = "plain_history"
 REJECTED_VERSIONS = "rejected_versions"
 ARCHIVED_VERSIONS = "archived_versions"
 
 
-def merge_events(draft: Draft, events: DataFrame, table: HistoryTable = HISTORY) -> None:
-    """Merge creates and updates into the history, setting aside those without key or time."""
-    concurrently(
+def merge_events(draft: Draft, events: DataFrame, table: HistoryTable = HISTORY) -> DataFrame:
+    """Merge creates and updates into the history, setting aside those without key or time.
+
+    Returns the versions that the merge wrote.
+    """
+    written, _ = concurrently(
         draft.spark,
         lambda: table.merge(draft, to_changes(events, table.spec)),
         lambda: draft.append(REJECTED_EVENTS, unusable(events, table.spec)),
     )
+    return written
 
 
 def first_load(draft: Draft, events: DataFrame) -> None:
@@ -79,12 +85,7 @@ def repair_history(draft: Draft, history: DataFrame) -> None:
 
 def archive_versions(draft: Draft, history: DataFrame, cutoff: Column) -> None:
     """Write the history without the versions that were closed by ``cutoff``, and archive those."""
-    is_over = ~F.col("is_current") & (F.col("valid_to") <= cutoff)
-    output = F.when(is_over, ARCHIVED_VERSIONS).otherwise(PLAIN_HISTORY)
-    columns = dict.fromkeys([PLAIN_HISTORY, ARCHIVED_VERSIONS], history.columns)
-    written = draft.split("retention", history.withColumn("output", output), "output", columns)
-    draft.append(ARCHIVED_VERSIONS, written[ARCHIVED_VERSIONS])
-    draft.replace(PLAIN_HISTORY, written[PLAIN_HISTORY])
+    move_closed(draft, history, cutoff, PLAIN_HISTORY, ARCHIVED_VERSIONS)
 
 
 def compact_plain_history(warehouse: Warehouse) -> DataFrame:
@@ -93,7 +94,7 @@ def compact_plain_history(warehouse: Warehouse) -> DataFrame:
     Readers keep the old files until the new ones are complete and checked.
     """
     draft = warehouse.draft()
-    layout.compact(draft, PLAIN_HISTORY, [*TRIP.key, "valid_from"])
+    layout.compact(draft, KeyedTable(PLAIN_HISTORY, TRIP.key), "valid_from")
     return draft.publish().read(PLAIN_HISTORY)
 
 
@@ -131,8 +132,7 @@ def history_add_column(
     warehouse = Warehouse.scratch(spark, "new-column")
     draft = warehouse.draft()
     image = StructType([*IMAGE, StructField(name, DataType.fromDDL(kind))])
-    events = ingest_messages(draft, read_messages(spark, data_dir), image)
-    events = events.withColumnRenamed("message_id", "change_id")
+    events = ingest_messages(draft, read_messages(spark, data_dir), image=image)
 
     first = events.where(F.isnotnull(f"after.{name}")).agg(F.min("change_id")).first()[0]
     has_appeared = F.lit(False) if first is None else F.col("change_id") >= first

@@ -6,103 +6,149 @@ calls nothing is remembered but the warehouse, so any scheduler can call :func:`
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
-from annals.operators.events import to_changes
+from annals.operators.events import flatten, to_changes, unusable
 from annals.operators.history_table import HistoryTable
+from annals.operators.layout import tidy
 from annals.operators.quality import (
     CHECKS,
-    Counts,
     Layers,
+    Passed,
     QualityError,
     Report,
     require_rows,
     require_single_current,
     run_checks,
 )
-from annals.plans.bronze import write_bronze
+from annals.plans.bronze import PRECEDENCE, REJECTED_EVENTS, as_bronze, stored_image, write_bronze
 from annals.plans.fact import FACT, load_fact
 from annals.plans.gold import HISTORY, HISTORY_BY_BATCH, PLAIN_HISTORY, merge_events, repair_history
-from annals.plans.silver import SILVER, to_silver
+from annals.plans.ledger import SCREENING, enter_batch, ledger, recount, sizes
+from annals.plans.revenue import REVENUE, refresh_revenue
+from annals.plans.silver import SILVER
 from annals.session import concurrently
 from annals.sources.batches import (
-    FIRST_BATCH,
+    FEED,
+    Batch,
     BatchFeed,
     BatchOrderError,
-    last_batch,
+    begin_step,
+    newest_batch,
+    progress,
     undo_last_batch,
 )
 from annals.sources.tables import empty_table, schema_of, small_table
 from annals.sources.warehouse import Draft, Release, Warehouse
-from annals.trips import TABLES, TRIP, read_feed, read_table
+from annals.trips import FLAT_COLUMNS, IMAGE, TABLES, TRIP, read_feed, read_table
 
 log = logging.getLogger(__name__)
 
 # Events that change nothing do the history no harm, so by default they are only reported.
 STRUCTURAL_CHECKS = tuple(name for name in CHECKS if name != "real_changes")
 
-LEDGER = schema_of(
-    batch_id=LongType(),
-    bronze_rows=LongType(),
-    silver_rows=LongType(),
-    history_rows=LongType(),
-    current_rows=LongType(),
-    inserted=LongType(),
-    replaced=LongType(),
-    grew=BooleanType(),
-    no_change_rows=LongType(),
+# Each version that a batch opens names its event.
+_TRACED = replace(
+    TRIP.carrying("source", "change_id", "batch_id", "backfilled"),
+    tie_break=("precedence", "change_id"),
 )
+_ADOPTION = "adoption"
 _VERDICTS = schema_of(
     batch_id=LongType(), status=StringType(), no_change_rows=LongType(), history_rows=LongType()
 )
 
 
+def added_columns(release: Release) -> list[str]:
+    """The tracked columns that this warehouse has beyond the trip columns."""
+    return [name for name in stored_image(release).names if name not in IMAGE.names]
+
+
+def live_history(release: Release) -> HistoryTable:
+    """The history that batches merge into, with all its columns."""
+    return HistoryTable(HISTORY.name, _TRACED.tracking(*added_columns(release)))
+
+
+def live_changes(release: Release, bronze: DataFrame) -> DataFrame:
+    """Bronze events as changes to the ``live_history``."""
+    rank = F.nullif(F.array_position(F.lit([*PRECEDENCE]), F.col("source")), F.lit(0))
+    return to_changes(bronze, live_history(release).spec).withColumns(
+        {"precedence": F.coalesce(rank, F.lit(len(PRECEDENCE) + 1)), "backfilled": F.lit(False)}
+    )
+
+
+def no_events(release: Release) -> DataFrame:
+    """An empty table under this warehouse's bronze schema."""
+    nothing = empty_table(release.spark, TABLES["trip_changes"])
+    return as_bronze(nothing, Batch(FEED, 0), stored_image(release))
+
+
 def run_batch(
     warehouse: Warehouse,
     feed: BatchFeed,
     batch_id: int,
     enforce: Collection[str] = STRUCTURAL_CHECKS,
+    compact: bool = False,
 ) -> Report:
     """Take one batch through bronze, silver, history and the checks.
 
-    The first batch resets these tables, and running the latest batch again leaves them as they
-    were. Any other batch is refused until the one before it is complete. If a check in ``enforce``
-    fails, a ``QualityError`` is raised and nothing of the batch is published.
+    The feed's first batch resets these tables, and running the latest batch again leaves them as
+    they were. Any other batch is refused until the one before it is complete. If a check in
+    ``enforce`` fails, a ``QualityError`` is raised and nothing of the batch is published.
     """
     draft = feed.begin(warehouse, batch_id, keep=[FACT])
     with feed.reading(batch_id) as events:
-        bronze = write_bronze(draft, events, batch_id)
-    return finish_batch(draft, bronze, enforce)
+        bronze = write_bronze(draft, events, newest_batch(draft))
+    return finish_batch(draft, bronze, enforce, compact)
 
 
-def finish_batch(draft: Draft, bronze: DataFrame, enforce: Collection[str]) -> Report:
-    """Take a draft's new bronze events on to silver and history, check them, and publish."""
-    batch_id = last_batch(draft)
-    # The merge reads bronze, since silver lacks the feed position that breaks ties.
-    silver, _ = concurrently(
+def finish_batch(
+    draft: Draft, bronze: DataFrame, enforce: Collection[str], compact: bool = False, **screening: int
+) -> Report:
+    """Take a draft's new bronze events on to silver and history, check them, and publish.
+
+    The checks see every row that the batch wrote, and no more. Small files are gathered now and
+    then; ``compact`` also rewrites the whole history, clustered.
+    """
+    batch, added, history = newest_batch(draft), added_columns(draft), live_history(draft)
+    # The merge reads bronze, since silver lacks the source and position that break ties.
+    silver, written, _ = concurrently(
         draft.spark,
-        lambda: draft.append(SILVER, to_silver(bronze)),
-        lambda: merge_events(draft, bronze),
+        lambda: draft.append(SILVER, flatten(bronze, [*FLAT_COLUMNS, *added])),
+        lambda: history.merge(draft, live_changes(draft, bronze)),
+        lambda: draft.append(REJECTED_EVENTS, unusable(bronze, TRIP)),
     )
 
-    report = run_checks(Layers(bronze, silver, HISTORY.read(draft)), TRIP, batch_id)
+    is_new = (F.col("source") == batch.source) & (F.col("batch_id") == batch.batch_id)
+    passed = Passed(sizes(draft)["history_rows"], sizes(draft)["current_rows"], is_new)
+    report = run_checks(Layers(bronze, silver, written, passed), TRIP.tracking(*added), batch.batch_id)
     report.enforce(enforce)
     for check, violations in report.violations.items():
         if violations:
-            log.warning("batch %d: check %s has %d violations", batch_id, check, violations)
-    _add_to_ledger(draft, batch_id, report.counts)
+            log.warning("%s: check %s has %d violations", batch, check, violations)
+
+    if REVENUE in draft.tables:
+        refresh_revenue(draft, written.where(is_new | ~F.col("is_current")))
+    enter_batch(draft, report.counts, **screening)
+    tidy(draft)
+    if compact:
+        history.compact(draft)
     draft.publish()
     return report
 
 
 def run_pending(
-    warehouse: Warehouse, feed: BatchFeed, enforce: Collection[str] = STRUCTURAL_CHECKS
+    warehouse: Warehouse,
+    feed: BatchFeed,
+    enforce: Collection[str] = STRUCTURAL_CHECKS,
+    compact: bool = False,
 ) -> None:
     """Run every batch that the warehouse lacks. After a stop or a failure, this resumes."""
     for batch_id in feed.pending(warehouse):
-        run_batch(warehouse, feed, batch_id, enforce)
+        run_batch(warehouse, feed, batch_id, enforce, compact)
 
 
 def run_all(
@@ -113,33 +159,33 @@ def run_all(
 ) -> Release:
     """Rebuild all layers from nothing, and leave the history compacted and clustered."""
     require_rows(load_fact(warehouse, source))
-    create_history(warehouse, feed)
+    create_history(warehouse)
     run_pending(warehouse, feed, enforce)
     return compact_history(warehouse)
 
 
 def adopt_history(warehouse: Warehouse, history: DataFrame) -> Release:
     """Let all batches build on a history that another loader left, repaired to pass the checks."""
-    draft = warehouse.draft()
-    if last_batch(draft) is not None:
+    draft = begin_step(warehouse, _ADOPTION)
+    if [*progress(draft)] != [_ADOPTION]:
         raise BatchOrderError("a history can only be adopted before the first batch")
     repair_history(draft, history)
-    repaired = draft.read(PLAIN_HISTORY)
+    unknown = F.lit(None).cast("long")
+    origin = {"source": F.lit(_ADOPTION), "change_id": unknown, "batch_id": unknown}
+    repaired = draft.read(PLAIN_HISTORY).withColumns(origin | {"backfilled": F.lit(False)})
     draft.drop(PLAIN_HISTORY)
-    no_events = empty_table(draft.spark, TABLES["trip_changes"])
-    HISTORY.take_over(draft, repaired, to_changes(no_events, TRIP))
-
-    rows = repaired.selectExpr("count(*) AS history_rows", "count_if(is_current) AS current_rows")
-    # The history stands for a batch before all others, so that none of them resets it.
-    draft.notes.update({FIRST_BATCH: -(2**63), "adopted": rows.first().asDict()})
+    live_history(draft).take_over(draft, repaired, live_changes(draft, no_events(draft)))
+    recount(draft)
     return draft.publish()
 
 
-def create_history(warehouse: Warehouse, feed: BatchFeed, table: HistoryTable = HISTORY) -> None:
-    """Publish an empty history, unless there is one."""
+def create_history(warehouse: Warehouse, table: HistoryTable | None = None) -> None:
+    """Publish an empty history, by default the ``live_history``, unless there is one."""
     draft = warehouse.draft()
-    table.create(draft, to_changes(feed.rows, table.spec))
-    draft.publish()
+    table = table or live_history(draft)
+    if not table.exists(draft):
+        table.create(draft, live_changes(draft, no_events(draft)))
+        draft.publish()
 
 
 def compact_history(warehouse: Warehouse) -> Release:
@@ -149,10 +195,11 @@ def compact_history(warehouse: Warehouse) -> Release:
 
 
 def stage_merge(warehouse: Warehouse, feed: BatchFeed, batch_id: int, table: HistoryTable) -> Draft:
-    """Write one batch's merge into the history alone, without publishing it."""
+    """Write one batch's merge into the history and its quarantine alone, without publishing it."""
     draft = feed.begin(warehouse, batch_id)
     with feed.reading(batch_id) as events:
-        table.merge(draft, to_changes(events, table.spec))
+        merge_events(draft, events, table)
+    tidy(draft)
     return draft
 
 
@@ -162,11 +209,6 @@ def merge_pending(warehouse: Warehouse, feed: BatchFeed, table: HistoryTable = H
         stage_merge(warehouse, feed, batch_id, table).publish()
 
 
-def ledger(release: Release) -> DataFrame:
-    """The size of each layer after each batch of a release, and what the batch contributed."""
-    return small_table(release.spark, release.notes.get("ledger", []), LEDGER)
-
-
 def full_run_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from raw trips and change batches to checked history; return the history."""
     source = read_table(spark, data_dir, "source_trips")
@@ -182,25 +224,25 @@ def batch_entry_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = BatchFeed(read_feed(spark, data_dir))
     warehouse = Warehouse.scratch(spark, "ledger")
     enforce = [name for name in STRUCTURAL_CHECKS if name != "minimum_rows"]
-    for batch_id in feed.batch_ids + feed.batch_ids[-1:]:
+    for batch_id in feed.ids_with_retry():
         run_batch(warehouse, feed, batch_id, enforce)
-    return ledger(warehouse.latest()).drop("no_change_rows")
+    return ledger(warehouse.latest()).drop("source", *SCREENING)
 
 
 def gate_stops_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce every check, and tell which batches ``passed``, ``failed`` or were ``skipped``."""
     feed = BatchFeed(read_feed(spark, data_dir))
-    warehouse = Warehouse.scratch(spark, "gated-run")
-    verdicts = {batch_id: {"status": "skipped"} for batch_id in feed.batch_ids}
+    warehouse, failed = Warehouse.scratch(spark, "gated-run"), []
     try:
         run_pending(warehouse, feed, enforce=CHECKS)
     except QualityError as failure:
         log.error("run stopped: %s", failure)
-        verdicts[failure.report.batch_id] = {"status": "failed", **vars(failure.report.counts)}
-    for entry in warehouse.latest().notes.get("ledger", []):
-        verdicts[entry["batch_id"]] = {"status": "passed", **entry}
-    rows = [{"batch_id": batch_id, **verdict} for batch_id, verdict in verdicts.items()]
-    return small_table(spark, rows, _VERDICTS)
+        report = failure.report
+        failed.append({"batch_id": report.batch_id, "status": "failed", **vars(report.counts)})
+    passed = ledger(warehouse.latest()).withColumn("status", F.lit("passed"))
+    judged = passed.select(*_VERDICTS.names).unionByName(small_table(spark, failed, _VERDICTS))
+    batches = feed.rows.select("batch_id").distinct()
+    return batches.join(judged, "batch_id", "left").fillna({"status": "skipped"})
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,11 +252,11 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     before. The restart knows nothing but the warehouse's path.
     """
     table, feed = HISTORY_BY_BATCH, BatchFeed(read_feed(spark, data_dir))
-    stopped = Warehouse.scratch(spark, "restart")
-    create_history(stopped, feed, table)
-    for batch_id in feed.batch_ids:
+    stopped, last = Warehouse.scratch(spark, "restart"), feed.highest()
+    create_history(stopped, table)
+    for batch_id in feed.ids():
         draft = stage_merge(stopped, feed, batch_id, table)
-        if batch_id != feed.batch_ids[-1]:
+        if batch_id != last:
             draft.publish()
 
     restarted = Warehouse(spark, stopped.root.path)
@@ -226,28 +268,8 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge and publish every batch, undo the last, and return the restored history."""
-    feed = BatchFeed(read_feed(spark, data_dir))
     warehouse = Warehouse.scratch(spark, "rollback")
-    create_history(warehouse, feed)
-    merge_pending(warehouse, feed)
-    return HISTORY.read(undo_last_batch(warehouse) if feed.batch_ids else warehouse.latest())
-
-
-def _add_to_ledger(draft: Draft, batch_id: int, counts: Counts) -> None:
-    entries = draft.notes.get("ledger", [])
-    at_start = dict.fromkeys(LEDGER.names, 0) | draft.notes.get("adopted", {})
-    before = entries[-1] if entries else at_start
-    opened = counts.history_rows - before["history_rows"]
-    inserted = counts.current_rows - before["current_rows"]
-    entry = {
-        "batch_id": batch_id,
-        "bronze_rows": before["bronze_rows"] + counts.bronze_rows,
-        "silver_rows": before["silver_rows"] + counts.silver_rows,
-        "history_rows": counts.history_rows,
-        "current_rows": counts.current_rows,
-        "inserted": inserted,
-        "replaced": opened - inserted,
-        "grew": opened > 0,
-        "no_change_rows": counts.no_change_rows,
-    }
-    draft.notes["ledger"] = [*entries, entry]
+    create_history(warehouse, HISTORY)
+    merge_pending(warehouse, BatchFeed(read_feed(spark, data_dir)))
+    merged = warehouse.latest()
+    return HISTORY.read(undo_last_batch(warehouse) if newest_batch(merged) else merged)

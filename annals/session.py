@@ -23,7 +23,7 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_MAX_SPLITS_PER_CORE = 8
+_SPLITS_PER_CORE = 8
 
 _SETTING_LOCK = Lock()
 _open_blocks: list[tuple[SparkSession, str]] = []
@@ -71,13 +71,13 @@ def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
                     spark.conf.unset(name)
 
 
-def reading_one_of(spark: SparkSession, parts: int) -> AbstractContextManager[None]:
-    """Split files finer for a block that reads only one of a table's ``parts``.
+def reading_a_part(spark: SparkSession) -> AbstractContextManager[None]:
+    """Split files finer for a block that reads only one part of a table, such as a batch.
 
     Spark plans a split per core for the whole table. If a part's rows lie together, most splits
     skip all their row groups and a few cores do all the work.
     """
-    splits = spark.sparkContext.defaultParallelism * min(parts, _MAX_SPLITS_PER_CORE)
+    splits = spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE
     return default_setting(spark, "spark.sql.files.minPartitionNum", splits)
 
 

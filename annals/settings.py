@@ -25,8 +25,10 @@ BROADCAST_ROWS = Setting("spark.annals.broadcastRows", 1_000_000)
 LINKS_PER_TASK = Setting("spark.annals.linksPerTask", 250_000)
 # From this size on, small batches patch a keyed table instead of rewriting it.
 PATCH_FROM_BYTES = Setting("spark.annals.patchFromBytes", 256 * MIB)
-# After this many micro-batches, a stream gathers the small files that it has appended.
+# After this many batches or micro-batches, the small files that they appended are gathered.
 GATHER_EVERY = Setting("spark.annals.gatherEvery", 50)
+# A stream keeps this many releases readable, and removes what it wrote only for earlier ones.
+KEPT_RELEASES = Setting("spark.annals.keptReleases", 20)
 # The file size that compaction aims for.
 FILE_BYTES = Setting("spark.annals.fileBytes", 128 * MIB)
 # The size of the row groups in written files.

@@ -1,110 +1,170 @@
-"""Numbered batches: which one may run next, what it starts from, and how it is undone."""
+"""Numbered batches: which one may run next, what it starts from, and how it is undone.
+
+Every source of changes numbers its batches for itself, and a release notes how far each source has
+come. So batches of different sources can take turns in one warehouse, whatever their numbers.
+"""
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.session import reading_one_of
+from annals.session import reading_a_part
 from annals.sources.warehouse import Draft, Release, Warehouse
 
-# Every batch takes a few Spark jobs, so a feed with more than this is cut by the wrong column.
-MAX_BATCHES = 100_000
+# The source whose first batch starts a warehouse over.
+FEED = "feed"
 
-# The note in which a release keeps the batch that its tables began with.
+# The note in which a release keeps the batch of the feed that its tables began with.
 FIRST_BATCH = "first_batch_id"
 
+_IDS_PER_QUERY = 1000
+
 
 class BatchOrderError(RuntimeError):
     """A batch was asked for out of turn."""
 
 
+class Batch(NamedTuple):
+    source: str
+    batch_id: int
+
+    def __str__(self) -> str:
+        return f"{self.source} batch {self.batch_id}"
+
+
 class BatchFeed:
     """A table whose rows arrive in loads numbered by ``batch_id``; higher is later."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, source: str = FEED):
         self.rows = rows
-
-    @cached_property
-    def batch_ids(self) -> list[int]:
-        ids = self.rows.select("batch_id").distinct().orderBy("batch_id").take(MAX_BATCHES + 1)
-        if len(ids) > MAX_BATCHES:
-            raise ValueError(f"the feed has over {MAX_BATCHES} batches; replay it in one pass")
-        return [row.batch_id for row in ids]
+        self.source = source
+        self._previous: dict[int, int | None] = {}
+
+    def ids(self, after: int | None = None) -> Iterator[int]:
+        """The batches in ascending order. However many there are, only a page of them is held."""
+        while True:
+            later = self.rows if after is None else self.rows.where(F.col("batch_id") > after)
+            ordered = later.select("batch_id").distinct().orderBy("batch_id")
+            page = [row.batch_id for row in ordered.take(_IDS_PER_QUERY)]
+            known = [None, *page] if after is None else page
+            self._previous = dict(zip(known[1:], known))
+            yield from page
+            if len(page) < _IDS_PER_QUERY:
+                return
+            after = page[-1]
+
+    def ids_with_retry(self) -> Iterator[int]:
+        """All batches, and the last a second time, as if its first run had seemed to fail."""
+        batch_id = None
+        for batch_id in self.ids():
+            yield batch_id
+        if batch_id is not None:
+            yield batch_id
+
+    def highest(self) -> int | None:
+        return self.rows.agg(F.max("batch_id")).first()[0]
 
     def previous(self, batch_id: int) -> int | None:
         """The batch that comes before this one in the feed."""
-        if batch_id not in self.batch_ids:
-            raise BatchOrderError(f"the feed has no batch {batch_id}")
-        return max((other for other in self.batch_ids if other < batch_id), default=None)
+        if batch_id not in self._previous:
+            number = F.col("batch_id")
+            so_far = self.rows.where(number <= batch_id)
+            last, before = so_far.agg(F.max(number), F.max(F.nullif(number, F.lit(batch_id)))).first()
+            if last != batch_id:
+                raise BatchOrderError(f"there is no {Batch(self.source, batch_id)}")
+            self._previous[batch_id] = before
+        return self._previous[batch_id]
 
     def is_first(self, batch_id: int, release: Release) -> bool:
         """Whether no batch comes before this one, also none that the feed has dropped by now."""
         earliest_stored = release.notes.get(FIRST_BATCH, batch_id)
-        return self.previous(batch_id) is None and batch_id <= earliest_stored
+        alone = {self.source, *progress(release)} == {FEED}
+        return self.previous(batch_id) is None and batch_id <= earliest_stored and alone
 
     @contextmanager
     def reading(self, batch_id: int) -> Iterator[DataFrame]:
         """The rows of one batch. Within the block they are read on all cores."""
-        with reading_one_of(self.rows.sparkSession, max(len(self.batch_ids), 1)):
+        with reading_a_part(self.rows.sparkSession):
             yield self.rows.where(F.col("batch_id") == batch_id)
 
-    def pending(self, warehouse: Warehouse) -> list[int]:
-        """The batches after the last one that the warehouse holds completely."""
-        done = last_batch(warehouse.latest())
-        return [batch_id for batch_id in self.batch_ids if done is None or batch_id > done]
+    def pending(self, warehouse: Warehouse) -> Iterator[int]:
+        """The batches after the last one of this source that the warehouse holds completely."""
+        return self.ids(after=last_batch(warehouse.latest(), self.source))
 
     def begin(self, warehouse: Warehouse, batch_id: int, keep: Collection[str] = ()) -> Draft:
         """The draft that a batch writes to.
 
-        The first batch resets all tables but those in ``keep``. Any other batch must follow its
-        predecessor or repeat the latest batch.
+        The feed's first batch resets all tables but those in ``keep``, unless they hold the work of
+        another source. Any other batch must follow its predecessor or repeat the newest batch.
         """
-        latest = warehouse.latest()
+        latest, batch = warehouse.latest(), Batch(self.source, batch_id)
         if self.is_first(batch_id, latest):
             draft = warehouse.empty_draft()
             draft.tables = {name: files for name, files in latest.tables.items() if name in keep}
-            return _mark(draft, batch_id, _start_of(warehouse, batch_id))
-        previous, done = self.previous(batch_id), last_batch(latest)
+            return _mark(draft, batch, _start_of(warehouse, latest, batch))
+        previous, done = self.previous(batch_id), last_batch(latest, self.source)
         if previous is not None and (done is None or done < previous):
-            raise BatchOrderError(f"batch {batch_id} must wait until batch {previous} is complete")
-        return begin_batch(warehouse, batch_id)
+            raise BatchOrderError(f"{batch} must wait until batch {previous} is complete")
+        return begin_batch(warehouse, batch)
 
 
-def last_batch(release: Release) -> int | None:
-    """The newest batch that a release holds."""
-    return release.notes.get("batch_id")
+def progress(release: Release) -> dict[str, int]:
+    """The highest batch that a release holds of each source."""
+    return release.notes.get("progress", {})
 
 
-def begin_batch(warehouse: Warehouse, batch_id: int) -> Draft:
-    """A draft for a new batch, or for the latest batch again without its earlier output."""
-    done = last_batch(warehouse.latest())
-    if done is not None and batch_id < done:
-        raise BatchOrderError(f"batch {batch_id} is older than the last complete one, {done}")
-    start = _start_of(warehouse, batch_id)
-    return _mark(warehouse.draft(start), batch_id, start)
+def last_batch(release: Release, source: str = FEED) -> int | None:
+    return progress(release).get(source)
 
 
-def before_last_batch(warehouse: Warehouse, release: Release) -> Release:
-    """The release that the newest batch of ``release`` was applied to."""
-    if last_batch(release) is None:
-        raise BatchOrderError("no batch has been published")
-    return warehouse.release(release.notes["release_before_batch"])
+def newest_batch(release: Release) -> Batch | None:
+    """The batch, of any source, that was applied last."""
+    source = release.notes.get("newest_source")
+    return Batch(source, last_batch(release, source)) if source else None
+
+
+def release_before_batch(release: Release) -> int | None:
+    """The number of the release that the newest batch was applied to."""
+    return release.notes.get("release_before_batch")
+
+
+def begin_batch(warehouse: Warehouse, batch: Batch) -> Draft:
+    """A draft for a new batch, or for the newest batch again without its earlier output."""
+    latest = warehouse.latest()
+    done, newest = last_batch(latest, batch.source), newest_batch(latest)
+    if done is not None and batch.batch_id <= done and batch != newest:
+        raise BatchOrderError(f"{batch} is older than the last complete one, {newest}")
+    start = _start_of(warehouse, latest, batch)
+    return _mark(warehouse.draft(start), batch, start)
+
+
+def begin_step(warehouse: Warehouse, kind: str) -> Draft:
+    """A draft for work between batches. It is undone like a batch, and no rerun of one loses it."""
+    return begin_batch(warehouse, Batch(kind, (last_batch(warehouse.latest(), kind) or 0) + 1))
 
 
 def undo_last_batch(warehouse: Warehouse) -> Release:
     """Publish the tables as they were before the newest batch. No row is read or copied."""
-    return warehouse.draft(before_last_batch(warehouse, warehouse.latest())).publish()
+    before = release_before_batch(warehouse.latest())
+    if before is None:
+        raise BatchOrderError("no batch has been published")
+    return warehouse.draft(warehouse.release(before)).publish()
 
 
-def _start_of(warehouse: Warehouse, batch_id: int) -> Release:
-    latest = warehouse.latest()
-    return before_last_batch(warehouse, latest) if last_batch(latest) == batch_id else latest
+def _start_of(warehouse: Warehouse, latest: Release, batch: Batch) -> Release:
+    is_rerun = newest_batch(latest) == batch
+    return warehouse.release(release_before_batch(latest)) if is_rerun else latest
 
 
-def _mark(draft: Draft, batch_id: int, start: Release) -> Draft:
-    draft.notes.setdefault(FIRST_BATCH, batch_id)
-    draft.notes.update(batch_id=batch_id, release_before_batch=start.number)
+def _mark(draft: Draft, batch: Batch, start: Release) -> Draft:
+    if batch.source == FEED:
+        draft.notes.setdefault(FIRST_BATCH, batch.batch_id)
+    draft.notes.update(
+        progress=progress(draft) | {batch.source: batch.batch_id},
+        newest_source=batch.source,
+        release_before_batch=start.number,
+    )
     return draft

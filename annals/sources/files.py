@@ -55,15 +55,27 @@ class Folder:
         if self.exists(name) or not self._fs.rename(pending, self._at(name)):
             raise FileExistsError(self.child(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"cannot rename {self.child(name)} to {new_name}")
 
-class TemporaryFolder(Folder):
-    """A folder made under a new name, and removed when the Spark application ends at the latest."""
+
+class NewFolder(Folder):
+    """A folder under a name that nothing else has. Only such a folder can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        self._fs.delete(self._at(name), True)
+        self._fs.cancelDeleteOnExit(self._at(name))
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the Spark application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self._fs.mkdirs(self._at(""))
         self._fs.deleteOnExit(self._at(""))
-
-    def remove(self) -> None:
-        self._fs.delete(self._at(""), True)
-        self._fs.cancelDeleteOnExit(self._at(""))

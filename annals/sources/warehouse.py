@@ -2,15 +2,15 @@
 
 A job writes into new folders, checks what it wrote, and then publishes a *release*: one small,
 numbered JSON file that names the folders of every table. Readers only follow releases, so they
-never see a half-finished job, and since nothing is overwritten or removed, every earlier release
-stays readable. A warehouse has one writer at a time.
+never see a half-finished job, and since nothing is overwritten, every earlier release stays
+readable until a later one withdraws it. A warehouse has one writer at a time.
 """
 
 import json
-import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from threading import Lock
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from annals.session import writing_several_outputs
-from annals.sources.files import Folder
+from annals.sources.files import Folder, NewFolder
 from annals.sources.scratch import Stored, scratch_folder
 from annals.sources.tables import SchemaError, empty_table, extends, writer
 
@@ -37,12 +37,16 @@ class Files:
 
 @dataclass
 class Release:
-    """The tables at one moment, and the notes that jobs keep with them, such as their progress."""
+    """The tables at one moment, and the notes that jobs keep with them, such as their progress.
+
+    Releases before number ``oldest`` are withdrawn.
+    """
 
     root: Folder
     number: int = 0
     tables: dict[str, Files] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    oldest: int = 1
 
     @property
     def spark(self) -> SparkSession:
@@ -71,6 +75,7 @@ class Release:
 class Draft(Release):
     """The next release while it is being written. Only its own job and its threads can see it."""
 
+    _made: dict[str, Callable[[], None]] = field(default_factory=dict, repr=False, compare=False)
     _appending: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     def create(self, table: str, schema: StructType) -> None:
@@ -120,12 +125,13 @@ class Draft(Release):
         """
         folder = self._new_folder(label)
         with writing_several_outputs(rows.sparkSession):
-            writer(rows).partitionBy(by).parquet(self.root.child(folder))
+            writer(rows).partitionBy(by).parquet(folder.path)
         schema = rows.schema.toNullable()
         outputs = {}
         for output, names in columns.items():
-            part = f"{folder}/{by}={output}"
-            written = (part,) if self.root.exists(part) else ()
+            part = f"{by}={output}"
+            written = (f"{folder.name}/{part}",) if folder.exists(part) else ()
+            self._made.update(dict.fromkeys(written, partial(folder.remove, part)))
             outputs[output] = Files(StructType([schema[name] for name in names]), written)
         return outputs
 
@@ -136,23 +142,34 @@ class Draft(Release):
         written = self.split(label, rows, by, columns)
         return {table: self.append(table, files) for table, files in written.items()}
 
+    def append_shared(self, label: str, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> None:
+        """Write rows once, and append to each of several tables its ``columns`` of them."""
+        written = self._write(label, rows, {})
+        for table, names in columns.items():
+            self.append(table, Files(StructType([written.schema[n] for n in names]), written.folders))
+
+    def withdraw_before(self, number: int) -> None:
+        """Once this draft is published, no release before ``number`` can be read or restored."""
+        self.oldest = max(self.oldest, number)
+
     def publish(self) -> Release:
         """Show the draft to readers. Fails if another job has published since it was begun."""
         tables = {
             name: {"schema": files.schema.jsonValue(), "folders": files.folders}
             for name, files in self.tables.items()
         }
-        text = json.dumps({"notes": self.notes, "tables": tables})
+        text = json.dumps({"oldest": self.oldest, "notes": self.notes, "tables": tables})
         self.root.create_text(_release_file(self.number), text)
-        return Release(self.root, self.number, dict(self.tables), dict(self.notes))
+        return Release(self.root, self.number, dict(self.tables), dict(self.notes), self.oldest)
 
-    def _new_folder(self, label: str) -> str:
-        return f"{label}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, label: str) -> NewFolder:
+        return NewFolder(self.spark, self.root.path, f"{label}/{self.number:08d}")
 
     def _write(self, table: str, rows: DataFrame, options: Mapping[str, Any]) -> Files:
         folder = self._new_folder(table)
-        writer(rows).options(**options).parquet(self.root.child(folder))
-        return Files(rows.schema.toNullable(), (folder,))
+        writer(rows).options(**options).parquet(folder.path)
+        self._made[folder.name] = folder.remove
+        return Files(rows.schema.toNullable(), (folder.name,))
 
 
 class Warehouse:
@@ -160,6 +177,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
+        # The folders that drafts of this very object wrote, each with the means to remove it.
+        self._made: dict[str, Callable[[], None]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -167,16 +186,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, label).path)
 
     def release(self, number: int) -> Release:
-        if number == 0:
-            return Release(self.root)
-        if not self.root.exists(_release_file(number)):
-            raise NotPublishedError(f"{self.root.path} has no release {number}")
-        content = json.loads(self.root.read_text(_release_file(number)))
-        tables = {
-            name: Files(StructType.fromJson(files["schema"]), tuple(files["folders"]))
-            for name, files in content["tables"].items()
-        }
-        return Release(self.root, number, tables, content["notes"])
+        if number > 0 and number < self.latest().oldest:
+            raise NotPublishedError(f"release {number} of {self.root.path} has been withdrawn")
+        return self._load(number)
 
     def latest(self) -> Release:
         """The newest release. Numbers have no gaps, so it is found without listing them all."""
@@ -187,13 +199,14 @@ class Warehouse:
         bound = 1
         while not unused(bound):
             bound *= 2
-        return self.release(bisect_left(range(1, bound), True, key=unused))
+        return self._load(bisect_left(range(1, bound), True, key=unused))
 
     def draft(self, start: Release | None = None) -> Draft:
         """Begin the next release with the tables and notes of ``start``, by default the latest."""
         latest = self.latest()
         start = start or latest
-        return Draft(self.root, latest.number + 1, dict(start.tables), dict(start.notes))
+        tables, notes = dict(start.tables), dict(start.notes)
+        return Draft(self.root, latest.number + 1, tables, notes, latest.oldest, self._made)
 
     def empty_draft(self) -> Draft:
         """Begin a release that resets the warehouse."""
@@ -206,6 +219,39 @@ class Warehouse:
         draft.publish()
         return stored
 
+    def remove_withdrawn(self) -> None:
+        """Remove the folders that were written through this object and that no release serves.
+
+        Call it between drafts. What earlier runs wrote is never removed; see ``left_behind``.
+        """
+        latest = self.latest()
+        if latest.oldest > 1:
+            for folder in self._made.keys() - self._folders(range(latest.oldest, latest.number + 1)):
+                self._made.pop(folder)()
+
+    def left_behind(self) -> list[str]:
+        """The paths that only withdrawn releases name and that still exist, to be deleted by hand."""
+        latest = self.latest()
+        served = self._folders(range(latest.oldest, latest.number + 1))
+        unused = sorted(self._folders(range(1, latest.oldest)) - served)
+        return [self.root.child(folder) for folder in unused if self.root.exists(folder)]
+
+    def _folders(self, numbers: range) -> set[str]:
+        tables = (files for number in numbers for files in self._load(number).tables.values())
+        return {folder for files in tables for folder in files.folders}
+
+    def _load(self, number: int) -> Release:
+        if number == 0:
+            return Release(self.root)
+        if not self.root.exists(_release_file(number)):
+            raise NotPublishedError(f"{self.root.path} has no release {number}")
+        content = json.loads(self.root.read_text(_release_file(number)))
+        tables = {
+            name: Files(StructType.fromJson(files["schema"]), tuple(files["folders"]))
+            for name, files in content["tables"].items()
+        }
+        return Release(self.root, number, tables, content["notes"], content.get("oldest", 1))
+
 
 def _release_file(number: int) -> str:
     return f"_releases/{number:08d}.json"

@@ -4,24 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from annals.operators.events import to_changes
+from annals.operators.events import DELETE, is_relevant, is_unusable, op_is
+from annals.operators.latest import latest_per_key, top_per_key
+from annals.operators.layout import tidy
+from annals.operators.quality import check_versions
 from annals.operators.spec import HistorySpec
 from annals.operators.timeline_table import TimelineTable
+from annals.plans.bronze import REJECTED_EVENTS
 from annals.plans.fact import LIVE_FACT
 from annals.plans.gold import HISTORY_BY_BATCH
 from annals.plans.runs import create_history
 from annals.session import concurrently
-from annals.sources.batches import BatchFeed, begin_batch, last_batch
-from annals.sources.scratch import cached, cleaning_up
+from annals.sources.batches import FEED, Batch, BatchFeed, begin_batch, last_batch
+from annals.sources.scratch import cached
 from annals.sources.warehouse import Warehouse
-from annals.streaming.inbox import play, play_in_order
-from annals.streaming.sink import checkpointed, publish_each
+from annals.streaming.inbox import play
+from annals.streaming.sink import (
+    each_micro_batch,
+    packed,
+    publish_changes,
+    unpacked,
+    withdraw_old_releases,
+)
 from annals.trips import TRIP, read_feed
 
 TIMELINE = TimelineTable("timeline", TRIP.carrying("change_id"))
 
-# The changes of the newest batch, kept in case more of that batch arrives.
-_NEWEST_BATCH = "newest_batch"
+# Each trip's newest change in the newest batch, kept in case more of that batch arrives.
+NEWEST_CHANGES = "newest_changes"
 
 
 def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -30,61 +40,74 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     The history does not depend on how batches fall into micro-batches. Several batches in one are
     merged in turn, and a batch that continues in the next is merged again as a whole. Events of an
     older batch join the newest one, where those that were merged before change nothing.
+
+    Events without key or time are quarantined, each once. A merge whose versions fail a check is
+    not published, and stops the stream.
     """
-    table = HISTORY_BY_BATCH
-
-    def merge_batch(batch_id: int, changes: DataFrame) -> None:
-        latest = warehouse.latest()
-        done = last_batch(latest)
-        if done is not None and batch_id <= done:
-            batch_id, changes = done, changes.unionByName(latest.read(_NEWEST_BATCH))
-        draft = begin_batch(warehouse, batch_id)
-        concurrently(
-            draft.spark,
-            lambda: table.merge(draft, changes),
-            lambda: draft.replace(_NEWEST_BATCH, changes),
-        )
-        draft.publish()
 
     def handle(rows: DataFrame, _: int) -> None:
         # Each use of a micro-batch would otherwise read all of it from the source.
-        with cached(rows), cleaning_up():
-            for batch_id in BatchFeed(rows).batch_ids:
-                merge_batch(batch_id, rows.where(F.col("batch_id") == batch_id))
+        with cached(rows):
+            for batch_id in BatchFeed(rows).ids():
+                _merge_batch(warehouse, batch_id, *unpacked(rows.where(F.col("batch_id") == batch_id)))
 
-    create_history(warehouse, BatchFeed(events), table)
-    return checkpointed(_changes(events, table.spec), warehouse).foreachBatch(handle)
+    create_history(warehouse, HISTORY_BY_BATCH)
+    return each_micro_batch(packed(events, HISTORY_BY_BATCH.spec), warehouse, handle)
 
 
 def keep_timeline(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a history of every real change. A late event may split, move or remove versions."""
-    return publish_each(_changes(events, TIMELINE.spec), warehouse, TIMELINE.add)
+    return publish_changes(events, warehouse, TIMELINE.spec, TIMELINE.add)
 
 
 def keep_current_state(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each trip's latest values. An older event neither overwrites nor revives a trip."""
-    return publish_each(_changes(events, LIVE_FACT.spec), warehouse, LIVE_FACT.upsert)
+    return publish_changes(events, warehouse, LIVE_FACT.spec, LIVE_FACT.upsert)
+
+
+def read_relevant_events(spark: SparkSession, data_dir: str, spec: HistorySpec = TRIP) -> DataFrame:
+    """What a history needs of the feed: a before image only to delete or to quarantine."""
+    before = F.when(op_is(DELETE) | is_unusable(spec), F.col("before"))
+    return read_feed(spark, data_dir).where(is_relevant(spec)).withColumn("before", before)
 
 
 def stream_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's batches through the merge, and return the history."""
-    release = play_in_order(read_feed(spark, data_dir), "batch_id", merge_batches)
+    release = play(read_relevant_events(spark, data_dir), "batch_id", merge_batches)
     return HISTORY_BY_BATCH.read(release).select(*TRIP.history_columns, "batch_id")
 
 
 def stream_event_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the history of every real change, and return that history."""
-    release = play(spark, data_dir, "trip_changes", keep_timeline)
+    release = play(read_relevant_events(spark, data_dir), "change_id", keep_timeline)
     return TIMELINE.read(release).select("change_id", *TRIP.history_columns)
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the table of latest values, and return the trips that still exist."""
-    release = play(spark, data_dir, "trip_changes", keep_current_state)
+    events = read_relevant_events(spark, data_dir, LIVE_FACT.spec)
+    release = play(events, "change_id", keep_current_state)
     updated_at = F.col(LIVE_FACT.spec.time).alias("updated_at")
     return LIVE_FACT.read(release).select(*TRIP.columns, "change_id", updated_at)
 
 
-def _changes(events: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Only the columns that are used, since Spark cannot prune those of a micro-batch later."""
-    return to_changes(events, spec).select(*spec.change_columns)
+def _merge_batch(warehouse: Warehouse, batch_id: int, changes: DataFrame, rejected: DataFrame) -> None:
+    table, latest = HISTORY_BY_BATCH, warehouse.latest()
+    done, rejected = last_batch(latest), top_per_key(rejected, ["change_id"])
+    is_redone = done is not None and batch_id <= done
+    draft = begin_batch(warehouse, Batch(FEED, done if is_redone else batch_id))
+    if is_redone:
+        changes = changes.unionByName(latest.read(NEWEST_CHANGES))
+        known = draft.replace(REJECTED_EVENTS, latest.tables[REJECTED_EVENTS])
+        rejected = rejected.join(known.where(F.col("batch_id") == batch_id), "change_id", "anti")
+
+    newest = latest_per_key(changes, table.spec.key, table.spec.order)
+    concurrently(
+        draft.spark,
+        lambda: check_versions(table.merge(draft, changes), table.spec.key),
+        lambda: draft.replace(NEWEST_CHANGES, newest),
+        lambda: draft.append(REJECTED_EVENTS, rejected),
+    )
+    tidy(draft)
+    withdraw_old_releases(draft)
+    draft.publish()

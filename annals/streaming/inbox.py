@@ -1,27 +1,22 @@
 """A folder of arriving Parquet files as a stream, and playing a stored table through one."""
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from annals.session import reading_one_of
+from annals.session import writing_several_outputs
 from annals.sources.scratch import scratch_folder
 from annals.sources.tables import writer
 from annals.sources.warehouse import Release, Warehouse
-from annals.trips import read_table, table_path
 
 Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 # A stored table is played in this many micro-batches.
 PARTS = 3
 
-# The column by which each queue numbers its rows.
-_POSITIONS = {"trip_changes": "change_id", "change_messages": "message_id"}
-
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Stream the files that appear in a folder. ``maxBytesPerTrigger`` bounds a micro-batch."""
@@ -33,45 +28,33 @@ def drain(stream: DataStreamWriter) -> None:
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
-def deliveries(table: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """All of a table, in up to ``parts`` successive ranges of a column that is never null."""
-    shares = [number / parts for number in range(1, parts)]
-    cuts = table.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    ranges = []
-    for cut in sorted(set(cuts or ())):
-        ranges.append(table.where(F.col(arrival) <= cut))
-        table = table.where(F.col(arrival) > cut)
-    return [*ranges, table]
-
+def play(
+    rows: DataFrame, arrival: str, job: Job, warehouse: Warehouse | None = None, parts: int = PARTS
+) -> Release:
+    """Deliver a table to a job in order of an integer column, and return the job's last release.
 
-def play(spark: SparkSession, data_dir: str, table: str, job: Job, parts: int = PARTS) -> Release:
-    """Stream a stored table through a job that takes rows in any order; return its last release.
-
-    The table's files are streamed where they lie. Only a table with too few of them to make up
-    ``parts`` micro-batches is copied into an inbox piece by piece.
+    The table is read once and divided into ``parts``, which then enter an inbox one by one. After
+    each the job is stopped, and it resumes from its checkpoint for the next.
     """
-    rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files < max(parts, 2):
-        return play_in_order(rows, _POSITIONS[table], job, parts)
-    path, per_part = table_path(data_dir, table), math.ceil(files / parts)
-    warehouse = Warehouse.scratch(spark, "stream")
-    drain(job(read_inbox(spark, path, rows.schema, maxFilesPerTrigger=per_part), warehouse))
+    spark = rows.sparkSession
+    warehouse, post = warehouse or Warehouse.scratch(spark, "stream"), scratch_folder(spark, "post")
+    lowest, highest = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if lowest is None:
+        writer(rows).parquet(post.child("waiting/part=0"))
+    else:
+        numbered = rows.withColumn("part", _range_of(F.col(arrival), lowest, highest, parts))
+        with writing_several_outputs(spark):
+            writer(numbered).partitionBy("part").parquet(post.child("waiting"))
+
+    stream = job(read_inbox(spark, post.child("arrived-*"), rows.schema), warehouse)
+    for part in range(parts):
+        if post.exists(f"waiting/part={part}"):
+            post.rename(f"waiting/part={part}", f"arrived-{part}")
+            drain(stream)
+    post.remove()
     return warehouse.latest()
 
 
-def play_in_order(rows: DataFrame, arrival: str, job: Job, parts: int = PARTS) -> Release:
-    """Deliver rows to a job in order of the ``arrival`` column, and return the job's last release.
-
-    The job is stopped after each delivery and resumes from its checkpoint for the next.
-    """
-    spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    warehouse = Warehouse.scratch(spark, "stream")
-    stream = job(read_inbox(spark, inbox.path, rows.schema), warehouse)
-    for delivery in deliveries(rows, arrival, parts):
-        with reading_one_of(spark, parts):
-            writer(delivery).mode("append").parquet(inbox.path)
-        drain(stream)
-    inbox.remove()
-    return warehouse.latest()
+def _range_of(value: Column, lowest: int, highest: int, parts: int) -> Column:
+    cuts = (lowest + (highest - lowest) * number // parts for number in range(1, parts))
+    return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))

@@ -6,21 +6,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from annals.functions.epoch import DAY_MS
 from annals.functions.keys import fingerprint
+from annals.operators.bloom import maybe_among
 from annals.operators.events import CREATE, UPDATE, after_columns, op_is, unnest
-from annals.operators.latest import top_per_key
+from annals.operators.latest import first_per_key
 from annals.operators.messages import OK, parse_messages
-from annals.plans.bronze import BRONZE, REJECTED_MESSAGES
+from annals.plans.bronze import BRONZE, BRONZE_COLUMNS, REJECTED_MESSAGES
 from annals.plans.silver import SILVER
+from annals.sources.batches import FEED
+from annals.sources.scratch import cached
 from annals.sources.tables import spread
 from annals.sources.warehouse import Draft, Warehouse
 from annals.streaming.inbox import play
 from annals.streaming.sink import publish_each
-from annals.trips import EVENT, FLAT_COLUMNS, IMAGE, ZIPS
+from annals.trips import EVENT, FLAT_COLUMNS, IMAGE, ZIPS, read_feed, read_table
 
 # Sound messages that are neither creates nor updates, so that every message is accounted for.
 SKIPPED_MESSAGES = "skipped_messages"
+SEEN_EVENTS = "seen_events"
 
-# A micro-batch with events of more days than this is compared with all of bronze.
+# A micro-batch with events of more days than this is compared with all events seen.
 _MAX_PRUNED_DAYS = 1_000
 
 
@@ -41,29 +45,36 @@ def messages_to_silver(messages: DataFrame, warehouse: Warehouse) -> DataStreamW
 def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each event to bronze once, however far apart its copies arrive.
 
-    Bronze itself is the memory: it stores each event's fingerprint and day. A state store would
-    have to hold every fingerprint a second time and for ever, and would shuffle all copies of an
-    event to one task.
+    The memory is a table of each stored event's fingerprint and day. A Bloom filter of the
+    micro-batch thins it to the few rows that may match, so it is never shuffled. A state store
+    would shuffle all copies of an event to one task.
     """
+    columns = {BRONZE: BRONZE_COLUMNS, SEEN_EVENTS: ["fingerprint", "event_day"]}
 
     def write(draft: Draft, rows: DataFrame) -> None:
-        new = top_per_key(rows.withColumn("fingerprint", fingerprint(EVENT)), ["fingerprint"])
-        if BRONZE in draft.tables:
-            new = new.join(draft.read(BRONZE).where(_same_days(rows)), "fingerprint", "anti")
-        draft.append(BRONZE, new.sortWithinPartitions("event_day"))
-
-    dated = events.selectExpr(f"coalesce(ts_ms div {DAY_MS}, 0) AS event_day", *EVENT.names)
-    return publish_each(dated, warehouse, write)
+        with cached(first_per_key(rows, ["fingerprint"], ["change_id"])) as new:
+            if SEEN_EVENTS in draft.tables:
+                seen = draft.read(SEEN_EVENTS).where(_same_days(new))
+                new = new.join(maybe_among(seen, new, ["fingerprint"]), "fingerprint", "anti")
+            draft.append_shared(BRONZE, new.sortWithinPartitions("event_day"), columns)
+
+    marks = {
+        "source": F.lit(FEED),
+        "fingerprint": fingerprint(EVENT),
+        "event_day": F.expr(f"coalesce(ts_ms div {DAY_MS}, 0)"),
+    }
+    return publish_each(events.withColumns(marks), warehouse, write)
 
 
 def stream_messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw messages into silver, and return that table."""
-    return play(spark, data_dir, "change_messages", messages_to_silver).read(SILVER)
+    messages = read_table(spark, data_dir, "change_messages")
+    return play(messages, "message_id", messages_to_silver).read(SILVER)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a bronze table that holds each event once, and return that table."""
-    bronze = play(spark, data_dir, "trip_changes", deduplicate_events).read(BRONZE)
+    bronze = play(read_feed(spark, data_dir), "change_id", deduplicate_events).read(BRONZE)
     return unnest(bronze, "op", "ts_ms", presence=True)
 
 

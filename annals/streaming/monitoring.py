@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from annals.functions.epoch import HOUR_MS, MINUTE_MS, from_epoch_ms, is_time, round_down
-from annals.operators.events import CREATE, DELETE, UPDATE, changes_nothing, op_is, usable
+from annals.operators.events import CREATE, DELETE, UPDATE, changes_nothing, op_is
 from annals.operators.sessions import bursts, join_bursts
 from annals.session import default_setting
 from annals.sources.keyed import KeyedTable
 from annals.sources.warehouse import Draft, Release, Warehouse
+from annals.streaming.history import read_relevant_events
 from annals.streaming.inbox import play
-from annals.streaming.sink import publish_each
-from annals.trips import TRACKED, TRIP
+from annals.streaming.sink import publish_changes, publish_each
+from annals.trips import TRACKED, TRIP, read_feed
 
 HOURLY_QUALITY = "hourly_quality"
 SESSIONS = KeyedTable("edit_sessions", TRIP.key)
@@ -60,7 +61,7 @@ def track_sessions(
         target, stored = SESSIONS.check_out(draft, pieces)
         draft.replace(target, join_bursts(stored.unionByName(pieces), TRIP.key, gap_ms))
 
-    return publish_each(usable(events, TRIP).select(*TRIP.key, "ts_ms"), warehouse, write)
+    return publish_changes(events, warehouse, TRIP, write, *TRIP.key, "ts_ms")
 
 
 def read_sessions(release: Release) -> DataFrame:
@@ -75,9 +76,9 @@ def read_sessions(release: Release) -> DataFrame:
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the hourly monitor, and return its counts."""
     with default_setting(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return play(spark, data_dir, "trip_changes", count_by_hour).read(HOURLY_QUALITY)
+        return play(read_feed(spark, data_dir), "change_id", count_by_hour).read(HOURLY_QUALITY)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into edit sessions, and return them all, open ones too."""
-    return read_sessions(play(spark, data_dir, "trip_changes", track_sessions))
+    return read_sessions(play(read_relevant_events(spark, data_dir), "change_id", track_sessions))

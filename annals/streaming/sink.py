@@ -1,24 +1,48 @@
-"""Publishing micro-batches exactly once."""
+"""Publishing micro-batches exactly once, in storage that does not fill up."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from annals.operators.layout import gather_small_folders
-from annals.settings import GATHER_EVERY
-from annals.sources.scratch import cleaning_up
+from annals.operators.events import change_fields, is_relevant, is_unusable, what_is_missing
+from annals.operators.layout import tidy
+from annals.operators.spec import HistorySpec
+from annals.plans.bronze import REJECTED_EVENTS
+from annals.session import concurrently
+from annals.settings import KEPT_RELEASES
+from annals.sources.batches import release_before_batch
+from annals.sources.scratch import cached, cleaning_up
 from annals.sources.warehouse import Draft, Warehouse
 
+Write = Callable[[Draft, DataFrame], object]
 
-def checkpointed(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """A writer whose progress is kept beside the tables it fills. A warehouse takes one stream."""
-    return stream.writeStream.option("checkpointLocation", warehouse.root.child("_stream"))
 
-
-def publish_each(
-    stream: DataFrame, warehouse: Warehouse, write: Callable[[Draft, DataFrame], object]
+def each_micro_batch(
+    stream: DataFrame, warehouse: Warehouse, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
+    """A writer whose progress is kept beside the tables it fills. A warehouse takes one stream.
+
+    After each micro-batch, what the stream wrote for releases that are now withdrawn is removed.
+    """
+
+    def handle_and_clean(rows: DataFrame, number: int) -> None:
+        with cleaning_up():
+            handle(rows, number)
+        warehouse.remove_withdrawn()
+
+    checkpoint = warehouse.root.child("_stream")
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_and_clean)
+
+
+def withdraw_old_releases(draft: Draft) -> None:
+    """Keep only the last few releases, and the one from which the draft's batch can be redone."""
+    oldest = draft.number + 1 - KEPT_RELEASES.get(draft.spark)
+    draft.withdraw_before(min(oldest, release_before_batch(draft) or oldest))
+
+
+def publish_each(stream: DataFrame, warehouse: Warehouse, write: Write) -> DataStreamWriter:
     """A writer that lets ``write`` fill a draft from each micro-batch, and publishes it.
 
     The micro-batch's number is published with its rows. If Spark runs it again after a stop, it is
@@ -31,15 +55,46 @@ def publish_each(
         if draft.notes.setdefault("stream", query) != query:
             raise RuntimeError(f"{warehouse.root.path} was filled under another checkpoint")
         if number > draft.notes.get("micro_batch", -1):
-            with cleaning_up():
-                write(draft, rows)
-            if (number + 1) % GATHER_EVERY.get(draft.spark) == 0:
-                for table in draft.tables:
-                    gather_small_folders(draft, table)
+            write(draft, rows)
+            tidy(draft)
+            withdraw_old_releases(draft)
             draft.notes["micro_batch"] = number
             draft.publish()
         else:
             # Stateful operators commit their state only when their rows are consumed.
             rows.write.format("noop").mode("append").save()
 
-    return checkpointed(stream, warehouse).foreachBatch(handle)
+    return each_micro_batch(stream, warehouse, handle)
+
+
+def publish_changes(
+    events: DataFrame, warehouse: Warehouse, spec: HistorySpec, write: Write, *columns: str
+) -> DataStreamWriter:
+    """``publish_each`` for the changes among events. Those without key or time are quarantined."""
+
+    def write_both(draft: Draft, rows: DataFrame) -> None:
+        with cached(rows):
+            changes, rejected = unpacked(rows)
+            concurrently(
+                draft.spark,
+                lambda: write(draft, changes),
+                lambda: draft.append(REJECTED_EVENTS, rejected),
+            )
+
+    return publish_each(packed(events, spec, *columns), warehouse, write_both)
+
+
+def packed(events: DataFrame, spec: HistorySpec, *columns: str) -> DataFrame:
+    """The relevant events as some ``columns`` of their changes; an unusable one also whole.
+
+    Spark cannot prune the columns of a micro-batch later, so they are chosen before.
+    """
+    whole = F.when(is_unusable(spec), F.struct(*events.columns, what_is_missing().alias("reason")))
+    flat = events.where(is_relevant(spec)).withColumns(change_fields(events, spec))
+    return flat.select(*(columns or spec.change_columns), whole.alias("rejected"))
+
+
+def unpacked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes and the unusable events among ``packed`` rows."""
+    is_change = F.isnull("rejected")
+    return rows.where(is_change).drop("rejected"), rows.where(~is_change).select("rejected.*")

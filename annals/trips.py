@@ -78,6 +78,19 @@ TABLES = {
         note=StringType(),
     ),
     "trip_lookups": schema_of(lookup_id=LongType(), trip_id=StringType(), as_of=TimestampNTZType()),
+    "correction_rules": schema_of(
+        rule_id=LongType(),
+        batch_id=LongType(),
+        pickup_zip=StringType(),
+        pickup_from=TimestampNTZType(),
+        pickup_to=TimestampNTZType(),
+        field_name=StringType(),
+        amount=DoubleType(),
+        ts_ms=LongType(),
+    ),
+    "erasure_requests": schema_of(
+        request_id=LongType(), trip_id=StringType(), requested_at=TimestampNTZType()
+    ),
 }
 
 

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame
 
 from annals.plans.fact import LIVE_FACT
 from annals.plans.gold import HISTORY
-from annals.plans.runs import ledger
+from annals.plans.ledger import LEDGER, ledger
 from annals.sources.warehouse import Release
 from annals.streaming.history import TIMELINE
 from annals.streaming.monitoring import SESSIONS, read_sessions
 
 
 def tables_of(release: Release) -> dict[str, DataFrame]:
-    """Every table by name. Those that are stored in parts are put together."""
-    tables = {name: release.read(name) for name in release.tables}
+    """Every table by name. Those that are stored in parts are put together; no part is shown."""
+    patched = [
+        (LIVE_FACT.table, LIVE_FACT.read),
+        (TIMELINE.table, TIMELINE.read),
+        (SESSIONS, read_sessions),
+    ]
+    parts = {*HISTORY.parts, *(table.patch for table, _ in patched)}
+    tables = {name: release.read(name) for name in release.tables.keys() - parts}
+    tables |= {table.name: read(release) for table, read in patched if table.name in tables}
     if HISTORY.exists(release):
         tables[HISTORY.name] = HISTORY.as_stored(release).read(release)
-    readers = {
-        LIVE_FACT.table.name: LIVE_FACT.read,
-        TIMELINE.table.name: TIMELINE.read,
-        SESSIONS.name: read_sessions,
-    }
-    tables |= {name: read(release) for name, read in readers.items() if name in release.tables}
-    return tables | {"ledger": ledger(release)}
+    return tables | {LEDGER: ledger(release)}
 
 
 def register_views(release: Release) -> None:

@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_at(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from annals.trips import IMAGE, SOURCE, TRACKED, table_path
+from annals.trips import IMAGE, NUMBERS, SOURCE, TRACKED, table_path
 from annals.trips_sql import KEYED_TRIPS
 from tests.support import EPOCH, run_sql, write_tables
 
@@ -167,6 +167,26 @@ class OddTables:
             for number in range(300)
         ]
 
+    def correction_rules(self):
+        bounds = [None, None, START, START + timedelta(minutes=90, microseconds=250_000)]
+        rows = [
+            {
+                "batch_id": self.pick(BATCHES),
+                "pickup_zip": self.pick([None, "900", self.pick(ZIPS), self.pick(ZIPS)]),
+                "pickup_from": self.pick(bounds),
+                "pickup_to": self.pick(bounds),
+                "field_name": self.pick([*NUMBERS * 4, "pickup_zip", None]),
+                "amount": self.pick([1.0, 1.0, -1.0, -1.0, 0.1, 0.0, None, math.nan, 1e6]),
+                "ts_ms": self.millis(),
+            }
+            for _ in range(60)
+        ]
+        return [{"rule_id": number, **row} for number, row in enumerate(rows + rows[:10])]
+
+    def erasure_requests(self):
+        keys = [None, "", "unknown", self.keys[-1], self.keys[-1], self.keys[-2], self.keys[7]]
+        return [{"request_id": number, "trip_id": key} for number, key in enumerate(keys)]
+
     def events(self):
         rows = [
             {
@@ -210,6 +230,8 @@ def write_odd_tables(folder, seed=1):
         trip_snapshots=odd.trip_snapshots(),
         trip_adjustments=odd.trip_adjustments(),
         trip_lookups=odd.trip_lookups(),
+        correction_rules=odd.correction_rules(),
+        erasure_requests=odd.erasure_requests(),
     )
     pq.write_table(pa.Table.from_pylist(odd.events()), table_path(data_dir, "events"))
     pq.write_table(pa.Table.from_pylist(odd.lineitem()), table_path(data_dir, "lineitem"))

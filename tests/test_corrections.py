@@ -1,66 +1,111 @@
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
 from annals.operators.quality import CHECKS
+from annals.plans import runs
 from annals.plans.bronze import BRONZE
 from annals.plans.capture import shifted_zip
-from annals.plans.corrections import Correction, correction_events, run_corrections
+from annals.plans.corrections import REJECTED_RULES, Correction, run_corrections, run_pending_rules
 from annals.plans.fact import load_fact
 from annals.plans.gold import HISTORY
-from annals.sources.batches import BatchOrderError
+from annals.sources.batches import BatchFeed, BatchOrderError, undo_last_batch
 from annals.sources.tables import small_table
-from annals.trips import IMAGE, SOURCE, TRACKED, ZIPS
-from tests.support import rows_of, trip
-
-MORNING, NOON, NIGHT = (datetime(2016, 2, 14, hour) for hour in (8, 12, 23))
-
+from annals.trips import SOURCE, TABLES, TRACKED
+from tests.support import at, event, fares_of, feed_of, history_of, rows_of, trip, version
 
-def add(picked_up, name, amount, ts_ms):
-    value = shifted_zip(F.col(name), F.lit(amount)) if name in ZIPS else F.col(name) + amount
-    return Correction(F.hour("tpep_pickup_datetime") == picked_up.hour, {name: value}, ts_ms)
 
-
-def test_three_batches_of_corrections_build_on_each_other(spark, warehouse):
-    rides = [
-        (MORNING, MORNING, 2.0, 10.0, 10001, 10002),
-        (NOON, NOON, 4.0, 20.0, 7002, 7003),
-        (NIGHT, NIGHT, 1.0, 5.0, 11201, 11202),
-    ]
+def test_batches_of_corrections_build_on_each_other(spark, warehouse):
+    rides = [(at(1), at(2), 2.0, 10.0, 7002, 7003), (at(3), at(4), 4.0, 50.0, 10001, 10002)]
+    rides += [(at(5), at(6), 1.0, fare, 11201, 11202) for fare in (0.0, None)]
     load_fact(warehouse, small_table(spark, [dict(zip(SOURCE.names, r)) for r in rides], SOURCE))
+    fare, next_zip = F.col("fare_amount"), shifted_zip(F.col("pickup_zip"), F.lit(1))
     batches = {
-        1: [add(MORNING, "fare_amount", 2.5, 100), add(NOON, "trip_distance", 0.8, 150)],
-        2: [add(MORNING, "trip_distance", 0.5, 200), add(NOON, "fare_amount", 1.0, 250)],
-        3: [add(MORNING, "pickup_zip", 1, 300), add(NOON, "dropoff_zip", 1, 350)],
+        # The dear trip meets both corrections, and gets the first.
+        1: [
+            Correction(fare > 20, {"fare_amount": F.lit(20)}, ts_ms=100),
+            Correction(fare > 0, {"pickup_zip": next_zip}, ts_ms=150),
+        ],
+        2: [Correction(fare > 0, {"fare_amount": fare + 1.75}, ts_ms=120)],
     }
-    for batch_id in (1, 2, 2, 3):
+    for batch_id in (1, 2, 2):
         report = run_corrections(warehouse, batch_id, batches[batch_id], enforce=CHECKS)
         assert (report.counts.history_rows, report.counts.current_rows) == (2 * batch_id, 2)
 
-    assert warehouse.latest().read(BRONZE).count() == 6
     assert rows_of(HISTORY.read(warehouse.latest()), "valid_from", "valid_to", *TRACKED) == [
-        (100, 200, 12.5, 2.0, "10001", "10002"),
-        (150, 250, 20.0, 4.8, "7002", "7003"),
-        (200, 300, 12.5, 2.5, "10001", "10002"),
-        (250, 350, 21.0, 4.8, "7002", "7003"),
-        (300, None, 12.5, 2.5, "10002", "10002"),
-        (350, None, 21.0, 4.8, "7002", "7004"),
+        (100, 120, 20.0, 4.0, "10001", "10002"),
+        (120, None, 21.75, 4.0, "10001", "10002"),
+        (150, 151, 10.0, 2.0, "7003", "7003"),
+        (151, None, 11.75, 2.0, "7003", "7003"),
     ]
     with pytest.raises(BatchOrderError):
-        run_corrections(warehouse, 2, batches[2])
+        run_corrections(warehouse, 1, batches[1])
+
 
+@pytest.mark.parametrize("number", [2, 1000])
+def test_corrections_and_feed_batches_never_displace_each_other(spark, warehouse, number):
+    events = [event(1, 10, trip("a", 1.0)), event(1, 10, trip("b", 2.0)), event(2, 30, trip("a", 9.0))]
+    feed, fare = BatchFeed(feed_of(spark, *events)), F.col("fare_amount")
+    runs.run_batch(warehouse, feed, 1)
+    run_corrections(warehouse, number, [Correction(fare > 0, {"fare_amount": fare + 0.25}, 20)])
+    assert list(feed.pending(warehouse)) == [2]
+    with pytest.raises(BatchOrderError, match="correction batch"):
+        runs.run_batch(warehouse, feed, 1)
+    for _ in range(2):
+        runs.run_batch(warehouse, feed, 2)
 
-def test_a_trip_gets_the_first_correction_that_applies(spark):
-    trips = [trip("dear", 50.0), trip("cheap", 5.0), trip("free", 0.0), trip("unknown", None)]
-    fare = F.col("fare_amount")
-    corrections = [
-        Correction(fare > 20, {"fare_amount": F.lit(20)}, ts_ms=1),
-        Correction(fare > 0, {"pickup_zip": F.lit(4702)}, ts_ms=2),
+    bronze = warehouse.latest().read(BRONZE)
+    landed = [*[("correction", number)] * 2, ("feed", 1), ("feed", 1), ("feed", 2)]
+    assert rows_of(bronze, "source", "batch_id") == landed
+    assert bronze.select("change_id").distinct().count() == 5
+    assert fares_of(HISTORY.read(warehouse.latest())) == [
+        ("a", 10, 20, 1.0, False),
+        ("a", 20, 30, 1.25, False),
+        ("a", 30, None, 9.0, True),
+        ("b", 10, 20, 2.0, False),
+        ("b", 20, None, 2.25, True),
     ]
-    events = correction_events(small_table(spark, trips, IMAGE), corrections, batch_id=1)
-    assert rows_of(events, "ts_ms", "before.fare_amount") == [(1, 50.0), (2, 5.0)]
-    assert rows_of(events, "after.trip_id", "after.fare_amount", "after.pickup_zip") == [
-        ("cheap", 5.0, "4702"),
-        ("dear", 20.0, None),
+
+
+def test_rules_add_up_by_area_and_period_and_can_be_undone(spark, warehouse):
+    def ride(name, zip_code, pickup, since=500, **values):
+        return version(name, 10.0, since, pickup_zip=zip_code, tpep_pickup_datetime=at(pickup), **values)
+
+    stored = history_of(
+        spark,
+        ride("at the start", "11371", 100),
+        ride("at the end", "11371", 200),
+        ride("elsewhere", "10001", 150),
+        ride("refunded", "7002", 150),
+        ride("untimed", "11371", None),
+        ride("changed since", None, 150, since=5000),
+        ride("still riding", None, 150, tpep_dropoff_datetime=at(7000)),
+    )
+    entries = [
+        ("11371", 100, 200, "fare_amount", 1.75, 900),
+        (None, None, None, "fare_amount", 0.1, 1000),
+        ("7002", None, 151, "fare_amount", -0.1, 900),
+        ("11371", 100, 200, "fare_amount", 1.75, 900),
+        ("11371", 200, 100, "fare_amount", 5.0, 9999),
+        (None, None, None, "Fare_Amount", 5.0, 9999),
+    ]
+    schema = TABLES["correction_rules"]
+    rules = [
+        dict(zip(schema.names, (number, 1, area, at(start), at(end), *rest)))
+        for number, (area, start, end, *rest) in enumerate(entries)
+    ]
+    runs.adopt_history(warehouse, stored)
+    for _ in range(2):
+        run_pending_rules(warehouse, small_table(spark, rules, schema), enforce=CHECKS)
+
+    assert rows_of(HISTORY.read_current(warehouse.latest()), "trip_id", "fare_amount", "valid_from") == [
+        ("at the end", 10.1, 1000),
+        ("at the start", 11.85, 1000),
+        ("changed since", 10.1, 5001),
+        ("elsewhere", 10.1, 1000),
+        ("refunded", 10.0, 500),
+        ("still riding", 10.1, 7001),
+        ("untimed", 10.1, 1000),
     ]
+    refused = [(3, "repeated"), (4, "empty_period"), (5, "unknown_field")]
+    assert rows_of(warehouse.latest().read(REJECTED_RULES), "rule_id", "reason") == refused
+    assert fares_of(HISTORY.read(undo_last_batch(warehouse))) == fares_of(stored)

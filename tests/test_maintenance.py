@@ -1,6 +1,6 @@
 """Jobs that rewrite or convert a history lose nothing, and quarantines account for every row."""
 
-from itertools import pairwise
+from itertools import chain
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -30,18 +30,20 @@ def repair(spark, tmp_path_factory, damaged):
     return draft.publish()
 
 
-def test_compaction_leaves_fewer_files_that_cover_successive_trips(spark, warehouse, sample_dir):
+def test_after_compaction_reads_by_trip_and_by_time_skip_most_files(spark, warehouse, sample_dir):
     history = read_history(spark, sample_dir)
-    fragmented = warehouse.save(gold.PLAIN_HISTORY, history.repartition(20))
-    with configured(spark, {settings.FILE_BYTES.name: 64 * 1024}):
+    fragmented = warehouse.save(gold.PLAIN_HISTORY, history.repartition(60))
+    with configured(spark, {settings.FILE_BYTES.name: 16 * 1024}):
         compacted = gold.compact_plain_history(warehouse)
 
-    assert 1 < file_count(compacted) < file_count(fragmented)
+    assert 16 < file_count(compacted) < file_count(fragmented)
     assert bag(compacted) == bag(history) == bag(fragmented)
     files = [pq.read_table(urlparse(file).path) for file in compacted.inputFiles()]
-    keys = sorted(filter(None, (file["trip_id"].drop_null().to_pylist() for file in files)))
-    assert all(in_file == sorted(in_file) for in_file in keys)
-    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(keys))
+    for column in ("trip_id", "valid_from"):
+        values = list(filter(None, (file[column].drop_null().to_pylist() for file in files)))
+        ranges = [(min(in_file), max(in_file)) for in_file in values]
+        opened = [sum(low <= value <= high for low, high in ranges) for value in chain(*values)]
+        assert max(opened) < len(files) / 2
 
 
 def test_repair_keeps_or_quarantines_every_row(damaged, repair):
@@ -92,14 +94,15 @@ def test_the_events_of_a_history_rebuild_it(spark):
 
 def test_screening_puts_each_event_whole_into_one_of_two_tables(spark, warehouse, odd_dir):
     draft, events = warehouse.draft(), read_feed(spark, odd_dir)
-    bronze.screen_events(draft, events)
+    bronze.screen_events(draft, events, bronze.rejection_reason())
     rejected = draft.read(bronze.REJECTED_EVENTS).where("reason IS NOT NULL").drop("reason")
-    assert_same_rows(draft.read(bronze.BRONZE).unionByName(rejected), events)
+    assert_same_rows(draft.read(bronze.BRONZE).unionByName(rejected).drop("source"), events)
 
 
 def test_each_adjustment_becomes_an_event_or_is_quarantined(spark, warehouse, odd_dir, damaged):
     draft, adjustments = warehouse.draft(), read_table(spark, odd_dir, "trip_adjustments")
     capture.capture_adjustments(draft, adjustments, damaged)
-    refused = adjustments.join(draft.read(bronze.BRONZE), "adjustment_id", "anti")
+    accepted = draft.read(bronze.BRONZE).selectExpr("change_id AS adjustment_id")
+    refused = adjustments.join(accepted, "adjustment_id", "anti")
     quarantined = draft.read(capture.REJECTED_ADJUSTMENTS).where("reason IS NOT NULL")
     assert_same_rows(quarantined.drop("reason"), refused)

@@ -5,17 +5,30 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from annals import settings
 from annals.operators.quality import CHECKS, QualityError
 from annals.plans import runs
 from annals.plans.bronze import BRONZE, land_batch
 from annals.plans.fact import FACT, LIVE_FACT, load_fact, upsert_batch
 from annals.plans.gold import HISTORY
+from annals.plans.ledger import ledger
 from annals.plans.silver import SILVER
+from annals.sources import batches
 from annals.sources.batches import BatchFeed, BatchOrderError, last_batch, undo_last_batch
 from annals.sources.tables import SchemaError
 from annals.sources.warehouse import Draft, Warehouse
 from annals.trips import read_table
-from tests.support import bag, event, fares_of, feed_of, history_of, rows_of, trip, version
+from tests.support import (
+    bag,
+    configured,
+    event,
+    fares_of,
+    feed_of,
+    history_of,
+    rows_of,
+    trip,
+    version,
+)
 
 FINAL_HISTORY = [
     ("a", 10, 20, 1.0, False),
@@ -56,7 +69,7 @@ def started(warehouse, template):
 
 def contents(release):
     tables = [release.read(BRONZE), release.read(SILVER), HISTORY.read(release)]
-    return [bag(table) for table in [*tables, runs.ledger(release)]]
+    return [bag(table) for table in [*tables, ledger(release)]]
 
 
 def test_running_the_latest_batch_again_changes_no_table(started, feed):
@@ -79,6 +92,23 @@ def test_a_feed_that_has_dropped_its_old_batches_resets_nothing(started, feed):
         runs.run_batch(started, BatchFeed(feed.rows.where("batch_id >= 5")), 5)
 
 
+def test_a_feed_of_any_length_is_gone_through_page_by_page(spark, monkeypatch):
+    monkeypatch.setattr(batches, "_IDS_PER_QUERY", 3)
+    endless = BatchFeed(spark.range(0, 1_000_000, 2).toDF("batch_id"))
+    assert list(endless.ids(after=999_986)) == list(range(999_988, 1_000_000, 2))
+    assert [endless.previous(batch_id) for batch_id in (0, 500_000)] == [None, 499_998]
+
+
+def test_a_long_run_gathers_its_files_and_its_ledger(spark, started, feed):
+    with configured(spark, {settings.GATHER_EVERY.name: 3}):
+        runs.run_pending(started, feed)
+    release = started.latest()
+    assert max(len(files.folders) for files in release.tables.values()) == 1
+    assert "ledger" not in release.notes
+    assert rows_of(ledger(release), "batch_id", "bronze_rows") == [(1, 2), (5, 3), (9, 5)]
+    assert fares_of(HISTORY.read(release)) == FINAL_HISTORY
+
+
 def test_batches_build_on_an_adopted_history(spark, warehouse, feed):
     twice_current = [version("a", 7.0, 2), version("a", 8.0, 4)]
     runs.adopt_history(warehouse, history_of(spark, *twice_current, version(None, 1.0, 4)))
@@ -90,7 +120,7 @@ def test_batches_build_on_an_adopted_history(spark, warehouse, feed):
         ("a", 10, None, 1.0, True),
         ("b", 10, None, 1.0, True),
     ]
-    assert rows_of(runs.ledger(warehouse.latest()), "inserted", "replaced") == [(1, 1)]
+    assert rows_of(ledger(warehouse.latest()), "inserted", "replaced") == [(1, 1)]
     with pytest.raises(BatchOrderError):
         runs.adopt_history(warehouse, history_of(spark, *twice_current))
 
@@ -140,12 +170,12 @@ def test_undone_batches_can_be_merged_again(started, feed):
         undo_last_batch(started)
     runs.run_pending(started, feed)
     assert fares_of(HISTORY.read(started.latest())) == FINAL_HISTORY
-    growth = rows_of(runs.ledger(started.latest()), "batch_id", "inserted", "replaced")
+    growth = rows_of(ledger(started.latest()), "batch_id", "inserted", "replaced")
     assert growth == [(1, 2, 0), (5, 0, 1), (9, 0, 1)]
 
 
 def test_landing_a_batch_again_replaces_only_it_unless_it_is_the_first(warehouse, feed):
-    for batch_id in feed.batch_ids:
+    for batch_id in feed.ids():
         land_batch(warehouse, feed, batch_id)
     resent = BatchFeed(feed.rows.withColumn("ts_ms", F.col("ts_ms") + 1))
     land_batch(warehouse, resent, 5)
