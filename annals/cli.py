@@ -6,20 +6,20 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame
 
 from annals.jobs import ParameterError, find_jobs, parse_parameters
 from annals.operators.quality import CHECKS, QualityError, require_rows
-from annals.plans import runs
+from annals.plans import corrections, erasure, intake, revenue, runs, upkeep
 from annals.plans.fact import load_fact
 from annals.session import build_session
 from annals.sources.batches import BatchFeed, BatchOrderError, undo_last_batch
 from annals.sources.tables import SchemaError, conform
 from annals.sources.warehouse import NotPublishedError, Warehouse
-from annals.streaming import history, ingest, monitoring
+from annals.streaming import gate, history, ingest, monitoring
 from annals.streaming.inbox import drain, read_inbox
-from annals.trips import SOURCE, TABLES, read_feed, read_history, read_table
+from annals.trips import SOURCE, TABLES, read_feed, read_history, read_messages, read_table
 from annals.views import register_views
 
 # The streaming jobs, each with the table whose rows it expects in its inbox.
@@ -27,6 +27,7 @@ STREAMS = {
     "messages-to-silver": (ingest.messages_to_silver, "change_messages"),
     "deduplicate": (ingest.deduplicate_events, "trip_changes"),
     "merge-batches": (history.merge_batches, "trip_changes"),
+    "gated-run": (gate.gate_batches, "trip_changes"),
     "timeline": (history.keep_timeline, "trip_changes"),
     "current-state": (history.keep_current_state, "trip_changes"),
     "hourly-quality": (monitoring.count_by_hour, "trip_changes"),
@@ -40,6 +41,7 @@ _REFUSALS = (
     NotPublishedError,
     ParameterError,
     AnalysisException,
+    StreamingQueryException,
 )
 
 _ARGUMENTS = {
@@ -53,6 +55,7 @@ _ARGUMENTS = {
         "default": runs.STRUCTURAL_CHECKS,
         "help": "also stop at events that change nothing",
     },
+    "--compact": {"action": "store_true", "help": "compact the history after each merge"},
     "--release": {"type": int, "help": "read this earlier release and not the latest"},
     "--out": {"help": "write the result as Parquet to this new folder, and do not show it"},
     "--out-table": {"help": "save the result as this new catalog table, and do not show it"},
@@ -66,6 +69,9 @@ _ARGUMENTS = {
         "help": "give one of the job's parameters a value, like time=2025-02-01",
     },
     "batch_id": {"type": int},
+    "cutoff": {"help": "a UTC date or time, like 2025-03-17"},
+    "column": {"help": "the name of a field of the events' images"},
+    "type": {"help": "a Spark SQL type, like double"},
     "statement": {"help": "Spark SQL over views like fact, bronze, silver, history and ledger"},
     "stream": {"choices": STREAMS},
     "job": {"choices": find_jobs(), "metavar": "NAME", "help": "a name that 'jobs' lists"},
@@ -98,11 +104,20 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load-fact", _load_fact, "--data", "--warehouse", "--source-table")
     add("adopt", _adopt, "--data", "--warehouse")
-    add("run-batch", _run_batch, "batch_id", "--data", "--warehouse", "--strict")
-    add("run-pending", _run_pending, "--data", "--warehouse", "--strict")
+    add("run-batch", _run_batch, "batch_id", "--data", "--warehouse", "--strict", "--compact")
+    add("run-pending", _run_pending, "--data", "--warehouse", "--strict", "--compact")
+    add("run-adjustments", _run_adjustments, "batch_id", "--data", "--warehouse", "--strict")
+    add("run-messages", _run_messages, "batch_id", "--data", "--warehouse", "--strict")
+    add("run-rules", _run_rules, "--data", "--warehouse")
     add("rebuild", _rebuild, "--data", "--warehouse", "--source-table", "--strict")
     add("undo", _undo, "--warehouse")
     add("compact", _compact, "--warehouse")
+    add("backfill", _backfill, "--warehouse")
+    add("archive", _archive, "cutoff", "--warehouse")
+    add("track", _track, "column", "type", "--warehouse")
+    add("start-revenue", _start_revenue, "--warehouse")
+    add("erase", _erase, "--data", "--warehouse")
+    add("left-behind", _left_behind, "--warehouse")
     add("sql", _sql, "statement", "--warehouse", "--release", "--out", "--out-table")
     add("stream", _stream, "stream", "--inbox", "--warehouse", "--every")
     add("job", _job, "job", "--data", "--set", "--out", "--out-table")
@@ -122,12 +137,30 @@ def _adopt(args: argparse.Namespace) -> None:
 
 def _run_batch(args: argparse.Namespace) -> None:
     """Take one batch through bronze, silver, history and the checks."""
-    runs.run_batch(_warehouse(args), _feed(args), args.batch_id, args.enforce)
+    runs.run_batch(_warehouse(args), _feed(args), args.batch_id, args.enforce, args.compact)
 
 
 def _run_pending(args: argparse.Namespace) -> None:
     """Run the batches that the warehouse lacks. This also resumes after a stop."""
-    runs.run_pending(_warehouse(args), _feed(args), args.enforce)
+    runs.run_pending(_warehouse(args), _feed(args), args.enforce, args.compact)
+
+
+def _run_adjustments(args: argparse.Namespace) -> None:
+    """Take the back-office adjustments through all layers, as one batch."""
+    adjustments = read_table(build_session(), args.data, "trip_adjustments")
+    intake.run_adjustments(_warehouse(args), adjustments, args.batch_id, args.enforce)
+
+
+def _run_messages(args: argparse.Namespace) -> None:
+    """Take the raw messages through all layers, as one batch."""
+    messages = read_messages(build_session(), args.data)
+    intake.run_messages(_warehouse(args), messages, args.batch_id, args.enforce)
+
+
+def _run_rules(args: argparse.Namespace) -> None:
+    """Apply the batches of correction rules that the warehouse lacks."""
+    rules = read_table(build_session(), args.data, "correction_rules")
+    corrections.run_pending_rules(_warehouse(args), rules)
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -145,6 +178,40 @@ def _compact(args: argparse.Namespace) -> None:
     runs.compact_history(_warehouse(args))
 
 
+def _backfill(args: argparse.Namespace) -> None:
+    """Splice the events that came too late for their merge into the history."""
+    upkeep.backfill_history(_warehouse(args))
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Move the versions that ended by a cutoff out of the history."""
+    upkeep.archive_history(_warehouse(args), args.cutoff)
+
+
+def _track(args: argparse.Namespace) -> None:
+    """Add a tracked column to all layers."""
+    upkeep.track_column(_warehouse(args), args.column, args.type)
+
+
+def _start_revenue(args: argparse.Namespace) -> None:
+    """Count revenue per pickup date and zip, and let every later batch refresh it."""
+    revenue.start_revenue(_warehouse(args))
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Remove the requested trips from every table for good, and withdraw all earlier releases."""
+    requests = read_table(build_session(), args.data, "erasure_requests")
+    for table, rows in erasure.erase_trips(_warehouse(args), requests).items():
+        print(f"{table} lost {rows} rows")
+    print("Their old files are no longer served, but exist until you delete what left-behind lists.")
+
+
+def _left_behind(args: argparse.Namespace) -> None:
+    """List the folders that only withdrawn releases used, and that can be deleted."""
+    for path in _warehouse(args).left_behind():
+        print(path)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Query the stored tables."""
     warehouse = _warehouse(args)

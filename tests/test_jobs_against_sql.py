@@ -12,6 +12,10 @@ from annals.plans import (
     bronze_sql,
     capture,
     capture_sql,
+    corrections,
+    corrections_sql,
+    erasure,
+    erasure_sql,
     fact,
     fact_sql,
     fare_models,
@@ -24,16 +28,31 @@ from annals.plans import (
     histories_sql,
     identity,
     identity_sql,
+    intake,
+    intake_sql,
     reports,
     reports_sql,
+    revenue,
+    revenue_sql,
     runs,
     runs_sql,
     serving,
     serving_sql,
     silver,
     silver_sql,
+    upkeep,
+    upkeep_sql,
+)
+from annals.streaming import (
+    gate,
+    gate_sql,
+    history,
+    history_sql,
+    ingest,
+    ingest_sql,
+    monitoring,
+    monitoring_sql,
 )
-from annals.streaming import history, history_sql, ingest, ingest_sql, monitoring, monitoring_sql
 from tests.support import AS_IF_LARGE, FOREIGN_ZONE, assert_matches_sql, configured
 
 STATEMENTS = {
@@ -105,9 +124,15 @@ STATEMENTS = {
     gold.history_retention: gold_sql.RETAINED_HISTORY,
     feed.feed_lateness: feed_sql.LATENESS,
     serving.history_version_keys: serving_sql.KEYED_VERSIONS,
+    corrections.bulk_corrections_run: corrections_sql.CORRECTED_HISTORY,
+    intake.all_sources_run: intake_sql.HISTORY_OF_ALL_SOURCES,
+    upkeep.history_upkeep_run: upkeep_sql.MAINTAINED_HISTORY,
+    gate.stream_gated_run: gate_sql.SCREENING_LEDGER,
+    erasure.history_erase_trips: erasure_sql.REMAINING_ROWS,
+    revenue.revenue_table_refresh: revenue_sql.REVENUE_BY_BATCH,
 }
 
-NEED_ROWS = (runs.full_run_all_batches, audits.lowest_key_trips)
+NEED_ROWS = (runs.full_run_all_batches, audits.lowest_key_trips, corrections.bulk_corrections_run)
 
 # The folders of input tables, and the settings under which each is read.
 SETTINGS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE | FOREIGN_ZONE, "empty_dir": {}}

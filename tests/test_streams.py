@@ -9,13 +9,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from annals import settings
+from annals.operators import merge
+from annals.operators.events import unusable
 from annals.operators.layout import file_count
+from annals.plans.bronze import BRONZE, REJECTED_EVENTS
 from annals.plans.gold import HISTORY_BY_BATCH
-from annals.sources.warehouse import Draft
-from annals.streaming import history, history_sql, inbox, ingest, ingest_sql, monitoring
+from annals.plans.ledger import SCREENING, ledger
+from annals.sources.batches import last_batch
+from annals.sources.warehouse import Draft, NotPublishedError
+from annals.streaming import gate, history, history_sql, inbox, ingest, ingest_sql, monitoring
+from annals.streaming.gate_sql import SCREENING_LEDGER
 from annals.streaming.monitoring_sql import EDIT_SESSIONS, HOURLY_QUALITY
-from annals.trips import TABLES, TRIP, table_path
-from tests.support import assert_matches_sql, configured
+from annals.trips import TABLES, TRIP, read_feed, table_path
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    event,
+    numbered,
+    rows_of,
+    trip,
+    write_tables,
+)
 
 IN_ANY_ORDER = {
     ingest.stream_messages_to_silver: ingest_sql.SILVER_MESSAGES,
@@ -77,21 +92,83 @@ def test_a_stream_gathers_its_small_files(spark, scattered_dir):
     assert_matches_sql(bronze, ingest_sql.DISTINCT_EVENTS, scattered_dir)
 
 
-def test_batches_may_arrive_together_in_pieces_or_again(spark, warehouse, tmp_path, odd_dir, stops):
+@pytest.mark.parametrize("tables", ["odd_dir", "scattered_dir"])
+def test_a_table_of_any_number_of_files_stops_and_resumes(spark, request, monkeypatch, tables):
+    drain, runs = inbox.drain, []
+    monkeypatch.setattr(inbox, "drain", lambda stream: runs.append(drain(stream)))
+    history.stream_current_state(spark, request.getfixturevalue(tables))
+    assert len(runs) == inbox.PARTS
+
+
+def test_a_stream_quarantines_what_it_cannot_use_and_keeps_few_states(spark, warehouse, odd_dir):
+    with configured(spark, {settings.KEPT_RELEASES.name: 2}):
+        events = history.read_relevant_events(spark, odd_dir)
+        release = inbox.play(events, "change_id", history.keep_timeline, warehouse, parts=4)
+    assert_same_rows(release.read(REJECTED_EVENTS), unusable(read_feed(spark, odd_dir), TRIP))
+    assert len(list(Path(warehouse.root.child("timeline")).iterdir())) == 2
+    assert not history.TIMELINE.read(warehouse.release(3)).isEmpty()
+    with pytest.raises(NotPublishedError, match="withdrawn"):
+        warehouse.release(2)
+
+
+@pytest.fixture
+def batches(odd_dir):
     feed = pq.read_table(table_path(odd_dir, "trip_changes"))
-    first, second, third, fourth = (
-        feed.filter(pc.field("batch_id") == batch_id)
-        for batch_id in sorted(feed["batch_id"].unique().to_pylist())
-    )
-    folder, names = tmp_path / "inbox", count()
-    folder.mkdir()
-    events = inbox.read_inbox(spark, str(folder), TABLES["trip_changes"])
-    writer = history.merge_batches(events, warehouse)
-    for delivery in ([first, second, third[::2]], [third[1::2], second], [fourth, third]):
-        for piece in delivery:
-            pq.write_table(piece, folder / f"{next(names)}.parquet")
-        inbox.drain(writer)
-
-    stored = HISTORY_BY_BATCH.read(warehouse.latest()).select(*TRIP.history_columns, "batch_id")
+    ids = sorted(feed["batch_id"].unique().to_pylist())
+    return [feed.filter(pc.field("batch_id") == batch_id) for batch_id in ids]
+
+
+@pytest.fixture
+def deliver(spark, warehouse, tmp_path):
+    def to_job(job, *deliveries):
+        folder, names = tmp_path / "inbox", count()
+        folder.mkdir()
+        writer = job(inbox.read_inbox(spark, str(folder), TABLES["trip_changes"]), warehouse)
+        for delivery in deliveries:
+            for piece in delivery:
+                pq.write_table(piece, folder / f"{next(names)}.parquet")
+            inbox.drain(writer)
+        return warehouse.latest()
+
+    return to_job
+
+
+def test_batches_may_arrive_together_in_pieces_or_again(spark, odd_dir, batches, deliver, stops):
+    first, second, third, fourth = batches
+    deliveries = [first, second, third[::2]], [third[1::2], second], [fourth, third]
+    release = deliver(history.merge_batches, *deliveries)
+
+    stored = HISTORY_BY_BATCH.read(release).select(*TRIP.history_columns, "batch_id")
     assert_matches_sql(stored, history_sql.HISTORY_BY_BATCH, odd_dir)
+    refused = unusable(read_feed(spark, odd_dir), TRIP).dropDuplicates(["change_id"])
+    assert_same_rows(release.read(REJECTED_EVENTS), refused)
+    assert release.read(history.NEWEST_CHANGES).groupBy("trip_id").count().where("count > 1").isEmpty()
+    assert len(stops) == 2
+
+
+def test_a_faulty_merge_is_not_published(warehouse, batches, deliver, monkeypatch):
+    sound = merge.apply_merge
+    monkeypatch.setattr(merge, "apply_merge", lambda *given: sound(*given).union(sound(*given)))
+    with pytest.raises(StreamingQueryException, match="single_current"):
+        deliver(history.merge_batches, batches[:1])
+    assert last_batch(warehouse.latest()) is None
+
+
+def test_the_gated_stream_accounts_for_every_event(spark, odd_dir, batches, deliver, stops):
+    first, second, third, fourth = batches
+    straggler = second[:1].set_column(0, "change_id", [[99_999]])
+    release = deliver(gate.gate_batches, [first, second], [third, first, straggler], [fourth, straggler])
+
+    entries = ledger(release).select("batch_id", *SCREENING, "history_rows", "current_rows")
+    assert_matches_sql(entries, SCREENING_LEDGER, odd_dir)
+    stored = release.read(BRONZE).unionByName(release.read(REJECTED_EVENTS), True)
+    assert rows_of(stored.where("change_id = 99999"), "reason") == [("batch_closed",)]
+    assert_same_rows(stored.where("change_id < 99999").drop("source", "reason"), read_feed(spark, odd_dir))
     assert len(stops) == 2
+
+
+def test_a_failed_check_is_named_and_stops_the_gated_stream(spark, tmp_path, caplog):
+    events = [event(1, 10, trip("a")), event(2, 20, trip("b")), event(2, 20, trip("c"))]
+    data_dir = write_tables(tmp_path, trip_changes=numbered(events))
+    assert gate.stream_gated_run(spark, data_dir).isEmpty()
+    assert "batch 1: minimum_rows" in caplog.text
