@@ -52,10 +52,11 @@ def deduplicate_events(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
     columns = {BRONZE: BRONZE_COLUMNS, SEEN_EVENTS: ["fingerprint", "event_day"]}
 
     def write(draft: Draft, rows: DataFrame) -> None:
-        with cached(first_per_key(rows, ["fingerprint"], ["change_id"])) as new:
+        with cached(rows):
+            new = first_per_key(rows, ["fingerprint"], ["change_id"])
             if SEEN_EVENTS in draft.tables:
-                seen = draft.read(SEEN_EVENTS).where(_same_days(new))
-                new = new.join(maybe_among(seen, new, ["fingerprint"]), "fingerprint", "anti")
+                seen = draft.read(SEEN_EVENTS).where(_same_days(rows))
+                new = new.join(maybe_among(seen, rows, ["fingerprint"]), "fingerprint", "anti")
             draft.append_shared(BRONZE, new.sortWithinPartitions("event_day"), columns)
 
     marks = {
