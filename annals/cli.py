@@ -203,7 +203,7 @@ def _erase(args: argparse.Namespace) -> None:
     requests = read_table(build_session(), args.data, "erasure_requests")
     for table, rows in erasure.erase_trips(_warehouse(args), requests).items():
         print(f"{table} lost {rows} rows")
-    print("Their old files are no longer served, but exist until you delete what left-behind lists.")
+    print("The old files are no longer served. Delete what left-behind lists to be rid of them.")
 
 
 def _left_behind(args: argparse.Namespace) -> None:

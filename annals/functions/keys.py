@@ -35,8 +35,8 @@ def as_text(value: Column) -> Column:
     text = value.cast("string")
     number = text.try_cast("double")
     forms = [F.format_string(f"%.{digits}e", number) for digits in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in forms), text)
-    trimmed = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
+    exact = [F.when(form.try_cast("double") == number, form) for form in forms]
+    trimmed = F.regexp_replace(F.coalesce(*exact, text), r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
     return F.when((F.typeof(value) == "double") & text.contains("E"), trimmed).otherwise(text)
 
 

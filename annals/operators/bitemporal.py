@@ -164,7 +164,8 @@ def _joined(versions: Iterable[Change]) -> list[Change]:
     """Adjoining ranges in which a version has the same end, as one."""
     joined, identity = [], attrgetter("row", "part", "opens", "ended_by")
     for version in sorted(versions, key=attrgetter("row", "part", "since")):
-        if joined and joined[-1].until == version.since and identity(joined[-1]) == identity(version):
+        adjoins = joined and joined[-1].until == version.since
+        if adjoins and identity(joined[-1]) == identity(version):
             joined[-1] = joined[-1]._replace(until=version.until)
         else:
             joined.append(version)

@@ -165,7 +165,7 @@ class HistoryTable:
 
 
 def move_closed(draft: Draft, history: DataFrame, cutoff: Column, rest: str, archive: str) -> None:
-    """Add the versions closed by ``cutoff`` to table ``archive``, and make the others table ``rest``."""
+    """Add the versions closed by ``cutoff`` to table ``archive``; the others become ``rest``."""
     is_over = ~F.col("is_current") & (F.col("valid_to") <= cutoff)
     routed = history.withColumn("output", F.when(is_over, archive).otherwise(rest))
     written = draft.split(rest, routed, "output", dict.fromkeys([rest, archive], history.columns))

@@ -25,11 +25,12 @@ def cluster(rows: DataFrame, key: Sequence[str], time: str, files: int) -> DataF
     partitions by time, and rows equal in that too by the partition they came from.
     """
     order = [_era(rows, time, round(math.sqrt(files))), *key, time]
-    return rows.repartitionByRange(files, *order, F.spark_partition_id()).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(files, *order, F.spark_partition_id())
+    return ranges.sortWithinPartitions(*order)
 
 
 def compact(draft: Draft, table: KeyedTable, time: str) -> None:
-    """Rewrite a table clustered and with any patch folded in, and check that it has no more files."""
+    """Rewrite a table clustered, with any patch folded in, and check that it has no more files."""
     rows = table.read(draft)
     if before := file_count(rows):
         size = sum(draft.size(part) for part in {table.name, table.patch} & draft.tables.keys())
@@ -40,7 +41,8 @@ def compact(draft: Draft, table: KeyedTable, time: str) -> None:
 
 def tidy(draft: Draft) -> None:
     """Count one more batch, and after every so many gather the small folders of all tables."""
-    draft.notes["ungathered"] = (draft.notes.get("ungathered", 0) + 1) % GATHER_EVERY.get(draft.spark)
+    waiting = draft.notes.get("ungathered", 0) + 1
+    draft.notes["ungathered"] = waiting % GATHER_EVERY.get(draft.spark)
     if draft.notes["ungathered"] == 0:
         for table in draft.tables:
             gather_small_folders(draft, table)

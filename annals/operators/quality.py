@@ -76,7 +76,7 @@ def offending_rows(silver: DataFrame, history: DataFrame, key: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class Passed:
-    """The size of a history when it last passed the gate, and the test for a version added since."""
+    """A history's size when it last passed the gate, and the test for a version added since."""
 
     history_rows: int
     current_rows: int

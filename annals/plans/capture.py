@@ -16,17 +16,7 @@ from annals.plans.bronze import ADJUSTMENT, BRONZE, BRONZE_COLUMNS, origin, stor
 from annals.plans.fact import read_distinct_trips
 from annals.sources.batches import Batch
 from annals.sources.warehouse import Draft, Warehouse
-from annals.trips import (
-    EVENT,
-    IMAGE,
-    TIMES,
-    TRACKED,
-    TRIP,
-    TRIP_EXTRACT,
-    ZIPS,
-    read_history,
-    read_table,
-)
+from annals.trips import IMAGE, TIMES, TRACKED, TRIP, TRIP_EXTRACT, ZIPS, read_history, read_table
 
 REJECTED_ADJUSTMENTS = "rejected_adjustments"
 DERIVED_EVENTS = "derived_events"

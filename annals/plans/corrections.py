@@ -95,15 +95,17 @@ def run_rules(
 ) -> Report:
     """Apply one batch of a table of rules, each of which adds to the trips of an area and a period.
 
-    All rules that cover a trip add up to one update, rounded to six decimals. The batch takes effect
-    with its latest rule, but for no trip before its ride has ended or its last change has happened.
+    All rules that cover a trip add up to one update, rounded to six decimals. The batch takes
+    effect with its latest rule, but for each trip only after its ride and its last change.
     Unsound rules are quarantined, and so is a rule that repeats one with a lower id.
     """
     draft = rules.begin(warehouse, batch_id)
     entered = rules.rows.where(F.col("batch_id") == batch_id).withColumn("reason", _rule_fault())
     content = [name for name in entered.columns if name != "rule_id"]
-    sound = store(first_per_key(entered.where("reason IS NULL"), content, ["rule_id"]), "rules").rows
-    draft.append(REJECTED_RULES, entered.join(sound, "rule_id", "anti").fillna({"reason": "repeated"}))
+    once = first_per_key(entered.where("reason IS NULL"), content, ["rule_id"])
+    sound = store(once, "rules").rows
+    refused = entered.join(sound, "rule_id", "anti").fillna({"reason": "repeated"})
+    draft.append(REJECTED_RULES, refused)
 
     trips = store(present_trips(draft), "trips").rows
     covered = Lookup(rule_totals(trips, sound), ["trip_id"]).join_to(trips)
@@ -133,14 +135,18 @@ def rule_totals(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """
     start, end, pickup = map(F.col, ("pickup_from", "pickup_to", "tpep_pickup_datetime"))
     ever, own_zip = F.lit(FIRST_MS), F.concat(F.lit("zip "), "pickup_zip")
-    edges = F.stack(
-        F.lit(3),
-        *(F.lit(True), F.coalesce(to_epoch_seconds(start), ever).cast("decimal(26,6)"), F.lit(1)),
-        *(F.lit(True), to_epoch_seconds(end).cast("decimal(26,6)"), F.lit(-1)),
+
+    def edge(timed: bool, place: Column, sign: int) -> Column:
+        fields = {"timed": F.lit(timed), "place": place.cast("decimal(26,6)"), "sign": F.lit(sign)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    edges = F.array(
+        edge(True, F.coalesce(to_epoch_seconds(start), ever), 1),
+        edge(True, to_epoch_seconds(end), -1),
         # Only a rule without bounds covers the trips that have no pickup time.
-        *(F.lit(False), F.when(start.isNull() & end.isNull(), ever).cast("decimal(26,6)"), F.lit(1)),
+        edge(False, F.when(start.isNull() & end.isNull(), ever), 1),
     )
-    steps = rules.select("*", edges.alias("timed", "place", "sign")).where("place IS NOT NULL")
+    steps = rules.select("*", F.inline(edges)).where("place IS NOT NULL")
     steps = steps.select(
         F.coalesce(own_zip, F.lit("any")).alias("area"),
         "timed",
@@ -200,7 +206,8 @@ def _apply(
     """Finish a batch with one update for each trip that it really changes."""
     batch, tracked = newest_batch(draft), live_history(draft).spec.tracked
     # The merge would pass over an event that is not newer than all that its trip has seen.
-    events = update_events(trips, stored_image(draft), changed, F.greatest(ts_ms, F.col("seen_ms") + 1))
+    effective = F.greatest(ts_ms, F.col("seen_ms") + 1)
+    events = update_events(trips, stored_image(draft), changed, effective)
     own_id = F.xxhash64(F.lit(batch.source), F.lit(batch.batch_id).cast("long"), "after.trip_id")
     events = events.where(~changes_nothing(tracked)).withColumn("change_id", own_id)
     return finish_batch(draft, write_bronze(draft, events, batch), enforce)

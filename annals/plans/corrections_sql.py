@@ -4,7 +4,7 @@ from annals.plans.gold_sql import REPAIRED_HISTORY
 from annals.trips_sql import KEYED_TRIPS, SOURCE, TIMES, TRIP, ZIPS_AS_TEXT, each, millis
 
 _NUMBERS = "fare_amount, trip_distance"
-_ADDED = "coalesce(sum(amount::DECIMAL(24, 12)) FILTER (field_name = '{0}'), 0)::DOUBLE AS added_{0}"
+_ADDED = "sum(if(field_name = '{0}', amount, 0)::DECIMAL(24, 12))::DOUBLE AS added_{0}"
 _CORRECTED = "if(added_{0} = 0, {0}, round({0} + added_{0}, 6))"
 _CHANGES = each(_NUMBERS, f"{_CORRECTED} IS DISTINCT FROM {{0}}", " OR ")
 

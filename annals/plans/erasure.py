@@ -36,8 +36,9 @@ def linked_keys(release: Release, requests: DataFrame) -> DataFrame:
     if REJECTED_EVENTS in release.tables:
         events = events.unionByName(release.read(REJECTED_EVENTS), allowMissingColumns=True)
     groups = identity_groups(events)
-    wanted = Lookup(groups.join(asked, "trip_id", "semi").select("group_id").distinct(), ["group_id"])
-    return wanted.join_to(groups, "semi").select("trip_id").union(asked).distinct()
+    wanted = groups.join(asked, "trip_id", "semi").select("group_id").distinct()
+    linked = Lookup(wanted, ["group_id"]).join_to(groups, "semi")
+    return linked.select("trip_id").union(asked).distinct()
 
 
 def erase_trips(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
@@ -67,7 +68,7 @@ def erase_trips(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
 
 
 def history_erase_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase the requested trips from fact, bronze, silver and history; return what remains of each."""
+    """Erase the requested trips from fact, bronze, silver and history; return what remains."""
     warehouse, feed = Warehouse.scratch(spark, "erasure"), read_feed(spark, data_dir)
     layers = {
         FACT: read_keyed_trips(spark, data_dir),

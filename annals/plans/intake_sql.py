@@ -2,7 +2,16 @@
 
 from annals.plans.bronze_sql import PARSED_MESSAGES
 from annals.plans.capture_sql import ADJUSTMENT_EVENTS
-from annals.trips_sql import HISTORY, TIMES, TRACKED, TRIP, UPSERTS, batchwise_versions, each, newest
+from annals.trips_sql import (
+    HISTORY,
+    TIMES,
+    TRACKED,
+    TRIP,
+    UPSERTS,
+    batchwise_versions,
+    each,
+    newest,
+)
 
 _FIRST = "(SELECT min(batch_id) FROM trip_changes)"
 

@@ -64,7 +64,8 @@ def enter_batch(draft: Draft, counts: Counts, **screening: int) -> None:
 
 def recount(draft: Draft) -> None:
     """Count the layers anew, after something other than a batch has changed them."""
-    layers = {f"{name}_rows": draft.read(name).count() for name in {BRONZE, SILVER} & {*draft.tables}}
+    present = {BRONZE, SILVER} & draft.tables.keys()
+    layers = {f"{name}_rows": draft.read(name).count() for name in present}
     if HISTORY.exists(draft):
         totals = "count(*) AS history_rows", "count_if(is_current) AS current_rows"
         layers |= HISTORY.read(draft).selectExpr(*totals).first().asDict()

@@ -59,7 +59,8 @@ def revenue_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         draft = feed.begin(warehouse, batch_id)
         with feed.reading(batch_id) as events:
             written = merge_events(draft, events, table)
-        refresh_revenue(draft, written.where((F.col("batch_id") == batch_id) | ~F.col("is_current")))
+        is_new = F.col("batch_id") == batch_id
+        refresh_revenue(draft, written.where(is_new | ~F.col("is_current")))
         draft.publish()
     log = warehouse.latest().read(REVENUE_LOG).drop("source")
     return log.withColumn("total_fare", F.round("total_fare", 6).cast("double"))
@@ -86,4 +87,5 @@ def _totals(rows: DataFrame) -> DataFrame:
 
 def _logged(draft: Draft, totals: DataFrame) -> DataFrame:
     source, batch_id = newest_batch(draft)
-    return totals.select(F.lit(source).alias("source"), F.lit(batch_id).cast("long").alias("batch_id"), "*")
+    batch = F.lit(source).alias("source"), F.lit(batch_id).cast("long").alias("batch_id")
+    return totals.select(*batch, "*")

@@ -106,7 +106,11 @@ def run_batch(
 
 
 def finish_batch(
-    draft: Draft, bronze: DataFrame, enforce: Collection[str], compact: bool = False, **screening: int
+    draft: Draft,
+    bronze: DataFrame,
+    enforce: Collection[str],
+    compact: bool = False,
+    **screening: int,
 ) -> Report:
     """Take a draft's new bronze events on to silver and history, check them, and publish.
 
@@ -124,7 +128,8 @@ def finish_batch(
 
     is_new = (F.col("source") == batch.source) & (F.col("batch_id") == batch.batch_id)
     passed = Passed(sizes(draft)["history_rows"], sizes(draft)["current_rows"], is_new)
-    report = run_checks(Layers(bronze, silver, written, passed), TRIP.tracking(*added), batch.batch_id)
+    layers = Layers(bronze, silver, written, passed)
+    report = run_checks(layers, TRIP.tracking(*added), batch.batch_id)
     report.enforce(enforce)
     for check, violations in report.violations.items():
         if violations:

@@ -72,7 +72,8 @@ class BatchFeed:
         if batch_id not in self._previous:
             number = F.col("batch_id")
             so_far = self.rows.where(number <= batch_id)
-            last, before = so_far.agg(F.max(number), F.max(F.nullif(number, F.lit(batch_id)))).first()
+            earlier = F.when(number < batch_id, number)
+            last, before = so_far.agg(F.max(number), F.max(earlier)).first()
             if last != batch_id:
                 raise BatchOrderError(f"there is no {Batch(self.source, batch_id)}")
             self._previous[batch_id] = before

@@ -142,11 +142,14 @@ class Draft(Release):
         written = self.split(label, rows, by, columns)
         return {table: self.append(table, files) for table, files in written.items()}
 
-    def append_shared(self, label: str, rows: DataFrame, columns: Mapping[str, Sequence[str]]) -> None:
+    def append_shared(
+        self, label: str, rows: DataFrame, columns: Mapping[str, Sequence[str]]
+    ) -> None:
         """Write rows once, and append to each of several tables its ``columns`` of them."""
         written = self._write(label, rows, {})
         for table, names in columns.items():
-            self.append(table, Files(StructType([written.schema[n] for n in names]), written.folders))
+            schema = StructType([written.schema[name] for name in names])
+            self.append(table, Files(schema, written.folders))
 
     def withdraw_before(self, number: int) -> None:
         """Once this draft is published, no release before ``number`` can be read or restored."""
@@ -226,11 +229,12 @@ class Warehouse:
         """
         latest = self.latest()
         if latest.oldest > 1:
-            for folder in self._made.keys() - self._folders(range(latest.oldest, latest.number + 1)):
+            served = self._folders(range(latest.oldest, latest.number + 1))
+            for folder in self._made.keys() - served:
                 self._made.pop(folder)()
 
     def left_behind(self) -> list[str]:
-        """The paths that only withdrawn releases name and that still exist, to be deleted by hand."""
+        """The existing paths that only withdrawn releases name, to be deleted by hand."""
         latest = self.latest()
         served = self._folders(range(latest.oldest, latest.number + 1))
         unused = sorted(self._folders(range(1, latest.oldest)) - served)

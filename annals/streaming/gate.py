@@ -1,4 +1,4 @@
-"""The change stream through all layers and all checks, with a ledger that accounts for each event."""
+"""The change stream through all layers and checks, with a ledger that accounts for each event."""
 
 import logging
 from collections.abc import Callable
@@ -53,7 +53,7 @@ def gate_batches(
 
 
 def stream_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed through quarantine, merge and checks; return the ledger of what was published."""
+    """Stream the feed through quarantine, merge and checks, and return the final ledger."""
     warehouse, failures = Warehouse.scratch(spark, "gated-stream"), []
     job = partial(gate_batches, report=failures.append)
     try:

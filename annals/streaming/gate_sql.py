@@ -2,7 +2,8 @@
 
 from annals.trips_sql import NO_CHANGE, UPSERTS, batchwise_versions, each
 
-_COUNTS = each("no_change, filtered, unusable, accepted", "count(*) FILTER (fate = '{0}') AS {0}_rows")
+_FATES = "no_change, filtered, unusable, accepted"
+_COUNTS = each(_FATES, "count(*) FILTER (fate = '{0}') AS {0}_rows")
 
 SCREENING_LEDGER = f"""
 WITH versions AS ({batchwise_versions(f"{UPSERTS} AND NOT {NO_CHANGE}")}),

@@ -49,7 +49,7 @@ def merge_batches(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         # Each use of a micro-batch would otherwise read all of it from the source.
         with cached(rows):
             for batch_id in BatchFeed(rows).ids():
-                _merge_batch(warehouse, batch_id, *unpacked(rows.where(F.col("batch_id") == batch_id)))
+                _merge_batch(warehouse, batch_id, rows.where(F.col("batch_id") == batch_id))
 
     create_history(warehouse, HISTORY_BY_BATCH)
     return each_micro_batch(packed(events, HISTORY_BY_BATCH.spec), warehouse, handle)
@@ -91,7 +91,8 @@ def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return LIVE_FACT.read(release).select(*TRIP.columns, "change_id", updated_at)
 
 
-def _merge_batch(warehouse: Warehouse, batch_id: int, changes: DataFrame, rejected: DataFrame) -> None:
+def _merge_batch(warehouse: Warehouse, batch_id: int, rows: DataFrame) -> None:
+    changes, rejected = unpacked(rows)
     table, latest = HISTORY_BY_BATCH, warehouse.latest()
     done, rejected = last_batch(latest), top_per_key(rejected, ["change_id"])
     is_redone = done is not None and batch_id <= done

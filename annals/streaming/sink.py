@@ -32,8 +32,8 @@ def each_micro_batch(
             handle(rows, number)
         warehouse.remove_withdrawn()
 
-    checkpoint = warehouse.root.child("_stream")
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_and_clean)
+    writer = stream.writeStream.option("checkpointLocation", warehouse.root.child("_stream"))
+    return writer.foreachBatch(handle_and_clean)
 
 
 def withdraw_old_releases(draft: Draft) -> None:

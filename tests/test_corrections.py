@@ -43,7 +43,8 @@ def test_batches_of_corrections_build_on_each_other(spark, warehouse):
 
 @pytest.mark.parametrize("number", [2, 1000])
 def test_corrections_and_feed_batches_never_displace_each_other(spark, warehouse, number):
-    events = [event(1, 10, trip("a", 1.0)), event(1, 10, trip("b", 2.0)), event(2, 30, trip("a", 9.0))]
+    events = [event(1, 10, trip("a", 1.0)), event(1, 10, trip("b", 2.0))]
+    events.append(event(2, 30, trip("a", 9.0)))
     feed, fare = BatchFeed(feed_of(spark, *events)), F.col("fare_amount")
     runs.run_batch(warehouse, feed, 1)
     run_corrections(warehouse, number, [Correction(fare > 0, {"fare_amount": fare + 0.25}, 20)])
@@ -68,7 +69,8 @@ def test_corrections_and_feed_batches_never_displace_each_other(spark, warehouse
 
 def test_rules_add_up_by_area_and_period_and_can_be_undone(spark, warehouse):
     def ride(name, zip_code, pickup, since=500, **values):
-        return version(name, 10.0, since, pickup_zip=zip_code, tpep_pickup_datetime=at(pickup), **values)
+        values |= {"pickup_zip": zip_code, "tpep_pickup_datetime": at(pickup)}
+        return version(name, 10.0, since, **values)
 
     stored = history_of(
         spark,
@@ -97,7 +99,8 @@ def test_rules_add_up_by_area_and_period_and_can_be_undone(spark, warehouse):
     for _ in range(2):
         run_pending_rules(warehouse, small_table(spark, rules, schema), enforce=CHECKS)
 
-    assert rows_of(HISTORY.read_current(warehouse.latest()), "trip_id", "fare_amount", "valid_from") == [
+    current = HISTORY.read_current(warehouse.latest())
+    assert rows_of(current, "trip_id", "fare_amount", "valid_from") == [
         ("at the end", 10.1, 1000),
         ("at the start", 11.85, 1000),
         ("changed since", 10.1, 5001),

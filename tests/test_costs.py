@@ -35,7 +35,8 @@ def recording(spark):
         values = dict(value.split(" -> ", 1) for value in values if value)
         for node in as_java(store.planGraph(number).allNodes()):
             if node.name().startswith(("Scan", "Exchange")):
-                found = {m.name(): values.get(str(m.accumulatorId())) for m in as_java(node.metrics())}
+                metrics = as_java(node.metrics())
+                found = {m.name(): values.get(str(m.accumulatorId())) for m in metrics}
                 nodes.append((node.name(), node.desc(), found))
 
 
@@ -82,7 +83,8 @@ def test_a_batch_of_one_event_shuffles_no_other_trip(spark, warehouse, loaded):
 @pytest.mark.parametrize("part", [HISTORY.settled, HISTORY.heads.name])
 def test_a_planted_second_current_row_stops_the_run(warehouse, loaded, part):
     draft = warehouse.draft()
-    rows = runs.live_history(draft).read_current(draft) if part == HISTORY.settled else draft.read(part)
+    current = runs.live_history(draft).read_current(draft)
+    rows = current if part == HISTORY.settled else draft.read(part)
     draft.append(part, rows.where("trip_id = '7'"))
     draft.publish()
     with pytest.raises(QualityError, match="single_current"):

@@ -142,7 +142,8 @@ def test_batches_may_arrive_together_in_pieces_or_again(spark, odd_dir, batches,
     assert_matches_sql(stored, history_sql.HISTORY_BY_BATCH, odd_dir)
     refused = unusable(read_feed(spark, odd_dir), TRIP).dropDuplicates(["change_id"])
     assert_same_rows(release.read(REJECTED_EVENTS), refused)
-    assert release.read(history.NEWEST_CHANGES).groupBy("trip_id").count().where("count > 1").isEmpty()
+    remembered = release.read(history.NEWEST_CHANGES).groupBy("trip_id").count()
+    assert remembered.where("count > 1").isEmpty()
     assert len(stops) == 2
 
 
@@ -157,13 +158,15 @@ def test_a_faulty_merge_is_not_published(warehouse, batches, deliver, monkeypatc
 def test_the_gated_stream_accounts_for_every_event(spark, odd_dir, batches, deliver, stops):
     first, second, third, fourth = batches
     straggler = second[:1].set_column(0, "change_id", [[99_999]])
-    release = deliver(gate.gate_batches, [first, second], [third, first, straggler], [fourth, straggler])
+    deliveries = [first, second], [third, first, straggler], [fourth, straggler]
+    release = deliver(gate.gate_batches, *deliveries)
 
     entries = ledger(release).select("batch_id", *SCREENING, "history_rows", "current_rows")
     assert_matches_sql(entries, SCREENING_LEDGER, odd_dir)
     stored = release.read(BRONZE).unionByName(release.read(REJECTED_EVENTS), True)
     assert rows_of(stored.where("change_id = 99999"), "reason") == [("batch_closed",)]
-    assert_same_rows(stored.where("change_id < 99999").drop("source", "reason"), read_feed(spark, odd_dir))
+    in_time = stored.where("change_id < 99999").drop("source", "reason")
+    assert_same_rows(in_time, read_feed(spark, odd_dir))
     assert len(stops) == 2
 
 

@@ -24,7 +24,8 @@ def table_of(spark, name, *rows):
 
 
 def test_batches_go_on_after_backfill_archiving_and_a_new_column(spark, warehouse):
-    events = [(1, 10, "a", 1.0), (1, 10, "b", 1.0), (2, 40, "a", 4.0), (3, 20, "a", 2.0), (4, 50, "a", 4.0)]
+    events = [(1, 10, "a", 1.0), (1, 10, "b", 1.0), (2, 40, "a", 4.0)]
+    events += [(3, 20, "a", 2.0), (4, 50, "a", 4.0)]
     rows = feed_of(spark, *(event(batch, time, trip(*image)) for batch, time, *image in events))
     runs.run_pending(warehouse, BatchFeed(rows.where("batch_id < 4")))
     upkeep.backfill_history(warehouse)
@@ -37,14 +38,15 @@ def test_batches_go_on_after_backfill_archiving_and_a_new_column(spark, warehous
 
     tipped = rows.withColumns({side: F.col(side).withField("tip", F.lit(0.5)) for side in IMAGES})
     runs.run_batch(warehouse, BatchFeed(tipped), 4, compact=True)
-    entry = {"adjustment_id": 1, "trip_id": "a", "field_name": "fare_amount", "amount": 1.0, "ts_ms": 50}
+    entry = dict(adjustment_id=1, trip_id="a", field_name="fare_amount", amount=1.0, ts_ms=50)
     intake.run_adjustments(warehouse, table_of(spark, "trip_adjustments", entry), 1)
     derived = feed_of(spark, event(0, 60, trip("b", 7.0))).drop("change_id", "batch_id")
     intake.run_events(warehouse, derived, Batch("extract", 1))
 
     tables = tables_of(warehouse.latest())
     columns = "trip_id", "valid_from", "valid_to", "fare_amount", "tip", "source", "backfilled"
-    assert rows_of(tables["history_archived"], *columns) == [("a", 10, 20, 1.0, None, "feed", False)]
+    archived = rows_of(tables["history_archived"], *columns)
+    assert archived == [("a", 10, 20, 1.0, None, "feed", False)]
     assert rows_of(tables["history"], *columns) == [
         ("a", 20, 40, 2.0, None, "feed", True),
         ("a", 40, 50, 4.0, None, "feed", False),
@@ -62,16 +64,17 @@ def test_batches_go_on_after_backfill_archiving_and_a_new_column(spark, warehous
 @pytest.mark.parametrize("same_run", [True, False], ids=["same run", "later run"])
 def test_erasure_follows_keys_into_every_table_and_release(spark, warehouse, monkeypatch, same_run):
     events = [
-        event(1, 10, trip("secret-1")),
+        event(1, 10, trip("private-1")),
         *(event(1, 10, trip(name)) for name in ("kept", "")),
-        event(2, 20, trip("secret-2"), before=trip("secret-1")),
-        event(2, None, trip("secret-2"), before=trip("secret-3")),
+        event(2, 20, trip("private-2"), before=trip("private-1")),
+        event(2, None, trip("private-2"), before=trip("private-3")),
     ]
     runs.run_pending(warehouse, BatchFeed(feed_of(spark, *events)))
     # A message that is deliberately cut off.
-    cut_off = {"message_id": 1, "payload": '{"after": {"trip_id": "secret-1", "fare'}
+    cut_off = {"message_id": 1, "payload": '{"after": {"trip_id": "private-1", "fare'}
     intake.run_messages(warehouse, table_of(spark, "change_messages", cut_off), 1)
-    requests = table_of(spark, "erasure_requests", *({"trip_id": key} for key in ("secret-3", "", None)))
+    asked = [{"trip_id": key} for key in ("private-3", "", None)]
+    requests = table_of(spark, "erasure_requests", *asked)
     warehouse = warehouse if same_run else Warehouse(spark, warehouse.root.path)
 
     before = warehouse.latest()
@@ -83,12 +86,13 @@ def test_erasure_follows_keys_into_every_table_and_release(spark, warehouse, mon
     lost = erasure.erase_trips(warehouse, requests)
     assert [lost[table] for table in (BRONZE, REJECTED_EVENTS, REJECTED_MESSAGES)] == [3, 1, 1]
     assert rows_of(HISTORY.read(warehouse.latest()), "trip_id") == [("",), ("kept",)]
-    assert "secret" not in str([bag(table) for table in tables_of(warehouse.latest()).values()])
-    for going_back in (lambda: warehouse.release(before.number), lambda: undo_last_batch(warehouse)):
-        with pytest.raises(NotPublishedError, match="withdrawn"):
-            going_back()
+    assert "private" not in str([bag(table) for table in tables_of(warehouse.latest()).values()])
+    with pytest.raises(NotPublishedError, match="withdrawn"):
+        warehouse.release(before.number)
+    with pytest.raises(NotPublishedError, match="withdrawn"):
+        undo_last_batch(warehouse)
 
     files = Path(warehouse.root.path).rglob("*.parquet")
-    tainted = {str(file.parent) for file in files if "secret" in str(pq.ParquetFile(file).read())}
+    tainted = {str(file.parent) for file in files if "private" in str(pq.ParquetFile(file).read())}
     assert tainted <= set(warehouse.left_behind())
     assert bool(tainted) != same_run
