@@ -36,7 +36,7 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows no white space; and the bounds of the texts."""
+    """Chunks and their bounds. Cuts lie before spaces and line feeds that follow no white space."""
     data, bounds = from_binary(texts)
     cuts = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[cuts - 1]

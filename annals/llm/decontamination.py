@@ -24,7 +24,7 @@ from annals.llm.arrays import (
     ranges,
     run_starts,
 )
-from annals.llm.tasks import Columns, columns_except, id_and_text, text_of, with_text_columns
+from annals.llm.tasks import Columns, columns_except, text_of, with_text_columns
 from annals.llm.words import ALPHANUMERIC, Words
 from annals.operators.lookup import Lookup
 from annals.sources.scratch import store
@@ -79,7 +79,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
 
 
 def winnow(hashes: np.ndarray, bounds: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of the lowest k-gram in every ``span`` words; of equals, the last."""
+    """The start and hash of the lowest k-gram in every ``span`` words; of equal ones, the last."""
     width = min(GRAMS_PER_WINDOW, (span + 1) // 2)
     starts, grams, gram_bounds = hash_windows(hashes, bounds, span - width + 1)
     lowest, offsets = grams.copy(), np.zeros(len(grams), np.int8)
@@ -110,15 +110,16 @@ def _search(docs: DataFrame, benchmark: DataFrame, span: int) -> tuple[DataFrame
     )
     count, spans = sought.rows.agg(F.count("*"), F.collect_set("item.span")).first()
     work = partial(_document_anchors, spans or [span], _bitmap(sought.rows, count))
-    scanned = with_text_columns(id_and_text(docs).withColumn("document", _document()), work, _ANCHORS)
+    scanned = with_text_columns(docs.select(_document(), "text"), work, _ANCHORS)
     scanned = store(scanned.select("document", "n_words", "anchors"), "fingerprints").rows
 
     def agreeing(side: str) -> Column:
         equal = F.zip_with(side, f"item.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
         return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
+    start = F.col("start")
     extended = sought.join_to(scanned.select("document", F.inline("anchors"))).withColumns(
-        {"first": F.col("start") - agreeing("before"), "last": F.col("start") + agreeing("onward") - 1}
+        {"first": start - agreeing("before"), "last": start + agreeing("onward") - 1}
     )
     return scanned.drop("anchors"), extended.where("last - first + 1 >= item.span")
 

@@ -1,6 +1,6 @@
 """Ready-made jobs: each applies one operator to a whole table in a folder, and reports per row.
 
-Texts, spans and files are reduced to counts and digests here. Call the operators for the real thing.
+Texts, spans and files are reduced to counts and digests here; the operators return them whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,7 +143,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model: str = PIECE_MODE
 
 
 def checked_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """Each document's piece ids, the digest of the text they decode to, and whether it is the same."""
+    """Each document's piece ids, a digest of what they decode to, and whether that is its text."""
     decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
     return decoded.select(
         "doc_id",

@@ -43,7 +43,8 @@ items AS (
     SELECT item_id, regexp_extract_all({_FOLDED}, {_ALPHANUMERIC}) AS w, least(len(w), 10) AS size
     FROM benchmark),
 sought AS (
-    SELECT item_id, size, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS content
+    SELECT item_id, size,
+           unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS content
     FROM items WHERE size > 0),
 windows AS (
     SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS place,
@@ -64,7 +65,7 @@ WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_FOLDED}, {_NON_SPACE}) AS w FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
+           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) s
     FROM texts WHERE len(w) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
 links AS (

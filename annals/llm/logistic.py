@@ -1,6 +1,7 @@
 """Calibrated logistic regression on hashed word and character n-grams."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,8 @@ class Features:
 
     def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
         totals = np.zeros(BUCKETS, np.float32)
-        np.add.at(totals, self.buckets, self.values**power * row_weights.astype(np.float32)[self.rows])
+        weighted = self.values**power * row_weights.astype(np.float32)[self.rows]
+        np.add.at(totals, self.buckets, weighted)
         return totals
 
     def dense(self, buckets: np.ndarray) -> np.ndarray:
@@ -95,7 +97,14 @@ class Classifier:
     bias: float
 
     def probability(self, features: Features) -> np.ndarray:
-        return sigmoid((features.dense(self.buckets) * self.weights).sum(axis=1) + self.bias)
+        terms = self._weight_of[features.buckets] * features.values
+        return sigmoid(np.bincount(features.rows, terms, features.size) + self.bias)
+
+    @cached_property
+    def _weight_of(self) -> np.ndarray:
+        table = np.zeros(BUCKETS, np.float32)
+        table[self.buckets] = self.weights
+        return table
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -51,18 +51,20 @@ def parse_model(content: bytes) -> PieceModel:
     model = _fields(content)
     trainer, normaliser = (_last(b"".join(model[number])) for number in (_TRAINER, _NORMALISER))
     pieces = [
-        Piece(piece[_SPELLING].decode(), piece.get(_SCORE, 0.0), Kind(piece.get(_KIND, Kind.NORMAL)))
-        for piece in map(_last, model[_PIECES])
+        Piece(own[_SPELLING].decode(), own.get(_SCORE, 0.0), Kind(own.get(_KIND, Kind.NORMAL)))
+        for own in map(_last, model[_PIECES])
     ]
     tails = "".join(piece.spelling.lstrip(f"{SPACE_MARK}\t\r\n") for piece in pieces)
+    kinds = {piece.kind for piece in pieces}
     unsupported = {
         "a word or character model": trainer.get(_ALGORITHM, _UNIGRAM) > _BYTE_PAIR,
         "no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "a character map": normaliser.get(_CHARACTER_MAP),
         "squeezed spaces": normaliser.get(_SQUEEZE_SPACES, True),
         "unmarked spaces": not normaliser.get(_MARK_SPACES, True),
-        "pieces across words": trainer.get(_SPACE_AS_SUFFIX) or SPACE_MARK in tails or "\n" in tails,
-        "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & {p.kind for p in pieces},
+        "spaces after words": trainer.get(_SPACE_AS_SUFFIX),
+        "pieces across words": SPACE_MARK in tails or "\n" in tails,
+        "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & kinds,
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"unsupported SentencePiece model: {', '.join(found)}")

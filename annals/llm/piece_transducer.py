@@ -101,7 +101,8 @@ class Transducer:
     def encode(self, inputs: list[str]) -> Ragged:
         """The output along the shortest path through each input."""
         symbols, bounds = code_points("".join(inputs)), bounds_of(list(map(len, inputs)))
-        paths = shortest_paths(self._compose(symbols, bounds), len(symbols), self._weights, self._rule)
+        lattice = self._compose(symbols, bounds)
+        paths = shortest_paths(lattice, len(symbols), self._weights, self._rule)
         ends = trace_back(paths)
         labels = paths.tokens[ends]
 

@@ -128,9 +128,9 @@ class PrefixCounter:
         """The token count after each symbol of the words, if the text were to end there."""
         symbols, bounds = code_points("".join(words)), bounds_of(list(map(len, words)))
         arcs = self._lexicon.compose(symbols, bounds)
-        inner = shortest_paths(arcs.relabelled(self._inner), len(symbols), self._weights, self._rule)
+        continuing, closing = arcs.relabelled(self._inner), arcs.relabelled(self._final)
+        inner = shortest_paths(continuing, len(symbols), self._weights, self._rule)
         inner.tokens[bounds] = START
-        closing = arcs.relabelled(self._final)
         closing = closing.only(self._rule.allows(inner.tokens[closing.starts], closing.tokens))
 
         counts = np.zeros(len(symbols) + 1)

@@ -69,7 +69,9 @@ class SlotMap:
         return SlotMap(self.version + 1, shards, owners.tolist())
 
 
-def _best_move(owners: np.ndarray, sizes: np.ndarray, loads: np.ndarray, slack: float) -> int | None:
+def _best_move(
+    owners: np.ndarray, sizes: np.ndarray, loads: np.ndarray, slack: float
+) -> int | None:
     """Of the heaviest shard that can spare one, the slot that best evens it with the lightest."""
     for shard in np.argsort(-loads, kind="stable"):
         if (gap := loads[shard] - loads.min()) <= slack:
@@ -119,7 +121,7 @@ def slot_loads(docs: DataFrame, slots: int) -> SlotLoads:
 
 
 def with_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add each row's ``size``, ``virtual_slot``, ``shard`` and ``map_version``, without a shuffle."""
+    """Add ``size``, ``virtual_slot``, ``shard`` and ``map_version``, without a shuffle."""
     slot = virtual_slot(len(slot_map.owners))
     return docs.withColumns(
         {

@@ -117,8 +117,8 @@ def _suspects(window: int, shards: int, block: pa.RecordBatch, estimates: pa.Tab
 
 def _cut(window: int, block: pa.RecordBatch, cuts: pa.Table) -> Columns:
     words = Words(block["text"])
-    starts = cuts["start"].to_numpy()
-    removed = covered(starts, starts + np.maximum(cuts["run"].to_numpy(), 1) + window - 1, len(words))
+    starts, runs = cuts["start"].to_numpy(), np.maximum(cuts["run"].to_numpy(), 1)
+    removed = covered(starts, starts + runs + window - 1, len(words))
 
     gone = np.flatnonzero(removed)
     rows = owners(words.bounds)[gone]

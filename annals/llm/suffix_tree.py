@@ -16,7 +16,6 @@ Tokens are the words between ASCII white space, with A to Z folded, and one end
 Words and contexts are told apart by 64-bit hashes.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -246,7 +245,7 @@ def _report_contexts(
             frequent = counts >= share * len(symbols)
             parent_of = np.empty_like(keys)
             parent_of[codes] = parents
-            yield keys[frequent].view(np.int64), parent_of[frequent].view(np.int64), counts[frequent]
+            yield [column[frequent].view(np.int64) for column in (keys, parent_of, counts)]
             deeper = frequent[codes] & (earlier != END)
             places, parents = places[deeper], keys[codes[deeper]]
 
@@ -294,7 +293,8 @@ def _merged_counts(contexts: Contexts, slices: pa.Table) -> Columns:
     parents, as_context = contexts.parents()[nodes], contexts.of_word(symbols)
     in_parent = counts[np.searchsorted(pairs, pairs - nodes + parents)]
     # The total of a frequent word lies in another shard, but the tree has it too.
-    in_parent = np.where((parents == ROOT) & (as_context >= 0), contexts.counts[as_context], in_parent)
+    elsewhere = (parents == ROOT) & (as_context >= 0)
+    in_parent = np.where(elsewhere, contexts.counts[as_context], in_parent)
     others = np.maximum(contexts.counts - 1, 1)
     ratios = (counts - 1) / others[nodes] * others[parents] / np.maximum(in_parent - 1, 1)
     gains = np.stack(

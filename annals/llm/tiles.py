@@ -44,8 +44,10 @@ def connect_groups(
         sizes.where("n > 1").select("group", F.ceil(F.col("total") / capacity).alias("parts")),
         ["group"],
     )
-    deals = F.array_distinct(F.array(*(F.xxhash64("group", _part("parts", deal)) for deal in (0, 1))))
-    seats = shared.join_to(members).select("doc_id", F.col("doc_id").alias("node"), deals.alias("tiles"))
+    deals = [F.xxhash64("group", _part("parts", deal)) for deal in (0, 1)]
+    seats = shared.join_to(members).select(
+        "doc_id", F.col("doc_id").alias("node"), F.array_distinct(F.array(*deals)).alias("tiles")
+    )
     known = Lookup(_components(_links(with_evidence(seats), test)), ["doc_id"])
 
     large = shared.rows.where("parts > 1").select("group")

@@ -168,7 +168,8 @@ def _tokenize(tokenizer: bytes, chunks: list[str]) -> Ragged:
     ids = []
     for first in range(0, len(chunks), 512):
         words = [chunks[first : first + 512]]
-        ids += library.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)[0].ids
+        [encoded] = library.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
+        ids += encoded.ids
     ids = np.array(ids, np.int32)
     chunk_bounds = bounds_of(list(map(len, map(str.encode, chunks))))
     return ids, np.searchsorted(bounds_of(sizes[ids]), chunk_bounds)

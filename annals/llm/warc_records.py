@@ -34,7 +34,7 @@ BLANK_LINE = b"\r\n\r\n"
 _FRAME_HEADER = struct.Struct("<II")
 _LARGEST_DICTIONARY = 1 << 24
 _READ_BYTES = 1 << 14
-_FIELD = re.compile(r"([!#-'*+\-.0-9A-Z^-z|~]+):[ \t]*([^\r\n]*?)[ \t]*")
+_FIELD = re.compile(r"([!#-'*+\-.0-9A-Z^-z|~]+):([^\r\n]*)")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?Z)?)?)?")
 
 
@@ -84,10 +84,10 @@ def _parse_header(header: str) -> dict[str, str]:
     for line in lines:
         if not (field := _FIELD.fullmatch(line)):
             raise WarcError(f"{line[:60]!r} is no header field")
-        name = field[1].lower()
+        name, value = field[1].lower(), field[2].strip(" \t")
         if name in fields and name in REQUIRED:
             raise WarcError(f"{name} is given twice")
-        fields[name] = f"{fields[name]}, {field[2]}" if name in fields else field[2]
+        fields[name] = f"{fields[name]}, {value}" if name in fields else value
     required = [*REQUIRED, *REQUIRED_BY_TYPE.get(fields.get("warc-type"), ())]
     if missing := [name for name in required if not fields.get(name)]:
         raise WarcError(f"the header lacks {', '.join(missing)}")

@@ -57,7 +57,7 @@ def test_matches_brute_force(spark, conf):
     items += [(7, sentence(31, 60, vocabulary=2))]
     texts = [
         *ODD_TEXTS,
-        *(f"x {' '.join(question[at : at + size])} y" for at in range(0, 31, 3) for size in (9, 10)),
+        *(f"x {' '.join(question[at : at + n])} y" for at in range(0, 31, 3) for n in (9, 10)),
         ", ".join(question).upper(),
         "_".join(question[:15] + ["changed"] + question[16:]),
         *(f"{sentence(size, size)}. {sentence(size, size - 1)}" for size in range(2, 10)),

@@ -82,6 +82,7 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
 
 def test_the_job_matches_the_library(spark, sample_dir, count):
     texts = rows_of(jobs.read_texts(spark, sample_dir))
-    for (doc_id, text), row in zip(texts, rows_of(jobs.token_counts(spark, sample_dir)), strict=True):
+    result = rows_of(jobs.token_counts(spark, sample_dir))
+    for (doc_id, text), row in zip(texts, result, strict=True):
         assert row[:4] == (doc_id, len(text.encode()), tokens := count(text), tokens > 2048)
         assert row[4] == len(text) or count(text[: row[4]]) <= 2048 < count(text[: row[4] + 1])

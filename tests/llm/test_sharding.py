@@ -48,7 +48,8 @@ def test_every_version_of_the_map_can_be_applied_again(spark, tmp_path):
     first = rows_of(shard_documents(docs, maps, 4).select("doc_id", "shard", "map_version"))
     grown = shard_documents(docs, maps, 5)
     assert (maps.latest().version, maps.latest().shards) == (3, 5)
-    assert rows_of(with_shards(docs, maps.version(2)).select("doc_id", "shard", "map_version")) == first
+    again = with_shards(docs, maps.version(2))
+    assert rows_of(again.select("doc_id", "shard", "map_version")) == first
     with pytest.raises(FileExistsError):
         maps.add(SlotMap.initial(4))
 

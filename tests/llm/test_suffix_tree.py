@@ -50,11 +50,11 @@ class PlainTree:
         def without_one(node, token):
             return (self.after[node][token] - 1) / max(self.totals[node] - 1, 1)
 
-        return sum(
-            count * math.log(1 - weight + weight * ratio)
-            for token, count in self.after[context].items()
-            for ratio in [count > 1 and without_one(context, token) / without_one(context[1:], token)]
-        )
+        gain = 0
+        for token, count in self.after[context].items():
+            ratio = count > 1 and without_one(context, token) / without_one(context[1:], token)
+            gain += count * math.log(1 - weight + weight * ratio)
+        return gain
 
     def probability(self, contexts, token):
         root = self.after[()]
@@ -82,7 +82,8 @@ def test_matches_a_plain_tree_over_many_blocks(spark):
     plain = PlainTree(training, **options)
     assert ("red", "of", "a") in plain.weights
     assert ("of", "a") not in plain.weights
-    assert len(plain.weights) < sum(n >= 0.0007 * plain.totals[()] for n in plain.totals.values()) / 2
+    candidates = sum(total >= 0.0007 * plain.totals[()] for total in plain.totals.values())
+    assert len(plain.weights) < candidates / 2
     contexts = [(), ("a",), ("of", "a"), ("red", "of", "a")]
     everything = [*plain.after[()], "never seen"]
     assert sum(plain.probability(contexts, token) for token in everything) == pytest.approx(1)
