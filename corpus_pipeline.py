@@ -20,7 +20,8 @@ from annals.sources.scratch import store
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is short, repetitive, junk or toxic, as learned from the labelled documents."""
-    model = fit_quality_model(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_model(labelled, labels)
     wrapped = docs.select("text", F.struct(*columns_except(docs, [])).alias("document"))
     return judge_quality(wrapped, model).where("kept").select("document.*")
 
