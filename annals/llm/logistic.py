@@ -6,11 +6,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from annals.llm.arrays import from_strings, hash_windows, owners, run_starts
+from annals.llm.arrays import from_strings, hash_spans, hash_windows, owners, run_starts
 from annals.llm.words import ALPHANUMERIC, Words
 
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (2, 3)
+# Words also count by their first so many bytes, which their inflected forms share.
+STEMS = (4, 5, 6)
 # Words and characters are hashed to this many bits each, side by side.
 HASH_BITS = 20
 BUCKETS = 2 << HASH_BITS
@@ -45,6 +47,10 @@ class Features:
         for size in WORD_GRAMS:
             _, grams, bounds = hash_windows(hashes, words.bounds, size)
             keys.append(offsets[owners(bounds)] + (grams >> (64 - HASH_BITS)).astype(kind))
+        for size in STEMS:
+            ends = np.minimum(words.starts + size, words.ends)
+            stems = hash_spans(words.data, words.starts, ends, seed=size) >> (64 - HASH_BITS)
+            keys.append(offsets[owners(words.bounds)] + stems.astype(kind))
 
         characters, bounds = from_strings(texts)
         own, grams = np.repeat(offsets + BUCKETS // 2, np.diff(bounds)), (characters + 1) * _SPREAD
