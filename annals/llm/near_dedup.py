@@ -127,11 +127,14 @@ def near_duplicate_groups(
     buckets = distinct.select(
         F.explode("bands").alias("group"), "doc_id", F.lit(_ROW_WEIGHT).alias("weight")
     )
+    exact = Fraction(str(threshold))
+    limits = partial(_limits, texts, shingle_words, exact)
     lowest_estimate = threshold - minhash.margin * minhash.standard_error(threshold)
     likely = connect_groups(
         buckets,
         lambda seats: seats.join(distinct.select("doc_id", "sketch"), "doc_id"),
         partial(_sketch_test, minhash, lowest_estimate),
+        limits,
     )
 
     suspects = likely.join(distinct, "doc_id").select(
@@ -142,7 +145,8 @@ def near_duplicate_groups(
     confirmed = connect_groups(
         store(suspects, "suspects").rows,
         lambda seats: Lookup(seats, ["doc_id"]).join_to(texts),
-        partial(_set_test, shingle_words, Fraction(str(threshold))),
+        partial(_set_test, shingle_words, exact),
+        limits,
     )
 
     groups = Lookup(confirmed.withColumnRenamed("doc_id", "first"), ["first"])
@@ -190,6 +194,32 @@ def _sign(size: int, minhash: MinHash, texts: pa.Array) -> Columns:
     ]
 
 
+def _limits(texts: DataFrame, size: int, threshold: Fraction, members: DataFrame) -> DataFrame:
+    """A document's burden is its shingles that no other component has.
+
+    They enlarge the union of any new pair and never its intersection. The others bound the
+    intersection, and so the burden that a partner may bring.
+    """
+
+    def listed(batch: pa.Array) -> Columns:
+        sets = shingle_sets(batch, size)
+        return [as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))]
+
+    rows = Lookup(members, ["doc_id"]).join_to(texts)
+    sets = with_text_columns(rows, listed, "shingles array<long>")
+    shingles = sets.select(
+        "doc_id", "node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    spread = shingles.groupBy("shingle").agg((F.min("node") < F.max("node")).alias("common"))
+    common = Lookup(spread.where("common"), ["shingle"]).join_to(shingles, "semi")
+    counted = common.groupBy("doc_id", "n").agg(F.least(F.count("*"), "n").alias("common"))
+    largest_union = F.expr(f"common * {threshold.denominator} DIV {threshold.numerator}")
+    return counted.groupBy("doc_id").agg(
+        F.min(F.col("n") - F.col("common")).alias("burden"),
+        F.max(largest_union - F.col("n")).alias("tolerance"),
+    )
+
+
 def _sketch_test(minhash: MinHash, lowest_estimate: float, rows: pa.RecordBatch) -> Callable:
     sketches = from_binary(rows["sketch"])[0].reshape(len(rows), -1)
     return lambda a, b: minhash.similarity(sketches[a], sketches[b]) >= lowest_estimate

@@ -4,7 +4,8 @@ A task gets a *tile*, a bounded number of one group's members. It tests only pai
 connected, and reports at most one link for each member. A group too large for one tile is first
 dealt to tiles twice, at random, which connects a crowd of near copies in linear work. Only members
 that then remain outside the group's largest component are seated with every other member, so no
-passing pair is lost and no group is capped.
+passing pair is lost and no group is capped. Where those stragglers are many, as among pages that
+share only a template, a linear pass first dismisses all that provably have no partner.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +21,7 @@ from annals.llm.tasks import Columns, map_batches
 from annals.operators.components import connected_components
 from annals.operators.lookup import Lookup
 from annals.settings import Setting
+from annals.sources.scratch import store
 
 # The summed weight of the members in one part of a group. A tile holds one part or two.
 PART_WEIGHT = Setting("spark.annals.llm.partWeight", 1_000_000)
@@ -29,7 +31,10 @@ Test = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def connect_groups(
-    members: DataFrame, with_evidence: Callable[[DataFrame], DataFrame], test: Test
+    members: DataFrame,
+    with_evidence: Callable[[DataFrame], DataFrame],
+    test: Test,
+    limits: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Each linked ``doc_id``, with the lowest one that it reaches as its ``component``.
 
@@ -37,6 +42,9 @@ def connect_groups(
         members: rows of ``group``, ``doc_id`` and ``weight``. A document may be in many groups.
         with_evidence: adds the columns that the test reads to rows with a ``doc_id``.
         test: decides which members of a group are linked.
+        limits: for rows of ``doc_id`` and its component ``node``, gives a ``burden`` and a
+            ``tolerance``. No document is linked to one of another component whose burden exceeds
+            its tolerance.
     """
     capacity = PART_WEIGHT.get(members.sparkSession)
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
@@ -54,9 +62,14 @@ def connect_groups(
     if large.isEmpty():
         return known.rows
     crowds = known.join_to(Lookup(large, ["group"]).join_to(members), "left")
-    seats = _seat_stragglers(crowds.withColumn("node", F.coalesce("component", "doc_id")), capacity)
-    if seats is None:
+    crowds = crowds.withColumn("node", F.coalesce("component", "doc_id"))
+    split = _split_groups(crowds, capacity)
+    if not split.rows.where("open_parts > 1").isEmpty():
+        crowds = _without_loners(split.join_to(crowds, "semi"), limits)
+        split = _split_groups(crowds, capacity)
+    if split.rows.isEmpty():
         return known.rows
+    seats = split.join_to(crowds).select("doc_id", "node", _straggler_tiles().alias("tiles"))
     return _components(_links(with_evidence(seats), test).union(known.rows))
 
 
@@ -64,26 +77,34 @@ def _part(parts: Column | str, deal: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(deal)), parts)
 
 
-def _seat_stragglers(crowds: DataFrame, capacity: int) -> DataFrame | None:
-    """Tiles in which each member outside its group's largest component meets every other member."""
+def _split_groups(crowds: DataFrame, capacity: int) -> Lookup:
+    """Each group of several components: its largest as ``core``, and how many parts it takes."""
     components = crowds.groupBy("group", "node").agg(F.sum("weight").alias("weight"))
     split = components.groupBy("group").agg(
         F.max(F.struct("weight", "node"))["node"].alias("core"),
         F.ceil(F.max("weight") / capacity).alias("core_parts"),
         F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("open_parts"),
     )
-    split = Lookup(split.where("open_parts > 0"), ["group"])
-    if split.rows.isEmpty():
-        return None
+    return Lookup(split.where("open_parts > 0"), ["group"])
+
+
+def _without_loners(crowds: DataFrame, limits: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The members that can tolerate at least the lightest burden in their group."""
+    rated = crowds.join(limits(crowds.select("doc_id", "node").distinct()), "doc_id")
+    rated = store(rated, "crowds").rows
+    lightest = Lookup(rated.groupBy("group").agg(F.min("burden").alias("lightest")), ["group"])
+    return lightest.join_to(rated).where("tolerance >= lightest")
+
 
+def _straggler_tiles() -> Column:
+    """Tiles in which each member outside its group's core meets every other member."""
     in_core, open_parts = F.col("node") == F.col("core"), F.col("open_parts")
     own = F.when(in_core, open_parts + _part("core_parts", 0)).otherwise(_part(open_parts, 0))
     partners = F.when(in_core, open_parts).otherwise(open_parts + F.col("core_parts"))
-    tiles = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), partners - 1),
         lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)),
     )
-    return split.join_to(crowds).select("doc_id", "node", tiles.alias("tiles"))
 
 
 def _components(links: DataFrame) -> DataFrame:

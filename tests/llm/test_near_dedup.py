@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from annals.llm import jobs, jobs_sql
+from annals.llm import jobs, jobs_sql, tiles
 from annals.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import (
     NO_BROADCASTS,
@@ -66,6 +66,13 @@ def test_matches_brute_force(spark, conf):
         assert rows_of(near_duplicate_groups(frame(spark, rows))) == by_brute_force(rows, 5)
 
 
+def test_pages_that_share_only_a_template_are_not_all_compared(spark, monkeypatch):
+    rows = [(seed, f"{sentence(0, 100)} {sentence(seed, 18)}") for seed in range(1, 80)]
+    monkeypatch.delattr(tiles, "_straggler_tiles")
+    with configured(spark, SMALL_TILES):
+        assert rows_of(near_duplicate_groups(frame(spark, rows))) == by_brute_force(rows, 5)
+
+
 def test_odd_ids_and_other_columns(spark):
     text = sentence(1, 50)
     rows = [(None, text), (2, text), (2, text), (3, text + " more"), (3, text + " more"), (4, None)]
