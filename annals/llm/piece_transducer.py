@@ -33,7 +33,7 @@ from annals.llm.arrays import (
 from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
 from annals.llm.lattice import Arcs, Lexicon, MergeRule, shortest_paths, trace_back
 from annals.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_model
-from annals.llm.tasks import Columns, cuts, with_computed, with_text_columns
+from annals.llm.tasks import Columns, stretches, with_computed, with_text_columns
 
 # What falling back costs beyond the rarest piece.
 FALLBACK_PENALTY = 10.0
@@ -167,5 +167,5 @@ def _encode(encoder: ChunkEncoder, leading_space: bool, texts: pa.Array) -> Colu
 
 
 def _decode(model: bytes, lists: pa.Array) -> Iterator[Columns]:
-    for part in cuts(pc.list_value_length(lists).fill_null(0).to_numpy(), BATCH_BYTES // 4):
+    for part in stretches(pc.list_value_length(lists).fill_null(0).to_numpy(), BATCH_BYTES // 4):
         yield [_compiled(model).decode(*from_lists(lists[part]))]

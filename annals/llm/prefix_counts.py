@@ -21,13 +21,15 @@ from tokenizers import Tokenizer
 from annals.llm.arrays import as_lists, bounds_of, code_points, factorize, sums
 from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
 from annals.llm.lattice import START, Lexicon, MergeRule, shortest_paths
-from annals.llm.tasks import Columns, with_text_columns
+from annals.llm.tasks import Columns, stretches, with_text_columns
 
 PREFIX_COUNTS = "prefix_counts"
 
 # A character and all that Unicode normalisation may fuse with it: marks, the vowels and final
 # consonants of Hangul, and two vowel signs of Kirat Rai.
 _COMBINING = regex.compile(r"(?s).[\p{M}\u1160-\u11FF\U00016D67\U00016D68]+")
+# A cut within such a sequence spells another word, which is counted on its own up to this length.
+_LONGEST_RESPELLED = 256
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
@@ -35,8 +37,9 @@ def with_prefix_counts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
 
     ``tokenizer`` is the JSON file of a byte-pair encoding that marks word ends and drops white
     space. Counts are those of the ``tokenizers`` library without added special tokens; the string
-    of a special token in a text counts as one. Where normalisation fuses a letter with the accents
-    after it, they all count from the letter on, so that no cut falls between them.
+    of a special token in a text counts as one. There is one exception, which keeps the work linear:
+    more than 256 characters into a word, a letter and the accents that normalisation fuses with it
+    all count from the letter on.
 
     A null or empty text has the table ``[0]``. Each row depends on its own text alone.
     """
@@ -103,7 +106,7 @@ class PrefixCounter:
         specials = [match.span() for match in self._special.finditer(text)]
         # Until its last character, a special token is ordinary text. After it, a new word starts.
         text = self._special.sub(lambda match: match[0][:-1] + " ", text)
-        steps = np.diff(self._counts(self._words(text))[bounds_of(self._widths(text))])
+        steps = np.diff(self._table(text))
         for start, end in specials:
             steps[end - 1] += 1 - steps[start:end].sum()
         bounds = bounds_of(list(map(len, chunks)))
@@ -112,17 +115,33 @@ class PrefixCounter:
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._splitter.pre_tokenize_str(self._normalize(text))]
 
-    def _widths(self, text: str) -> np.ndarray:
-        """How many symbols of the words each character accounts for."""
+    def _table(self, text: str) -> np.ndarray:
+        """The count of each prefix of a text without special tokens."""
+        table, cuts = self._aligned_counts(text)
+        if len(cuts):
+            after_space = np.append(0, np.flatnonzero(code_points(text) == ord(" ")) + 1)
+            starts = after_space[np.searchsorted(after_space, cuts) - 1]
+            near = cuts - starts <= _LONGEST_RESPELLED
+            starts, cuts = starts[near], cuts[near]
+            for part in stretches(cuts - starts, BATCH_BYTES // 8):
+                words = [text[start:cut] + " " for start, cut in zip(starts[part], cuts[part])]
+                counts = self._aligned_counts("".join(words))[0][bounds_of(list(map(len, words)))]
+                table[cuts[part]] = table[starts[part]] + np.diff(counts)
+        return table
+
+    def _aligned_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of the normalised text at each place of the raw one, and the places where
+        it has none because normalisation has fused their two sides."""
         codes, distinct = factorize(code_points(text))
-        characters = "".join(map(chr, distinct))
+        characters, cuts = "".join(map(chr, distinct)), []
         widths = np.array([len(self._spelling(character)) for character in characters])[codes]
         for match in _COMBINING.finditer(text if _COMBINING.search(" " + characters) else ""):
             if (fused := self._spelling(match[0])) != "".join(map(self._spelling, match[0])):
                 first = match.start() + (widths[match.start()] == 0)
                 widths[first : match.end()] = 0
                 widths[first] = len(fused)
-        return widths
+                cuts += range(first + 1, match.end())
+        return self._counts(self._words(text))[bounds_of(widths)], np.array(cuts, np.int64)
 
     def _counts(self, words: list[str]) -> np.ndarray:
         """The token count after each symbol of the words, if the text were to end there."""

@@ -41,14 +41,14 @@ def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     return [F.col(f"`{name}`") for name in quoted]
 
 
-def cuts(sizes: np.ndarray, limit: int) -> list[slice]:
+def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
     """Divide rows into stretches that exceed ``limit`` by less than their last row."""
     starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit)).tolist()
     return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
 
 
 def text_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> list[pa.Array]:
-    return [texts[part] for part in cuts(pc.binary_length(texts).to_numpy(), limit)]
+    return [texts[part] for part in stretches(pc.binary_length(texts).to_numpy(), limit)]
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -25,10 +25,10 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "tabs\tand\nlines\r\nand\x0bmore \n\n  end  ",
-    "no break    em　 wide\u0085 \x1c\x1f\x00nul",
-    "Été İstanbul ΟΔΟΣ Straße ẞ Å ﬁn",
-    "café ạ̇ 한 ́ ẍ́",
-    "日本語の文。 \U0001f600\U0001f468‍\U0001f469 \U000e0041�",
+    "no\u00a0break \u00a0 \u2003em\u3000 wide\u0085 \x1c\x1f\x00nul",
+    "Été İstanbul ΟΔΟΣ Straße ẞ \u212b ﬁn",
+    "cafe\u0301 a\u0323\u0307 \u1112\u1161\u11ab \u0301 x\u0344",
+    "日本語の文。 \U0001f600\U0001f468\u200d\U0001f469 \U000e0041\ufffd",
     "it's we're I'LL they'd 'r 'rr ''s 3.14 1000000 a1b2",
     "a<|endoftext|>b !<|startoftext|>! <|endoftext|> <|ENDOFTEXT|> <|endoftext <s> </s> <unk> </w>",
     "mark▁ed ▁ ▁▁  x <0x41>",

@@ -1,5 +1,3 @@
-import unicodedata
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -17,7 +15,8 @@ from annals.llm.prefix_counts import (
 )
 from tests.llm.corpus import ODD_TEXTS, frame, rows_of, sentence, with_clashes
 
-PARTS = [*"aeinrstlvAT'1.!<|> \n", "ing", "<|endoftext|>", "İ", "é", "́", " "]
+PARTS = [*"aeinrstlvAT'1.!<|> \n", "ing", "<|endoftext|>", "İ", "é", "\u0301", "\u00a0"]
+PARTS += [*"\u0323\u0308\u1112\u1161\u11ab\u0338=\u212b"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -37,40 +36,34 @@ def counter(tokenizer):
     return PrefixCounter(tokenizer)
 
 
-def clean_cuts(text):
-    """The places that part no letter from what normalisation may fuse with it."""
-    fused = [unicodedata.category(c)[0] in "MC" or "ᅠ" <= c <= "ᇿ" for c in text]
-    return [at for at, inside in enumerate([*fused, False]) if not inside or text[at].isascii()]
-
-
 @settings(database=None, deadline=None, max_examples=400)
 @given(TEXTS)
 def test_every_prefix_has_the_count_of_the_library(counter, count, text):
     table = np.cumsum([0, *counter.steps([text])[0]])
-    assert [table[at] for at in clean_cuts(text)] == [count(text[:at]) for at in clean_cuts(text)]
+    assert table.tolist() == [count(text[:at]) for at in range(len(text) + 1)]
 
 
 def test_tables_of_odd_rows(spark, tokenizer, count):
-    texts = [*ODD_TEXTS, sentence(1, 30_000), "é" * 2000]
+    texts = [*ODD_TEXTS, sentence(1, 30_000), "e\u0301" * 2000]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
     docs = with_clashes(frame(spark, rows), "prefix_counts")
     result = with_prefix_counts(docs, tokenizer).collect()
     assert len(result) == len(rows)
     for row in result:
         text = row.text or ""
-        cuts = clean_cuts(text)[:: -(len(text) // 100 + 1)][:: 1 + 9 * (len(text) > 9000)]
+        cuts = [*range(min(len(text), 250)), len(text) // 2, len(text)]
         assert len(row.prefix_counts) == len(text) + 1
         assert [row.prefix_counts[at] for at in cuts] == [count(text[:at]) for at in cuts]
     assert with_prefix_counts(frame(spark, []), tokenizer).collect() == []
 
 
 def test_stored_tables_answer_budgets_without_the_tokenizer(spark, tmp_path, tokenizer, count):
-    text = "Unbelievably, the international café isn't understanding 12 words."
+    text = "Unbelievably, the international cafe\u0301 isn't understanding 12 words."
     with_prefix_counts(frame(spark, [(1, text)]), tokenizer).write.parquet(str(tmp_path / "tables"))
     stored = spark.read.parquet(str(tmp_path / "tables"))
     budgets = range(count(text) + 2)
     for budget, cut in zip(budgets, stored.select(*map(truncated, budgets)).first()):
-        assert cut == text[: max(at for at in clean_cuts(text) if count(text[:at]) <= budget)]
+        assert cut == text[: max(at for at in range(len(text) + 1) if count(text[:at]) <= budget)]
     answers = stored.select(token_count(), token_count(9), token_count(999), fitting_characters(-1))
     assert tuple(answers.first()) == (count(text), count(text[:9]), count(text), None)
 

@@ -66,7 +66,7 @@ def test_frequent_ids_take_one_byte_and_damage_is_noticed():
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(st.text("as'1. \n\t\x1c\u0085 é    　", max_size=20))
+@given(st.text("as'1. \n\t\x1c\u0085\u00a0é\u1680\u2003\u2028\u205f\u3000", max_size=20))
 def test_chunks_encode_like_the_whole_text(encode, text):
     chunks, _ = split_chunks(pa.array([text]))
     assert [i for chunk in chunks.to_pylist() for i in encode(chunk.decode())] == encode(text)

@@ -9,7 +9,7 @@ from annals.llm.tasks import regrouped
 from annals.llm.words import Words
 from tests.llm.corpus import ALPHANUMERIC, NON_SPACE, fold, table
 
-TEXTS = st.lists(st.text("aB \t\n\x00é .1", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("aB \t\n\x00é\u00a0.1", max_size=40), max_size=6)
 
 
 @settings(database=None, deadline=None)
