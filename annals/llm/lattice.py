@@ -11,6 +11,7 @@ an arc may follow only a token with which it forms such a pair, and one path is
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ START = -1
 
 _CODE_POINT_BITS = 21
 _REMEMBERED_PAIR_BITS = 21
+# Fewer arcs than this are followed faster one by one than as arrays.
+_FEWEST_AS_ARRAYS = 100
 
 
 class Arcs(NamedTuple):
@@ -103,8 +106,8 @@ class MergeRule:
         if len(new := np.flatnonzero(verdicts >> 1 != keys)):
             pairs, pair_of = np.unique(keys[new], return_inverse=True)
             sides = ((pairs >> 30) + START).tolist(), (pairs & (1 << 30) - 1).tolist()
-            stay_apart = np.fromiter(map(self._stay_apart, *sides), bool, len(pairs))
-            self._verdicts[cells[new]] = verdicts[new] = (pairs << 1 | stay_apart)[pair_of]
+            apart = np.fromiter(map(self.stay_apart, *sides), bool, len(pairs))
+            self._verdicts[cells[new]] = verdicts[new] = (pairs << 1 | apart)[pair_of]
         return verdicts & 1 == 1
 
     def _history(self, token: int) -> list[tuple[float, str, str]]:
@@ -123,7 +126,7 @@ class MergeRule:
             self._histories[token] = history if len(parts) == 1 else []
         return self._histories[token]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Replay the merges of both tokens, and see whether one across their border comes first."""
         if not (after := self._history(right)) or left == START:
             return bool(after)
@@ -155,11 +158,12 @@ def shortest_paths(arcs: Arcs, size: int, weights: np.ndarray, rule: MergeRule |
     origins = np.maximum.accumulate(np.where(spanned, 0, np.arange(size + 1, dtype=np.int32)))
     depths = arcs.ends - origins[arcs.starts]
     order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-    arcs, steps = arcs.only(order), np.flatnonzero(run_starts(depths[order])).tolist()
+    arcs, steps = arcs.only(order), np.append(np.flatnonzero(run_starts(depths[order])), len(order))
+    wide_steps = np.flatnonzero(np.diff(steps) >= _FEWEST_AS_ARRAYS).max(initial=-1) + 1
 
     tokens, lengths = np.full(size + 1, START, np.int32), np.zeros(size + 1, np.int32)
     costs = np.append(0.0, np.full(size, np.inf))
-    for first, last in pairwise([*steps, len(order)]):
+    for first, last in pairwise(steps[: wide_steps + 1]):
         step = arcs.only(slice(first, last))
         # A stretch begins like the very first, in state 0.
         sources = step.starts * spanned[step.starts]
@@ -170,10 +174,26 @@ def shortest_paths(arcs: Arcs, size: int, weights: np.ndarray, rule: MergeRule |
         np.minimum.at(costs, step.ends, offers)
         best = step.only(offers == costs[step.ends])
         tokens[best.ends], lengths[best.ends] = best.tokens, best.ends - best.starts
+
+    rest = arcs.only(slice(steps[wide_steps], None))
+    _follow_singly(rest, spanned, weights, rule, Paths(tokens, lengths, costs))
     before = np.cumsum(np.where(spanned, 0, costs))
     return Paths(tokens, lengths, before + np.where(spanned, costs, 0))
 
 
+def _follow_singly(
+    arcs: Arcs, spanned: np.ndarray, weights: np.ndarray, rule: MergeRule | None, paths: Paths
+) -> None:
+    """The same sweep arc by arc, for the far ends of the few longest stretches."""
+    allows = lru_cache(1 << 16)(rule.stay_apart) if rule else lambda left, right: True
+    tokens, lengths, costs, spanned, weights = map(memoryview, (*paths, spanned, weights))
+    for start, end, token in zip(*map(memoryview, arcs)):
+        source = start if spanned[start] else 0
+        offer = costs[source] + weights[token]
+        if offer <= costs[end] and allows(tokens[source], token):
+            tokens[end], lengths[end], costs[end] = token, end - start, offer
+
+
 def trace_back(paths: Paths) -> np.ndarray:
     """The states in which the tokens of the best path through all symbols end."""
     states = np.arange(len(paths.lengths))

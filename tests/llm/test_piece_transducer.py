@@ -50,7 +50,9 @@ def model_file(scores: dict[str, float], algorithm: int, byte_fallback: bool = T
 @settings(database=None, deadline=None, max_examples=400)
 @given(TEXTS)
 def test_the_shortest_path_is_the_encoding_of_the_library(machine, library, text):
-    assert machine.encode([" " + text])[0].tolist() == library.encode(text)
+    # One input is swept arc by arc, and many at once as arrays.
+    for copies in (1, 100):
+        assert machine.encode([" " + text] * copies)[0].tolist() == library.encode(text) * copies
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -65,9 +67,10 @@ def test_any_ids_decode_as_in_the_library(machine, library, ids, framed):
 @given(
     st.dictionaries(st.text("abc", min_size=1, max_size=4), st.integers(-9, -1), min_size=5),
     st.lists(st.text("abcz", min_size=1, max_size=25), min_size=10, max_size=10),
+    st.sampled_from([1, 15, 100]),
 )
-def test_any_small_model_encodes_as_in_the_library(algorithm, scores, texts):
-    content = model_file(scores, algorithm)
+def test_any_small_model_encodes_as_in_the_library(algorithm, scores, texts, copies):
+    content, texts = model_file(scores, algorithm), texts * copies
     ids, bounds = Transducer(parse_model(content)).encode(texts)
     expected = SentencePieceProcessor(model_proto=content).encode(texts, num_threads=1)
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
