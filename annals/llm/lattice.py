@@ -158,7 +158,8 @@ def shortest_paths(arcs: Arcs, size: int, weights: np.ndarray, rule: MergeRule |
     origins = np.maximum.accumulate(np.where(spanned, 0, np.arange(size + 1, dtype=np.int32)))
     depths = arcs.ends - origins[arcs.starts]
     order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-    arcs, steps = arcs.only(order), np.append(np.flatnonzero(run_starts(depths[order])), len(order))
+    arcs = arcs.only(order)
+    steps = np.append(np.flatnonzero(run_starts(depths[order])), len(order))
     wide_steps = np.flatnonzero(np.diff(steps) >= _FEWEST_AS_ARRAYS).max(initial=-1) + 1
 
     tokens, lengths = np.full(size + 1, START, np.int32), np.zeros(size + 1, np.int32)
@@ -194,13 +195,13 @@ def _follow_singly(
             tokens[end], lengths[end], costs[end] = token, end - start, offer
 
 
-def trace_back(paths: Paths) -> np.ndarray:
-    """The states in which the tokens of the best path through all symbols end."""
-    states = np.arange(len(paths.lengths))
-    on_path = ~covered(states[1:] - paths.lengths[1:] + 1, states[1:], len(states))
+def trace_back(lengths: np.ndarray) -> np.ndarray:
+    """The states after the first on the way to the last, given the length of the arc into each."""
+    states = np.arange(len(lengths))
+    on_path = ~covered(states[1:] - lengths[1:] + 1, states[1:], len(states))
     front = np.flatnonzero(on_path)
     while len(front):
-        front = front - paths.lengths[front]
+        front = front - lengths[front]
         front = front[~on_path[front]]
         on_path[front] = True
     return np.flatnonzero(on_path)[1:]

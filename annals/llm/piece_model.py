@@ -10,7 +10,7 @@ SPACE_MARK = "\u2581"
 # Field numbers in the messages of the public SentencePiece model format.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
 _SPELLING, _SCORE, _KIND = 1, 2, 3
-_ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BYTE_PAIR = 1, 2
 
@@ -37,17 +37,21 @@ class PieceModel:
 
     Attributes:
         byte_pair: whether scores are the priorities of merges, and not log probabilities.
+        character_map: the compiled rules of the normaliser; empty if it has none.
+        squeeze_spaces: whether runs of spaces become one, and those at the ends none.
         leading_space: whether a space is put before each text.
     """
 
     pieces: list[Piece]
     byte_pair: bool
+    character_map: bytes
+    squeeze_spaces: bool
     leading_space: bool
     unknown_surface: str
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Read a lossless model: one with byte fallback, that rewrites nothing but spaces."""
+    """Read a unigram or byte-pair model. One with a feature that is not built is refused."""
     model = _fields(content)
     trainer, normaliser = (_last(b"".join(model[number])) for number in (_TRAINER, _NORMALISER))
     pieces = [
@@ -58,9 +62,6 @@ def parse_model(content: bytes) -> PieceModel:
     kinds = {piece.kind for piece in pieces}
     unsupported = {
         "a word or character model": trainer.get(_ALGORITHM, _UNIGRAM) > _BYTE_PAIR,
-        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "a character map": normaliser.get(_CHARACTER_MAP),
-        "squeezed spaces": normaliser.get(_SQUEEZE_SPACES, True),
         "unmarked spaces": not normaliser.get(_MARK_SPACES, True),
         "spaces after words": trainer.get(_SPACE_AS_SUFFIX),
         "pieces across words": SPACE_MARK in tails or "\n" in tails,
@@ -71,6 +72,8 @@ def parse_model(content: bytes) -> PieceModel:
     return PieceModel(
         pieces,
         byte_pair=trainer.get(_ALGORITHM) == _BYTE_PAIR,
+        character_map=normaliser.get(_CHARACTER_MAP, b""),
+        squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
         leading_space=bool(normaliser.get(_LEADING_SPACE, True)),
         unknown_surface=trainer.get(_UNKNOWN_SURFACE, " \u2047 ".encode()).decode(),
     )

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-Three parts of a model are compiled into one machine from characters to piece ids:
+Three parts of a model are compiled into a cascade from characters to piece ids:
 
-* the normaliser, which puts a space before the text and reads spaces as the space mark;
+* the normaliser, which is deterministic; its reading of spaces as the space mark is composed into
+  the lexicon;
 * the lexicon, which reads a piece, writes its id at the weight of minus its score, and starts over;
 * byte fallback, which reads a character that is no piece and writes the ids of its UTF-8 bytes.
 
@@ -33,6 +34,7 @@ from annals.llm.arrays import (
 from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
 from annals.llm.lattice import Arcs, Lexicon, MergeRule, shortest_paths, trace_back
 from annals.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_model
+from annals.llm.piece_normaliser import Normaliser
 from annals.llm.tasks import Columns, stretches, with_computed, with_text_columns
 
 # What falling back costs beyond the rarest piece.
@@ -44,17 +46,18 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``ids``, the pieces of the whole ``text`` under a model file, without begin or end id.
 
-    A null or empty text has none. Each row depends on its own text alone.
+    A null or empty text has none. Each row depends on its own text alone. Under a model without
+    byte fallback, each run of characters that are no pieces becomes the unknown piece.
     """
-    leading_space = parse_model(model).leading_space
-    work = partial(_encode, ChunkEncoder(partial(_encode_chunks, model)), leading_space)
+    parse_model(model)
+    work = partial(_encode, model, ChunkEncoder(partial(_encode_chunks, model)))
     return with_text_columns(docs, work, "ids array<int>", BATCH_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` spell.
 
-    That is the encoded text, but for a space where it had the space mark U+2581. Null is an empty
+    That is the normalised text, with a space where it had the space mark U+2581. Null is an empty
     list, control ids spell nothing, an id that is null or not in the model reads as the unknown
     piece, and each byte that is no part of a character becomes U+FFFD.
     """
@@ -66,7 +69,7 @@ class Transducer:
     """The compiled machine. Its labels are the piece ids, and beyond them those of fallbacks."""
 
     def __init__(self, model: PieceModel):
-        pieces = model.pieces
+        pieces, self.normalise = model.pieces, Normaliser(model)
         ranks = {piece.spelling: -piece.score for piece in pieces if piece.kind == Kind.NORMAL}
         # A character that is only part of pieces falls back too, but may be merged before that.
         spellings = [piece.spelling if piece.kind == Kind.NORMAL else "" for piece in pieces]
@@ -85,17 +88,18 @@ class Transducer:
             )
 
         surfaces = [_surface(model, number) for number in range(len(pieces))]
-        self._byte_ids = np.zeros(256, np.int32)
+        self.unknown = [piece.kind for piece in pieces].index(Kind.UNKNOWN)
+        self._byte_ids = np.full(256, self.unknown, np.int32)
         for number, piece in enumerate(pieces):
             if piece.kind == Kind.BYTE:
                 self._byte_ids[ord(surfaces[number])] = number
-        self._unknown = [piece.kind for piece in pieces].index(Kind.UNKNOWN)
-        self._visible = np.array([len(surface) > 0 for surface in surfaces])
         # The second half of the table has the pieces as they read at the start of a text.
+        strips = model.leading_space or model.squeeze_spaces
         opening = [
-            surface[model.leading_space and piece.spelling.startswith(SPACE_MARK) :]
+            surface[strips and piece.spelling.startswith(SPACE_MARK) :]
             for piece, surface in zip(pieces, surfaces)
         ]
+        self._visible = np.array(list(map(bool, opening if model.squeeze_spaces else surfaces)))
         self._surfaces = pa.array(surfaces + opening, pa.large_binary())
 
     def encode(self, inputs: list[str]) -> Ragged:
@@ -103,7 +107,7 @@ class Transducer:
         symbols, bounds = code_points("".join(inputs)), bounds_of(list(map(len, inputs)))
         lattice = self._compose(symbols, bounds)
         paths = shortest_paths(lattice, len(symbols), self._weights, self._rule)
-        ends = trace_back(paths)
+        ends = trace_back(paths.lengths)
         labels = paths.tokens[ends]
 
         fallen = labels >= self._pieces
@@ -117,7 +121,7 @@ class Transducer:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """Run the machine backwards, which needs no search."""
-        ids = np.where((ids >= 0) & (ids < self._pieces), ids, self._unknown).astype(np.int32)
+        ids = np.where((ids >= 0) & (ids < self._pieces), ids, self.unknown).astype(np.int32)
         visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
         ids[firsts[firsts < bounds[1:]]] += self._pieces
@@ -160,10 +164,12 @@ def _encode_chunks(model: bytes, chunks: list[str]) -> Ragged:
     return _compiled(model).encode(chunks)
 
 
-def _encode(encoder: ChunkEncoder, leading_space: bool, texts: pa.Array) -> Columns:
-    if leading_space:
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    return [as_lists(*encoder(texts))]
+def _encode(model: bytes, encoder: ChunkEncoder, texts: pa.Array) -> Columns:
+    machine = _compiled(model)
+    ids, bounds = encoder(machine.normalise(texts))
+    unknown = np.flatnonzero(ids == machine.unknown)
+    repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+    return [as_lists(np.delete(ids, repeats), bounds - repeats.searchsorted(bounds))]
 
 
 def _decode(model: bytes, lists: pa.Array) -> Iterator[Columns]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from annals.llm import jobs
 from annals.llm.chunks import read_tokenizer
@@ -31,20 +31,21 @@ def machine(model):
     return Transducer(parse_model(model))
 
 
-def model_file(scores: dict[str, float], algorithm: int, byte_fallback: bool = True) -> bytes:
-    """A model with pieces that are made up for the test, as a protocol buffer."""
+def field(number: int, content: bytes) -> bytes:
+    size = bytes(len(content) >> shift & 0x7F | 0x80 * (shift < 21) for shift in (0, 7, 14, 21))
+    return bytes([number << 3 | 2]) + size + content
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
 
-    pieces = [("<unk>", 0, Kind.UNKNOWN), *((f"<0x{b:02X}>", 0, Kind.BYTE) for b in range(256))]
+def model_file(scores, algorithm, byte_fallback=True, normaliser=field(3, b"\x18\x00\x20\x00")):
+    """A model with pieces that are made up for the test, as a protocol buffer."""
+    pieces = [("<unk>", 0, Kind.UNKNOWN)]
+    pieces += [(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256) if byte_fallback]
     pieces += [(spelling, score, Kind.NORMAL) for spelling, score in scores.items()]
     listed = b"".join(
         field(1, field(1, spelling.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for spelling, score, kind in pieces
     )
-    trainer = bytes([0x18, algorithm, 0x98, 0x02, byte_fallback])
-    return listed + field(2, trainer) + field(3, bytes([0x18, 0, 0x20, 0]))
+    return listed + field(2, bytes([0x18, algorithm, 0x98, 0x02, byte_fallback])) + normaliser
 
 
 @settings(database=None, deadline=None, max_examples=400)
@@ -94,9 +95,26 @@ def test_odd_ids_decode(spark, model):
     assert [row[2] for row in rows_of(decoded)] == ["", "", unknown, unknown * 2, ""]
 
 
-def test_a_lossy_model_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        parse_model(model_file({"a": -1}, algorithm=1, byte_fallback=False))
+@pytest.mark.parametrize("squeeze", [True, False])
+def test_a_model_that_rewrites_characters_and_has_no_byte_fallback(spark, squeeze):
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=squeeze,
+    )
+    scores = dict.fromkeys([*f"{SPACE_MARK}abcdefinorstwé한", f"{SPACE_MARK}t", "fi", "aa"], -2)
+    content = model_file(scores, 1, byte_fallback=False, normaliser=rules.serialized_model_proto())
+    library = SentencePieceProcessor(model_proto=content)
+    docs = frame(spark, enumerate([*ODD_TEXTS, "\x01", "??", "?", "㍿ ｶﾞ ¨x"]))
+    for row in decode_pieces(encode_pieces(docs, content), content).collect():
+        assert row.ids == library.encode(row.text or "")
+        assert row.decoded == library.decode(row.ids)
+
+
+def test_a_model_with_pieces_across_words_is_refused():
+    with pytest.raises(ValueError, match="across words"):
+        parse_model(model_file({f"a{SPACE_MARK}b": -1}, algorithm=1))
 
 
 def test_the_job_matches_the_library(spark, sample_dir, library):
