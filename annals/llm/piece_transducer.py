@@ -30,6 +30,7 @@ from annals.llm.arrays import (
     code_points,
     from_binary,
     from_lists,
+    ranges,
 )
 from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
 from annals.llm.lattice import Arcs, Lexicon, MergeRule, shortest_paths, trace_back
@@ -124,7 +125,7 @@ class Transducer:
         ids = np.where((ids >= 0) & (ids < self._pieces), ids, self.unknown).astype(np.int32)
         visible = np.append(np.flatnonzero(self._visible[ids]), len(ids))
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += self._pieces
+        ids[ranges(bounds[:-1], np.minimum(firsts + 1, bounds[1:]) - bounds[:-1])] += self._pieces
         data, piece_bounds = from_binary(self._surfaces.take(ids))
         return list(map(_as_text, as_binary(data, piece_bounds[bounds]).to_pylist()))
 
