@@ -26,16 +26,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns each ``node`` that is linked to another, with the lowest node of its component as
     ``group_id`` and the number of nodes as ``group_size``.
     """
-    passes = []
+    passes, per_task = [], LINKS_PER_TASK.get(links.sparkSession)
     links = _simplified(links)
-    while (remaining := links.count()) or not passes:
-        tasks = remaining // LINKS_PER_TASK.get(links.sparkSession) + 1
-        moves = Lookup(_moves(links.repartition(tasks, "a", "b"), salt=len(passes)), ["node"])
-        passes.append(moves)
+    while (remaining := links.count()) > per_task:
+        shares = links.repartition(remaining // per_task + 1, "a", "b")
+        passes.append(moves := Lookup(_moves(shares, salt=len(passes)), ["node"]))
         links = _simplified(_follow(_follow(links, "a", moves), "b", moves))
 
+    # What is left is one task's share at most, so this pass leaves no link.
+    final = Lookup(_moves(links.coalesce(1), salt=len(passes)), ["node"])
     # Trace the moves from the last pass back, so that each pass's nodes are joined only once.
-    final = passes.pop()
     while passes:
         earlier = passes.pop().rows.toDF("start", "end")
         final = Lookup(_follow(earlier, "end", final).toDF("node", "target"), ["node"])
