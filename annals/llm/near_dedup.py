@@ -28,10 +28,12 @@ from annals.llm.arrays import (
     as_lists,
     bounds_of,
     combine,
+    factorize,
     from_binary,
     hash_windows,
     mix,
     run_starts,
+    sums,
 )
 from annals.llm.tasks import Columns, id_and_text, text_batches, with_text_columns
 from annals.llm.tiles import connect_groups
@@ -226,16 +228,30 @@ def _sketch_test(minhash: MinHash, lowest_estimate: float, rows: pa.RecordBatch)
 
 
 def _set_test(size: int, threshold: Fraction, rows: pa.RecordBatch) -> Callable:
+    """The exact test. A shingle that only one of the rows has counts towards its size alone."""
     sets = shingle_sets(rows["text"], size)
     sizes = np.array([len(shingles) for shingles in sets])
-
-    def shared(a: int, b: int) -> int:
-        both = np.sort(np.concatenate([sets[a], sets[b]]), kind="stable")
-        return np.count_nonzero(both[1:] == both[:-1])
-
-    def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        common = np.fromiter(map(shared, a, b), np.int64, len(a))
+    codes, _ = factorize(np.concatenate(sets))
+    is_shared = np.bincount(codes)[codes] > 1
+    most = sums(is_shared, bounds_of(sizes))
+    shared = np.split(codes[is_shared], np.cumsum(most))
+    marks = np.zeros(len(codes), bool)
+
+    def overlap(a: int, b: int) -> int:
+        marks[shared[a]] = True
+        found = np.count_nonzero(marks[shared[b]])
+        marks[shared[a]] = False
+        return found
+
+    def suffices(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         union = sizes[a] + sizes[b] - common
         return (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
 
+    def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        passed = suffices(np.minimum(most[a], most[b]), a, b)
+        a, b = a[passed], b[passed]
+        overlaps = np.fromiter(map(overlap, a.tolist(), b.tolist()), np.int64, len(a))
+        passed[passed] = suffices(overlaps, a, b)
+        return passed
+
     return linked
