@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from annals.llm.chunks import read_tokenizer
 from annals.llm.decontamination import find_contamination
 from annals.llm.near_dedup import near_duplicate_groups
-from annals.llm.piece_transducer import decode_pieces, encode_pieces
+from annals.llm.piece_transducer import encode_pieces
 from annals.llm.prefix_counts import fitting_characters, token_count, with_prefix_counts
 from annals.llm.quality import fit_quality_model, judge_quality
 from annals.llm.sharding import SlotMaps, shard_documents
@@ -144,7 +144,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model: str = PIECE_MODE
 
 def checked_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Each document's piece ids, a digest of what they decode to, and whether that is its text."""
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
+    decoded = encode_pieces(docs.select("doc_id", "text"), model, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

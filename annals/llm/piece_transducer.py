@@ -32,11 +32,11 @@ from annals.llm.arrays import (
     from_lists,
     ranges,
 )
-from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
+from annals.llm.chunks import ChunkEncoder, Ragged
 from annals.llm.lattice import Arcs, Lexicon, MergeRule, shortest_paths, trace_back
 from annals.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_model
 from annals.llm.piece_normaliser import Normaliser
-from annals.llm.tasks import Columns, stretches, with_computed, with_text_columns
+from annals.llm.tasks import BATCH_BYTES, Columns, stretches, with_computed, with_text_columns
 
 # What falling back costs beyond the rarest piece.
 FALLBACK_PENALTY = 10.0
@@ -44,15 +44,19 @@ FALLBACK_PENALTY = 10.0
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, decode: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of the whole ``text`` under a model file, without begin or end id.
 
     A null or empty text has none. Each row depends on its own text alone. Under a model without
     byte fallback, each run of characters that are no pieces becomes the unknown piece.
+
+    With ``decode``, the result is that of ``decode_pieces`` on top, for which a task would
+    otherwise need a second Python process.
     """
     parse_model(model)
-    work = partial(_encode, model, ChunkEncoder(partial(_encode_chunks, model)))
-    return with_text_columns(docs, work, "ids array<int>", BATCH_BYTES)
+    work = partial(_encode, model, ChunkEncoder(partial(_encode_chunks, model)), decode)
+    columns = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return with_text_columns(docs, work, columns)
 
 
 def decode_pieces(rows: DataFrame, model: bytes) -> DataFrame:
@@ -165,14 +169,15 @@ def _encode_chunks(model: bytes, chunks: list[str]) -> Ragged:
     return _compiled(model).encode(chunks)
 
 
-def _encode(model: bytes, encoder: ChunkEncoder, texts: pa.Array) -> Columns:
+def _encode(model: bytes, encoder: ChunkEncoder, decode: bool, texts: pa.Array) -> Columns:
     machine = _compiled(model)
     ids, bounds = encoder(machine.normalise(texts))
     unknown = np.flatnonzero(ids == machine.unknown)
     repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
-    return [as_lists(np.delete(ids, repeats), bounds - repeats.searchsorted(bounds))]
+    ids, bounds = np.delete(ids, repeats), bounds - repeats.searchsorted(bounds)
+    return [as_lists(ids, bounds), *([machine.decode(ids, bounds)] if decode else [])]
 
 
 def _decode(model: bytes, lists: pa.Array) -> Iterator[Columns]:
-    for part in stretches(pc.list_value_length(lists).fill_null(0).to_numpy(), BATCH_BYTES // 4):
+    for part in stretches(pc.list_value_length(lists).fill_null(0).to_numpy(), BATCH_BYTES):
         yield [_compiled(model).decode(*from_lists(lists[part]))]
