@@ -1,32 +1,24 @@
-"""Corpus-wide statistics for every word, without a shuffled row per word.
-
-Documents are dealt to *blocks* of a few megabytes, and a table of statistics is divided by hash
-into *shards* of about the same size. A block reduces its keys to the distinct ones and sends each
-shard one packed *slice* of them. The shard answers each slice, and the block reads the answers
-beside its texts. A key therefore costs one entry per block however frequent it is, no task holds
-more than a block or a shard, and nothing is broadcast. The texts are shuffled once: every pass
-reads the same shuffle files.
+"""Documents in blocks of a few megabytes, for operators that pass over the same texts repeatedly.
+
+Between two passes, a block consults corpus-wide statistics (see ``exchange``). The texts are
+shuffled once: every pass reads the same shuffle files.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annals.llm.arrays import bounds_of, run_starts
+from annals.llm.exchange import SLICES, Exchange, dealt
 from annals.llm.tasks import Columns, Layout, columns_except, text_bytes, text_of
 from annals.settings import MIB, Setting
 
 # The text in one block. A task needs about twenty times as much memory.
 BLOCK_BYTES = Setting("spark.annals.llm.blockBytes", 8 * MIB)
 
-SLICES = "block int, shard int, payload binary"
-
 _SMALLEST_BLOCK = MIB // 4
 
 
@@ -37,11 +29,6 @@ def block_count(docs: DataFrame) -> int:
     return max(math.ceil(size / BLOCK_BYTES.get(spark)), busy, 1)
 
 
-def dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
-    """Group by a number below ``count``, with exactly one group for each task."""
-    return rows.repartitionById(count, number).groupBy(number)
-
-
 class Blocks:
     """Documents in blocks. A block always shows its rows in the order of ``doc_id`` and ``text``,
     so every pass, and every retry of one, numbers its words alike.
@@ -61,12 +48,13 @@ class Blocks:
     def of(self, doc_id: str) -> Column:
         return F.pmod(F.xxhash64(doc_id), F.lit(self.count)).cast("int")
 
-    def ask(self, work: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
-        """Slices of what ``work`` returns for each block: a shard per entry, then the entries."""
+    def ask(self, exchange: Exchange, work: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
+        """Slices of what ``work`` returns for each block: a shard per entry, then its fields."""
         layout = Layout(self._spark, SLICES)
 
         def run(block: pa.Table) -> pa.Table:
-            return pa.table(layout.batch(sliced(block["block"][0].as_py(), *work(_sorted(block)))))
+            slices = exchange.sliced(block["block"][0].as_py(), *work(_sorted(block)))
+            return pa.table(layout.batch(slices))
 
         return self._groups.applyInArrow(run, layout.schema)
 
@@ -103,46 +91,3 @@ class Blocks:
 def _sorted(block: pa.Table) -> pa.RecordBatch:
     order = [("doc_id", "ascending"), ("text", "ascending")]
     return pa.concat_batches(block.sort_by(order).to_batches())
-
-
-def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of one length as compressed bytes."""
-    return zstandard.compress(b"".join(array.tobytes() for array in arrays), 1)
-
-
-def unpack(payloads: pa.ChunkedArray, *dtypes: type) -> list[np.ndarray]:
-    """The arrays of all payloads one after the other, and last the bounds between the payloads."""
-    offsets = bounds_of([np.dtype(dtype).itemsize for dtype in dtypes]).tolist()
-    parts, counts = [[np.empty(0, dtype)] for dtype in dtypes], []
-    for payload in payloads:
-        raw = zstandard.decompress(payload.as_buffer())
-        counts.append(count := len(raw) // offsets[-1])
-        for part, dtype, offset in zip(parts, dtypes, offsets):
-            part.append(np.frombuffer(raw, dtype, count, offset * count))
-    return [*map(np.concatenate, parts), bounds_of(counts)]
-
-
-def sliced(block: int, shards: np.ndarray, *entries: np.ndarray) -> Columns:
-    """One row for each shard that has entries."""
-    order = _by_shard(shards)
-    starts = np.flatnonzero(run_starts(shards[order]))
-    payloads = [pack(*(array[part] for array in entries)) for part in np.split(order, starts)[1:]]
-    return [np.full(len(starts), block), shards[order[starts]], payloads]
-
-
-def answered(slices: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    """The slices with an answer in place of each entry."""
-    payloads = [pack(part) for part in np.split(answers, bounds[:-1])[1:]]
-    kind = slices.schema.field("payload").type
-    return slices.select(["block", "shard"]).append_column("payload", pa.array(payloads, kind))
-
-
-def answers_to(shards: np.ndarray, slices: pa.Table, dtype: type) -> np.ndarray:
-    """The answers that a block got, in the order in which it had listed its entries."""
-    answers = np.empty(len(shards), dtype)
-    answers[_by_shard(shards)] = unpack(slices.sort_by("shard")["payload"], dtype)[0]
-    return answers
-
-
-def _by_shard(shards: np.ndarray) -> np.ndarray:
-    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")

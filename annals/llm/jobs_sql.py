@@ -7,6 +7,7 @@ _FOLDED = f"translate({_TEXT}, '{_UPPER}', '{_LOWER}')"
 _NON_SPACE = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+# DuckDB has no CRC-32, so this needs the ids of the training documents as a table ``training``.
 WORD_COUNT_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, unnest(list_append(regexp_extract_all({_FOLDED}, {_NON_SPACE}), ' ')) AS token

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import as_strings, bounds_of, covered, mix, owners, run_starts, sums
-from annals.llm.blocks import SLICES, Blocks, answered, answers_to, dealt, unpack
+from annals.llm.blocks import Blocks
+from annals.llm.exchange import SLICES, Exchange, answered, answers_to, dealt, unpack
 from annals.llm.tasks import Columns, text_batches
 from annals.llm.words import Words
 
@@ -23,6 +24,8 @@ from annals.llm.words import Words
 SKETCH_ROWS = 3
 COUNTERS_PER_WINDOW = 8
 
+# An entry of a sparse sketch: a code and its count.
+_ENTRY = np.uint32, np.uint8
 # A window that is first of its kind in its block, or else a ``run`` of windows that are not.
 _SUSPECTS = "high long, low long, doc_id long, start int, run int"
 
@@ -41,8 +44,13 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     blocks = Blocks(docs, replaced=["n_words", "n_removed"])
     shards = blocks.count
-    sketches = blocks.ask(partial(_sketch, window, shards))
-    estimates = dealt(sketches, "shard", shards).applyInArrow(_merge_and_estimate, SLICES)
+    exchange = Exchange.to(docs.sparkSession, shards, *_ENTRY)
+
+    def estimate(slices: DataFrame) -> DataFrame:
+        return dealt(slices, "shard", shards).applyInArrow(_merge_and_estimate, SLICES)
+
+    sketches = blocks.ask(exchange, partial(_sketch, window, shards))
+    estimates = exchange.consult(sketches, blocks.count, estimate, np.bool_)
     suspects = blocks.read(estimates, partial(_suspects, window, shards), _SUSPECTS)
 
     # A fingerprint has at most one row from each block, however often its window occurs.
@@ -83,11 +91,11 @@ def _sketch(window: int, shards: int, block: pa.RecordBatch) -> Columns:
     """A block's sketch in sparse form. Counts stop at two, which is all that the filter asks."""
     hashes = _windows(block, window, seeds=1)[2]
     addresses, counts = np.unique(_addresses(hashes, shards), return_counts=True)
-    return [addresses >> 32, addresses.astype(np.uint32), np.minimum(counts, 2).astype(np.uint8)]
+    return [addresses >> 32, addresses, np.minimum(counts, 2)]
 
 
 def _merge_and_estimate(slices: pa.Table) -> pa.Table:
-    codes, counts, bounds = unpack(slices["payload"], np.uint32, np.uint8)
+    codes, counts, bounds = unpack(slices["payload"], *_ENTRY)
     estimates = estimate_counts(codes, counts, COUNTERS_PER_WINDOW * len(codes))
     return answered(slices, estimates > 1, bounds)
 

@@ -3,7 +3,7 @@
 After Ron, Singer and Tishby, "The power of amnesia" (1996). A context is a candidate if it precedes
 at least ``min_share`` of all training tokens, so the tree has at most ``max_depth / min_share``
 nodes and can travel with the tasks. The counts of what follows each context have no such bound.
-They cover every training token and stay in shards (see ``blocks``).
+They cover every training token and stay in shards (see ``exchange``).
 
 A candidate is retained if its next-word distribution diverges from that of its suffix. A token is
 scored in the longest retained context before it:
@@ -19,25 +19,17 @@ Words and contexts are told apart by 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from random import Random
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import as_lists, bounds_of, combine, factorize, find, sums
-from annals.llm.blocks import (
-    BLOCK_BYTES,
-    SLICES,
-    Blocks,
-    answered,
-    answers_to,
-    block_count,
-    dealt,
-    pack,
-    sliced,
-    unpack,
-)
+from annals.llm.blocks import BLOCK_BYTES, Blocks, block_count
+from annals.llm.exchange import SLICES, Exchange, answered, answers_to, dealt, pack, unpack
 from annals.llm.tasks import Columns, Layout, map_batches, regrouped, text_batches, text_of
 from annals.llm.words import Words
 from annals.sources.scratch import store
@@ -48,6 +40,9 @@ END = np.uint64(1)
 # The weights that a context can have against its suffix.
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99])
 
+# A word and a node of the tree; and the same with a count.
+_QUESTION = np.uint64, np.uint32
+_COUNT = *_QUESTION, np.uint32
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -148,18 +143,20 @@ class SuffixTreeModel:
         mark alone. Every row is scored by itself, whatever its id.
         """
         blocks = Blocks(docs, replaced=["n_tokens", "n_known", "base_score", "score"])
-        # A small model is copied, so that a large corpus does not queue up at a few shards.
-        copies = max(round(blocks.count / self.tree.shards), 1)
-        desks, first_desk = copies * self.tree.shards, F.col("shard") * copies
-        questions = blocks.ask(partial(_questions, self.tree))
-        questions = questions.withColumn("desk", first_desk + F.col("block") % copies)
-        counts = self.counts.withColumn(
-            "desk", F.explode(F.sequence(first_desk, first_desk + (copies - 1)))
-        )
-        both = dealt(questions, "desk", desks).cogroup(dealt(counts, "desk", desks))
-        tree = self.tree
-        answers = both.applyInArrow(lambda asked, known: _answers(tree, asked, known), SLICES)
-        return blocks.finish(answers, partial(_scores, tree), _SCORES)
+        exchange = Exchange.to(docs.sparkSession, self.tree.shards, *_QUESTION)
+        questions = blocks.ask(exchange, partial(_questions, self.tree))
+        answer = partial(self._answer, blocks.count)
+        answers = exchange.consult(questions, blocks.count, answer, np.float64)
+        return blocks.finish(answers, partial(_scores, self.tree), _SCORES)
+
+    def _answer(self, blocks: int, questions: DataFrame) -> DataFrame:
+        """A small model's shards are copied, so that a large corpus does not queue up at a few."""
+        tree, copies = self.tree, max(round(blocks / self.tree.shards), 1)
+        total, first = copies * tree.shards, F.col("shard") * copies
+        questions = questions.withColumn("copy", first + F.pmod(F.hash("block"), F.lit(copies)))
+        counts = self.counts.withColumn("copy", F.explode(F.sequence(first, first + (copies - 1))))
+        both = dealt(questions, "copy", total).cogroup(dealt(counts, "copy", total))
+        return both.applyInArrow(lambda asked, known: _answers(tree, asked, known), SLICES)
 
 
 def fit_suffix_tree(
@@ -184,8 +181,10 @@ def fit_suffix_tree(
     def merge(slices: pa.Table) -> pa.Table:
         return pa.table(layout.batch(_merged_counts(contexts, slices)))
 
-    slices = map_batches(texts, partial(_count_successors, contexts, shards, limit), SLICES)
-    merged = store(dealt(slices, "shard", shards).applyInArrow(merge, layout.schema), "counts").rows
+    exchange = Exchange.to(spark, shards, *_COUNT)
+    slices = map_batches(texts, partial(_count_successors, contexts, exchange, limit), SLICES)
+    by_shard = dealt(exchange.deliver(slices, shards), "shard", shards)
+    merged = store(by_shard.applyInArrow(merge, layout.schema), "counts").rows
 
     parts = merged.select(F.inline(F.arrays_zip("cells", "gains")))
     totals = parts.groupBy("cells").agg(F.sum("gains").alias("gains")).toArrow()
@@ -267,21 +266,23 @@ def _pairs(symbols: np.ndarray, states: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def _count_successors(
-    contexts: Contexts, shards: int, limit: int, batches: Iterator[pa.RecordBatch]
+    contexts: Contexts, exchange: Exchange, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    for number, batch in enumerate(regrouped(batches, limit)):
+    # No answer comes back, so a block's number serves only to spread the load on relays.
+    numbers = Random(TaskContext.get().partitionId())
+    for batch in regrouped(batches, limit):
         tokens, _ = _symbols(batch["text"])
         words, pairs = _pairs(tokens, contexts.states(tokens), len(contexts))
         pairs, counts = np.unique(pairs, return_counts=True)
         symbols, nodes = words[pairs // len(contexts)], pairs % len(contexts)
-        shard = contexts.shard_of(symbols, nodes, shards)
-        yield sliced(number, shard, symbols, nodes.astype(np.uint32), counts.astype(np.uint32))
+        shards = contexts.shard_of(symbols, nodes, exchange.shards)
+        yield exchange.sliced(numbers.randrange(exchange.shards), shards, symbols, nodes, counts)
 
 
 def _merged_counts(contexts: Contexts, slices: pa.Table) -> Columns:
     """One shard's counts for all contexts, and its part of each context's divergence."""
     size = len(contexts)
-    symbols, states, seen, _ = unpack(slices["payload"], np.uint64, np.uint32, np.uint32)
+    symbols, states, seen, _ = unpack(slices["payload"], *_COUNT)
     codes, words = factorize(symbols)
     steps = [(np.flatnonzero(states == ROOT), ROOT), *contexts.ancestry(states)]
     entries = np.concatenate([codes[places] * size + nodes for places, nodes in steps])
@@ -328,7 +329,7 @@ def _answers(tree: Tree, asked: pa.Table, known: pa.Table) -> pa.Table:
     codes, words = factorize(symbols)
     pairs, counts = codes * size + nodes, np.append(counts, 0)
 
-    symbols, states, bounds = unpack(asked["payload"], np.uint64, np.uint32)
+    symbols, states, bounds = unpack(asked["payload"], *_QUESTION)
     offsets = find(symbols, words) * size
     answers, left = np.zeros(len(states)), np.ones(len(states))
     answers[states == ROOT] = counts[find(offsets[states == ROOT], pairs)]

@@ -15,6 +15,11 @@ ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 # Settings under which a few dozen rows take the paths of a large corpus.
 MANY_BLOCKS = {"spark.annals.llm.blockBytes": "30000"}
+RELAYED = {
+    "spark.annals.llm.blockBytes": "12000",
+    "spark.annals.llm.directShards": "4",
+    "spark.annals.llm.mostTasks": "4",
+}
 NO_BROADCASTS = {"spark.annals.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 ODD_TEXTS = [

@@ -7,6 +7,7 @@ from tests.llm.corpus import (
     MANY_BLOCKS,
     NON_SPACE,
     ODD_TEXTS,
+    RELAYED,
     by_sql,
     frame,
     rows_of,
@@ -29,8 +30,8 @@ def by_brute_force(rows, window):
     return results
 
 
-@pytest.mark.parametrize("window", [2, 20])
-def test_matches_brute_force_over_many_blocks(spark, window):
+@pytest.mark.parametrize("window, conf", [(2, MANY_BLOCKS), (20, MANY_BLOCKS), (20, RELAYED)])
+def test_matches_brute_force_over_many_blocks(spark, window, conf):
     passage = sentence(1, 60)
     texts = [
         *ODD_TEXTS,
@@ -44,7 +45,7 @@ def test_matches_brute_force_over_many_blocks(spark, window):
     ]
     rows = [(1000 - 7 * number, text) for number, text in enumerate(texts)]
     rows += [(5, sentence(60, 30))] * 2 + [(5, sentence(61, 30)), (None, sentence(61, 45))]
-    with configured(spark, MANY_BLOCKS):
+    with configured(spark, conf):
         result = remove_repeats(frame(spark, rows), window).collect()
     found = [(r.doc_id, NON_SPACE.findall(r.text), r.n_words, r.n_removed) for r in result]
     assert sorted(found, key=repr) == sorted(by_brute_force(rows, window), key=repr)

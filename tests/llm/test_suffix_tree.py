@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     MANY_BLOCKS,
     NON_SPACE,
     ODD_TEXTS,
+    RELAYED,
     by_sql,
     fold,
     frame,
@@ -76,7 +77,8 @@ def patterned(seed, count):
     return " ".join(draw.choice([word, word, *phrases]) for word in prose(seed, count, 300))
 
 
-def test_matches_a_plain_tree_over_many_blocks(spark):
+@pytest.mark.parametrize("conf", [MANY_BLOCKS, RELAYED], ids=["direct", "relayed"])
+def test_matches_a_plain_tree_over_many_blocks(spark, conf):
     training = [*ODD_TEXTS, *(patterned(seed, 150) for seed in range(50)), patterned(99, 5000)]
     options = {"max_depth": 4, "min_share": 0.0007, "min_divergence": 5.0}
     plain = PlainTree(training, **options)
@@ -90,7 +92,7 @@ def test_matches_a_plain_tree_over_many_blocks(spark):
 
     texts = [*training, patterned(100, 300), "words that nobody knows", "red of a sky"]
     rows = [*enumerate(texts), (None, texts[-1]), (3, texts[-2]), (3, texts[-2])]
-    with configured(spark, MANY_BLOCKS):
+    with configured(spark, conf):
         model = fit_suffix_tree(frame(spark, enumerate(training)), **options)
         scored = model.score(with_clashes(frame(spark, rows), "score", "shard")).collect()
     assert model.tree.shards > 3

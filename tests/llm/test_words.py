@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from annals.llm import words as letters
-from annals.llm.blocks import answered, answers_to, sliced, unpack
+from annals.llm.exchange import Exchange, answered, answers_to, unpack
 from annals.llm.tasks import regrouped
 from annals.llm.words import Words
 from tests.llm.corpus import ALPHANUMERIC, NON_SPACE, fold, table
@@ -49,7 +49,8 @@ def test_batches_do_not_depend_on_how_rows_arrive():
 def test_answers_come_back_in_the_order_of_the_questions():
     keys = np.arange(1000, dtype=np.int64)
     shards = keys * 7919 % 300
-    slices = pa.table(sliced(0, shards, keys), ["block", "shard", "payload"])[::-1]
+    sent = Exchange(300, 1, (np.int64,)).sliced(0, shards, keys)
+    slices = pa.table(sent, ["block", "shard", "payload"])[::-1]
     received, bounds = unpack(slices["payload"], np.int64)
     answers = answers_to(shards, answered(slices, -received, bounds), np.int64)
     assert answers.tolist() == (-keys).tolist()
