@@ -35,6 +35,7 @@ class Change(NamedTuple):
     """What the sweep knows of a row. The batches from ``since`` up to ``until`` see it.
 
     Attributes:
+        row: the number of the first row of this change, which may come in several ranges.
         instant: the number of the first row with the same key and time.
         opens: whether it is already known to open a version.
         ended_by: the instant at which it ends as a version, if it does.
@@ -73,6 +74,7 @@ def bitemporal(changes: DataFrame, spec: HistorySpec, batch: str) -> DataFrame:
     rows = ordered.select(
         *spec.change_columns,
         *(value.alias(name) for name, value in zip(_FIELDS, values)),
+        F.col(batch).alias("_arrived"),
         F.lit(None).cast(changes.schema[spec.time].dataType).alias("valid_to"),
     )
     if ordered.hot:
@@ -184,9 +186,12 @@ def _swept(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, group):
             numbers = np.arange(len(batch))
-            instants = np.maximum.accumulate(numbers * _starts(batch, [*group, spec.time]))
-            fields = [batch[name].to_numpy(zero_copy_only=False) for name in _FIELDS]
-            changes = list(map(Change, *(field.tolist() for field in [numbers, instants, *fields])))
+            fields = [
+                np.maximum.accumulate(numbers * _starts(batch, [*group, spec.time, *more]))
+                for more in (["_arrived"], [])
+            ]
+            fields += [batch[name].to_numpy(zero_copy_only=False) for name in _FIELDS]
+            changes = list(map(Change, *(field.tolist() for field in fields)))
             bounds = [*np.flatnonzero(_starts(batch, group)), len(batch)]
             if found := _joined(c for a, b in pairwise(bounds) for c in sweep(changes[a:b])):
                 chosen, _, *fields, ends = zip(*found)

@@ -12,8 +12,18 @@ from annals import settings
 from annals.operators.lookup import Lookup
 from annals.operators.ordered import OrderedRows, following, max_before, preceding, sum_before
 from annals.operators.skew import find_hot_keys
+from annals.plans.histories import history_bitemporal
+from annals.plans.histories_sql import BITEMPORAL_HISTORY
 from annals.sources.tables import schema_of, small_table
-from tests.support import assert_same_rows, configured
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    event,
+    numbered,
+    trip,
+    write_tables,
+)
 
 ROWS = 60_000
 SLICE_ROWS = 1_000
@@ -76,6 +86,18 @@ def test_scans_reach_across_slices(spark, filled_share):
     assert_same_rows(scanned.select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize("changing_share", [0.03, 0.6], ids=["steady", "restless"])
+@pytest.mark.usefixtures("as_if_large")
+def test_beliefs_of_many_batches_reach_across_slices(spark, tmp_path, changing_share):
+    dice, events = random.Random(5), []
+    for _ in range(900):
+        fare = dice.choice([2.0, None]) if dice.random() < changing_share else 1.0
+        key = dice.choice(["hot", "hot", "warm", str(dice.randrange(40))])
+        events.append(event(dice.randrange(120), dice.randrange(600), trip(key, fare)))
+    data_dir = write_tables(tmp_path, trip_changes=numbered(events))
+    assert_matches_sql(history_bitemporal(spark, data_dir), BITEMPORAL_HISTORY, data_dir)
+
+
 @pytest.mark.parametrize("place", ["id", "7"], ids=["own_times", "all_copies"])
 @pytest.mark.usefixtures("many_tasks")
 def test_no_task_gets_a_whole_hot_key(spark, place):
