@@ -49,7 +49,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
     Returns for each row its ``doc_id``, ``n_words``, the ``spans`` that were hit as half-open
     ranges of word numbers, their total length ``n_hit``, and the distinct ``item_ids`` found.
     Every row is judged by its own text, also if its id is null or repeated. An item without an id
-    marks words but is not listed, and a repeated item counts once.
+    marks words but is not listed, and a repeated item counts once. A null text has no words.
+
+    Texts of any length are taken whole, an empty table gives an empty result, and other columns
+    are ignored.
     """
     scanned, hits = _search(docs, benchmark, span)
     found = hits.withColumn("word", F.explode(F.sequence("first", "last"))).groupBy("document")

@@ -107,8 +107,11 @@ def near_duplicate_groups(
     words is one shingle. Returns for each row its ``doc_id``, ``n_shingles``, the lowest id in its
     group as ``component_id``, and whether that is its own, as ``kept``.
 
-    A text without words is linked to nothing. Nor is a row without an id; it is kept, and has no
+    A null or wordless text is linked to nothing. Nor is a row without an id; it is kept, with no
     component. Rows that share an id are one document, which has the links of all its texts.
+
+    Texts of any length are taken whole, an empty table gives an empty result, and other columns
+    are ignored.
     """
     texts = id_and_text(docs)
     signatures = with_text_columns(

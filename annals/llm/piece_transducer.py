@@ -52,6 +52,9 @@ def encode_pieces(docs: DataFrame, model: bytes, decode: bool = False) -> DataFr
 
     With ``decode``, the result is that of ``decode_pieces`` on top, for which a task would
     otherwise need a second Python process.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. Other columns
+    pass through, but those named like an added one are replaced.
     """
     parse_model(model)
     work = partial(_encode, model, ChunkEncoder(partial(_encode_chunks, model)), decode)

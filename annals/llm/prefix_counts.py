@@ -42,6 +42,9 @@ def with_prefix_counts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     all count from the letter on.
 
     A null or empty text has the table ``[0]``. Each row depends on its own text alone.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. Other columns
+    pass through, but those named like an added one are replaced.
     """
     _counter(tokenizer)
     work = partial(_tables, ChunkEncoder(partial(_steps, tokenizer)))

@@ -73,6 +73,9 @@ def judge_quality(
     over half repeats. Any other is ``kept`` if its ``quality_probability`` is at least
     ``min_quality`` and its ``toxic_probability`` at most ``max_toxic``. Only the text counts, so
     repeated rows get the same verdict.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. Other columns
+    pass through, but those named like an added one are replaced.
     """
     measured = with_text_columns(docs, partial(_measure, model), _MEASURES)
     words = F.col("n_words")

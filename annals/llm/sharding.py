@@ -139,6 +139,10 @@ def shard_documents(docs: DataFrame, maps: SlotMaps, shards: int) -> DataFrame:
     Adds the columns of ``with_shards`` and ``position``, which numbers a shard's rows from 0 in
     the order of slot, id and size. Copies of a text have ids of their own, and so spread over all
     shards. Rows with the same id, or with none, share a slot, and each has a position.
+
+    A null text has the size of an empty one, and an empty table gives an empty result. A text
+    larger than a shard's share gets a shard nearly to itself. Other columns pass through, but those
+    named like an added one are replaced.
     """
     before = maps.latest() or maps.add(SlotMap.initial(shards))
     loads = slot_loads(docs, len(before.owners))

@@ -40,7 +40,10 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Every row is returned. Texts of fewer than ``window`` words are never cut. Rows without an id
     come last, and rows with the same id in the order of their texts, so that of a repeated row
-    one stays whole.
+    one stays whole. A null text comes back empty.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. Other columns
+    pass through, but those named like an added one are replaced.
     """
     blocks = Blocks(docs, replaced=["n_words", "n_removed"])
     shards = blocks.count

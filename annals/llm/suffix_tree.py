@@ -139,8 +139,11 @@ class SuffixTreeModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each text's log10 probability as ``score``, and without contexts as ``base_score``.
 
-        Also adds ``n_tokens``, and ``n_known`` for those seen in training. An empty text is the end
-        mark alone. Every row is scored by itself, whatever its id.
+        Also adds ``n_tokens``, and ``n_known`` for those seen in training. A null or empty text is
+        the end mark alone. Every row is scored by itself, also if its id is null or repeated.
+
+        Texts of any length are taken whole, and an empty table gives an empty result. Other columns
+        pass through, but those named like an added one are replaced.
         """
         blocks = Blocks(docs, replaced=["n_tokens", "n_known", "base_score", "score"])
         exchange = Exchange.to(docs.sparkSession, self.tree.shards, *_QUESTION)

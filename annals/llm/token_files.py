@@ -62,6 +62,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
     ``tokenizer`` is the JSON file of a byte-level BPE for the ``tokenizers`` library; no special
     tokens are added. Every row is a document, and a null or empty text is the end id alone. The
     order is that of ``doc_id``, nulls last, and for equal ids that of the texts.
+
+    A text of any length lies whole in one file, an empty table gives only an empty manifest, and
+    other columns are ignored.
     """
     _library(tokenizer)
     spark, blocks = docs.sparkSession, block_count(docs)

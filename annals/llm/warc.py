@@ -49,6 +49,9 @@ def write_archives(
     that lowest id are all responses, and a row without an id comes after any with one. A null
     ``html`` is an empty payload, a missing ``url`` becomes ``about:blank``, and spaces and control
     characters in one are percent-encoded. ``captured`` is the date of all records; by default now.
+
+    A page of any length is one record, an empty table gives no archive, and other columns are
+    ignored.
     """
     spark, html = pages.sparkSession, text_of("html")
     rows = pages.select(
