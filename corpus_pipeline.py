@@ -1,8 +1,9 @@
 """From raw documents to token ids for training a language model.
 
 Cheap filters come first, so that the corpus-wide stages see less. Each stage takes all that the
-one before it kept, and all but the last return documents again. What a stage does with nulls,
-repeated rows and other odd input is what its operator says; extra columns pass through.
+one before it kept, and all but the last return documents again. Every stage reads texts whole,
+takes a null text for an empty one, and gives an empty result for an empty table. Extra columns,
+whatever their names, pass unchanged through all but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from annals.sources.scratch import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is short, repetitive, junk or toxic, as learned from the labelled documents."""
+    """Drop what is short, repetitive, junk or toxic, as learned from the labelled documents.
+
+    Null and empty texts are short. Only the text counts, so repeated rows stay or go together.
+    """
     labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(labelled, labels)
     wrapped = docs.select("text", F.struct(*columns_except(docs, [])).alias("document"))
@@ -27,12 +31,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the lowest id."""
+    """Of each group of copies and near copies, keep the document with the lowest id.
+
+    Rows without words or without an id stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of any 20 words. A document that loses all its words goes."""
+    """Keep only the first occurrence of any 20 words. A document that loses all its words goes.
+
+    So of repeated rows with that many words one stays. Shorter texts are never cut, and rows
+    without an id count as the latest.
+    """
     rest = F.struct(*columns_except(docs.withColumn("text", F.lit("")), []))
     cut = remove_repeats(docs.select("doc_id", "text", rest.alias("document")), window=20)
     document = F.col("document").withField("text", F.col("text"))
@@ -45,12 +56,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that shares ten words in a row with a benchmark item."""
+    """Drop every document that shares ten words in a row with a benchmark item.
+
+    Each row is judged by its own text, also if its id is null or repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), span=10)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, and check that they decode to it."""
+    """Turn each text into SentencePiece ids, and check that they decode to it.
+
+    Every row gives one row; a null or empty text has no ids.
+    """
     return checked_pieces(docs, read_tokenizer(PIECE_MODEL))
 
 
