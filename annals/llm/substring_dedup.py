@@ -24,8 +24,9 @@ from annals.llm.words import Words
 SKETCH_ROWS = 3
 COUNTERS_PER_WINDOW = 8
 
-# An entry of a sparse sketch: a code and its count.
-_ENTRY = np.uint32, np.uint8
+# An entry of a sparse sketch: its count, whether it is its block's first for the shard, and its
+# code. That is sent byte by byte as the gap to the code before, which compresses well.
+_ENTRY = np.uint8, np.bool_, *[np.uint8] * 4
 # A window that is first of its kind in its block, or else a ``run`` of windows that are not.
 _SUSPECTS = "high long, low long, doc_id long, start int, run int"
 
@@ -94,11 +95,15 @@ def _sketch(window: int, shards: int, block: pa.RecordBatch) -> Columns:
     """A block's sketch in sparse form. Counts stop at two, which is all that the filter asks."""
     hashes = _windows(block, window, seeds=1)[2]
     addresses, counts = np.unique(_addresses(hashes, shards), return_counts=True)
-    return [addresses >> 32, addresses, np.minimum(counts, 2)]
+    is_first = run_starts(addresses >> 32)
+    gaps = np.where(is_first, addresses, addresses - np.roll(addresses, 1)).astype("<u4")
+    return [addresses >> 32, np.minimum(counts, 2), is_first, *gaps.view(np.uint8).reshape(-1, 4).T]
 
 
 def _merge_and_estimate(slices: pa.Table) -> pa.Table:
-    codes, counts, bounds = unpack(slices["payload"], *_ENTRY)
+    counts, is_first, *gap_bytes, bounds = unpack(slices["payload"], *_ENTRY)
+    reached = bounds_of(np.stack(gap_bytes, axis=1).view("<u4").ravel())
+    codes = (reached[1:] - np.maximum.accumulate(reached[:-1] * is_first)).astype(np.uint32)
     estimates = estimate_counts(codes, counts, COUNTERS_PER_WINDOW * len(codes))
     return answered(slices, estimates > 1, bounds)
 
