@@ -17,6 +17,8 @@ from annals.sources.shipping import supply_package
 
 # Work on this much text at a time stays within the processor's caches.
 BATCH_BYTES = MIB // 2
+# Spark's default is 64 MiB, of which a task keeps several copies outside the heap.
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * MIB)
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -70,10 +72,15 @@ def regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
 
 
 class Layout:
-    """The columns that a task returns, for Spark and for Arrow."""
+    """The columns that a task returns, for Spark and for Arrow.
+
+    Making one readies the session: it sends the library, and bounds Arrow batches unless the user
+    has set a bound.
+    """
 
     def __init__(self, spark: SparkSession, columns: str | StructType):
         supply_package(spark)
+        spark.conf.set(_ARROW_BATCH[0], spark.conf.get(*_ARROW_BATCH))
         self.schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
         self._arrow = to_arrow_schema(self.schema, prefers_large_types=large)
