@@ -7,7 +7,7 @@
 3. Each block cuts out the words of all later occurrences.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,13 +66,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def estimate_counts(codes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     """Add sparse sketches into rows of ``width`` counters, and read each code's lowest counter."""
-    estimates = np.full(len(codes), np.iinfo(np.uint32).max, np.uint32)
-    for row in range(SKETCH_ROWS):
-        cells = (mix(codes + np.uint64(row << 32)) % np.uint64(width)).astype(np.int64)
+
+    def row_estimates(row: int) -> np.ndarray:
+        cells = (mix(codes + np.uint64(row << 32)) % np.uint64(width)).view(np.int64)
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, counts.astype(np.uint32))
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
+        return counters[cells]
+
+    return reduce(np.minimum, map(row_estimates, range(SKETCH_ROWS)))
 
 
 def _windows(block: pa.RecordBatch, window: int, seeds: int) -> list[np.ndarray]:
@@ -108,10 +109,18 @@ def _merge_and_estimate(slices: pa.Table) -> pa.Table:
     return answered(slices, estimates > 1, bounds)
 
 
+def _estimated_repeated(addresses: np.ndarray, estimates: pa.Table) -> np.ndarray:
+    """The numbers of the windows for which the merged sketch has answered more than one."""
+    order = np.argsort(addresses)
+    addresses = addresses[order]
+    is_new = run_starts(addresses)
+    answers = answers_to(addresses[is_new] >> 32, estimates, np.bool_)
+    return np.sort(order[answers[np.cumsum(is_new) - 1]])
+
+
 def _suspects(window: int, shards: int, block: pa.RecordBatch, estimates: pa.Table) -> Columns:
     rows, starts, high, low = _windows(block, window, seeds=2)
-    addresses, address_of = np.unique(_addresses(high, shards), return_inverse=True)
-    chosen = np.flatnonzero(answers_to(addresses >> 32, estimates, np.bool_)[address_of])
+    chosen = _estimated_repeated(_addresses(high, shards), estimates)
     chosen = chosen[np.lexsort((low[chosen], high[chosen]))]
     is_first = run_starts(high[chosen], low[chosen])
     firsts, repeats = chosen[is_first], np.sort(chosen[~is_first])
