@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from annals.llm.arrays import as_lists, bounds_of, code_points, factorize, sums
-from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
+from annals.llm.chunks import ChunkEncoder, Ragged
 from annals.llm.lattice import START, Lexicon, MergeRule, shortest_paths
-from annals.llm.tasks import Columns, stretches, with_text_columns
+from annals.llm.tasks import BATCH_BYTES, Columns, stretches, with_text_columns
 
 PREFIX_COUNTS = "prefix_counts"
 
@@ -48,7 +48,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
     """
     _counter(tokenizer)
     work = partial(_tables, ChunkEncoder(partial(_steps, tokenizer)))
-    return with_text_columns(docs, work, f"{PREFIX_COUNTS} array<int>", BATCH_BYTES)
+    return with_text_columns(docs, work, f"{PREFIX_COUNTS} array<int>")
 
 
 def token_count(characters: Column | int | None = None) -> Column:
@@ -126,7 +126,7 @@ class PrefixCounter:
             starts = after_space[np.searchsorted(after_space, cuts) - 1]
             near = cuts - starts <= _LONGEST_RESPELLED
             starts, cuts = starts[near], cuts[near]
-            for part in stretches(cuts - starts, BATCH_BYTES // 8):
+            for part in stretches(cuts - starts, BATCH_BYTES):
                 words = [text[start:cut] + " " for start, cut in zip(starts[part], cuts[part])]
                 counts = self._aligned_counts("".join(words))[0][bounds_of(list(map(len, words)))]
                 table[cuts[part]] = table[starts[part]] + np.diff(counts)
