@@ -6,6 +6,7 @@ The tokenizers here never merge across the start of white space, so a text can b
 
 import os
 from collections.abc import Callable
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -14,15 +15,15 @@ import pyarrow as pa
 from annals.llm.arrays import as_binary, from_binary
 from annals.settings import MIB
 
-# Distinct chunks are found in this much text at a time.
-BATCH_BYTES = 2 * MIB
 # The memory that one task spends on remembered chunks, and what each takes beside its content.
 CACHE_BYTES = 96 * MIB
 _ENTRY_BYTES = 130
+# A chunk that encodes to more values than this hardly ever comes again.
 _LONGEST_REMEMBERED = 64
 
 # The last byte but one of every white space beyond ASCII, and of SentencePiece's mark for a space.
 _WIDE_SPACES = np.isin(np.arange(256), [0x80, 0x81, 0x96, 0x9A, 0xC2])
+_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -35,13 +36,19 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_bytes()
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Chunks and their bounds. Cuts lie before spaces and line feeds that follow no white space."""
+def split_chunks(texts: pa.Array, punctuation: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+    """Chunks and their bounds.
+
+    Cuts lie before spaces and line feeds that follow no white space, and before any ``punctuation``
+    that follows an ASCII letter.
+    """
     data, bounds = from_binary(texts)
-    cuts = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    opens = bytes(byte in b" \n" + punctuation for byte in range(256))
+    cuts = np.flatnonzero(np.frombuffer(data[2:].tobytes().translate(opens), bool)) + 2
     before = data[cuts - 1]
+    after_word = (before > ord(" ")) & ~((before > 0x7F) & _WIDE_SPACES[data[cuts - 2]])
     starts = np.zeros(len(data) + 1, bool)
-    starts[cuts] = (before > ord(" ")) & ~((before > 0x7F) & _WIDE_SPACES[data[cuts - 2]])
+    starts[cuts] = np.where(data[cuts] <= ord(" "), after_word, _LETTERS[before])
     starts[bounds] = True
     starts = np.flatnonzero(starts)
     return as_binary(data, starts), np.searchsorted(starts, bounds)
@@ -50,13 +57,13 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ChunkEncoder:
     """Extends a function from chunks to rows of 32-bit integers to whole texts."""
 
-    def __init__(self, encode: Callable[[list[str]], Ragged]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Ragged], punctuation: bytes = b""):
+        self._encode, self._punctuation = encode, punctuation
         self._known: dict[bytes, bytes] = {}
         self._room = CACHE_BYTES
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        chunks, bounds = split_chunks(texts)
+        chunks, bounds = split_chunks(texts, self._punctuation)
         coded = chunks.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
@@ -72,7 +79,9 @@ class ChunkEncoder:
         values, bounds = self._encode(list(map(bytes.decode, chunks)))
         encoded = as_binary(values.astype(np.int32).view(np.uint8), 4 * bounds)
         if self._room > 0:
+            sizes = np.diff(bounds)
+            short = sizes <= _LONGEST_REMEMBERED
             pairs = zip(chunks, encoded.to_numpy(zero_copy_only=False))
-            self._known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-            self._room -= _ENTRY_BYTES * len(chunks) + 4 * len(values)
+            self._known.update(compress(pairs, short.tolist()))
+            self._room -= np.sum(_ENTRY_BYTES + 4 * sizes[short])
         return encoded

@@ -22,6 +22,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,16 +34,21 @@ from tokenizers import Tokenizer
 
 from annals.llm.arrays import LOW_BYTES, as_binary, bounds_of, unaligned
 from annals.llm.blocks import BLOCK_BYTES, block_count
-from annals.llm.chunks import BATCH_BYTES, ChunkEncoder, Ragged
+from annals.llm.chunks import ChunkEncoder, Ragged, split_chunks
 from annals.llm.storage import creating, new_folder, opened
 from annals.llm.tasks import Columns, id_and_text, map_batches, regrouped, text_batches
+from annals.settings import MIB
 from annals.sources.files import Folder
 
 MAGIC = b"TOKR"
 MANIFEST = "manifest"
+# A byte-level tokenizer never joins these to a letter before them.
+PUNCTUATION = b".,;:!?"
 
 # A task writes several files, since the more words it has seen, the fewer it has to tokenize.
 _FILES_PER_TASK = 8
+_BATCH_BYTES = 2 * MIB
+_CHUNKS_PER_CALL = 256
 _HEADER = struct.Struct("<4s4I")
 # For each control byte, the lengths of its four numbers.
 _LENGTHS = ((np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1).astype(np.uint8)
@@ -161,6 +167,9 @@ def _library(tokenizer: bytes) -> tuple[Tokenizer, np.ndarray]:
     sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     sizes[list(vocabulary.values())] = list(map(len, vocabulary))
     for token in config["added_tokens"]:
+        chunks, _ = split_chunks(pa.array([token["content"]]), PUNCTUATION)
+        if len(chunks) > 1 or token["lstrip"] or token["rstrip"]:
+            raise ValueError(f"the added token {token['content']!r} reaches across words")
         sizes[token["id"]] = len(token["content"].encode())
     return library, sizes
 
@@ -168,11 +177,16 @@ def _library(tokenizer: bytes) -> tuple[Tokenizer, np.ndarray]:
 def _tokenize(tokenizer: bytes, chunks: list[str]) -> Ragged:
     """Encode many chunks in each call, and tell their ids apart by the bytes they stand for."""
     library, sizes = _library(tokenizer)
+    # Chunks may be joined only where a text could have been cut.
+    starts = [
+        at
+        for at, chunk in enumerate(chunks)
+        if at % _CHUNKS_PER_CALL == 0 or chunk[0] not in " \n" or chunks[at - 1][-1].isspace()
+    ]
     ids = []
-    for first in range(0, len(chunks), 512):
-        words = [chunks[first : first + 512]]
-        [encoded] = library.encode_batch_fast(words, is_pretokenized=True, add_special_tokens=False)
-        ids += encoded.ids
+    for start, end in pairwise([*starts, len(chunks)]):
+        joined = "".join(chunks[start:end])
+        ids += library.encode_batch_fast([joined], add_special_tokens=False)[0].ids
     ids = np.array(ids, np.int32)
     chunk_bounds = bounds_of(list(map(len, map(str.encode, chunks))))
     return ids, np.searchsorted(bounds_of(sizes[ids]), chunk_bounds)
@@ -181,10 +195,10 @@ def _tokenize(tokenizer: bytes, chunks: list[str]) -> Ragged:
 def _write_files(
     folder: str, limit: int, tokenizer: bytes, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encode = ChunkEncoder(partial(_tokenize, tokenizer))
+    encode = ChunkEncoder(partial(_tokenize, tokenizer), PUNCTUATION)
     part, offset = TaskContext.get().partitionId(), 0
     for number, rows in enumerate(regrouped(batches, limit)):
-        encoded = list(map(encode, text_batches(rows["text"], BATCH_BYTES)))
+        encoded = list(map(encode, text_batches(rows["text"], _BATCH_BYTES)))
         ids = np.concatenate([np.insert(ids, bounds[1:], end_id) for ids, bounds in encoded])
         lengths = np.concatenate([np.diff(bounds) + 1 for _, bounds in encoded])
         name = f"tokens-{part:07d}-{number:05d}.bin"

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from annals.llm import jobs
 from annals.llm.chunks import read_tokenizer, split_chunks
 from annals.llm.token_files import (
+    PUNCTUATION,
     TokenFile,
     decode_file,
     decode_numbers,
@@ -68,7 +69,7 @@ def test_frequent_ids_take_one_byte_and_damage_is_noticed():
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.text("as'1. \n\t\x1c\u0085\u00a0é\u1680\u2003\u2028\u205f\u3000", max_size=20))
 def test_chunks_encode_like_the_whole_text(encode, text):
-    chunks, _ = split_chunks(pa.array([text]))
+    chunks, _ = split_chunks(pa.array([text]), PUNCTUATION)
     assert [i for chunk in chunks.to_pylist() for i in encode(chunk.decode())] == encode(text)
 
 
