@@ -13,6 +13,9 @@ SEPARATOR = "|"
 HASH_BITS = 256
 KEY_PATTERN = r"\A[0-9a-f]{64}\z"
 
+# A number like 2.5000e+07, with its significant fraction and the minus of its exponent as groups.
+_PADDED = "([.][0-9]+?)0*e[+]?(-?)0*"
+
 
 def hashed_key(columns: Sequence[str], mark_nulls: bool = False) -> Column:
     """The hash of the columns' values as text.
@@ -21,23 +24,24 @@ def hashed_key(columns: Sequence[str], mark_nulls: bool = False) -> Column:
     stands share a key. With ``mark_nulls`` a null is empty text and keeps its place; rows without
     nulls get the same key either way.
     """
-    texts = [as_text(F.col(name)) for name in columns]
+    texts = [as_text(name) for name in columns]
     if mark_nulls:
         texts = [F.coalesce(text, F.lit("")) for text in texts]
     return F.sha2(F.concat_ws(SEPARATOR, *texts), HASH_BITS)
 
 
-def as_text(value: Column) -> Column:
-    """A value as Spark prints it, but a double always with the fewest digits that identify it.
+def as_text(column: str) -> Column:
+    """A column as Spark prints it, but a double always with the fewest digits that identify it.
 
     Before Java 19, some doubles in exponent form get more: 2.0E23 prints as 1.9999999999999998E23.
     """
-    text = value.cast("string")
-    number = text.try_cast("double")
-    forms = [F.format_string(f"%.{digits}e", number) for digits in (14, 15, 16)]
-    exact = [F.when(form.try_cast("double") == number, form) for form in forms]
-    trimmed = F.regexp_replace(F.coalesce(*exact, text), r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
-    return F.when((F.typeof(value) == "double") & text.contains("E"), trimmed).otherwise(text)
+    text = f"string(`{column}`)"
+    number = f"try_cast({text} AS double)"
+    forms = [f"format_string('%.{digits}e', {number})" for digits in (14, 15, 16)]
+    first_exact = " ".join(f"WHEN try_cast({f} AS double) = {number} THEN {f}" for f in forms)
+    trimmed = f"regexp_replace(CASE {first_exact} ELSE {text} END, '{_PADDED}', '$1E$2')"
+    in_exponent_form = f"typeof(`{column}`) = 'double' AND contains({text}, 'E')"
+    return F.expr(f"if({in_exponent_form}, {trimmed}, {text})")
 
 
 def is_hashed_key(key: Column) -> Column:

@@ -47,8 +47,12 @@ def test_key_hashes_the_values_as_text(spark):
 def test_doubles_take_their_shortest_form(spark):
     texts = ["2.0E23", "9.5E21", "2.82879384806159E17", "1.0E23", "5.684341886080802E-14", "-1.0E7"]
     texts += ["1.7976931348623157E308", "1.0E-100", "1.005E10", "0.001", "-0.0", "-Infinity", "NaN"]
-    assert evaluate(spark, as_text, DoubleType(), [*map(float, texts), None]) == [*texts, None]
-    assert evaluate(spark, as_text, StringType(), ["1.50E3"]) == ["1.50E3"]
+
+    def printed(_):
+        return as_text("value")
+
+    assert evaluate(spark, printed, DoubleType(), [*map(float, texts), None]) == [*texts, None]
+    assert evaluate(spark, printed, StringType(), ["1.50E3"]) == ["1.50E3"]
 
 
 def test_fingerprints_are_equal_exactly_for_equal_events(spark):
