@@ -30,10 +30,13 @@ def block_count(docs: DataFrame) -> int:
 
 
 class Blocks:
-    """Documents in blocks. A block always shows its rows in the order of ``doc_id`` and ``text``,
-    so every pass, and every retry of one, numbers its words alike.
+    """Documents in blocks. A block always shows its rows in the order of ``doc_id``, the text's
+    CRC-32 and ``text``, so every pass, and every retry of one, numbers its words alike.
 
-    Beside those two columns a block has ``old``, a struct of all others but the ``replaced``.
+    An id picks a block, and the checksum how many blocks further a row goes. Rows that share an id,
+    or have none, therefore spread as evenly as all others.
+
+    Beside id and text a block has ``old``, a struct of all other columns but the ``replaced``.
     """
 
     def __init__(self, docs: DataFrame, replaced: Sequence[str]):
@@ -43,10 +46,15 @@ class Blocks:
         old = [F.struct(*others).alias("old")] if others else []
         rows = docs.select(F.col("doc_id").cast("long"), text_of(), *old)
         self._schema = rows.schema
-        self._groups = dealt(rows.withColumn("block", self.of("doc_id")), "block", self.count)
+        self._home = F.pmod(F.xxhash64("doc_id"), F.lit(self.count))
+        further = F.shiftright(F.col("checksum") * self.count, 32)
+        block = ((self._home + further) % self.count).cast("int")
+        placed = rows.withColumn("checksum", F.crc32("text")).withColumn("block", block)
+        self._groups = dealt(placed, "block", self.count)
 
-    def of(self, doc_id: str) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(self.count)).cast("int")
+    def order(self) -> list[Column]:
+        """Sorts rows with a ``doc_id`` and its ``block`` as a single block would have them."""
+        return [F.asc_nulls_last("doc_id"), F.pmod(F.col("block") - self._home, F.lit(self.count))]
 
     def ask(self, exchange: Exchange, work: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
         """Slices of what ``work`` returns for each block: a shard per entry, then its fields."""
@@ -89,5 +97,5 @@ class Blocks:
 
 
 def _sorted(block: pa.Table) -> pa.RecordBatch:
-    order = [("doc_id", "ascending"), ("text", "ascending")]
+    order = [(name, "ascending") for name in ("doc_id", "checksum", "text")]
     return pa.concat_batches(block.sort_by(order).to_batches())

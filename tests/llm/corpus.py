@@ -4,6 +4,7 @@ import os
 import random
 import re
 import string
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,15 @@ def fold(text: str | None) -> str:
     return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
+def in_corpus_order(rows):
+    """Rows by id with nulls last, then by the text's checksum and the text."""
+
+    def place(doc_id, text):
+        return doc_id is None, doc_id, zlib.crc32(text.encode()), text
+
+    return sorted(rows, key=lambda row: place(row[0], row[1] or ""))
+
+
 def prose(seed: int, count: int, vocabulary: int = 5000) -> list[str]:
     """Random words. Two seeds share no passage."""
     draw = random.Random(seed)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from annals.llm import jobs, jobs_sql
 from annals.llm.substring_dedup import COUNTERS_PER_WINDOW, estimate_counts, remove_repeats
@@ -10,6 +11,7 @@ from tests.llm.corpus import (
     RELAYED,
     by_sql,
     frame,
+    in_corpus_order,
     rows_of,
     sentence,
     with_clashes,
@@ -19,7 +21,7 @@ from tests.support import configured
 
 def by_brute_force(rows, window):
     seen, results = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text in in_corpus_order(rows):
         words, removed = NON_SPACE.findall(text or ""), set()
         for start in range(len(words) - window + 1):
             if (content := tuple(words[start : start + window])) in seen:
@@ -51,6 +53,17 @@ def test_matches_brute_force_over_many_blocks(spark, window, conf):
     assert sorted(found, key=repr) == sorted(by_brute_force(rows, window), key=repr)
 
 
+def test_rows_that_share_an_id_or_have_none_spread_over_all_blocks(spark):
+    texts = [f"{sentence(n, 100)} {sentence(1000 + n % 7, 30)}" for n in range(300)]
+    rows = [(None if number % 2 else 5, text) for number, text in enumerate(texts)]
+    with configured(spark, MANY_BLOCKS):
+        result = remove_repeats(frame(spark, rows)).withColumn("task", F.spark_partition_id())
+        result = result.collect()
+    assert np.bincount([row.task for row in result]).max() < len(rows) / 5
+    found = [(r.doc_id, NON_SPACE.findall(r.text), r.n_words, r.n_removed) for r in result]
+    assert sorted(found, key=repr) == sorted(by_brute_force(rows, 20), key=repr)
+
+
 def test_white_space_and_other_columns_stay(spark):
     docs = frame(spark, [(1, " a  b\tc\n"), (2, "x\n\na b c \ty\n"), (3, "a b c")])
     result = remove_repeats(with_clashes(docs, "n_words", "start"), window=3)
