@@ -35,6 +35,7 @@ from tokenizers import Tokenizer
 from annals.llm.arrays import LOW_BYTES, as_binary, bounds_of, unaligned
 from annals.llm.blocks import BLOCK_BYTES, block_count
 from annals.llm.chunks import ChunkEncoder, Ragged, split_chunks
+from annals.llm.exchange import MOST_TASKS
 from annals.llm.storage import creating, new_folder, opened
 from annals.llm.tasks import Columns, id_and_text, map_batches, regrouped, text_batches
 from annals.settings import MIB
@@ -67,7 +68,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
 
     ``tokenizer`` is the JSON file of a byte-level BPE for the ``tokenizers`` library; no special
     tokens are added. Every row is a document, and a null or empty text is the end id alone. The
-    order is that of ``doc_id``, nulls last, and for equal ids that of the texts.
+    order is that of ``doc_id``, nulls last, and for equal ids that of the texts' CRC-32.
 
     A text of any length lies whole in one file, an empty table gives only an empty manifest, and
     other columns are ignored.
@@ -75,8 +76,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
     _library(tokenizer)
     spark, blocks = docs.sparkSession, block_count(docs)
     tasks = max(blocks // _FILES_PER_TASK, min(blocks, spark.sparkContext.defaultParallelism))
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = id_and_text(docs).repartitionByRange(tasks, by_id).sortWithinPartitions(by_id, "text")
+    # The checksum divides the rows that share an id, or have none, among tasks.
+    order = F.asc_nulls_last("doc_id"), F.crc32("text")
+    ranges = id_and_text(docs).repartitionByRange(min(tasks, MOST_TASKS.get(spark)), *order)
+    ordered = ranges.sortWithinPartitions(*order, "text")
     folder = new_folder(spark, path)
     write = partial(_write_files, folder, BLOCK_BYTES.get(spark), tokenizer, end_id)
     files = map_batches(ordered, write, "part int, name string, offset long, n_tokens long")
@@ -96,7 +99,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     placed = files.join(parts.select("part", before.alias("before")), "part")
     placed = placed.select("name", (F.col("before") + F.col("offset")).alias("start"))
     return map_batches(
-        placed.repartition(files.count() // 2 + 1, "name"),
+        placed.repartition(min(files.count() // 2 + 1, MOST_TASKS.get(spark)), "name"),
         partial(_read_files, folder.uri().rstrip("/")),
         "doc_id long, start long, n_tokens long, ids binary",
     )

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from annals.llm import jobs
 from annals.llm.chunks import read_tokenizer, split_chunks
 from annals.llm.token_files import (
+    MANIFEST,
     PUNCTUATION,
     TokenFile,
     decode_file,
@@ -19,7 +20,16 @@ from annals.llm.token_files import (
     read_token_files,
     write_token_files,
 )
-from tests.llm.corpus import MANY_BLOCKS, ODD_TEXTS, frame, rows_of, sentence, with_clashes
+from tests.llm.corpus import (
+    MANY_BLOCKS,
+    ODD_TEXTS,
+    RELAYED,
+    frame,
+    in_corpus_order,
+    rows_of,
+    sentence,
+    with_clashes,
+)
 from tests.support import configured
 
 
@@ -36,7 +46,7 @@ def encode(tokenizer):
 
 def laid_out(rows, encode):
     start = 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text in in_corpus_order(rows):
         ids = np.array([*encode(text), 2], "<u4")
         yield doc_id, start, len(ids), ids.tobytes()
         start += len(ids)
@@ -87,6 +97,16 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path, tokenizer,
         write_token_files(frame(spark, rows), str(path), tokenizer, 2)
 
 
+def test_rows_without_ids_are_shared_by_a_bounded_set_of_tasks(spark, tmp_path, tokenizer, encode):
+    rows, path = [(None, sentence(seed, 100)) for seed in range(300)], tmp_path / "tokens"
+    with configured(spark, RELAYED):
+        write_token_files(frame(spark, rows), str(path), tokenizer, 2)
+        result = read_token_files(spark, str(path))
+        assert result.rdd.getNumPartitions() == 4
+    assert spark.read.parquet(str(path / MANIFEST)).select("part").distinct().count() == 4
+    assert list(map(tuple, result.orderBy("start").collect())) == list(laid_out(rows, encode))
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path, tokenizer):
     write_token_files(frame(spark, []), str(tmp_path / "none"), tokenizer, 2)
     assert read_token_files(spark, str(tmp_path / "none")).collect() == []
