@@ -16,15 +16,16 @@ Tokens are the words between ASCII white space, with A to Z folded, and one end
 Words and contexts are told apart by 64-bit hashes.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import as_lists, bounds_of, combine, factorize, find, sums
@@ -32,7 +33,9 @@ from annals.llm.blocks import BLOCK_BYTES, Blocks, block_count
 from annals.llm.exchange import SLICES, Exchange, answered, answers_to, dealt, pack, unpack
 from annals.llm.tasks import Columns, Layout, map_batches, regrouped, text_batches, text_of
 from annals.llm.words import Words
+from annals.sources.files import Folder
 from annals.sources.scratch import store
+from annals.sources.tables import writer
 
 ROOT = 0
 # The symbol that ends a text, and that stands before the first word as its context.
@@ -44,6 +47,8 @@ WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99])
 _QUESTION = np.uint64, np.uint32
 _COUNT = *_QUESTION, np.uint32
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+# The two parts of a saved model.
+_COUNTS_FOLDER, _TREE_FILE = "counts", "tree.json"
 
 
 @dataclass(frozen=True)
@@ -136,6 +141,23 @@ class SuffixTreeModel:
     tree: Tree
     counts: DataFrame
 
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, beyond the end of this application."""
+        folder = Folder(self.counts.sparkSession, path)
+        writer(self.counts).parquet(folder.child(_COUNTS_FOLDER))
+        # The tree comes last, so that a model that was saved in part cannot be loaded.
+        folder.create_text(_TREE_FILE, json.dumps(asdict(self.tree), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SuffixTreeModel":
+        folder = Folder(spark, path)
+        saved = json.loads(folder.read_text(_TREE_FILE))
+        nodes = saved.pop("contexts")
+        keys = [np.array(nodes[name], np.uint64) for name in ("keys", "parent_keys")]
+        contexts = Contexts(*keys, np.array(nodes["counts"], np.int64))
+        tree = Tree(contexts, np.array(saved.pop("weights")), **saved)
+        return cls(tree, spark.read.parquet(folder.child(_COUNTS_FOLDER)))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each text's log10 probability as ``score``, and without contexts as ``base_score``.
 

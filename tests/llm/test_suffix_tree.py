@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from annals.llm import jobs, jobs_sql
-from annals.llm.suffix_tree import WEIGHTS, fit_suffix_tree
+from annals.llm.suffix_tree import WEIGHTS, SuffixTreeModel, fit_suffix_tree
 from tests.llm.corpus import (
     MANY_BLOCKS,
     NON_SPACE,
@@ -120,6 +121,16 @@ def test_a_model_of_nothing_knows_nothing(spark):
     ]
 
 
+@pytest.mark.parametrize("training", [[patterned(1, 500)], []], ids=["some text", "no text"])
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path, training):
+    model, path = fit_suffix_tree(frame(spark, enumerate(training))), str(tmp_path / "model")
+    model.save(path)
+    docs = frame(spark, enumerate([*ODD_TEXTS, patterned(2, 300)]))
+    assert rows_of(SuffixTreeModel.load(spark, path).score(docs)) == rows_of(model.score(docs))
+    with pytest.raises(AnalysisException, match="already exists"):
+        model.save(path)
+
+
 def test_contexts_help_on_held_out_documents(spark, sample_dir):
     result = sorted(jobs.suffix_tree_scores(spark, sample_dir).collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 1) for row in result)
