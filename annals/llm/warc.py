@@ -26,6 +26,7 @@ from annals.llm.warc_records import (
 from annals.operators.lookup import Lookup
 from annals.settings import MIB
 from annals.sources.files import Folder
+from annals.sources.scratch import store
 
 SUFFIX = ".warc.zst"
 # The standard's name for a revisit whose payload equals that of another record.
@@ -107,6 +108,19 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def with_revisited_html(pages: DataFrame) -> DataFrame:
+    """Give each revisit among ``archived_pages`` the ``html`` of a response with its payload.
+
+    It stays null if no such response is among them. A payload may have any number of revisits.
+    """
+    key, kind = ["payload_digest"], F.col("record_type")
+    responses, revisits = pages.where(kind == "response"), pages.where(kind == "revisit")
+    revisits = store(revisits.drop("html"), "revisits").rows
+    revisited = Lookup(revisits.select(*key).distinct(), key).join_to(responses, "semi")
+    payloads = Lookup(revisited.select(*key, "html").dropDuplicates(key), key)
+    return responses.unionByName(payloads.join_to(revisits, "left"))
+
+
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:page:{'none' if page_id is None else page_id}:{digest[:16]}>"
 

@@ -132,9 +132,9 @@ class Frames:
                 if magic not in SKIPPABLE_FRAMES:
                     yield self._decompress(decompressor)
                 elif magic == DICTIONARY_FRAME and self.offset == 0:
-                    decompressor = zstandard.ZstdDecompressor(_dictionary(self._skip(size)))
+                    decompressor = zstandard.ZstdDecompressor(self._dictionary(size))
                 else:
-                    self._skip(size)
+                    self._skip(_FRAME_HEADER.size + size)
             except zstandard.ZstdError as error:
                 raise WarcError(f"the frame cannot be decompressed: {error}") from None
 
@@ -145,13 +145,27 @@ class Frames:
             self._fetched += len(more)
         return len(self._ahead)
 
-    def _skip(self, size: int) -> bytes:
-        end = _FRAME_HEADER.size + size
-        if size > _LARGEST_DICTIONARY or self._fetch(end) < end:
-            raise WarcError("a skippable frame is too long or cut off")
-        content, self._ahead = self._ahead[_FRAME_HEADER.size : end], self._ahead[end:]
+    def _take(self, size: int) -> bytes:
+        if self._fetch(size) < size:
+            raise WarcError("a skippable frame is cut off")
+        content, self._ahead = self._ahead[:size], self._ahead[size:]
         return content
 
+    def _skip(self, size: int) -> None:
+        while size:
+            size -= len(self._take(min(size, _READ_BYTES)))
+
+    def _dictionary(self, size: int) -> zstandard.ZstdCompressionDict:
+        if size > _LARGEST_DICTIONARY:
+            raise WarcError("the dictionary is too long")
+        content = self._take(_FRAME_HEADER.size + size)[_FRAME_HEADER.size :]
+        if content.startswith(COMPRESSED_FRAME):
+            # The limit on the output holds only for frames that do not state their size.
+            if zstandard.frame_content_size(content) > _LARGEST_DICTIONARY:
+                raise WarcError("the dictionary is too long")
+            content = zstandard.decompress(content, max_output_size=_LARGEST_DICTIONARY)
+        return zstandard.ZstdCompressionDict(content)
+
     def _decompress(self, decompressor: zstandard.ZstdDecompressor) -> bytes:
         frame, parts = decompressor.decompressobj(), []
         while not frame.eof:
@@ -160,9 +174,3 @@ class Frames:
             parts.append(frame.decompress(self._ahead))
             self._ahead = frame.unused_data
         return b"".join(parts)
-
-
-def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
-    if content.startswith(COMPRESSED_FRAME):
-        content = zstandard.decompress(content, max_output_size=_LARGEST_DICTIONARY)
-    return zstandard.ZstdCompressionDict(content)

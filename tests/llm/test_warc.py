@@ -9,7 +9,7 @@ import pytest
 import zstandard
 
 from annals.llm import jobs, jobs_sql
-from annals.llm.warc import archived_pages, read_archives, write_archives
+from annals.llm.warc import archived_pages, read_archives, with_revisited_html, write_archives
 from annals.llm.warc_records import (
     DICTIONARY_FRAME,
     Frames,
@@ -80,6 +80,16 @@ def test_payloads_come_back_and_each_record_can_be_read_alone(spark, tmp_path):
     assert parse_record(alone).payload == last.payload
 
 
+def test_revisits_get_their_html_back_if_the_response_is_at_hand(spark, tmp_path):
+    write_archives(frame(spark, pages(), PAGES), str(tmp_path / "all"))
+    read = archived_pages(read_archives(spark, str(tmp_path / "all")))
+    with configured(spark, NO_BROADCASTS | {"spark.annals.hotKeyRows": "8"}):
+        restored = rows_of(with_revisited_html(read).select("page_id", "html"))
+    assert restored == sorted((page_id, html or "") for page_id, _, html in pages())
+    orphans = with_revisited_html(read.where("record_type = 'revisit'")).collect()
+    assert {page.html for page in orphans} == {None}
+
+
 def test_odd_ids_and_no_pages(spark, tmp_path):
     rows = [(page_id, None, "x" * 100) for page_id in (None, -1, -1, 2, 2)]
     write_archives(frame(spark, rows, PAGES), str(tmp_path / "odd"))
@@ -102,6 +112,16 @@ def test_a_plain_dictionary_and_other_skippable_frames():
             list(Frames(io.BytesIO(damaged)))
 
 
+def test_padding_may_have_any_length_but_a_dictionary_may_not():
+    filler, record = bytes(20_000_000), zstandard.compress(RECORD)
+    padding = struct.pack("<II", 0x184D2A50, len(filler)) + filler
+    assert list(Frames(io.BytesIO(padding + record))) == [RECORD]
+    for content in filler, zstandard.compress(filler):
+        lead = struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
+        with pytest.raises(WarcError, match="dictionary is too long"):
+            list(Frames(io.BytesIO(lead + record)))
+
+
 def test_folded_fields_and_base_32_digests():
     digest = base64.b32encode(hashlib.sha1(b"hi").digest())
     header = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:<urn:x:2>\r\nNote: a\r\n\t b\r\n"
