@@ -1,11 +1,12 @@
 """Keep or reject documents, by plain counts and by classifiers learned from labelled rows."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import combine, covered, factorize, hash_spans, owners, sums
@@ -13,6 +14,7 @@ from annals.llm.logistic import Classifier, Features, fit_classifier
 from annals.llm.tasks import Columns, id_and_text, text_batches, with_text_columns
 from annals.llm.words import Words
 from annals.settings import MIB
+from annals.sources.files import Folder
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -21,6 +23,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 _LABELS = ("quality", "toxic")
+_MODEL_FILE = "classifiers.json"
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     quality_probability double, toxic_probability double"""
 
@@ -30,6 +33,19 @@ class QualityModel:
     quality: Classifier
     toxic: Classifier
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder, so that later deliveries are judged by the same one."""
+        content = json.dumps(asdict(self), default=np.ndarray.tolist)
+        Folder(spark, path).create_text(_MODEL_FILE, content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        def classifier(buckets: list[int], weights: list[float], bias: float) -> Classifier:
+            return Classifier(np.array(buckets, np.int64), np.array(weights), bias)
+
+        saved = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        return cls(*(classifier(**saved[name]) for name in _LABELS))
+
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, sample_bytes: int = 8 * MIB

@@ -2,12 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from annals.llm.jobs import read_table
 from annals.llm.logistic import Features, fit_classifier
-from annals.llm.quality import fit_quality_model, judge_quality
-from tests.llm.corpus import NON_SPACE, ODD_TEXTS, frame, sentence, with_clashes
+from annals.llm.quality import QualityModel, fit_quality_model, judge_quality
+from tests.llm.corpus import NON_SPACE, ODD_TEXTS, frame, rows_of, sentence, with_clashes
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -61,6 +62,18 @@ def test_odd_labels_are_put_up_with(spark):
     assert sorted(row.doc_id for row in kept) == list(range(10, 30))
 
 
+def test_a_saved_model_judges_alike_and_is_never_overwritten(spark, tmp_path):
+    docs = frame(spark, [(n, sentence(n, 60) + " ###" * 9 * (n % 2)) for n in range(30)])
+    labels = spark.createDataFrame([(n, 1 - n % 2, 0) for n in range(20)], LABELS)
+    model, path = fit_quality_model(docs, labels), str(tmp_path / "model")
+    model.save(spark, path)
+    judged = judge_quality(docs, QualityModel.load(spark, path))
+    assert rows_of(judged) == rows_of(judge_quality(docs, model))
+    assert judged.where("kept").count() == 15
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, larger_dir):
     docs, labels = (read_table(spark, larger_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
