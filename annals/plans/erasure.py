@@ -51,7 +51,7 @@ def erase_trips(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
     """
     draft = begin_step(warehouse, "erasure")
     keys = Lookup(linked_keys(draft, requests).toDF("_key"), ["_key"])
-    before = {table: rows for table in draft.tables if _keys_in(rows := draft.read(table))}
+    before = {table: rows for table in draft.tables if _names_trips(rows := draft.read(table))}
     # An event also goes for the key in its before image, which only bronze knows.
     derived = {SILVER} if {BRONZE, SILVER} <= before.keys() else set()
     concurrently(draft.spark, *(partial(_erase, draft, name, keys) for name in {*before} - derived))
@@ -94,25 +94,38 @@ def history_erase_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select("layer", "change_id", *TRIP.history_columns)
 
 
-def _keys_in(rows: DataFrame) -> list[Column]:
-    """The places where a table's rows name a trip."""
-    if "payload" in rows.columns:
-        named = F.regexp_extract_all("payload", F.lit(_KEY_IN_PAYLOAD))
-        return [F.get(named, place) for place in range(len(IMAGES))]
+def _names_trips(rows: DataFrame) -> bool:
+    return "payload" in rows.columns or bool(_key_columns(rows))
+
+
+def _key_columns(rows: DataFrame) -> list[Column]:
     own = [F.col("trip_id")] if "trip_id" in rows.columns else []
     return own + [F.col(f"{side}.trip_id") for side in IMAGES if side in rows.columns]
 
 
+def _each_key(rows: DataFrame) -> Column:
+    """A ``_key`` for every place where a row names a trip. A raw message may have any number."""
+    named = F.array(*_key_columns(rows))
+    if "payload" in rows.columns:
+        in_text = F.regexp_extract_all(F.coalesce("payload", F.lit("")), F.lit(_KEY_IN_PAYLOAD))
+        named = F.concat(named, in_text)
+    return F.explode(named).alias("_key")
+
+
 def _erase(draft: Draft, table: str, keys: Lookup) -> None:
     kept = stored = draft.read(table)
-    for key in _keys_in(stored):
+    for key in _key_columns(stored):
         kept = keys.join_to(kept.withColumn("_key", key), "anti")
+    if "payload" in stored.columns:
+        kept = kept.withColumn("_digest", F.sha2("payload", 256))
+        tainted = keys.join_to(kept.select("_digest", _each_key(stored)), "semi")
+        kept = Lookup(tainted.select("_digest").distinct(), ["_digest"]).join_to(kept, "anti")
     draft.replace(table, kept.select(*stored.columns))
 
 
 def _lost(draft: Draft, table: str, before: DataFrame, keys: Lookup) -> int:
     """How many rows a table has lost, after a check that none of the keys is left in it."""
     written = draft.read(table)
-    named = written.select(F.explode(F.array(*_keys_in(written))).alias("_key"))
+    named = written.select(_each_key(written))
     require(f"erased_from_{table}", keys.join_to(named, "semi").count())
     return before.count() - written.count()

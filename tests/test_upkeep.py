@@ -70,9 +70,11 @@ def test_erasure_follows_keys_into_every_table_and_release(spark, warehouse, mon
         event(2, None, trip("private-2"), before=trip("private-3")),
     ]
     runs.run_pending(warehouse, BatchFeed(feed_of(spark, *events)))
-    # A message that is deliberately cut off.
-    cut_off = {"message_id": 1, "payload": '{"after": {"trip_id": "private-1", "fare'}
-    intake.run_messages(warehouse, table_of(spark, "change_messages", cut_off), 1)
+    # Messages that are deliberately cut off or run together.
+    cut_off, harmless = '{"after": {"trip_id": "private-1", "fare', '{"trip_id": "kept", '
+    payloads = [cut_off, harmless * 3 + cut_off, harmless, None]
+    messages = [{"message_id": number, "payload": text} for number, text in enumerate(payloads)]
+    intake.run_messages(warehouse, table_of(spark, "change_messages", *messages), 1)
     asked = [{"trip_id": key} for key in ("private-3", "", None)]
     requests = table_of(spark, "erasure_requests", *asked)
     warehouse = warehouse if same_run else Warehouse(spark, warehouse.root.path)
@@ -84,7 +86,7 @@ def test_erasure_follows_keys_into_every_table_and_release(spark, warehouse, mon
     assert warehouse.latest().tables == before.tables
 
     lost = erasure.erase_trips(warehouse, requests)
-    assert [lost[table] for table in (BRONZE, REJECTED_EVENTS, REJECTED_MESSAGES)] == [3, 1, 1]
+    assert [lost[table] for table in (BRONZE, REJECTED_EVENTS, REJECTED_MESSAGES)] == [3, 1, 2]
     assert rows_of(HISTORY.read(warehouse.latest()), "trip_id") == [("",), ("kept",)]
     assert "private" not in str([bag(table) for table in tables_of(warehouse.latest()).values()])
     with pytest.raises(NotPublishedError, match="withdrawn"):
