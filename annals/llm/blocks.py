@@ -33,8 +33,9 @@ class Blocks:
     """Documents in blocks. A block always shows its rows in the order of ``doc_id``, the text's
     CRC-32 and ``text``, so every pass, and every retry of one, numbers its words alike.
 
-    An id picks a block, and the checksum how many blocks further a row goes. Rows that share an id,
-    or have none, therefore spread as evenly as all others.
+    An id picks a block. If some rows share an id, or have none, the checksum also picks how many
+    blocks ``further`` a row goes, so that they spread as evenly as all others. Otherwise that
+    number is zero, which costs next to nothing in a shuffle.
 
     Beside id and text a block has ``old``, a struct of all other columns but the ``replaced``.
     """
@@ -46,15 +47,15 @@ class Blocks:
         old = [F.struct(*others).alias("old")] if others else []
         rows = docs.select(F.col("doc_id").cast("long"), text_of(), *old)
         self._schema = rows.schema
-        self._home = F.pmod(F.xxhash64("doc_id"), F.lit(self.count))
-        further = F.shiftright(F.col("checksum") * self.count, 32)
-        block = ((self._home + further) % self.count).cast("int")
-        placed = rows.withColumn("checksum", F.crc32("text")).withColumn("block", block)
-        self._groups = dealt(placed, "block", self.count)
-
-    def order(self) -> list[Column]:
-        """Sorts rows with a ``doc_id`` and its ``block`` as a single block would have them."""
-        return [F.asc_nulls_last("doc_id"), F.pmod(F.col("block") - self._home, F.lit(self.count))]
+        reach = 1 if rows.groupBy("doc_id").count().where("count > 1").isEmpty() else self.count
+        further = F.shiftright(F.col("checksum") * reach, 32).cast("int")
+        rows = rows.withColumn("checksum", F.crc32("text")).withColumn("further", further)
+        self._groups = dealt(rows.withColumn("block", self.number()), "block", self.count)
+
+    def number(self) -> Column:
+        """The block of a row that has a document's ``doc_id`` and ``further``."""
+        picked = F.pmod(F.xxhash64("doc_id"), F.lit(self.count))
+        return ((picked + F.col("further")) % self.count).cast("int")
 
     def ask(self, exchange: Exchange, work: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
         """Slices of what ``work`` returns for each block: a shard per entry, then its fields."""

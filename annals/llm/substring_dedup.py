@@ -28,7 +28,7 @@ COUNTERS_PER_WINDOW = 8
 # code. That is sent byte by byte as the gap to the code before, which compresses well.
 _ENTRY = np.uint8, np.bool_, *[np.uint8] * 4
 # A window that is first of its kind in its block, or else a ``run`` of windows that are not.
-_SUSPECTS = "high long, low long, doc_id long, block int, start int, run int"
+_SUSPECTS = "high long, low long, doc_id long, further int, start int, run int"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -58,9 +58,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     suspects = blocks.read(estimates, partial(_suspects, window, shards), _SUSPECTS)
 
     # A fingerprint has at most one row from each block, however often its window occurs.
-    alike = Window.partitionBy("high", "low").orderBy(*blocks.order())
+    alike = Window.partitionBy("high", "low").orderBy(F.asc_nulls_last("doc_id"), "further")
     later = suspects.withColumn("place", F.row_number().over(alike)).where("place > 1 OR run > 0")
-    cuts = later.select("block", "start", "run")
+    cuts = later.select(blocks.number().alias("block"), "start", "run")
     return blocks.finish(cuts, partial(_cut, window), "n_words long, n_removed long")
 
 
@@ -134,7 +134,7 @@ def _suspects(window: int, shards: int, block: pa.RecordBatch, estimates: pa.Tab
     return [
         high[sent].view(np.int64),
         low[sent].view(np.int64),
-        *(block[name].take(rows[sent]) for name in ("doc_id", "block")),
+        *(block[name].take(rows[sent]) for name in ("doc_id", "further")),
         starts[sent],
         np.concatenate([np.zeros(len(firsts), np.int64), runs]),
     ]
