@@ -1,9 +1,12 @@
 """A probabilistic suffix tree over words: a language model with contexts of variable length.
 
-After Ron, Singer and Tishby, "The power of amnesia" (1996). A context is a candidate if it precedes
-at least ``min_share`` of all training tokens, so the tree has at most ``max_depth / min_share``
-nodes and can travel with the tasks. The counts of what follows each context have no such bound.
-They cover every training token and stay in shards (see ``exchange``).
+After Ron, Singer and Tishby, "The power of amnesia" (1996). Every context that occurs more than
+once is a candidate, so the tree grows with the corpus and lies in shards (see ``exchange``).
+
+A context lies in one shard together with all the longer ones that end in it (see
+``suffix_branches``). Those that precede too many tokens for that form the *trunk*: their keys
+travel with the tasks, and the counts of what follows them are spread by word. Where the trunk ends
+decides only where a context is counted, and has no bearing on the scores.
 
 A candidate is retained if its next-word distribution diverges from that of its suffix. A token is
 scored in the longest retained context before it:
@@ -20,6 +23,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -28,9 +32,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.llm.arrays import as_lists, bounds_of, combine, factorize, find, sums
+from annals.llm.arrays import as_lists, bounds_of, combine, factorize, find, ranges, run_starts, sums
 from annals.llm.blocks import BLOCK_BYTES, Blocks, block_count
-from annals.llm.exchange import SLICES, Exchange, answered, answers_to, dealt, pack, unpack
+from annals.llm.exchange import (
+    MOST_TASKS,
+    SLICES,
+    Exchange,
+    answered,
+    answers_to,
+    dealt,
+    pack,
+    unpack,
+)
+from annals.llm.suffix_branches import NOTHING, WEIGHTS, Branches, best_weights, left_out
 from annals.llm.tasks import Columns, Layout, map_batches, regrouped, text_batches, text_of
 from annals.llm.words import Words
 from annals.sources.files import Folder
@@ -40,12 +54,15 @@ from annals.sources.tables import writer
 ROOT = 0
 # The symbol that ends a text, and that stands before the first word as its context.
 END = np.uint64(1)
-# The weights that a context can have against its suffix.
-WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99])
 
-# A word and a node of the tree; and the same with a count.
+# A context belongs to the trunk if its tokens would fill this much of a shard.
+_LARGEST_BRANCH = 1 / 8
+# A word and a node of the trunk; and the same with a count.
 _QUESTION = np.uint64, np.uint32
 _COUNT = *_QUESTION, np.uint32
+# A count or a probability, and the weight that a branch leaves to the trunk.
+_ANSWER = np.dtype((np.float64, 2))
+_SHARD = "shard int, trunk binary, branches binary, successors binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 # The two parts of a saved model.
 _COUNTS_FOLDER, _TREE_FILE = "counts", "tree.json"
@@ -53,7 +70,7 @@ _COUNTS_FOLDER, _TREE_FILE = "counts", "tree.json"
 
 @dataclass(frozen=True)
 class Contexts:
-    """The nodes of the tree, the root first. A node's parent lacks its earliest word."""
+    """The nodes of the trunk, the root first. A node's parent lacks its earliest word."""
 
     keys: np.ndarray
     parent_keys: np.ndarray
@@ -76,6 +93,12 @@ class Contexts:
             yield places, nodes
             nodes = parents[nodes]
 
+    def lengths(self) -> np.ndarray:
+        lengths = np.zeros(len(self), np.int64)
+        for places, _ in self.ancestry(np.arange(len(self))):
+            lengths[places] += 1
+        return lengths
+
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         totals = np.zeros(len(self), values.dtype)
         totals[ROOT] = values.sum()
@@ -87,15 +110,14 @@ class Contexts:
         """The node of each symbol as a context of one word, or -1."""
         return find(combine(np.zeros_like(symbols), symbols), self.keys)
 
-    def states(self, symbols: np.ndarray, usable: np.ndarray | None = None) -> np.ndarray:
-        """For each token, the longest context before it among the ``usable`` nodes."""
-        nodes = np.arange(len(self)) if usable is None else np.flatnonzero(usable)
+    def states(self, symbols: np.ndarray) -> np.ndarray:
+        """For each token, the longest context before it among the nodes."""
         states = np.full(len(symbols), ROOT)
         places, keys, back = np.arange(len(symbols)), np.zeros_like(symbols), 1
         while len(places):
             keys = combine(keys, earlier := symbols[places - back])
-            found = find(keys, self.keys[nodes])
-            states[places[found >= 0]] = nodes[found[found >= 0]]
+            found = find(keys, self.keys)
+            states[places[found >= 0]] = found[found >= 0]
             deeper = (found >= 0) & (earlier != END)
             places, keys, back = places[deeper], keys[deeper], back + 1
         return states
@@ -111,21 +133,18 @@ class Contexts:
 
 @dataclass(frozen=True)
 class Tree:
-    """All of a model that is bounded. A context that failed the test has weight zero."""
+    """The part of a model that every task has. A context that failed the test has weight zero."""
 
     contexts: Contexts
     weights: np.ndarray
     distinct_tokens: int
     shards: int
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
         return int(self.contexts.counts[ROOT])
 
-    def retained(self) -> np.ndarray:
-        """The contexts that passed the test, and their suffixes."""
-        return self.contexts.subtree_sums(self.weights) > 0
-
     def root_weights(self) -> np.ndarray:
         """The share of each context's distribution that comes from the plain word counts."""
         shares = np.ones(len(self.contexts))
@@ -136,11 +155,16 @@ class Tree:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree and its next-word counts: one packed row for each ``shard``."""
+    """The trunk, and one packed row for each ``shard`` with branches and next-word counts."""
 
     tree: Tree
     counts: DataFrame
 
+    def retained_contexts(self) -> int:
+        """How many contexts have passed the test."""
+        in_branches = self.counts.agg(F.sum("retained")).first()[0] or 0
+        return int(np.count_nonzero(self.tree.weights)) + in_branches
+
     def save(self, path: str) -> None:
         """Keep the model in a new folder, beyond the end of this application."""
         folder = Folder(self.counts.sparkSession, path)
@@ -168,10 +192,11 @@ class SuffixTreeModel:
         pass through, but those named like an added one are replaced.
         """
         blocks = Blocks(docs, replaced=["n_tokens", "n_known", "base_score", "score"])
-        exchange = Exchange.to(docs.sparkSession, self.tree.shards, *_QUESTION)
+        fields = *_QUESTION, *_path_types(self.tree.max_depth)
+        exchange = Exchange.to(docs.sparkSession, self.tree.shards, *fields)
         questions = blocks.ask(exchange, partial(_questions, self.tree))
         answer = partial(self._answer, blocks.count)
-        answers = exchange.consult(questions, blocks.count, answer, np.float64)
+        answers = exchange.consult(questions, blocks.count, answer, _ANSWER)
         return blocks.finish(answers, partial(_scores, self.tree), _SCORES)
 
     def _answer(self, blocks: int, questions: DataFrame) -> DataFrame:
@@ -180,34 +205,41 @@ class SuffixTreeModel:
         total, first = copies * tree.shards, F.col("shard") * copies
         questions = questions.withColumn("copy", first + F.pmod(F.hash("block"), F.lit(copies)))
         counts = self.counts.withColumn("copy", F.explode(F.sequence(first, first + (copies - 1))))
-        both = dealt(questions, "copy", total).cogroup(dealt(counts, "copy", total))
-        return both.applyInArrow(lambda asked, known: _answers(tree, asked, known), SLICES)
+        both = counts.unionByName(questions, allowMissingColumns=True)
+        both = both.repartitionById(min(total, MOST_TASKS.get(both.sparkSession)), "copy")
+        in_turn = both.sortWithinPartitions("copy", F.asc_nulls_first("block"))
+        return map_batches(in_turn, partial(_serve, tree), SLICES)
 
 
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 5, min_share: float = 1e-4, min_divergence: float = 5.0
+    docs: DataFrame, max_depth: int = 5, min_count: int = 2, min_divergence: float = 5.0
 ) -> SuffixTreeModel:
     """Learn a model from every token of every row's ``text``; repeated rows count again.
 
     A context's divergence from its suffix is the log-likelihood ratio, in nats, of the tokens that
     follow it. Each token is left out of the counts that predict it, so chance gains nothing. The
     context takes the weight with the highest ratio, and is retained from ``min_divergence`` on.
-    A model of no text gives every token probability one.
+    A context that occurs once can only lose, so the default ``min_count`` leaves out none that
+    could gain. A model of no text gives every token probability one.
     """
     spark = docs.sparkSession
-    texts, limit = docs.select(text_of()), BLOCK_BYTES.get(spark)
-    contexts = _frequent_contexts(texts, limit, max_depth, min_share)
-    shards = block_count(docs)
+    texts, limit, shards = docs.select(text_of()), BLOCK_BYTES.get(spark), block_count(docs)
+    contexts = _frequent_contexts(texts, limit, max_depth, _LARGEST_BRANCH / shards)
 
-    layout = Layout(
-        spark, "shard int, payload binary, words long, cells array<long>, gains array<double>"
-    )
+    layout = Layout(spark, f"{_SHARD}, words long, cells array<long>, gains array<double>")
 
     def merge(slices: pa.Table) -> pa.Table:
-        return pa.table(layout.batch(_merged_counts(contexts, slices)))
-
-    exchange = Exchange.to(spark, shards, *_COUNT)
-    slices = map_batches(texts, partial(_count_successors, contexts, exchange, limit), SLICES)
+        fields = unpack(slices["payload"], *exchange.dtypes)[:-1]
+        in_trunk = fields[len(_COUNT)] == NOTHING
+        trunk, *totals = _merged_counts(contexts, *(f[in_trunk] for f in fields[: len(_COUNT)]))
+        symbols, nodes, _, *paths = fields = [field[~in_trunk] for field in fields]
+        grown = Branches.grown(symbols, nodes, paths, contexts.counts, min_count, min_divergence)
+        shard = [slices["shard"][0].as_py()]
+        return pa.table(layout.batch([shard, trunk, *grown.packed(), *totals]))
+
+    exchange = Exchange.to(spark, shards, *_COUNT, *_path_types(max_depth))
+    count = partial(_count_successors, contexts, max_depth, exchange, limit)
+    slices = map_batches(texts, count, SLICES)
     by_shard = dealt(exchange.deliver(slices, shards), "shard", shards)
     merged = store(by_shard.applyInArrow(merge, layout.schema), "counts").rows
 
@@ -215,11 +247,57 @@ def fit_suffix_tree(
     totals = parts.groupBy("cells").agg(F.sum("gains").alias("gains")).toArrow()
     gains = np.zeros((len(contexts), len(WEIGHTS)))
     gains.flat[totals["cells"].to_numpy()] = totals["gains"].to_numpy()
-    weights = np.where(gains.max(axis=1) >= min_divergence, WEIGHTS[gains.argmax(axis=1)], 0.0)
+    weights = best_weights(gains, min_divergence)
     weights[ROOT] = 0.0
     distinct = merged.agg(F.sum("words")).first()[0] or 0
-    tree = Tree(contexts, weights, distinct, shards)
-    return SuffixTreeModel(tree, merged.select("shard", "payload"))
+    tree = Tree(contexts, weights, distinct, shards, max_depth)
+    counts = _settled(tree, merged.drop("words", "cells", "gains"), min_divergence)
+    return SuffixTreeModel(tree, store(counts, "model").rows)
+
+
+def _settled(tree: Tree, merged: DataFrame, min_divergence: float) -> DataFrame:
+    """Test the first context of each branch, with other shards' counts for its suffix."""
+    spark, contexts, shards = merged.sparkSession, tree.contexts, tree.shards
+    exchange, size = Exchange.to(spark, shards, *_QUESTION), len(contexts)
+    layout = Layout(spark, f"{_SHARD}, retained long")
+
+    def wanted(branches: Branches) -> tuple[np.ndarray, ...]:
+        symbols, nodes = branches.open_pairs()
+        codes, words = factorize(symbols)
+        pair_of, pairs = factorize(codes * size + nodes)
+        symbols, nodes = words[pairs // size], pairs % size
+        return pair_of, contexts.shard_of(symbols, nodes, shards), symbols, nodes
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for at, shard in enumerate(batch["shard"].to_pylist()):
+                yield exchange.sliced(shard, *wanted(Branches.unpacked(batch[at : at + 1]))[1:])
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        symbols, nodes, bounds = unpack(asked["payload"], *_QUESTION)
+        words, pairs, counts = _trunk_counts(known, size)
+        return answered(asked, counts[find(find(symbols, words) * size + nodes, pairs)], bounds)
+
+    def answer(questions: DataFrame) -> DataFrame:
+        known = dealt(merged.select(F.col("shard").alias("holder"), "trunk"), "holder", shards)
+        return dealt(questions, "shard", shards).cogroup(known).applyInArrow(look_up, SLICES)
+
+    def settle(row: pa.Table, received: pa.Table) -> pa.Table:
+        branches = Branches.unpacked(row)
+        pair_of, holders, _, nodes = wanted(branches)
+        expected = left_out(answers_to(holders, received, np.int64), contexts.counts[nodes])
+        branches = branches.settled(expected[pair_of], min_divergence)
+        unchanged = (row[name].combine_chunks() for name in ("shard", "trunk"))
+        return pa.table(layout.batch([*unchanged, *branches.packed(), [len(branches.keys)]]))
+
+    questions = map_batches(merged.drop("trunk"), ask, SLICES)
+    answers = exchange.consult(questions, shards, answer, np.int64)
+    both = dealt(merged, "shard", shards).cogroup(dealt(answers, "block", shards))
+    return both.applyInArrow(settle, layout.schema)
+
+
+def _path_types(depth: int) -> list[type]:
+    return [np.uint64] * max(depth, 1)
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -290,24 +368,62 @@ def _pairs(symbols: np.ndarray, states: np.ndarray, size: int) -> tuple[np.ndarr
     return words, np.concatenate([codes * size, (codes * size + states)[states != ROOT]])
 
 
+class _Entries:
+    """What some texts tell the shards or ask of them.
+
+    First come the ``distinct`` pairs of a word and a node of the trunk, whose paths are empty. Then
+    comes one entry for each token whose context goes on ``beyond`` the trunk.
+    """
+
+    def __init__(self, contexts: Contexts, depth: int, shards: int, texts: pa.Array):
+        self.tokens, self.bounds = _symbols(texts)
+        self.states = contexts.states(self.tokens)
+        words, self.pairs = _pairs(self.tokens, self.states, len(contexts))
+        self.distinct, self.counts = np.unique(self.pairs, return_counts=True)
+        symbols, self.nodes = words[self.distinct // len(contexts)], self.distinct % len(contexts)
+
+        lengths = contexts.lengths()[self.states]
+        room = np.minimum(ranges(1, np.diff(self.bounds)), depth) - lengths
+        self.beyond = beyond = np.flatnonzero(room > 0)
+        self._depth, self._room, self._starts = depth, room[beyond], beyond - lengths[beyond] - 1
+        self._keys = combine(contexts.keys[self.states[beyond]], self.tokens[self._starts])
+
+        self.symbols = np.append(symbols, self.tokens[beyond])
+        in_trunk = contexts.shard_of(symbols, self.nodes, shards)
+        self.shards = np.append(in_trunk, self._keys % np.uint64(shards))
+
+    def paths(self) -> Iterator[np.ndarray]:
+        empty = np.full(len(self.distinct), NOTHING)
+        yield np.append(empty, self._keys)
+        for back in range(1, self._depth):
+            earlier = self.tokens.take(self._starts - back, mode="wrap")
+            yield np.append(empty, np.where(back < self._room, earlier, NOTHING))
+
+
 def _count_successors(
-    contexts: Contexts, exchange: Exchange, limit: int, batches: Iterator[pa.RecordBatch]
+    contexts: Contexts,
+    depth: int,
+    exchange: Exchange,
+    limit: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
+    def counted(texts: pa.Array) -> Columns:
+        entries = _Entries(contexts, depth, exchange.shards, texts)
+        nodes = np.append(entries.nodes, entries.states[entries.beyond]).astype(np.uint32)
+        counts = np.append(entries.counts, np.ones_like(entries.beyond)).astype(np.uint32)
+        return [entries.shards, entries.symbols, nodes, counts, *entries.paths()]
+
     # No answer comes back, so a block's number serves only to spread the load on relays.
     numbers = Random(TaskContext.get().partitionId())
     for batch in regrouped(batches, limit):
-        tokens, _ = _symbols(batch["text"])
-        words, pairs = _pairs(tokens, contexts.states(tokens), len(contexts))
-        pairs, counts = np.unique(pairs, return_counts=True)
-        symbols, nodes = words[pairs // len(contexts)], pairs % len(contexts)
-        shards = contexts.shard_of(symbols, nodes, exchange.shards)
-        yield exchange.sliced(numbers.randrange(exchange.shards), shards, symbols, nodes, counts)
+        yield exchange.sliced(numbers.randrange(exchange.shards), *counted(batch["text"]))
 
 
-def _merged_counts(contexts: Contexts, slices: pa.Table) -> Columns:
-    """One shard's counts for all contexts, and its part of each context's divergence."""
+def _merged_counts(
+    contexts: Contexts, symbols: np.ndarray, states: np.ndarray, seen: np.ndarray
+) -> Columns:
+    """One shard's counts for the trunk, and its part of the divergence of each node."""
     size = len(contexts)
-    symbols, states, seen, _ = unpack(slices["payload"], *_COUNT)
     codes, words = factorize(symbols)
     steps = [(np.flatnonzero(states == ROOT), ROOT), *contexts.ancestry(states)]
     entries = np.concatenate([codes[places] * size + nodes for places, nodes in steps])
@@ -330,7 +446,6 @@ def _merged_counts(contexts: Contexts, slices: pa.Table) -> Columns:
     cells = np.flatnonzero(gains)
     bounds = bounds_of([len(cells)])
     return [
-        [slices["shard"][0].as_py()],
         [payload],
         [np.count_nonzero(nodes == ROOT)],
         as_lists(cells, bounds),
@@ -338,45 +453,70 @@ def _merged_counts(contexts: Contexts, slices: pa.Table) -> Columns:
     ]
 
 
-def _questions(tree: Tree, block: pa.RecordBatch) -> Columns:
-    contexts = tree.contexts
-    tokens, _ = _symbols(block["text"])
-    words, pairs = _pairs(tokens, contexts.states(tokens, tree.retained()), len(contexts))
-    pairs, _ = np.unique(pairs, return_counts=True)
-    symbols, nodes = words[pairs // len(contexts)], pairs % len(contexts)
-    return [contexts.shard_of(symbols, nodes, tree.shards), symbols, nodes.astype(np.uint32)]
-
-
-def _answers(tree: Tree, asked: pa.Table, known: pa.Table) -> pa.Table:
-    """At the root a word's count; in a context, the probability that it has from contexts."""
-    contexts, size = tree.contexts, len(tree.contexts)
-    symbols, nodes, counts, _ = unpack(known["payload"], np.uint64, np.uint32, np.int64)
+def _trunk_counts(known: pa.Table, size: int) -> tuple[np.ndarray, ...]:
+    """A shard's words, their pairs with nodes, and each pair's count; last, zero for no pair."""
+    symbols, nodes, counts, _ = unpack(known["trunk"], np.uint64, np.uint32, np.int64)
     codes, words = factorize(symbols)
-    pairs, counts = codes * size + nodes, np.append(counts, 0)
+    return words, codes * size + nodes, np.append(counts, 0)
+
+
+def _questions(tree: Tree, block: pa.RecordBatch) -> Columns:
+    entries = _Entries(tree.contexts, tree.max_depth, tree.shards, block["text"])
+    nodes = np.append(entries.nodes, np.full_like(entries.beyond, ROOT)).astype(np.uint32)
+    return [entries.shards, entries.symbols, nodes, *entries.paths()]
+
 
-    symbols, states, bounds = unpack(asked["payload"], *_QUESTION)
-    offsets = find(symbols, words) * size
-    answers, left = np.zeros(len(states)), np.ones(len(states))
-    answers[states == ROOT] = counts[find(offsets[states == ROOT], pairs)]
+def _serve(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Answer the questions that follow each shard's own row, a batch at a time.
+
+    A context that was rare in training may be frequent in other texts, so the questions to one
+    shard need not fit in memory together.
+    """
+    current = None
+    for batch in batches:
+        copies = batch["copy"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(run_starts(copies)), len(batch)]):
+            rows = pa.table(batch[start:end])
+            known, asked = rows[: rows["block"].null_count], rows[rows["block"].null_count :]
+            if copies[start] != current:
+                current, branches = copies[start], Branches.unpacked(known)
+                trunk = _trunk_counts(known, len(tree.contexts))
+            if len(asked):
+                answers = _answers(tree, trunk, branches, asked)
+                yield [column.combine_chunks() for column in answers.columns]
+
+
+def _answers(
+    tree: Tree, trunk: tuple[np.ndarray, ...], branches: Branches, asked: pa.Table
+) -> pa.Table:
+    """At the root a word's count; elsewhere, the probability that it has from trunk or branch."""
+    contexts, (words, pairs, counts) = tree.contexts, trunk
+    fields = *_QUESTION, *_path_types(tree.max_depth)
+    symbols, states, *paths, bounds = unpack(asked["payload"], *fields)
+    answers, beyond = np.zeros(len(states), _ANSWER), paths[0] != NOTHING
+    answers[beyond] = branches.predict(symbols[beyond], [path[beyond] for path in paths])
+
+    offsets, states = find(symbols[~beyond], words) * len(contexts), states[~beyond]
+    values, left = np.zeros(len(states)), np.ones(len(states))
+    values[states == ROOT] = counts[find(offsets[states == ROOT], pairs)]
     for places, nodes in contexts.ancestry(states):
         shares = counts[find(offsets[places] + nodes, pairs)] / contexts.counts[nodes]
-        answers[places] += left[places] * tree.weights[nodes] * shares
+        values[places] += left[places] * tree.weights[nodes] * shares
         left[places] *= 1 - tree.weights[nodes]
+    answers[~beyond, 0] = values
     return answered(asked, answers, bounds)
 
 
 def _scores(tree: Tree, block: pa.RecordBatch, slices: pa.Table) -> Columns:
-    contexts = tree.contexts
-    tokens, bounds = _symbols(block["text"])
-    states = contexts.states(tokens, tree.retained())
-    words, pairs = _pairs(tokens, states, len(contexts))
-    distinct, _ = np.unique(pairs, return_counts=True)
-    symbols, nodes = words[distinct // len(contexts)], distinct % len(contexts)
-    answers = answers_to(contexts.shard_of(symbols, nodes, tree.shards), slices, np.float64)
-    counts, from_contexts = np.split(answers[find(pairs, distinct)], [len(tokens)])
+    entries = _Entries(tree.contexts, tree.max_depth, tree.shards, block["text"])
+    states, bounds = entries.states, entries.bounds
+    answers = answers_to(entries.shards, slices, _ANSWER)
+    counts, from_trunk = np.split(answers[find(entries.pairs, entries.distinct), 0], [len(states)])
+    from_branches, left = answers[len(entries.distinct) :].T
 
     base = (counts + 0.5) / (tree.train_tokens + 0.5 * (tree.distinct_tokens + 1))
     full = base * tree.root_weights()[states]
-    full[states != ROOT] += from_contexts
+    full[states != ROOT] += from_trunk
+    full[entries.beyond] = from_branches + left * full[entries.beyond]
     scores = [sums(np.log10(probabilities), bounds) for probabilities in (base, full)]
     return [block["text"], np.diff(bounds), sums(counts > 0, bounds), *scores]

@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     frame,
     prose,
     rows_of,
+    sentence,
     with_clashes,
 )
 from tests.support import configured
@@ -34,7 +35,7 @@ def events(text, depth):
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth, min_share, min_divergence):
+    def __init__(self, texts, max_depth, min_count, min_divergence):
         self.depth, self.after = max_depth, defaultdict(Counter)
         for text in texts:
             for contexts, token in events(text, max_depth):
@@ -43,7 +44,7 @@ class PlainTree:
         self.totals = {context: counts.total() for context, counts in self.after.items()}
         self.weights = {}
         for context, total in self.totals.items():
-            if context and total >= min_share * self.totals[()]:
+            if context and total >= min_count:
                 gain, weight = max((self.gain(context, weight), weight) for weight in WEIGHTS)
                 if gain >= min_divergence:
                     self.weights[context] = weight
@@ -81,11 +82,11 @@ def patterned(seed, count):
 @pytest.mark.parametrize("conf", [MANY_BLOCKS, RELAYED], ids=["direct", "relayed"])
 def test_matches_a_plain_tree_over_many_blocks(spark, conf):
     training = [*ODD_TEXTS, *(patterned(seed, 150) for seed in range(50)), patterned(99, 5000)]
-    options = {"max_depth": 4, "min_share": 0.0007, "min_divergence": 5.0}
+    options = {"max_depth": 4, "min_count": 2, "min_divergence": 5.0}
     plain = PlainTree(training, **options)
     assert ("red", "of", "a") in plain.weights
     assert ("of", "a") not in plain.weights
-    candidates = sum(total >= 0.0007 * plain.totals[()] for total in plain.totals.values())
+    candidates = sum(total >= options["min_count"] for total in plain.totals.values())
     assert len(plain.weights) < candidates / 2
     contexts = [(), ("a",), ("of", "a"), ("red", "of", "a")]
     everything = [*plain.after[()], "never seen"]
@@ -97,18 +98,32 @@ def test_matches_a_plain_tree_over_many_blocks(spark, conf):
         model = fit_suffix_tree(frame(spark, enumerate(training)), **options)
         scored = model.score(with_clashes(frame(spark, rows), "score", "shard")).collect()
     assert model.tree.shards > 3
-    assert (model.tree.weights > 0).sum() == len(plain.weights)
+    assert model.retained_contexts() == len(plain.weights)
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
     for row in scored:
         assert row.score == pytest.approx(plain.score(row.text), rel=1e-9)
 
 
+@pytest.mark.parametrize("conf", [{}, MANY_BLOCKS], ids=["one block", "many blocks"])
+def test_by_default_no_context_is_too_rare_to_be_learned(spark, conf):
+    training = [sentence(seed, 1000, 100) for seed in range(30)] + ["ta open sesame"] * 2
+    plain = PlainTree(training, 5, 1, 5.0)
+    assert ("open",) in plain.weights
+    assert plain.totals[("open",)] < plain.totals[()] / 10_000
+    texts = ["open sesame", "open ta", sentence(99, 300, 100), *training]
+    with configured(spark, conf):
+        model = fit_suffix_tree(frame(spark, enumerate(training)))
+        scored = rows_of(model.score(frame(spark, enumerate(texts))).select("doc_id", "score"))
+    assert [score for _, score in scored] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+    assert model.retained_contexts() == len(plain.weights) > len(model.tree.contexts)
+
+
 def test_a_small_model_scores_a_larger_corpus(spark):
     training, texts = [patterned(1, 500)], [patterned(seed, 1500) for seed in range(8)]
-    model = fit_suffix_tree(frame(spark, enumerate(training)), 3, 0.01, 5.0)
+    model = fit_suffix_tree(frame(spark, enumerate(training)), 3, 2, 5.0)
     with configured(spark, MANY_BLOCKS):
         scored = rows_of(model.score(frame(spark, enumerate(texts))).select("doc_id", "score"))
-    plain = PlainTree(training, 3, 0.01, 5.0)
+    plain = PlainTree(training, 3, 2, 5.0)
     assert [score for _, score in scored] == pytest.approx(list(map(plain.score, texts)))
 
 
