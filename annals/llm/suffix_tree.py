@@ -20,10 +20,11 @@ Words and contexts are told apart by 64-bit hashes.
 """
 
 import json
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from random import Random
 
 import numpy as np
@@ -45,10 +46,19 @@ from annals.llm.exchange import (
     unpack,
 )
 from annals.llm.suffix_branches import NOTHING, WEIGHTS, Branches, best_weights, left_out
-from annals.llm.tasks import Columns, Layout, map_batches, regrouped, text_batches, text_of
+from annals.llm.tasks import (
+    Columns,
+    Layout,
+    map_batches,
+    regrouped,
+    text_batches,
+    text_bytes,
+    text_of,
+)
 from annals.llm.words import Words
+from annals.session import default_setting
 from annals.sources.files import Folder
-from annals.sources.scratch import store
+from annals.sources.scratch import scratch_folder, store
 from annals.sources.tables import writer
 
 ROOT = 0
@@ -57,6 +67,11 @@ END = np.uint64(1)
 
 # A context belongs to the trunk if its tokens would fill this much of a shard.
 _LARGEST_BRANCH = 1 / 8
+# Tokens with their contexts take many times the bytes of the text. So they are shuffled in up to so
+# many waves, and Spark drops the shuffle files of one wave when it ends.
+_FITTING_WAVES, _SCORING_WAVES = 3, 6
+_SMALLEST_WAVE_BLOCKS = 4
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
 # A word and a node of the trunk; and the same with a count.
 _QUESTION = np.uint64, np.uint32
 _COUNT = *_QUESTION, np.uint32
@@ -64,6 +79,8 @@ _COUNT = *_QUESTION, np.uint32
 _ANSWER = np.dtype((np.float64, 2))
 _SHARD = "shard int, trunk binary, branches binary, successors binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+# A text's checksum, and its scores.
+_SCORED = np.int64, np.int64, np.int64, np.float64, np.float64
 # The two parts of a saved model.
 _COUNTS_FOLDER, _TREE_FILE = "counts", "tree.json"
 
@@ -190,14 +207,21 @@ class SuffixTreeModel:
 
         Texts of any length are taken whole, and an empty table gives an empty result. Other columns
         pass through, but those named like an added one are replaced.
+
+        The scores are computed at once. ``docs`` is read several times and must not change.
         """
+        spark, tree = docs.sparkSession, self.tree
         blocks = Blocks(docs, replaced=["n_tokens", "n_known", "base_score", "score"])
-        fields = *_QUESTION, *_path_types(self.tree.max_depth)
-        exchange = Exchange.to(docs.sparkSession, self.tree.shards, *fields)
-        questions = blocks.ask(exchange, partial(_questions, self.tree))
-        answer = partial(self._answer, blocks.count)
-        answers = exchange.consult(questions, blocks.count, answer, _ANSWER)
-        return blocks.finish(answers, partial(_scores, self.tree), _SCORES)
+        exchange = Exchange.to(spark, tree.shards, *_QUESTION, *_path_types(tree.max_depth))
+
+        def scored(numbers: range) -> DataFrame:
+            wave, answer = blocks.only(numbers), partial(self._answer, len(numbers))
+            questions = wave.ask(exchange, partial(_questions, tree))
+            answers = exchange.consult(questions, len(numbers), answer, _ANSWER)
+            return wave.read(answers, partial(_scores, tree), "block int, payload binary")
+
+        waves = map(scored, _waves(docs, blocks.count, _SCORING_WAVES))
+        return blocks.finish(_in_turn(scratch_folder(spark, "scores"), waves), _attach, _SCORES)
 
     def _answer(self, blocks: int, questions: DataFrame) -> DataFrame:
         """A small model's shards are copied, so that a large corpus does not queue up at a few."""
@@ -207,8 +231,8 @@ class SuffixTreeModel:
         counts = self.counts.withColumn("copy", F.explode(F.sequence(first, first + (copies - 1))))
         both = counts.unionByName(questions, allowMissingColumns=True)
         both = both.repartitionById(min(total, MOST_TASKS.get(both.sparkSession)), "copy")
-        in_turn = both.sortWithinPartitions("copy", F.asc_nulls_first("block"))
-        return map_batches(in_turn, partial(_serve, tree), SLICES)
+        both = both.sortWithinPartitions("copy", F.asc_nulls_first("block"))
+        return map_batches(both, partial(_serve, tree), SLICES)
 
 
 def fit_suffix_tree(
@@ -238,10 +262,14 @@ def fit_suffix_tree(
         return pa.table(layout.batch([shard, trunk, *grown.packed(), *totals]))
 
     exchange = Exchange.to(spark, shards, *_COUNT, *_path_types(max_depth))
-    count = partial(_count_successors, contexts, max_depth, exchange, limit)
-    slices = map_batches(texts, count, SLICES)
-    by_shard = dealt(exchange.deliver(slices, shards), "shard", shards)
-    merged = store(by_shard.applyInArrow(merge, layout.schema), "counts").rows
+
+    def counted(wave: range) -> DataFrame:
+        count = partial(_count_successors, contexts, max_depth, exchange, wave, limit)
+        slices = exchange.deliver(map_batches(texts, count, SLICES), shards)
+        return dealt(slices, "shard", len(wave)).applyInArrow(merge, layout.schema)
+
+    scratch = scratch_folder(spark, "counts")
+    merged = _in_turn(scratch, map(counted, _waves(docs, shards, _FITTING_WAVES)))
 
     parts = merged.select(F.inline(F.arrays_zip("cells", "gains")))
     totals = parts.groupBy("cells").agg(F.sum("gains").alias("gains")).toArrow()
@@ -252,7 +280,25 @@ def fit_suffix_tree(
     distinct = merged.agg(F.sum("words")).first()[0] or 0
     tree = Tree(contexts, weights, distinct, shards, max_depth)
     counts = _settled(tree, merged.drop("words", "cells", "gains"), min_divergence)
-    return SuffixTreeModel(tree, store(counts, "model").rows)
+    with default_setting(spark, *_DROP_SHUFFLES):
+        model = SuffixTreeModel(tree, store(counts, "model").rows)
+    scratch.remove()
+    return model
+
+
+def _waves(docs: DataFrame, count: int, most: int) -> list[range]:
+    """All numbers below ``count`` in even stretches; fewer than ``most`` for a small table."""
+    smallest = _SMALLEST_WAVE_BLOCKS * BLOCK_BYTES.get(docs.sparkSession)
+    waves = min(max(math.ceil(text_bytes(docs) / smallest), 1), most, count)
+    return [range(count * wave // waves, count * (wave + 1) // waves) for wave in range(waves)]
+
+
+def _in_turn(folder: Folder, waves: Iterable[DataFrame]) -> DataFrame:
+    """Compute one wave after the other into a folder, and read the rows of all."""
+    for rows in waves:
+        with default_setting(rows.sparkSession, *_DROP_SHUFFLES):
+            writer(rows).mode("append").parquet(folder.child("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.child("rows"))
 
 
 def _settled(tree: Tree, merged: DataFrame, min_divergence: float) -> DataFrame:
@@ -404,6 +450,7 @@ def _count_successors(
     contexts: Contexts,
     depth: int,
     exchange: Exchange,
+    wave: range,
     limit: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
@@ -411,7 +458,9 @@ def _count_successors(
         entries = _Entries(contexts, depth, exchange.shards, texts)
         nodes = np.append(entries.nodes, entries.states[entries.beyond]).astype(np.uint32)
         counts = np.append(entries.counts, np.ones_like(entries.beyond)).astype(np.uint32)
-        return [entries.shards, entries.symbols, nodes, counts, *entries.paths()]
+        due = np.flatnonzero((entries.shards >= wave.start) & (entries.shards < wave.stop))
+        fields = chain([entries.shards, entries.symbols, nodes, counts], entries.paths())
+        return [field[due] for field in fields]
 
     # No answer comes back, so a block's number serves only to spread the load on relays.
     numbers = Random(TaskContext.get().partitionId())
@@ -519,4 +568,12 @@ def _scores(tree: Tree, block: pa.RecordBatch, slices: pa.Table) -> Columns:
     full[states != ROOT] += from_trunk
     full[entries.beyond] = from_branches + left * full[entries.beyond]
     scores = [sums(np.log10(probabilities), bounds) for probabilities in (base, full)]
-    return [block["text"], np.diff(bounds), sums(counts > 0, bounds), *scores]
+    payload = pack(block["checksum"].to_numpy(), np.diff(bounds), sums(counts > 0, bounds), *scores)
+    return [block["block"][:1], [payload]]
+
+
+def _attach(block: pa.RecordBatch, scored: pa.Table) -> Columns:
+    checksums, *scores, _ = unpack(scored["payload"], *_SCORED)
+    if not np.array_equal(checksums, block["checksum"].to_numpy()):
+        raise ValueError("the documents have changed since they were scored")
+    return [block["text"], *scores]
