@@ -9,6 +9,8 @@ answers questions of budgets and truncation in plain Spark SQL, without the toke
 import json
 import math
 from functools import lru_cache, partial
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +22,17 @@ from tokenizers import Tokenizer
 
 from annals.llm.arrays import as_lists, bounds_of, code_points, factorize, sums
 from annals.llm.chunks import ChunkEncoder, Ragged
-from annals.llm.lattice import START, Lexicon, MergeRule, shortest_paths
-from annals.llm.tasks import BATCH_BYTES, Columns, stretches, with_text_columns
+from annals.llm.lattice import START, Lexicon, MergeRule, Paths, shortest_paths
+from annals.llm.tasks import Columns, with_text_columns
 
 PREFIX_COUNTS = "prefix_counts"
 
 # A character and all that Unicode normalisation may fuse with it: marks, the vowels and final
 # consonants of Hangul, and two vowel signs of Kirat Rai.
 _COMBINING = regex.compile(r"(?s).[\p{M}\u1160-\u11FF\U00016D67\U00016D68]+")
-# A cut within such a sequence spells another word, which is counted on its own up to this length.
-_LONGEST_RESPELLED = 256
+# A cut within such a sequence spells another letter, which may part from the symbols before it in
+# another way, as in a contraction. So many of them are split into words again.
+_RESPLIT = 32
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
@@ -37,9 +40,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: bytes) -> DataFrame:
 
     ``tokenizer`` is the JSON file of a byte-pair encoding that marks word ends and drops white
     space. Counts are those of the ``tokenizers`` library without added special tokens; the string
-    of a special token in a text counts as one. There is one exception, which keeps the work linear:
-    more than 256 characters into a word, a letter and the accents that normalisation fuses with it
-    all count from the letter on.
+    of a special token in a text counts as one.
 
     A null or empty text has the table ``[0]``. Each row depends on its own text alone.
 
@@ -70,6 +71,21 @@ def truncated(budget: Column | int) -> Column:
     return F.left("text", fitting_characters(budget))
 
 
+class _Sweep(NamedTuple):
+    """The symbols of some words and their bounds. After each symbol: the best path if the word
+    goes on, and the token count if the text ends there."""
+
+    symbols: str
+    bounds: np.ndarray
+    inner: Paths
+    counts: np.ndarray
+
+    def word_at(self, place: int) -> tuple[int, int]:
+        """The start and end of the word with that symbol; beyond the last, of an empty one."""
+        after = self.bounds.searchsorted(place, "right")
+        return int(self.bounds[after - 1]), int(self.bounds[min(after, len(self.bounds) - 1)])
+
+
 class PrefixCounter:
     """A tokenizer, compiled to tell by how much each character changes the count."""
 
@@ -98,7 +114,8 @@ class PrefixCounter:
 
         self._rule = MergeRule(symbols, lambda left, right: ranks.get((left, right), math.inf))
         stems = sorted({name.removesuffix(suffix) for name in vocabulary} - {*special})
-        self._lexicon = Lexicon(stems)
+        self._lexicon, self._longest = Lexicon(stems), max(map(len, stems))
+        self._stems = {stem: number for number, stem in enumerate(stems)}
         self._inner = np.array([vocabulary.get(stem, -1) for stem in stems], np.int32)
         self._final = np.array([vocabulary.get(stem + suffix, -1) for stem in stems], np.int32)
         self._weights = np.ones(max(names) + 1)
@@ -120,36 +137,69 @@ class PrefixCounter:
 
     def _table(self, text: str) -> np.ndarray:
         """The count of each prefix of a text without special tokens."""
-        table, cuts = self._aligned_counts(text)
-        if len(cuts):
-            after_space = np.append(0, np.flatnonzero(code_points(text) == ord(" ")) + 1)
-            starts = after_space[np.searchsorted(after_space, cuts) - 1]
-            near = cuts - starts <= _LONGEST_RESPELLED
-            starts, cuts = starts[near], cuts[near]
-            for part in stretches(cuts - starts, BATCH_BYTES):
-                words = [text[start:cut] + " " for start, cut in zip(starts[part], cuts[part])]
-                counts = self._aligned_counts("".join(words))[0][bounds_of(list(map(len, words)))]
-                table[cuts[part]] = table[starts[part]] + np.diff(counts)
+        sweep, (places, fused) = self._sweep(self._words(text)), self._alignment(text)
+        table = sweep.counts[places]
+        for first, end in fused:
+            # Begin with a word, or else so far within one that it is a plain run of like symbols.
+            back = max(places[first] - _RESPLIT, 0)
+            start = places.searchsorted(max(sweep.word_at(back)[0], back - _RESPLIT), "right") - 1
+            start = max(min(start, first), text.rfind(" ", start, first) + 1)
+            for cut in range(first + 1, end):
+                table[cut] = self._recount(sweep, int(places[start]), self._words(text[start:cut]))
         return table
 
-    def _aligned_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The counts of the normalised text at each place of the raw one, and the places where
-        it has none because normalisation has fused their two sides."""
+    def _recount(self, sweep: _Sweep, at: int, words: list[str]) -> int:
+        """The token count if the symbols before ``at`` went on with ``words`` and ended there.
+
+        A word takes over the sweep's paths as far as it agrees with the word that was there.
+        """
+        begin, _ = sweep.word_at(at)
+        total, (tokens, _, costs) = sweep.counts[begin], sweep.inner
+        for word in words:
+            start, end = sweep.word_at(begin)
+            if start == begin < end:
+                before = sweep.symbols[at : min(end, at + len(word)) - 1]
+                shared = at + len(commonprefix([before, word]))
+                low = max(begin, shared - self._longest)
+                known = slice(low, shared + 1)
+                paths = list(zip(tokens[known].tolist(), (costs[known] - costs[begin]).tolist()))
+                total += self._resume(sweep.symbols[low:shared] + word[shared - at :], paths)
+            else:
+                total += self._resume(word, [(START, 0)])
+            begin = at = at + len(word)
+        return total
+
+    def _resume(self, symbols: str, paths: list[tuple[int, float]]) -> int:
+        """The tokens of a word that ends in ``symbols``, given the last token and the cost of the
+        paths to the first few places between them."""
+        for end in range(len(paths), len(symbols) + 1):
+            labels = self._final if end == len(symbols) else self._inner
+            paths.append((START, paths[-1][1] + 1))
+            for start in reversed(range(max(end - self._longest, 0), end)):
+                stem, (last, cost) = self._stems.get(symbols[start:end]), paths[start]
+                token = -1 if stem is None else int(labels[stem])
+                if token >= 0 and self._rule.stay_apart(last, token):
+                    paths[end] = token, cost + 1
+                    break
+        return int(paths[-1][1])
+
+    def _alignment(self, text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """The number of symbols before each place of the raw text, and the spans within which
+        there is no such number because normalisation has fused their characters."""
         codes, distinct = factorize(code_points(text))
-        characters, cuts = "".join(map(chr, distinct)), []
+        characters, spans = "".join(map(chr, distinct)), []
         widths = np.array([len(self._spelling(character)) for character in characters])[codes]
         for match in _COMBINING.finditer(text if _COMBINING.search(" " + characters) else ""):
             if (fused := self._spelling(match[0])) != "".join(map(self._spelling, match[0])):
                 first = match.start() + (widths[match.start()] == 0)
                 widths[first : match.end()] = 0
                 widths[first] = len(fused)
-                cuts += range(first + 1, match.end())
-        return self._counts(self._words(text))[bounds_of(widths)], np.array(cuts, np.int64)
+                spans.append((first, match.end()))
+        return bounds_of(widths), spans
 
-    def _counts(self, words: list[str]) -> np.ndarray:
-        """The token count after each symbol of the words, if the text were to end there."""
-        symbols, bounds = code_points("".join(words)), bounds_of(list(map(len, words)))
-        arcs = self._lexicon.compose(symbols, bounds)
+    def _sweep(self, words: list[str]) -> _Sweep:
+        symbols, bounds = "".join(words), bounds_of(list(map(len, words)))
+        arcs = self._lexicon.compose(code_points(symbols), bounds)
         continuing, closing = arcs.relabelled(self._inner), arcs.relabelled(self._final)
         inner = shortest_paths(continuing, len(symbols), self._weights, self._rule)
         inner.tokens[bounds] = START
@@ -160,7 +210,7 @@ class PrefixCounter:
         # So far, the words before were counted as if they went on.
         surplus = np.cumsum(inner.costs[bounds[:-1]] - counts[bounds[:-1]])
         counts[1:] -= np.repeat(surplus, np.diff(bounds))
-        return counts.astype(np.int64)
+        return _Sweep(symbols, bounds, inner, counts.astype(np.int64))
 
 
 @lru_cache(maxsize=1)

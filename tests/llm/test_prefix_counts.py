@@ -1,3 +1,5 @@
+import unicodedata
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -43,6 +45,18 @@ def test_every_prefix_has_the_count_of_the_library(counter, count, text):
     assert table.tolist() == [count(text[:at]) for at in range(len(text) + 1)]
 
 
+@pytest.mark.parametrize(
+    "part",
+    ["préféré", "한국어문장", "việt", "it'ś!'ré≠", "e" + "\u0301\u0323" * 150],
+    ids=["accents", "hangul", "two accents", "contractions", "piled marks"],
+)
+def test_cuts_within_fused_letters_are_exact_far_into_a_run(counter, count, part):
+    # Made up for the test: decomposed text without any spaces.
+    text = unicodedata.normalize("NFD", part * 100)[:500]
+    table = np.cumsum([0, *counter.steps([text])[0]])
+    assert table.tolist() == [count(text[:at]) for at in range(len(text) + 1)]
+
+
 def test_tables_of_odd_rows(spark, tokenizer, count):
     texts = [*ODD_TEXTS, sentence(1, 30_000), "e\u0301" * 2000]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
