@@ -123,6 +123,44 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first.astype(np.uint64, copy=False) * GOLDEN + second)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each was. Equal ones keep their order.
+
+    Sorting numbers is several times as fast as ``argsort``, so the places ride in the low bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    ordered = hashes[places := tagged.view(np.int64)]
+    if (ordered[1:] < ordered[:-1]).any():
+        by_low_bits = np.argsort(ordered, kind="stable")
+        return ordered[by_low_bits], places[by_low_bits]
+    return ordered, places
+
+
+class HashIndex:
+    """``find`` among distinct hashes that are searched many times."""
+
+    def __init__(self, hashes: np.ndarray):
+        ordered, places = sort_hashes(hashes)
+        self._bits = len(hashes).bit_length() + 1
+        self._starts = bounds_of(np.bincount(self._leading(ordered), minlength=1 << self._bits))
+        self._hashes, self._places = np.append(ordered, ~np.uint64(0)), np.append(places, -1)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        at = self._starts[self._leading(hashes)]
+        behind = np.flatnonzero(self._hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._hashes[at[behind]] < hashes[behind]]
+        return np.where(self._hashes[at] == hashes, self._places[at], -1)
+
+    def _leading(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self._bits)).view(np.int64)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each span of bytes, eight bytes at a time."""
     blocks = unaligned(data, "<u8")

@@ -8,18 +8,30 @@ then the words before it, the nearest first.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from annals.llm.arrays import bounds_of, combine, factorize, find, owners, sums
+from annals.llm.arrays import (
+    HashIndex,
+    bounds_of,
+    combine,
+    mix,
+    owners,
+    ranges,
+    run_starts,
+    sort_hashes,
+    sums,
+)
 from annals.llm.exchange import pack, unpack
 
 # The weights that a context can have against its suffix.
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99])
 # Fills a path beyond the start of the text or the greatest depth.
 NOTHING = np.uint64(0)
+# Work on this many tokens at a time stays within the processor's caches.
+_TOKENS_AT_ONCE = 1 << 15
 
 
 def left_out(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -62,35 +74,41 @@ class Branches:
         What follows a node of the trunk is counted in other shards. So the first context of a
         branch is taken to diverge as much as it possibly can, until it is ``settled``.
         """
-        places, keys, levels = np.arange(len(words)), paths[0], []
-        in_suffix = np.zeros(len(words))
-        for earlier in [*paths[1:], np.full(len(words), NOTHING)]:
-            codes, keys = factorize(keys)
-            totals = np.bincount(codes)
-            enough = totals >= min_count
-            places, codes = places[live := enough[codes]], (np.cumsum(enough) - 1)[codes[live]]
-            keys, totals = keys[enough], totals[enough]
-
-            word_codes, distinct = factorize(words[places])
-            pairs, pair_of, counts = np.unique(
-                codes * len(distinct) + word_codes, return_inverse=True, return_counts=True
-            )
-            contexts, word_codes = np.divmod(pairs, len(distinct))
-            suffixes = np.full(len(keys), -1)
+        # Every later sort keeps this order within a context, so equal successors lie together.
+        _, places = sort_hashes(mix(words))
+        words, keys, in_suffix, levels = words[places], paths[0][places], None, []
+        for earlier in [*paths[1:], None]:
+            keys, order = sort_hashes(keys)
+            words, opens = words[order], run_starts(keys)
+            pairs = np.append(np.flatnonzero(opens | run_starts(words)), len(keys))
+            bounds = np.flatnonzero(np.append(opens, True)[pairs])
+            sizes, totals = np.diff(bounds), np.diff(pairs[bounds])
+            # Unless some word follows it twice, a context can only lose, as can all longer ones.
+            may_pass = (totals > sizes) | (min_divergence < 0)
+            live = np.flatnonzero(may_pass & (totals >= min_count))
+            starts, sizes, totals = pairs[bounds[live]], sizes[live], totals[live]
+            following = ranges(bounds[live], sizes)
+            firsts, contexts = pairs[following], owners(bounds_of(sizes))
+            counts = pairs[following + 1] - firsts
+
+            again = np.flatnonzero(counts > 1)
             if levels:
-                expected = np.empty(len(pairs))
-                expected[pair_of] = in_suffix[places]
+                suffixes, expected = np.full(len(live), -1), in_suffix[order[firsts[again]]]
             else:
-                suffixes[codes] = nodes[places]
-                expected = left_out(counts, trunk_counts[suffixes[contexts]])
-            gains = _gains(contexts, counts, totals, expected[counts > 1])
-            weights, sizes = best_weights(gains, min_divergence), np.bincount(contexts)
-            levels.append(cls(keys, suffixes, weights, sizes, distinct[word_codes], counts)._kept())
-
-            in_suffix[places] = left_out(counts, totals[contexts])[pair_of]
-            deeper = earlier[places] != NOTHING
-            places = places[deeper]
-            keys = combine(keys[codes[deeper]], earlier[places])
+                suffixes = nodes[places[order[starts]]].astype(np.int64)
+                expected = left_out(counts[again], trunk_counts[suffixes[contexts[again]]])
+            weights = best_weights(_gains(contexts, counts, totals, expected), min_divergence)
+            level = cls(keys[starts], suffixes, weights, sizes, words[firsts], counts)
+            levels.append(level._kept())
+            if earlier is None:
+                break
+
+            tokens = ranges(starts, totals)
+            earlier = earlier[places := places[order[tokens]]]
+            deeper = np.flatnonzero(earlier != NOTHING)
+            in_suffix = np.repeat(left_out(counts, totals[contexts]), counts)[deeper]
+            places, tokens = places[deeper], tokens[deeper]
+            words, keys = words[tokens], combine(keys[tokens], earlier[deeper])
         return cls(*map(np.concatenate, zip(*(vars(level).values() for level in levels))))
 
     @classmethod
@@ -118,30 +136,27 @@ class Branches:
         weights[self.nodes >= 0] = best_weights(gains, min_divergence)
         return replace(self, weights=weights)._kept()
 
-    def predict(self, words: np.ndarray, paths: Sequence[np.ndarray]) -> np.ndarray:
+    def predict(self, words: np.ndarray, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
         """For each token the probability that its branch gives it, and the weight left over."""
         known, pairs, shares = self._lookup
-        codes, own, left = known.get_indexer(words), np.zeros(len(words)), np.ones(len(words))
-        places, keys = np.arange(len(words)), paths[0]
-        for earlier in [*paths[1:], np.full(len(words), NOTHING)]:
-            contexts = find(keys, self.keys)
-            at, contexts = places[contexts >= 0], contexts[contexts >= 0]
-            found = pairs.get_indexer(codes[at] * len(self.keys) + contexts)
-            weights = self.weights[contexts]
-            own[at] = weights * shares[found] + (1 - weights) * own[at]
-            left[at] *= 1 - weights
-            deeper = earlier[places] != NOTHING
-            places = places[deeper]
-            keys = combine(keys[deeper], earlier[places])
-        return np.stack([own, left], axis=1)
+        own, left = np.zeros(len(words)), np.ones(len(words))
+        for start in range(0, len(words), _TOKENS_AT_ONCE):
+            some = (path[start : start + _TOKENS_AT_ONCE] for path in paths)
+            for keys in accumulate(some, combine):
+                contexts = known.find(keys)
+                hits = np.flatnonzero(contexts >= 0)
+                at, weights = start + hits, self.weights[contexts[hits]]
+                found = pairs.find(combine(keys[hits], words[at]))
+                own[at] = weights * shares[found] + (1 - weights) * own[at]
+                left[at] *= 1 - weights
+        return own, left
 
     @cached_property
-    def _lookup(self) -> tuple[pd.Index, pd.Index, np.ndarray]:
-        """The words, their pairs with contexts, and each pair's share; last, zero for no pair."""
-        bounds = bounds_of(self.sizes)
-        contexts, (codes, words) = owners(bounds), factorize(self.words)
-        shares = self.counts / sums(self.counts, bounds)[contexts]
-        return pd.Index(words), pd.Index(codes * len(self.keys) + contexts), np.append(shares, 0)
+    def _lookup(self) -> tuple[HashIndex, HashIndex, np.ndarray]:
+        """The contexts, their pairs with words, and each pair's share; last, zero for no pair."""
+        shares = self.counts / np.repeat(sums(self.counts, bounds_of(self.sizes)), self.sizes)
+        pairs = combine(np.repeat(self.keys, self.sizes), self.words)
+        return HashIndex(self.keys), HashIndex(pairs), np.append(shares, 0)
 
     def _kept(self) -> "Branches":
         return self._only(self.weights > 0)
@@ -160,7 +175,8 @@ def _gains(
     ``expected`` is what the suffix gives to those words that follow a context more than once. The
     others get nothing from the context, whatever the suffix gives them.
     """
-    contexts, counts, size = contexts[counts > 1], counts[counts > 1], len(totals)
+    again = np.flatnonzero(counts > 1)
+    contexts, counts, size = contexts[again], counts[again], len(totals)
     ratios = left_out(counts, totals[contexts]) / expected
     gains = np.outer(totals - np.bincount(contexts, counts, size), np.log1p(-WEIGHTS))
     for column, weight in zip(gains.T, WEIGHTS):

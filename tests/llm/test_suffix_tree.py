@@ -3,11 +3,15 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from annals.llm import jobs, jobs_sql
+from annals.llm.arrays import HashIndex, sort_hashes
+from annals.llm.exchange import WIDE, NarrowExchange
 from annals.llm.suffix_tree import WEIGHTS, SuffixTreeModel, fit_suffix_tree
 from tests.llm.corpus import (
     MANY_BLOCKS,
@@ -155,3 +159,44 @@ def test_contexts_help_on_held_out_documents(spark, sample_dir):
         assert (row.doc_id, *row[2:6]) == pytest.approx(plain, rel=1e-10)
     held_out = [row for row in result if row.held_out]
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out)
+
+
+def test_texts_are_read_once_to_fit_and_twice_to_score_however_many_waves_there_are(spark):
+    texts = [patterned(seed, 600) for seed in range(40)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = frame(spark, enumerate(texts)).mapInArrow(counting, "doc_id long, text string")
+    with configured(spark, MANY_BLOCKS):
+        model = fit_suffix_tree(docs)
+        assert reads.value == len(texts)
+        assert len(model.score(docs).collect()) == len(texts)
+    assert reads.value == 3 * len(texts)
+
+
+def test_texts_that_change_after_scoring_are_refused(spark):
+    docs = frame(spark, [(1, "a b")])
+    scored = fit_suffix_tree(docs).score(docs.withColumn("text", F.now().cast("string")))
+    with pytest.raises(SparkRuntimeException, match="have changed"):
+        scored.collect()
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_told_apart():
+    hashes = np.array([2**63 + 1, 3, 2**64 - 1, 2**63, 3, 0, 2**63 + 1], np.uint64)
+    ordered, places = sort_hashes(hashes)
+    assert (ordered.tolist(), places.tolist()) == (sorted(hashes.tolist()), [5, 1, 4, 3, 0, 6, 2])
+    assert HashIndex(hashes[:4]).find(hashes).tolist() == [0, 1, 2, 3, 1, -1, 0]
+    assert HashIndex(hashes[:0]).find(hashes).tolist() == [-1] * 7
+
+
+def test_small_and_large_numbers_reach_their_shards_unchanged():
+    words = np.array([0, WIDE - 1, WIDE, WIDE + 1, 2**64 - 1], np.uint64)
+    counts = np.array([WIDE, 1, 2**32 - 1, 0, 7], np.uint32)
+    exchange = NarrowExchange(2, 1, (np.uint64, np.uint32))
+    slices = exchange.sliced(0, np.array([0, 0, 1, 1, 1]), words, counts)
+    arrived = exchange.entries(pa.table(slices, ["block", "shard", "payload"]))
+    assert [field.tolist() for field in arrived] == [words.tolist(), counts.tolist(), [0, 2, 5]]
