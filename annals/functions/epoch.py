@@ -58,6 +58,10 @@ def to_epoch_seconds(time: Column) -> Column:
     return seconds_between(_epoch(), time)
 
 
+def to_epoch_micros(time: Column) -> Column:
+    return (to_epoch_seconds(time) * 1_000_000).cast("long")
+
+
 def to_epoch_ms(time: Column) -> Column:
     """Epoch milliseconds of a timestamp, rounded down."""
     return F.floor(to_epoch_seconds(time) * 1000).cast("long")

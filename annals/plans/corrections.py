@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.functions.amounts import add_present
 from annals.functions.compare import any_of
-from annals.functions.epoch import FIRST_MS, is_time, to_epoch_ms, to_epoch_seconds
+from annals.functions.epoch import is_time, to_epoch_micros, to_epoch_ms
 from annals.operators.events import changes_nothing, update_events
 from annals.operators.latest import first_per_key
 from annals.operators.lookup import Lookup
-from annals.operators.ordered import OrderedRows, sum_before
+from annals.operators.ordered import OrderedRows, following, sum_before
 from annals.operators.quality import Report, require_rows
+from annals.operators.spans import Spans
 from annals.plans.bronze import stored_image, write_bronze
 from annals.plans.capture import MAX_ADJUSTMENT
 from annals.plans.fact import FACT, load_fact, one_image_per_trip
@@ -31,6 +33,11 @@ from annals.trips import NUMBERS, read_history, read_table
 CORRECTION, RULE = "correction", "rule"
 REJECTED_RULES = "rejected_rules"
 
+_ADDED = [f"added_{name}" for name in NUMBERS]
+# Totals run along the microseconds of each area, and apart from them for trips without a time.
+_LINE = ["area", "timed"]
+_EVER, _NEVER = -(2**63), 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Correction:
@@ -107,8 +114,7 @@ def run_rules(
     refused = entered.join(sound, "rule_id", "anti").fillna({"reason": "repeated"})
     draft.append(REJECTED_RULES, refused)
 
-    trips = store(present_trips(draft), "trips").rows
-    covered = Lookup(rule_totals(trips, sound), ["trip_id"]).join_to(trips)
+    covered = covered_trips(present_trips(draft), sound)
     changed = {}
     for name in NUMBERS:
         total = F.col(f"added_{name}").cast("double")
@@ -127,49 +133,39 @@ def run_pending_rules(
         run_rules(warehouse, feed, batch_id, enforce)
 
 
+def covered_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:
+    """The trips that the rules change, with their ``rule_totals``.
+
+    The rules are added up by themselves, into spans of time with a constant total. If those are
+    small enough to broadcast, the trips are read once and only the covered ones are shuffled.
+    """
+    spans = Spans(_constant_totals(rules), _LINE)
+    if not spans.stored.is_small:
+        trips = store(trips, "trips").rows
+        return Lookup(rule_totals(trips, rules), ["trip_id"]).join_to(trips)
+    others = (F.any_value(name).alias(name) for name in trips.columns if name != "trip_id")
+    return (
+        spans.join_to(_on_lines(trips), "place")
+        .groupBy("trip_id")
+        .agg(*others, *(F.sum(name).alias(name) for name in _ADDED))
+    )
+
+
 def rule_totals(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """For each trip that the rules change, what they add as ``added_fare_amount`` and so on.
 
     Rules and trips are never paired. A rule raises a running total where its period starts and
     lowers it where that ends, and a trip reads the totals of its zip and of all zips at its pickup.
     """
-    start, end, pickup = map(F.col, ("pickup_from", "pickup_to", "tpep_pickup_datetime"))
-    ever, own_zip = F.lit(FIRST_MS), F.concat(F.lit("zip "), "pickup_zip")
-
-    def edge(timed: bool, place: Column, sign: int) -> Column:
-        fields = {"timed": F.lit(timed), "place": place.cast("decimal(26,6)"), "sign": F.lit(sign)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    edges = F.array(
-        edge(True, F.coalesce(to_epoch_seconds(start), ever), 1),
-        edge(True, to_epoch_seconds(end), -1),
-        # Only a rule without bounds covers the trips that have no pickup time.
-        edge(False, F.when(start.isNull() & end.isNull(), ever), 1),
-    )
-    steps = rules.select("*", F.inline(edges)).where("place IS NOT NULL")
-    steps = steps.select(
-        F.coalesce(own_zip, F.lit("any")).alias("area"),
-        "timed",
-        "place",
-        "field_name",
-        (F.col("amount") * F.col("sign")).cast("decimal(24,15)").alias("step"),
-        F.lit(False).alias("is_trip"),
-    )
-    readers = trips.select(
-        F.explode(F.array_compact(F.array(own_zip, F.lit("any")))).alias("area"),
-        pickup.isNotNull().alias("timed"),
-        F.coalesce(to_epoch_seconds(pickup), ever).alias("place"),
-        F.lit(True).alias("is_trip"),
-        "trip_id",
-    )
-    own = {f"added_{name}": F.when(F.col("field_name") == name, F.col("step")) for name in NUMBERS}
+    readers = _on_lines(trips).select(*_LINE, "place", F.lit(True).alias("is_trip"), "trip_id")
+    steps = _steps(rules).withColumn("is_trip", F.lit(False))
     both = steps.unionByName(readers, allowMissingColumns=True)
     return (
-        OrderedRows.of(both, ["area", "timed"], ["place", "is_trip", "trip_id"])
-        .scan(**{name: sum_before(step) for name, step in own.items()})
-        .rows.where(F.col("is_trip") & any_of(F.col(name) != 0 for name in own))
+        OrderedRows.of(both, _LINE, ["place", "is_trip", "trip_id"])
+        .scan(**{name: sum_before(F.col(name)) for name in _ADDED})
+        .rows.where(F.col("is_trip") & _adds_something())
         .groupBy("trip_id")
-        .agg(*(F.sum(name).alias(name) for name in own))
+        .agg(*(F.sum(name).alias(name) for name in _ADDED))
     )
 
 
@@ -185,6 +181,58 @@ def bulk_corrections_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return HISTORY.read(warehouse.latest())
 
 
+def _own_zip() -> Column:
+    return F.concat(F.lit("zip "), "pickup_zip")
+
+
+def _adds_something() -> Column:
+    return any_of(F.col(name) != 0 for name in _ADDED)
+
+
+def _on_lines(trips: DataFrame) -> DataFrame:
+    """Each trip at its ``place`` on the line of its zip, and on that of all zips."""
+    pickup = F.col("tpep_pickup_datetime")
+    placed = {"timed": pickup.isNotNull(), "place": F.ifnull(to_epoch_micros(pickup), F.lit(_EVER))}
+    everywhere = F.lit("any")
+    areas = F.when(F.isnull("pickup_zip"), F.array(everywhere))
+    areas = areas.otherwise(F.array(_own_zip(), everywhere))
+    return trips.withColumns(placed).withColumn("area", F.explode(areas))
+
+
+def _steps(rules: DataFrame) -> DataFrame:
+    """By how much each rule moves the totals of a line, at the ``place`` of its start and end."""
+    start, end, ever = F.col("pickup_from"), F.col("pickup_to"), F.lit(_EVER)
+
+    def edge(timed: bool, place: Column, sign: int) -> Column:
+        fields = {"timed": F.lit(timed), "place": place, "sign": F.lit(sign)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    edges = F.array(
+        edge(True, F.coalesce(to_epoch_micros(start), ever), 1),
+        edge(True, to_epoch_micros(end), -1),
+        # Only a rule without bounds covers the trips that have no pickup time.
+        edge(False, F.when(start.isNull() & end.isNull(), ever), 1),
+    )
+    step = (F.col("amount") * F.col("sign")).cast("decimal(24,15)")
+    own = [F.when(F.col("field_name") == name, step).alias(f"added_{name}") for name in NUMBERS]
+    steps = rules.select("*", F.inline(edges)).where("place IS NOT NULL")
+    return steps.select(F.coalesce(_own_zip(), F.lit("any")).alias("area"), "timed", "place", *own)
+
+
+def _constant_totals(rules: DataFrame) -> DataFrame:
+    """The totals between each two steps of a line, from the ``first`` place to the ``last``."""
+    before = {f"before_{name}": sum_before(F.col(name)) for name in _ADDED}
+    totals = {name: add_present(F.col(f"before_{name}"), F.col(name)) for name in _ADDED}
+    last = F.coalesce(F.try_subtract("next", F.lit(1)), F.lit(_NEVER))
+    return (
+        OrderedRows.of(_steps(rules), _LINE, ["place"])
+        .scan(**before, next=following(F.col("place")))
+        .with_columns(**totals)
+        .where(~F.col("next").eqNullSafe(F.col("place")) & _adds_something())
+        .select(*_LINE, F.col("place").alias("first"), last.alias("last"), *_ADDED)
+    )
+
+
 def _rule_fault() -> Column:
     field, amount = F.col("field_name"), F.col("amount")
     return (

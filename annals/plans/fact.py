@@ -51,7 +51,8 @@ def read_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_image_per_trip(fact: DataFrame) -> DataFrame:
     """Of the fact rows that share a key the first, in the types that events and history use."""
     first = first_per_key(fact, ["trip_id"], SOURCE.names)
-    return first.select(as_image(IMAGE).alias("image")).select("image.*")
+    # Passing through a struct would hide from a later join that the rows are shuffled by key.
+    return first.select(*(F.col(field.name).cast(field.dataType) for field in IMAGE))
 
 
 def load_fact(warehouse: Warehouse, source: DataFrame) -> DataFrame:

@@ -1,3 +1,6 @@
+import random
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,13 +8,31 @@ from annals.operators.quality import CHECKS
 from annals.plans import runs
 from annals.plans.bronze import BRONZE
 from annals.plans.capture import shifted_zip
-from annals.plans.corrections import REJECTED_RULES, Correction, run_corrections, run_pending_rules
+from annals.plans.corrections import (
+    REJECTED_RULES,
+    Correction,
+    covered_trips,
+    run_corrections,
+    run_pending_rules,
+)
 from annals.plans.fact import load_fact
 from annals.plans.gold import HISTORY
+from annals.settings import BROADCAST_BYTES
 from annals.sources.batches import BatchFeed, BatchOrderError, undo_last_batch
 from annals.sources.tables import small_table
-from annals.trips import SOURCE, TABLES, TRACKED
-from tests.support import at, event, fares_of, feed_of, history_of, rows_of, trip, version
+from annals.trips import IMAGE, SOURCE, TABLES, TRACKED
+from tests.support import (
+    EPOCH,
+    at,
+    configured,
+    event,
+    fares_of,
+    feed_of,
+    history_of,
+    rows_of,
+    trip,
+    version,
+)
 
 
 def test_batches_of_corrections_build_on_each_other(spark, warehouse):
@@ -112,3 +133,36 @@ def test_rules_add_up_by_area_and_period_and_can_be_undone(spark, warehouse):
     refused = [(3, "repeated"), (4, "empty_period"), (5, "unknown_field")]
     assert rows_of(warehouse.latest().read(REJECTED_RULES), "rule_id", "reason") == refused
     assert fares_of(HISTORY.read(undo_last_batch(warehouse))) == fares_of(stored)
+
+
+@pytest.mark.parametrize("conf", [{}, {BROADCAST_BYTES.name: 0}], ids=["few rules", "many rules"])
+def test_periods_of_any_length_cover_the_trips_that_a_plain_comparison_finds(spark, conf):
+    draw, zips = random.Random(1), [None, "7002", "any"]
+    micros = {sign * 16**power + off for sign in (1, -1) for power in range(14) for off in (0, -1)}
+    times = [EPOCH + timedelta(microseconds=number) for number in sorted(micros)]
+    periods = [sorted(draw.sample(times, 2)) for _ in range(80)]
+    periods += [(None, None), (None, times[9]), (times[40], None)]
+    entries = [(draw.choice(zips), *period, draw.choice([-0.5, 0.5, 2.0])) for period in periods]
+
+    trips, expected = [], []
+    for zip_code, pickup in ((code, time) for code in zips for time in [None, *times]):
+        name = f"{zip_code} {pickup}"
+        trips.append(trip(name, pickup_zip=zip_code, tpep_pickup_datetime=pickup))
+        added = sum(
+            amount
+            for area, start, end, amount in entries
+            if area in (None, zip_code)
+            and (start is None or (pickup and pickup >= start))
+            and (end is None or (pickup and pickup < end))
+        )
+        expected += [(name, zip_code, added)] if added else []
+
+    schema = TABLES["correction_rules"]
+    rules = [
+        dict(zip(schema.names, (number, 1, *scope, "fare_amount", amount, 0)))
+        for number, (*scope, amount) in enumerate(entries)
+    ]
+    with configured(spark, conf):
+        covered = covered_trips(small_table(spark, trips, IMAGE), small_table(spark, rules, schema))
+        changed = covered.where("added_fare_amount != 0")
+        assert rows_of(changed, "trip_id", "pickup_zip", "added_fare_amount") == sorted(expected)

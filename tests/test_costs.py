@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from annals import settings
 from annals.operators.bloom import maybe_among
 from annals.operators.quality import QualityError
-from annals.plans import gold, histories, runs
+from annals.plans import corrections, gold, histories, runs
+from annals.plans.fact import load_fact
 from annals.plans.gold import HISTORY
 from annals.sources.batches import BatchFeed
-from tests.support import configured, event, fares_of, feed_of, trip
+from annals.sources.tables import small_table
+from annals.trips import SOURCE, TABLES
+from tests.support import at, configured, event, fares_of, feed_of, rows_of, trip
 
 TRIPS = 2000
 
@@ -80,6 +83,18 @@ def test_a_batch_of_one_event_shuffles_no_other_trip(spark, warehouse, loaded):
     assert (counts.history_rows, counts.current_rows, counts.closed_rows) == (TRIPS + 1, TRIPS, 1)
 
 
+def test_rules_do_not_shuffle_all_trips_to_find_those_they_cover(spark, warehouse):
+    rides = [(at(number), at(number + 5), 1.0, 10.0, 7002, 7003) for number in range(TRIPS)]
+    load_fact(warehouse, small_table(spark, [dict(zip(SOURCE.names, r)) for r in rides], SOURCE))
+    schema = TABLES["correction_rules"]
+    rule = dict(zip(schema.names, (1, 1, None, at(10), at(13), "fare_amount", 0.5, 9000)))
+    with recording(spark) as nodes:
+        corrections.run_pending_rules(warehouse, small_table(spark, [rule], schema))
+    # Finding one fact row per trip takes the only shuffle of them all.
+    assert 0 < total(nodes, "shuffle records written") < TRIPS + 200
+    assert rows_of(HISTORY.read(warehouse.latest()), "fare_amount") == [(10.5,)] * 3
+
+
 @pytest.mark.parametrize("part", [HISTORY.settled, HISTORY.heads.name])
 def test_a_planted_second_current_row_stops_the_run(warehouse, loaded, part):
     draft = warehouse.draft()
