@@ -141,25 +141,51 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class HashIndex:
-    """``find`` among distinct hashes that are searched many times."""
+    """``find`` among distinct hashes that are searched many times.
+
+    The leading bits of a hash pick its slot. Only the few hashes that share a slot are sorted. Each
+    hash also sets one of eight marks for its slot, which turn away most of the absent ones early.
+    """
+
+    _SHARED = -2
 
     def __init__(self, hashes: np.ndarray):
-        ordered, places = sort_hashes(hashes)
-        self._bits = len(hashes).bit_length() + 1
-        self._starts = bounds_of(np.bincount(self._leading(ordered), minlength=1 << self._bits))
-        self._hashes, self._places = np.append(ordered, ~np.uint64(0)), np.append(places, -1)
+        self._bits = max(len(hashes).bit_length() + 2, 12)
+        self._hashes = np.append(hashes, np.uint64(0))
+        slots, places = self._leading(hashes), np.arange(len(hashes), dtype=np.int32)
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        self._slots[slots] = places
+        self._slots[slots[self._slots[slots] != places]] = self._SHARED
+        sharing = np.flatnonzero(self._slots[slots] == self._SHARED)
+        self._sorted, order = sort_hashes(hashes[sharing])
+        self._sharing = np.append(sharing[order], -1)
+        self._marks = np.zeros(1 << self._bits, np.uint8)
+        self._marks[slots] = self._mark(hashes)
+        self._marks[slots[sharing]] = 0xFF
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        at = self._starts[self._leading(hashes)]
-        behind = np.flatnonzero(self._hashes[at] < hashes)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self._hashes[at[behind]] < hashes[behind]]
-        return np.where(self._hashes[at] == hashes, self._places[at], -1)
+        found = np.full(len(hashes), -1)
+        hits, places = self.matches(hashes)
+        found[hits] = places
+        return found
+
+    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are in the index, and their places there."""
+        hits = np.flatnonzero(self._marks.take(self._leading(hashes)) & self._mark(hashes) != 0)
+        places = self._slots.take(self._leading(hashes := hashes[hits])).astype(np.int64)
+        shared = np.flatnonzero(places == self._SHARED)
+        wanted, order = sort_hashes(hashes[shared])
+        places[shared[order]] = self._sharing[np.searchsorted(self._sorted, wanted)]
+        equal = np.flatnonzero((self._hashes[places] == hashes) & (places >= 0))
+        return hits[equal], places[equal]
 
     def _leading(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self._bits)).view(np.int64)
 
+    @staticmethod
+    def _mark(hashes: np.ndarray) -> np.ndarray:
+        return 1 << (hashes.astype(np.uint8) & 7)
+
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each span of bytes, eight bytes at a time."""

@@ -5,9 +5,8 @@ contexts that end in it. A token's *path* through a branch is the key of that fi
 then the words before it, the nearest first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -24,14 +23,12 @@ from annals.llm.arrays import (
     sort_hashes,
     sums,
 )
-from annals.llm.exchange import pack, unpack
+from annals.llm.exchange import ENTRIES_AT_ONCE, WIDE, pack, unpack
 
 # The weights that a context can have against its suffix.
 WEIGHTS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.99])
 # Fills a path beyond the start of the text or the greatest depth.
 NOTHING = np.uint64(0)
-# Work on this many tokens at a time stays within the processor's caches.
-_TOKENS_AT_ONCE = 1 << 15
 
 
 def left_out(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -41,7 +38,9 @@ def left_out(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 def best_weights(gains: np.ndarray, min_divergence: float) -> np.ndarray:
     """For each context the weight that gains most, or zero if it gains too little."""
-    return np.where(gains.max(axis=1) >= min_divergence, WEIGHTS[gains.argmax(axis=1)], 0.0)
+    weights, passed = np.zeros(len(gains)), np.flatnonzero(gains.max(axis=1) >= min_divergence)
+    weights[passed] = WEIGHTS[gains[passed].argmax(axis=1)]
+    return weights
 
 
 @dataclass(frozen=True)
@@ -100,16 +99,22 @@ class Branches:
             weights = best_weights(_gains(contexts, counts, totals, expected), min_divergence)
             level = cls(keys[starts], suffixes, weights, sizes, words[firsts], counts)
             levels.append(level._kept())
-            if earlier is None:
+            promising = _most_gain_beyond(totals, sizes) >= min_divergence
+            if earlier is None or not promising.any():
                 break
 
-            tokens = ranges(starts, totals)
+            tokens = ranges(starts[promising], totals[promising])
             earlier = earlier[places := places[order[tokens]]]
-            deeper = np.flatnonzero(earlier != NOTHING)
-            in_suffix = np.repeat(left_out(counts, totals[contexts]), counts)[deeper]
+            deeper = earlier != NOTHING
+            repeats = counts * promising[contexts]
+            in_suffix = np.repeat(left_out(counts, totals[contexts]), repeats)[deeper]
             places, tokens = places[deeper], tokens[deeper]
             words, keys = words[tokens], combine(keys[tokens], earlier[deeper])
-        return cls(*map(np.concatenate, zip(*(vars(level).values() for level in levels))))
+        return cls.joined(levels)
+
+    @classmethod
+    def joined(cls, parts: Iterable["Branches"]) -> "Branches":
+        return cls(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
 
     @classmethod
     def unpacked(cls, rows: pa.Table | pa.RecordBatch) -> "Branches":
@@ -136,27 +141,18 @@ class Branches:
         weights[self.nodes >= 0] = best_weights(gains, min_divergence)
         return replace(self, weights=weights)._kept()
 
-    def predict(self, words: np.ndarray, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """For each token the probability that its branch gives it, and the weight left over."""
-        known, pairs, shares = self._lookup
-        own, left = np.zeros(len(words)), np.ones(len(words))
-        for start in range(0, len(words), _TOKENS_AT_ONCE):
-            some = (path[start : start + _TOKENS_AT_ONCE] for path in paths)
-            for keys in accumulate(some, combine):
-                contexts = known.find(keys)
-                hits = np.flatnonzero(contexts >= 0)
-                at, weights = start + hits, self.weights[contexts[hits]]
-                found = pairs.find(combine(keys[hits], words[at]))
-                own[at] = weights * shares[found] + (1 - weights) * own[at]
-                left[at] *= 1 - weights
-        return own, left
-
-    @cached_property
-    def _lookup(self) -> tuple[HashIndex, HashIndex, np.ndarray]:
-        """The contexts, their pairs with words, and each pair's share; last, zero for no pair."""
-        shares = self.counts / np.repeat(sums(self.counts, bounds_of(self.sizes)), self.sizes)
-        pairs = combine(np.repeat(self.keys, self.sizes), self.words)
-        return HashIndex(self.keys), HashIndex(pairs), np.append(shares, 0)
+    def indexed(self) -> list[list[bytes]]:
+        """One row of the columns ``contexts``, ``common`` and ``rare`` of a ``BranchIndex``."""
+        bounds, is_common = bounds_of(self.sizes), self.words < WIDE
+        contexts, counts = owners(bounds), self.counts.astype(np.uint32)
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+        common = common[sort_hashes(_tags(contexts[common], self.words[common], len(self.keys)))[1]]
+        pairs, order = sort_hashes(combine(self.keys[contexts[rare]], self.words[rare]))
+        return [
+            [pack(self.keys, self.weights, sums(self.counts, bounds), sums(is_common, bounds))],
+            [pack(counts[common], self.words[common].astype(np.uint16))],
+            [pack(pairs, counts[rare[order]])],
+        ]
 
     def _kept(self) -> "Branches":
         return self._only(self.weights > 0)
@@ -167,6 +163,75 @@ class Branches:
         return Branches(*contexts, self.words[following], self.counts[following])
 
 
+class BranchIndex:
+    """The retained contexts of one shard, stored in the order in which they are searched.
+
+    The ``common`` words that follow a context, whose symbols are small, lie by context and symbol.
+    The ``rare`` ones lie by the joint hash of context and word.
+    """
+
+    def __init__(self, rows: pa.Table):
+        contexts = unpack(rows["contexts"], np.uint64, np.float64, np.int64, np.int64)
+        self._keys, self._weights, self._totals, sizes, _ = contexts
+        self._known = HashIndex(self._keys)
+        counts, words, _ = unpack(rows["common"], np.uint32, np.uint16)
+        self._common = _tags(owners(bounds_of(sizes)), words, len(sizes)), counts
+        self._rare = unpack(rows["rare"], np.uint64, np.uint32)[:-1]
+
+    def predict(self, words: np.ndarray, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """For each token the probability that its branch gives it, and the weight left over."""
+        levels = [[] for _ in paths]
+        for start in range(0, len(words), ENTRIES_AT_ONCE):
+            some = (path[start : start + ENTRIES_AT_ONCE] for path in paths)
+            for level, keys in zip(levels, accumulate(some, combine)):
+                at, contexts = self._known.matches(keys)
+                level.append((start + at, contexts))
+
+        own, left = np.zeros(len(words)), np.ones(len(words))
+        for level in filter(None, levels):
+            at, contexts = map(np.concatenate, zip(*level))
+            weights = self._weights[contexts]
+            own[at] = weights * self._shares(contexts, words[at]) + (1 - weights) * own[at]
+            left[at] *= 1 - weights
+        return own, left
+
+    def _shares(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The share that each word has of all that follow its context."""
+        common, rare = np.flatnonzero(words < WIDE), np.flatnonzero(words >= WIDE)
+        counts, tags = np.empty(len(words)), _tags(contexts[common], words[common], len(self._keys))
+        counts[common] = _counts_of(tags, *self._common)
+        counts[rare] = _counts_of(combine(self._keys[contexts[rare]], words[rare]), *self._rare)
+        return counts / self._totals[contexts]
+
+
+def _tags(contexts: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
+    """One of ``count`` contexts and then a common word, in the leading bits of a number."""
+    tags = contexts.view(np.uint64) << WIDE.bit_length()
+    tags |= words
+    tags <<= 64 - WIDE.bit_length() - count.bit_length()
+    return tags
+
+
+def _counts_of(wanted: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each wanted pair among sorted ones, or zero."""
+    found = np.zeros(len(wanted), counts.dtype)
+    if len(pairs):
+        wanted, places = sort_hashes(wanted)
+        at = np.searchsorted(pairs[:-1], wanted)
+        found[places] = counts[at] * (pairs[at] == wanted)
+    return found
+
+
+def _most_gain_beyond(totals: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each context, a divergence that no longer one ending in it can exceed.
+
+    Where a single word follows, there is nothing left to gain. Otherwise ``k`` of a suffix's ``n``
+    tokens gain at most ``k * log((n - 1) / (k - 1))``, which is below ``(n - 1) / e + log(n - 1)``.
+    """
+    others = np.maximum(totals - 1, 1)
+    return (others / np.e + np.log(others)) * (sizes > 1)
+
+
 def _gains(
     contexts: np.ndarray, counts: np.ndarray, totals: np.ndarray, expected: np.ndarray
 ) -> np.ndarray:
@@ -176,9 +241,9 @@ def _gains(
     others get nothing from the context, whatever the suffix gives them.
     """
     again = np.flatnonzero(counts > 1)
-    contexts, counts, size = contexts[again], counts[again], len(totals)
+    contexts, counts, size = contexts[again], counts[again].astype(float), len(totals)
     ratios = left_out(counts, totals[contexts]) / expected
-    gains = np.outer(totals - np.bincount(contexts, counts, size), np.log1p(-WEIGHTS))
-    for column, weight in zip(gains.T, WEIGHTS):
-        column += np.bincount(contexts, counts * np.log1p(weight * (ratios - 1)), size)
-    return gains
+    gains = np.outer(np.log1p(-WEIGHTS), totals - np.bincount(contexts, counts, size))
+    for row, weight in zip(gains, WEIGHTS):
+        row += np.bincount(contexts, counts * np.log1p(weight * (ratios - 1)), size)
+    return gains.T

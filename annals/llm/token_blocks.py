@@ -5,11 +5,12 @@ A token's *symbol* is its 64-bit hash, or a small number if it is among some ``c
 words those are decides only how many bytes a shuffle takes.
 """
 
+import gc
 import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.llm.arrays import as_lists, bounds_of, find, run_starts, sort_hashes
+from annals.llm.arrays import HashIndex, as_lists, bounds_of, run_starts, sort_hashes
 from annals.llm.blocks import BLOCK_BYTES
 from annals.llm.exchange import WIDE, pack, unpack
 from annals.llm.tasks import Columns, map_batches, regrouped, text_batches
@@ -33,7 +34,12 @@ _FIRST_COMMON = 2
 _SAMPLED_BLOCKS = 8
 _BLOCK = "part int, place int, size long, words binary, codes binary, lengths binary"
 # A row takes megabytes, and by default Parquet gathers a hundred before it looks at their size.
-_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "compression": "none"}
+# Packed rows are compressed already, and no two are alike.
+PACKED_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "compression": "none",
+}
 
 
 @dataclass(frozen=True)
@@ -49,9 +55,9 @@ class Tokens:
 
     @classmethod
     def unpacked(cls, block: pa.Table | pa.RecordBatch, common: np.ndarray) -> "Tokens":
-        hashes, _ = unpack(block["words"], np.uint64)
-        ranks = find(hashes, common)
-        words = np.where(ranks >= 0, (ranks + _FIRST_COMMON).view(np.uint64), hashes)
+        words, _ = unpack(block["words"], np.uint64)
+        hits, ranks = HashIndex(common).matches(words)
+        words[hits] = ranks + _FIRST_COMMON
         codes = np.stack(unpack(block["codes"], *[np.uint8] * 4)[:-1], axis=1).view("<u4").ravel()
         return cls(words, codes.astype(np.int64), bounds_of(unpack(block["lengths"], np.int64)[0]))
 
@@ -64,9 +70,8 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.codes)
 
-    @cached_property
-    def symbols(self) -> np.ndarray:
-        return self.words[self.codes]
+    def symbols(self, places: np.ndarray) -> np.ndarray:
+        return self.words[self.codes[places]]
 
 
 class TokenBlocks:
@@ -80,7 +85,7 @@ class TokenBlocks:
         lists = [f"{name} array<{kind}>" for name, kind in texts.dtypes if name != "text"]
         tokenize = partial(_tokenize, BLOCK_BYTES.get(self.spark))
         rows = map_batches(texts, tokenize, ", ".join([_BLOCK, *lists]))
-        writer(rows).options(**_LARGE_ROWS).parquet(path)
+        writer(rows).options(**PACKED_ROWS).parquet(path)
         self.rows = self.spark.read.schema(rows.schema).parquet(path)
 
         totals = self.rows.groupBy("part").agg(F.count("*"), F.sum("size")).toArrow()
@@ -107,35 +112,55 @@ class TokenBlocks:
         return top.toArrow()["word"].to_numpy().view(np.uint64)
 
 
+@cache
+def _freeze_imports() -> None:
+    """Take what a worker has imported out of the garbage collection that follows each task.
+
+    Passes over blocks are many short tasks, and searching all modules would add much to each.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _tokenize(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     part = TaskContext.get().partitionId()
     for place, block in enumerate(regrouped(batches, limit)):
-        hashes, lengths = [], []
+        counted, lengths = [], []
         for batch in text_batches(block["text"]):
             words = Words(batch, lower=True)
-            hashes.append(np.insert(words.hashes(), words.bounds[1:], END))
+            counted.append(_distinct(np.insert(words.hashes(), words.bounds[1:], END)))
             lengths.append(words.counts + 1)
         size = pc.sum(pc.binary_length(block["text"])).as_py()
-        row = part, place, size, *_packed(np.concatenate(hashes)), pack(np.concatenate(lengths))
+        row = part, place, size, *_packed(counted), pack(np.concatenate(lengths))
         others = block.drop_columns(["text"]).columns
         lists = (as_lists(column, bounds_of([len(block)])) for column in others)
         yield [*([value] for value in row), *lists]
+    _freeze_imports()
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct hashes, the place of each hash among them, and their counts."""
+    ordered, places = sort_hashes(hashes)
+    starts, codes = np.flatnonzero(run_starts(ordered)), np.empty(len(hashes), np.int32)
+    counts = np.diff(starts, append=len(ordered))
+    codes[places] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+    return ordered[starts], codes, counts
 
 
-def _packed(hashes: np.ndarray) -> tuple[bytes, bytes]:
-    """The distinct hashes by falling count, and the place of each token's hash among them.
+def _packed(batches: list[tuple[np.ndarray, ...]]) -> tuple[bytes, bytes]:
+    """The ``_distinct`` hashes of all batches by falling count, and each token's place among them.
 
     The places are mostly small, so they compress best with all their first bytes first, and so on.
     """
-    ordered, places = sort_hashes(hashes)
-    starts = np.flatnonzero(run_starts(ordered))
-    counts = np.diff(starts, append=len(ordered))
-    by_count, ranks = np.argsort(-counts, kind="stable"), np.empty(len(counts), "<u4")
-    ranks[by_count] = np.arange(len(counts))
-    codes = np.empty(len(hashes), "<u4")
-    codes[places] = np.repeat(ranks, counts)
+    hashes, places, counts = zip(*batches)
+    words, merged, _ = _distinct(np.concatenate(hashes))
+    by_count = np.argsort(-np.bincount(merged, np.concatenate(counts)), kind="stable")
+    ranks = np.empty(len(words), "<u4")
+    ranks[by_count] = np.arange(len(words))
+    ranked = np.split(ranks.take(merged), np.cumsum([len(some) for some in hashes]))
+    codes = np.concatenate(list(map(np.take, ranked, places)))
     planes = (np.ascontiguousarray(codes.view(np.uint8)[byte::4]) for byte in range(4))
-    return pack(ordered[starts[by_count]]), pack(*planes)
+    return pack(words[by_count]), pack(*planes)
 
 
 def _repeated_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,17 +1,22 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from annals.llm import jobs, jobs_sql
-from annals.llm.arrays import HashIndex, sort_hashes
-from annals.llm.exchange import WIDE, NarrowExchange
+from annals.llm import jobs, jobs_sql, suffix_branches, suffix_tree, token_blocks
+from annals.llm.arrays import HashIndex, find, mix, sort_hashes
+from annals.llm.exchange import WIDE, NarrowExchange, unpack
+from annals.llm.suffix_branches import Branches
 from annals.llm.suffix_tree import WEIGHTS, SuffixTreeModel, fit_suffix_tree
 from tests.llm.corpus import (
     MANY_BLOCKS,
@@ -200,3 +205,105 @@ def test_small_and_large_numbers_reach_their_shards_unchanged():
     slices = exchange.sliced(0, np.array([0, 0, 1, 1, 1]), words, counts)
     arrived = exchange.entries(pa.table(slices, ["block", "shard", "payload"]))
     assert [field.tolist() for field in arrived] == [words.tolist(), counts.tolist(), [0, 2, 5]]
+
+
+@pytest.fixture
+def sorted_sizes(monkeypatch):
+    """The length of each array that gets sorted for branches or for an index."""
+    sizes = []
+
+    def counting(hashes):
+        sizes.append(len(hashes))
+        return sort_hashes(hashes)
+
+    monkeypatch.setattr("annals.llm.suffix_branches.sort_hashes", counting)
+    monkeypatch.setattr("annals.llm.arrays.sort_hashes", counting)
+    return sizes
+
+
+def test_a_context_with_one_successor_is_not_searched_for_longer_ones(sorted_sizes):
+    words = np.tile(np.arange(2, 102, dtype=np.uint64), 50)
+    paths = [mix(np.roll(words, 1)), *(np.roll(words, back) for back in range(2, 6))]
+    grown = Branches.grown(words, np.zeros_like(words), paths, np.array([len(words)]), 2, 5.0)
+    assert sorted(grown.keys) == sorted(set(paths[0]))
+    assert sum(sorted_sizes) == 2 * len(words)
+
+
+def test_a_shard_answers_without_sorting_its_successors_again(spark, sorted_sizes):
+    model = fit_suffix_tree(frame(spark, enumerate([sentence(1, 3000, 100)] * 4)), max_depth=1)
+    exchange = NarrowExchange(1, 1, (np.uint64, np.uint32, np.uint64))
+    question = exchange.sliced(0, *np.array([[0], [2], [0], [3]]))
+    rows = model.counts.drop("shard").toArrow(), pa.table(question, ["block", "shard", "payload"])
+    both = pa.concat_tables(rows, promote_options="default").append_column("copy", [[0, 0]])
+    assert len(list(suffix_tree._serve(model.tree, exchange, both.to_batches()))) == 1
+    assert model.retained_contexts() >= 100
+    assert sum(sorted_sizes) < 500
+
+
+def test_a_block_never_holds_the_paths_of_all_its_tokens(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: Mock(partitionId=lambda: 0))
+    monkeypatch.setattr("gc.freeze", Mock())
+    tokens, texts = 500_000, pa.record_batch({"text": [sentence(1, 999, 100)] * 500})
+    [row] = token_blocks._tokenize(texts.nbytes * 2, [texts])
+    block = pa.record_batch(row, ["part", "place", "size", "words", "codes", "lengths"])
+    root = suffix_tree.Contexts(*np.zeros((2, 1), np.uint64), np.array([tokens]))
+    exchange, common = NarrowExchange(100, 1, (np.uint64,) * 8), np.empty(0, np.uint64)
+    tracemalloc.start()
+    try:
+        slices = suffix_tree._count_successors(root, 5, exchange, range(100), common, [block])
+        sent = sum(len(payload) for *_, payloads in slices for payload in payloads)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sent > 60 * tokens
+    assert peak < 80 * tokens
+
+
+class TieBreakingTree(PlainTree):
+    """Of weights that gain alike, takes the smallest, as the model does."""
+
+    def gain(self, context, weight):
+        return super().gain(context, weight) - 1e-12 * weight
+
+
+@pytest.mark.parametrize("options", [(0, 2, 5), (1, 3, 2.5), (6, 2, 0.77), (3, 1, -0.5)], ids=str)
+def test_no_context_that_could_pass_is_skipped(spark, options):
+    training = [*ODD_TEXTS, *(sentence(seed, seed % 40, 7) for seed in range(150))]
+    training += [f"a a a a a a a open {word}" for word in ["sesame"] * 9 + prose(1, 5)]
+    plain, texts = TieBreakingTree(training, *options), [*training, "open ta", sentence(9, 300, 9)]
+    with configured(spark, {"spark.annals.llm.blockBytes": "6000"}):
+        model = fit_suffix_tree(frame(spark, enumerate(training)), *options)
+        scored = rows_of(model.score(frame(spark, enumerate(texts))).select("doc_id", "score"))
+    assert model.retained_contexts() == len(plain.weights)
+    assert [score for _, score in scored] == pytest.approx(list(map(plain.score, texts)), rel=1e-9)
+
+
+def test_a_model_that_was_saved_without_an_index_scores_alike(spark, tmp_path):
+    docs = frame(spark, [(1, " ".join([patterned(1, 500)] * 2))])
+    model, path = fit_suffix_tree(docs), str(tmp_path / "model")
+    rows = model.counts.toArrow()
+    keys, weights, _, sizes, _ = unpack(rows["contexts"], np.uint64, float, np.int64, np.int64)
+    counts, words, _ = unpack(rows["common"], np.uint32, np.uint16)
+    successors = words.astype(np.uint64), counts.astype(np.int64)
+    packed = Branches(keys, np.full(len(keys), -1), weights, sizes, *successors).packed()
+    names = ["shard", "trunk", "retained", "branches", "successors"]
+    plain = pa.table([*rows.select(names[:3]).columns, *packed], names)
+    replace(model, counts=spark.createDataFrame(plain)).save(path)
+    assert len(keys) > 0
+    assert rows_of(SuffixTreeModel.load(spark, path).score(docs)) == rows_of(model.score(docs))
+
+
+def test_an_index_finds_what_a_plain_search_finds():
+    hashes = np.append(mix(np.arange(50_000, dtype=np.uint64)), np.arange(1, 99, dtype=np.uint64))
+    for some in hashes[::2], hashes[1::2]:
+        assert HashIndex(some).find(hashes).tolist() == find(hashes, some).tolist()
+
+
+@pytest.mark.parametrize("shards, span", [(3, 1), (256, 1), (70_000, 264)])
+def test_entries_are_sliced_alike_at_once_and_a_few_at_a_time(shards, span):
+    words = mix(np.arange(100_000, dtype=np.uint64)) >> 47
+    holders = (words % shards).astype(np.min_scalar_type(shards))
+    exchange, due = NarrowExchange(shards, span, (np.uint64,)), holders >= 1
+    parts = exchange.gathered(7, holders, lambda places: [words[places]], range(1, shards))
+    at_once = exchange.sliced(7, holders[due], words[due])
+    assert [row for part in parts for row in zip(*part)] == list(zip(*at_once))
